@@ -8,11 +8,11 @@ from dataclasses import replace
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridrisk.functions.numbers import cents, mean_in_tenths, money_total, ratio_in_tenths
-from gridrisk.functions.scoring import STANDARD_RULES, ScoringRules, is_offline, with_scores
+from gridrisk.functions.scoring import BANDS, STANDARD_RULES, ScoringRules, is_offline, with_scores
 from gridrisk.operators.joins import join_nulls_equal
 from gridrisk.operators.latest import first_per_key
 from gridrisk.operators.ordering import sorted_evenly
@@ -52,7 +52,7 @@ def band_summary(risk: DataFrame) -> DataFrame:
 def condition_summary(risk: DataFrame) -> DataFrame:
     """Connections and their mean score, temperature and wind per condition, riskiest first."""
 
-    def decimal_mean(name: str):
+    def decimal_mean(name: str) -> Column:
         exact = F.col(name).try_cast("decimal(24,12)")
         is_exact = F.count(exact) == F.count(name)
         mean = ratio_in_tenths(F.sum(exact), F.count(name))
@@ -120,7 +120,7 @@ def cards_per_filter(risk: DataFrame, top: int = 10) -> DataFrame:
     counts = {
         "connections": F.count("*"),
         "offline_connections": F.count_if(is_offline()),
-        **{band.lower(): F.count_if(F.col("risk_band") == band) for band in ("High", "Medium", "Low")},
+        **{band.lower(): F.count_if(F.col("risk_band") == band) for band in BANDS},
     }
     per_condition = risk.groupBy("condition").agg(
         *(count.alias(name) for name, count in counts.items()),
@@ -153,7 +153,8 @@ def cards_per_filter(risk: DataFrame, top: int = 10) -> DataFrame:
 
 def covered_zones(dim_weather: DataFrame) -> DataFrame:
     """The zones that have weather, in map order, with their current conditions."""
-    return dim_weather.select("weather_zone_id", *ZONE_KEY, *_WEATHER, "humidity").orderBy(*ZONE_KEY)
+    shown = dim_weather.select("weather_zone_id", *ZONE_KEY, *_WEATHER, "humidity")
+    return shown.orderBy(*ZONE_KEY)
 
 
 def request_savings(staged: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def visit_plan(
     """
     outlook = materialize(_worst_weather_nearby(dim_weather, lookout_steps, rules), "outlook")
     connections = with_grid_steps(risk.where("station_id IS NOT NULL"))
-    ahead = F.expr(f"greatest(risk_score, least(coalesce(worst, 0) + power_score, {rules.max_score}))")
+    ahead = F.least(F.expr("greatest(risk_score, worst + power_score)"), F.lit(rules.max_score))
     region = "concat(floor(lat_step / 10), ',', floor(lon_step / 10))"
     stations = (
         lookup_join(connections, outlook, GRID_KEY, CONNECTION_KEY)
@@ -77,7 +77,7 @@ def visit_plan(
         "station_id",
         "region",
         "queue_no",
-        F.date_add(F.lit(first_day), F.expr(f"int((queue_no - 1) div {per_day})")).alias("visit_date"),
+        F.expr(f"DATE'{first_day}' + int((queue_no - 1) div {per_day}) AS visit_date"),
         F.expr(f"int((queue_no - 1) % {crews_per_region}) + 1 AS crew_no"),
         F.expr(f"int((queue_no - 1) % {per_day} div {crews_per_region}) + 1 AS stop_no"),
         F.get(F.lit(list(TASKS)), "urgency").alias("task"),

@@ -35,7 +35,7 @@ def with_next(rows: DataFrame, instant: str = "scored_at") -> DataFrame:
 
 
 def failure_cases(history: DataFrame) -> DataFrame:
-    """Return the working rows that have a next row, with ``failed``: whether that one is offline."""
+    """Return the working rows that have a next row; ``failed`` if that row is offline."""
     cases = with_next(history).where("NOT offline AND next_at IS NOT NULL")
     return cases.withColumnRenamed("next_offline", "failed")
 
@@ -65,6 +65,7 @@ def episodes(history: DataFrame) -> DataFrame:
     """
     # The rows of one outage are those with the same number of working rows before them.
     so_far = in_time().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    seen_until = F.max(F.coalesce("next_at", "scored_at"))
     return (
         with_next(history)
         .withColumn("worked", F.count_if(~F.col("offline")).over(so_far))
@@ -74,7 +75,7 @@ def episodes(history: DataFrame) -> DataFrame:
             F.expr("min(scored_at) AS started_at"),
             F.expr("max(IF(NOT next_offline, next_at, NULL)) AS ended_at"),
             F.expr("count(*) AS offline_runs"),
-            hours_between(F.min("scored_at"), F.max(F.coalesce("next_at", "scored_at"))).alias("hours"),
+            hours_between(F.min("scored_at"), seen_until).alias("hours"),
             F.expr("min_by(condition, scored_at) AS start_condition"),
             F.expr("max(risk_score) AS peak_risk_score"),
             F.expr("worked > 0 AS start_seen"),
@@ -92,10 +93,11 @@ def survival_curves(outages: DataFrame) -> DataFrame:
     lengths = (
         outages.where("start_seen")
         .groupBy("start_condition", F.expr("CAST(round(hours / 24) AS int) AS outage_days"))
-        .agg(F.expr("count(ended_at) AS repaired"), F.expr("count_if(ended_at IS NULL) AS unfinished"))
+        .agg(F.count("ended_at").alias("repaired"), F.count("*").alias("outages"))
+        .withColumn("unfinished", F.expr("outages - repaired"))
     )
     group = Window.partitionBy("start_condition")
-    at_risk = F.sum(F.expr("repaired + unfinished")).over(group.orderBy(F.desc("outage_days")))
+    at_risk = F.sum("outages").over(group.orderBy(F.desc("outage_days")))
     still_offline = F.product(F.expr("1 - repaired / at_risk")).over(group.orderBy("outage_days"))
     return lengths.select(
         "start_condition", "outage_days", at_risk.alias("at_risk"), "repaired", "unfinished"

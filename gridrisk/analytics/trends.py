@@ -38,6 +38,7 @@ def first_page(history: DataFrame, count: int = 50) -> DataFrame:
 def daily_downtime(history: DataFrame) -> DataFrame:
     """Offline rate and mean risk per date and condition, with the rate over seven calendar days."""
     week = Window.partitionBy("condition").orderBy(F.unix_date("scored_date")).rangeBetween(-6, 0)
+    weekly_rate = F.sum("offline").over(week) / F.sum("observations").over(week)
     return (
         history.groupBy(utc_date("scored_at").alias("scored_date"), "condition")
         .agg(
@@ -46,12 +47,12 @@ def daily_downtime(history: DataFrame) -> DataFrame:
             (F.count_if(is_offline()) / F.count("*")).alias("offline_rate"),
             F.avg("risk_score").alias("avg_risk_score"),
         )
-        .withColumn("offline_rate_7d", F.sum("offline").over(week) / F.sum("observations").over(week))
+        .withColumn("offline_rate_7d", weekly_rate)
     )
 
 
 def fast_against_slow(history: DataFrame) -> DataFrame:
-    """Compare fast chargers with the rest under each condition, and their shares of the exposure."""
+    """Compare fast chargers with the rest under each condition, with their share of exposure."""
     groups = history.groupBy(F.expr("power_score > 0 AS fast"), "condition").agg(
         F.count("*").alias("observations"),
         (F.count_if(is_offline()) / F.count("*")).alias("offline_rate"),
@@ -76,7 +77,8 @@ def downtime_correlations(
             count({factor}) AS observations,
             avg(IF(offline, {factor}, NULL)) AS mean_offline,
             avg(IF(offline, NULL, {factor})) AS mean_working,
-            IF({both_vary}, try_divide(covar_pop({factor}, {offline}), {spread}), NULL) AS correlation
+            IF({both_vary}, try_divide(covar_pop({factor}, {offline}), {spread}), NULL)
+                AS correlation
         """
 
     return _row_per_column(history.withColumn("offline", is_offline()), [], factors, figures)
@@ -122,7 +124,7 @@ def weather_when_updated(station_runs: DataFrame, weather_runs: DataFrame) -> Da
 
 
 def daily_station_sketches(station_runs: DataFrame) -> DataFrame:
-    """Summarise each day's stations, and those with an offline connection, in two small sketches."""
+    """Summarise each day's stations, and those with an offline connection, in two sketches."""
     rows = staged_stations(station_runs).where("station_id IS NOT NULL")
     station = F.col("station_id")
     return rows.groupBy(utc_date("run_at").alias("day")).agg(
@@ -133,7 +135,8 @@ def daily_station_sketches(station_runs: DataFrame) -> DataFrame:
 
 def stations_per_period(sketches: DataFrame) -> DataFrame:
     """Estimate the distinct stations per day, week and overall from the daily sketches alone."""
-    periods = "stack(3, 'day', day, 'week', date_sub(day, weekday(day)), 'all', NULL) AS (period, start)"
+    monday = "date_sub(day, weekday(day))"
+    periods = f"stack(3, 'day', day, 'week', {monday}, 'all', NULL) AS (period, start)"
     return (
         sketches.selectExpr("*", periods)
         .groupBy("period", "start")

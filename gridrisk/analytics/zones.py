@@ -4,7 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridrisk.functions.scoring import STANDARD_RULES, is_storm
-from gridrisk.functions.zones import GRID_KEY, in_a_zone, offsets_within, shifted_by, with_grid_steps
+from gridrisk.functions.zones import (
+    GRID_KEY,
+    in_a_zone,
+    offsets_within,
+    shifted_by,
+    with_grid_steps,
+)
 from gridrisk.operators.components import connected_components
 from gridrisk.operators.latest import first_per_key
 from gridrisk.plans.ingestion import rows_by_zone

@@ -22,7 +22,7 @@ def parse_double(text: Column) -> Column:
 def parse_integer(text: Column) -> Column:
     """Read a whole number, written as '8' or as '8.0', without passing through a double."""
     exact = text.try_cast("decimal(38,19)")
-    return F.when(exact % 1 == 0, exact.try_cast("bigint"))
+    return F.coalesce(text.try_cast("bigint"), F.when(exact % 1 == 0, exact.try_cast("bigint")))
 
 
 def unquoted_number(value: Column) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 # Revenue per kilowatt-hour, in dollars.
 ENERGY_RATE = 0.35
 STORM_CONDITIONS = ("Thunderstorm", "Snow")
+BANDS = ("High", "Medium", "Low")
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,7 @@ def band_of(score: Column, rules: ScoringRules = STANDARD_RULES) -> Column:
 def _score_columns(rules: ScoringRules) -> tuple[dict[str, Column], Column, Column]:
     temperature = F.col("temperature_f")
     is_extreme = (temperature > rules.hot_above_f) | (temperature < rules.cold_below_f)
+    is_windy = F.col("wind_speed") > rules.wind_above
     power_tiers = [
         F.when(F.col("power_kw") > limit, points)
         for limit, points in sorted(rules.points_above_kw, reverse=True)
@@ -65,7 +67,7 @@ def _score_columns(rules: ScoringRules) -> tuple[dict[str, Column], Column, Colu
         .when(F.col("condition") == "Rain", rules.rain_points)
         .otherwise(rules.other_weather_points),
         "temp_score": F.when(is_extreme, rules.temperature_points).otherwise(0),
-        "wind_score": F.when(F.col("wind_speed") > rules.wind_above, rules.wind_points).otherwise(0),
+        "wind_score": F.when(is_windy, rules.wind_points).otherwise(0),
         "power_score": F.coalesce(*power_tiers, F.lit(0)),
     }
     total = F.least(F.expr(" + ".join(parts)), F.lit(rules.max_score))

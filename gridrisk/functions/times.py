@@ -39,6 +39,11 @@ def utc_date(instant: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
 
 
+def as_utc(instant: datetime) -> datetime:
+    """Express an instant in UTC; one without an offset is taken to be UTC already."""
+    return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
 def midnight(day: date) -> datetime:
     """Return the instant at which a UTC date begins."""
     return datetime.combine(day, time.min, UTC)

@@ -40,7 +40,7 @@ def fit_score_weights(history: DataFrame) -> DataFrame:
 
 
 def with_track_record(history: DataFrame) -> DataFrame:
-    """Keep what the forecast needs of each row, and add what was known of its connection by then."""
+    """Keep what the forecast needs of each row, and add its connection's record up to then."""
     so_far = in_time().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return history.select(
         *CONNECTION_KEY,

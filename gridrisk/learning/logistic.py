@@ -47,13 +47,14 @@ def probability(model: DataFrame, terms: Mapping[str, str]) -> Column:
 def roc_auc(cases: DataFrame, scores: Mapping[str, Column], label: str) -> DataFrame:
     """Return (score, auc) for scores of few distinct values; ties count half."""
     pairs = (F.struct(F.lit(name), score.cast("double")) for name, score in scores.items())
+    ordered_pairs, all_pairs = "sum(hits * (up_to - misses / 2))", "1D * sum(hits) * sum(misses)"
     return (
         cases.select(F.inline(F.array(*pairs)).alias("score", "value"), label)
         .groupBy("score", "value")
         .agg(F.count_if(label).alias("hits"), F.count_if(~F.col(label)).alias("misses"))
         .withColumn("up_to", F.expr("sum(misses) OVER (PARTITION BY score ORDER BY value)"))
         .groupBy("score")
-        .agg(F.expr("try_divide(sum(hits * (up_to - misses / 2)), 1D * sum(hits) * sum(misses)) AS auc"))
+        .agg(F.try_divide(F.expr(ordered_pairs), F.expr(all_pairs)).alias("auc"))
     )
 
 

@@ -63,7 +63,8 @@ def estimate_power(connections: DataFrame) -> DataFrame:
             F.expr(f"min_by(median, breadth) FILTER (WHERE breadth >= {_BASELINE}) AS baseline_kw"),
         )
     )
-    estimated = lookup_join(rows, materialize(estimates, "estimates"), ["fold", "profile"], CONNECTION_KEY)
+    estimates = materialize(estimates, "estimates")
+    estimated = lookup_join(rows, estimates, ["fold", "profile"], CONNECTION_KEY)
     return estimated.select(*CONNECTION_KEY, "power_kw", "predicted_kw", "baseline_kw")
 
 
@@ -89,7 +90,7 @@ def estimation_errors(estimated: DataFrame) -> dict[str, float | None]:
 
 
 def _fold(rows: DataFrame) -> Column:
-    """Deal stations into folds. One rated station gets its own, so two never share the only fold."""
+    """Deal stations into folds. One rated station gets its own, so no fold holds all of several."""
     first_rated = rows.where("power_kw > 0").agg(F.min("station_id")).first()[0]
     by_hash = F.pmod(F.xxhash64("station_id"), F.lit(FOLDS)).cast("int")
     return F.when(F.col("station_id") == first_rated, FOLDS).otherwise(by_hash)

@@ -5,13 +5,14 @@ from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUDGET = 89
 
 # Centres are settled once moving them to their means would gain less than this share.
 _SETTLED = 0.005
+_MEAN_POSITION = "struct(avg(latitude), avg(longitude)) AS mean"
 
 Centres = list[tuple[float, float]]
 
@@ -51,8 +52,9 @@ def assign_to_centres(stations: DataFrame, centres: Centres) -> DataFrame:
         for axis in (0, 1)
     )
     squared = "(latitude - lat) * (latitude - lat) + (longitude - lon) * (longitude - lon)"
+    distances = F.expr(f"zip_with({lats}, {lons}, (lat, lon) -> {squared})")
     return (
-        stations.withColumn("_distances", F.expr(f"zip_with({lats}, {lons}, (lat, lon) -> {squared})"))
+        stations.withColumn("_distances", distances)
         .withColumn("zone_no", F.expr("int(array_position(_distances, array_min(_distances))) - 1"))
         .selectExpr(
             *stations.columns,
@@ -70,12 +72,13 @@ def _k_means(positions: DataFrame, count: int) -> Centres:
 
 
 def _grid_means(positions: DataFrame, cells_per_side: int) -> Centres:
-    ranges = positions.agg(*(F.array(F.min(name), F.max(name)) for name in positions.columns)).first()
-    cells = (
-        F.least(F.floor((F.col(name) - low) / (high - low or 1) * cells_per_side), F.lit(cells_per_side - 1))
-        for name, (low, high) in zip(positions.columns, ranges)
-    )
-    means = positions.groupBy(*cells).agg(F.struct(F.avg("latitude"), F.avg("longitude")).alias("mean"))
+    def cell(name: str, low: float, high: float) -> Column:
+        step = F.floor((F.col(name) - low) / (high - low or 1) * cells_per_side)
+        return F.least(step, F.lit(cells_per_side - 1))
+
+    box = positions.agg(*(F.array(F.min(name), F.max(name)) for name in positions.columns)).first()
+    cells = (cell(name, *extent) for name, extent in zip(positions.columns, box))
+    means = positions.groupBy(*cells).agg(F.expr(_MEAN_POSITION))
     return sorted(tuple(row["mean"]) for row in means.collect())
 
 
@@ -87,7 +90,7 @@ def _evaluate(positions: DataFrame, centres: Centres) -> _Fit:
         .agg(
             F.expr("sum(pow(latitude - centre_lat, 2) + pow(longitude - centre_lon, 2)) AS total"),
             F.expr("count(*) * (var_pop(latitude) + var_pop(longitude)) AS moved_total"),
-            F.expr("struct(avg(latitude), avg(longitude)) AS mean"),
+            F.expr(_MEAN_POSITION),
         )
         .collect()
     )

@@ -33,8 +33,8 @@ def nearest_site(
     homes = sites.withColumn("area", F.xxhash64(*(F.floor(F.col(axis) / side) for axis in AXES)))
     probes = queries
     for axis in AXES:
-        covered = f"sequence(floor(({axis} - {radius}) / {side}), floor(({axis} + {radius}) / {side}))"
-        probes = probes.withColumn(f"cube_{axis}", F.expr(f"explode({covered})"))
+        low, high = (f"floor(({axis} + {shift}) / {side})" for shift in (-radius, radius))
+        probes = probes.withColumn(f"cube_{axis}", F.expr(f"explode(sequence({low}, {high}))"))
     probes = probes.withColumn("area", F.xxhash64(*(f"cube_{axis}" for axis in AXES)))
     return nearest_site_in_areas(probes, homes, reach_m, side, sparse_cell)
 
@@ -90,7 +90,7 @@ def nearest_site_in_areas(
 
 
 def _promising_cells(frontier: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Keep each query's cells that may hold its answer; ``is_open`` if their own site may not be it."""
+    """Keep the cells that may hold a query's answer; ``is_open`` if they may hide a better site."""
     to_box = (f"greatest(cell_low_{axis} - {axis}, {axis} - cell_high_{axis}, 0)" for axis in AXES)
     to_site = (f"{axis} - cell_{axis}" for axis in AXES)
     best = F.min(F.struct("distance_m", "cell_id")).over(Window.partitionBy("query"))

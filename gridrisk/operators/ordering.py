@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridrisk.operators.joins import lookup_join
 from gridrisk.session import materialize
 
 # A 64-bit position is cut into three levels, so no window ever spans more than 2**23 rows.
@@ -52,20 +53,14 @@ def numbered(
     sizes of the ranges before it. Keys must not be null. The ranges are stored first because
     their borders may differ from one evaluation to the next.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "ranges")
-    through_range = Window.partitionBy(*keys).orderBy("_range")
-    offsets = (
-        ranged.groupBy(*keys, "_range")
-        .count()
-        .select(*keys, "_range", (F.sum("count").over(through_range) - F.col("count")).alias("_skip"))
-    )
-    place = F.row_number().over(Window.partitionBy(*keys, "_range").orderBy(*order))
-    return (
-        ranged.withColumn(result, place)
-        .join(offsets, [*keys, "_range"])
-        .select(*rows.columns, (F.col("_skip") + F.col(result)).alias(result))
+    ranged = rows.orderBy(*keys, *order).withColumns(
+        {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     )
+    ranged = materialize(ranged, "ranges")
+    through_range = F.sum(F.count("*")).over(Window.partitionBy(*keys).orderBy("_range"))
+    shifts = ranged.groupBy(*keys, "_range").agg((through_range - F.max("_serial")).alias("_shift"))
+    shifted = lookup_join(ranged, materialize(shifts, "shifts"), [*keys, "_range"], ["_serial"])
+    return shifted.selectExpr(*rows.columns, f"_serial + _shift AS {result}")
 
 
 def sorted_evenly(rows: DataFrame, *order: Column | str) -> DataFrame:

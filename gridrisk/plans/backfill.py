@@ -1,5 +1,6 @@
 """Rebuilding past days' risk scores from the raw lines, as they would have been known each day."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,10 +15,9 @@ from gridrisk.plans import cleaning
 from gridrisk.plans.models import score_connections
 from gridrisk.schemas import CONNECTION_KEY, HISTORY, ZONE_KEY, schema_of
 from gridrisk.session import materialize, run_together
+from gridrisk.sources.files import Files
 
-_SCORED = schema_of(name for name in HISTORY.names if name != "scored_at").add(
-    "as_of_date", DateType()
-)
+_SCORED = schema_of([name for name in HISTORY.names if name != "scored_at"], as_of_date=DateType())
 
 
 def backfill_risk(
@@ -34,6 +34,7 @@ def backfill_risk(
     """
     if days is None:
         days = distinct_dates(station_lines.where(cleaning.is_data_file()), "landed_at")
+    days = sorted(set(days))
     rows = cleaning.station_rows(station_lines, cleaning.SCORING_COLUMNS)
     readings = cleaning.weather_readings(weather_lines)
     sound = _reigns(rows, CONNECTION_KEY, cleaning.station_precedence()).where(
@@ -49,8 +50,11 @@ def backfill_risk(
     scored = score_connections(
         _each_day(connections, days), weather, ["as_of_date", *ZONE_KEY], energy_rate
     )
-    writer = scored.selectExpr(*_SCORED.names).write.partitionBy("as_of_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+    drafts = f"{target}/_drafts/{uuid.uuid4().hex}"
+    scored.selectExpr(*_SCORED.names).write.partitionBy("as_of_date").parquet(drafts)
+    files = Files(scored.sparkSession)
+    for day in days:
+        files.publish(f"{drafts}/as_of_date={day}", f"{target}/as_of_date={day}")
 
 
 def read_backfill(spark: SparkSession, target: str) -> DataFrame:

@@ -47,6 +47,9 @@ _DERIVED_FROM = {
     "data_quality_error": ("station_id", "latitude", "longitude", "power_kw"),
 }
 
+# A coordinate that is present but unreadable is NaN at this point, and raises no flag.
+_LACKS_POSITION = "record.AddressInfo.Latitude IS NULL OR record.AddressInfo.Longitude IS NULL"
+
 _WEATHER_RECORD = """
     _lat_round double, _lon_round double, _ingested_at string,
     main struct<temp: variant, humidity: double>,
@@ -83,9 +86,11 @@ def flatten_station_lines(
     station, connection = _members(STATION_MEMBERS, columns), _members(CONNECTION_MEMBERS, columns)
     record_type = _record_type(station).add("Connections", ArrayType(_record_type(connection)))
     derived = {name: column for name, column in _derived_columns().items() if name in columns}
+    unplaced = _LACKS_POSITION if "data_quality_error" in derived else "NULL"
+    # Nothing reads ``record`` after the explosion, or each row would carry all of its siblings.
     return (
         parse_json_lines(data_lines(lines), record_type)
-        .select("*", *_typed("record", station))
+        .select("*", *_typed("record", station), F.expr(f"{unplaced} AS lacks_position"))
         .selectExpr("*", "posexplode_outer(record.Connections) AS (element_no, element)")
         .select("*", *_typed("element", connection))
         .withColumns(derived)
@@ -108,8 +113,9 @@ def station_rows(lines: DataFrame, columns: Sequence[str] = STATION_ROW_COLUMNS)
 def judge_station_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason`` to each data line: why it gives no row, or null if it gives some."""
     element = _record_type(_members(CONNECTION_MEMBERS, ["connection_id"]))
-    parsed = parse_json_lines(data_lines(lines), StructType().add("Connections", ArrayType(element)))
-    no_object = F.expr("size(record.Connections) > 0 AND forall(record.Connections, e -> e IS NULL)")
+    record_type = StructType().add("Connections", ArrayType(element))
+    parsed = parse_json_lines(data_lines(lines), record_type)
+    no_object = (F.size("record.Connections") > 0) & F.forall("record.Connections", F.isnull)
     reason = F.coalesce("reason", F.when(no_object, "no_connection_object"))
     return parsed.select(*lines.columns, reason.alias("reason"))
 
@@ -223,11 +229,7 @@ def _typed(struct: str, members: tuple[Member, ...]) -> list[Column]:
 @cache
 def _derived_columns() -> dict[str, Column]:
     works = unquoted_number(F.col("element.StatusTypeID")).eqNullSafe(WORKING_STATUS)
-    # The parsed coordinates are tested, so one that is present but unreadable raises no flag.
-    is_flawed = """
-        station_id IS NULL OR (power_kw < 0) IS TRUE
-        OR record.AddressInfo.Latitude IS NULL OR record.AddressInfo.Longitude IS NULL
-    """
+    is_flawed = "station_id IS NULL OR lacks_position OR (power_kw < 0) IS TRUE"
     return {
         "is_operational": F.when(F.isnotnull("element"), works),
         "lat_round": zone_key(F.col("latitude")),

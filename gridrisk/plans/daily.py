@@ -33,11 +33,13 @@ class Feeds(NamedTuple):
     weather: DataFrame
 
 
-def refresh_lake(lake: Lake, feeds: Feeds, run_at: datetime, country: str = DEFAULT_COUNTRY) -> None:
+def refresh_lake(
+    lake: Lake, feeds: Feeds, run_at: datetime, country: str = DEFAULT_COUNTRY
+) -> None:
     """Ingest and clean the stations, then the weather of the zones that they occupy."""
     with exclusive_run(lake.spark, _lease_folder(lake)):
         for name, stage in _lake_stages(lake, feeds, run_at, country).items():
-            log.info("Stage %s.", name)
+            log.info("Run %s: stage %s.", run_at.isoformat(), name)
             stage()
 
 
@@ -74,7 +76,7 @@ def run_daily(
         for name, stage in stages.items():
             receipt = f"{warehouse.home}/runs/{run_at:%Y%m%dT%H%M%SZ}/{name}.done"
             if not files.exists(receipt):
-                log.info("Stage %s.", name)
+                log.info("Run %s: stage %s.", run_at.isoformat(), name)
                 stage()
                 files.create_new(receipt)
             if name == stop_after:

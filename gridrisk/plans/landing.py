@@ -10,7 +10,7 @@ from gridrisk.functions.times import greatest_time, on_date
 from gridrisk.plans.gold import build_models
 from gridrisk.plans.models import unique_connections, unique_zones
 from gridrisk.quality.suite import Verdict, check_warehouse
-from gridrisk.session import run_together
+from gridrisk.session import fine_splits
 from gridrisk.sources.lake import STATION_SOURCE, WEATHER_SOURCE, Source
 from gridrisk.sources.warehouse import Warehouse
 
@@ -57,19 +57,15 @@ def rebuild_from_scratch(
 ) -> Verdict:
     """Drop the warehouse, reload the last cleaned date without duplicates, rebuild and test."""
     warehouse.reset()
-    run_together(
-        warehouse.spark,
-        [
-            lambda: repair(warehouse, STATION_SOURCE, latest_date_rows(station_runs)),
-            lambda: repair(warehouse, WEATHER_SOURCE, latest_date_rows(weather_runs)),
-        ],
-    )
+    repair(warehouse, STATION_SOURCE, latest_date_rows(station_runs))
+    repair(warehouse, WEATHER_SOURCE, latest_date_rows(weather_runs))
     build_models(warehouse, run_at, energy_rate)
     return check_warehouse(warehouse)
 
 
 def _swap_in(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
-    warehouse.replace(name, rows)
+    with fine_splits(warehouse.spark):
+        warehouse.replace(name, rows)
     count = warehouse.table(name).count()
     log.info("%s now holds %d rows.", name, count)
     return count

@@ -9,6 +9,7 @@ from gridrisk import schemas
 from gridrisk.functions.times import greatest_time
 from gridrisk.operators.latest import newest_first
 from gridrisk.plans import cleaning
+from gridrisk.session import fine_splits
 from gridrisk.sources.batches import KeyedTable
 from gridrisk.sources.watermarks import Watermark
 
@@ -38,7 +39,8 @@ def merge_stations(
         return
     rows = cleaning.station_rows(lines.where(landed_at <= newest))
     if not rows.isEmpty():
-        table.upsert(cleaning.station_snapshot(rows, run_at))
+        with fine_splits(lines.sparkSession):
+            table.upsert(cleaning.station_snapshot(rows, run_at))
     watermark.advance(newest)
 
 
@@ -50,5 +52,6 @@ def merge_weather(
     since = watermark.read() or run_at - WEATHER_LOOKBACK
     readings = cleaning.weather_readings(lines.where((landed_at > since) & (landed_at <= run_at)))
     if not readings.isEmpty():
-        table.upsert(cleaning.weather_snapshot(readings, run_at))
+        with fine_splits(lines.sparkSession):
+            table.upsert(cleaning.weather_snapshot(readings, run_at))
         watermark.advance(run_at)

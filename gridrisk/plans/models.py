@@ -123,7 +123,9 @@ def status_history(
     return scored.withColumnRenamed("run_at", "scored_at").selectExpr(*schemas.HISTORY.names)
 
 
-def all_models(stations: DataFrame, weather: DataFrame, scored_at: datetime) -> dict[str, DataFrame]:
+def all_models(
+    stations: DataFrame, weather: DataFrame, scored_at: datetime
+) -> dict[str, DataFrame]:
     """Return the six models of a first build by name, without storing any of them."""
     staged = staged_stations(stations)
     risk = risk_table(staged, weather, scored_at)

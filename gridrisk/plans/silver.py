@@ -13,7 +13,7 @@ log = logging.getLogger(__name__)
 
 
 def clean_stations(lake: Lake, run_at: datetime) -> dict[str, int] | None:
-    """Store the latest row of every connection; return the run's counts, or None if it wrote none."""
+    """Store each connection's latest row; return the run's counts, or None if it wrote nothing."""
     flattened = cleaning.flatten_station_lines(lake.raw_lines(STATION_SOURCE))
     if not _has_work(lake, STATION_SOURCE, flattened.where("is_row"), run_at):
         return None
@@ -28,7 +28,7 @@ def clean_stations(lake: Lake, run_at: datetime) -> dict[str, int] | None:
 
 
 def clean_weather(lake: Lake, run_at: datetime) -> dict[str, int] | None:
-    """Store the latest reading of every zone; return the run's counts, or None if it wrote none."""
+    """Store each zone's latest reading; return the run's counts, or None if it wrote nothing."""
     judged = cleaning.judge_weather_lines(lake.raw_lines(WEATHER_SOURCE))
     if not _has_work(lake, WEATHER_SOURCE, judged.where("reason IS NULL"), run_at):
         return None

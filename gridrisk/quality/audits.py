@@ -4,9 +4,10 @@ from collections.abc import Mapping, Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridrisk.functions.labels import names_that_hold
 from gridrisk.functions.times import hours_between
 from gridrisk.functions.zones import with_plain_zeros
 from gridrisk.operators.joins import join_nulls_equal
@@ -45,13 +46,9 @@ def oversized_values(station_runs: DataFrame, weather_runs: DataFrame) -> DataFr
     """List the cleaned values that are too long for a warehouse with fixed column widths."""
     stations = _too_long(station_runs, CONNECTION_KEY, STATION_WIDTHS)
     weather = _too_long(with_plain_zeros(weather_runs), ZONE_KEY, WEATHER_WIDTHS)
-    return (
-        _stacked({"station_runs": stations, "weather_runs": weather})
-        .select(
-            "table_name", "run_at", *CONNECTION_KEY, *ZONE_KEY, "column_name", "byte_length", "max_bytes"
-        )
-        .distinct()
-    )
+    errors = _stacked({"station_runs": stations, "weather_runs": weather})
+    place = ("table_name", "run_at", *CONNECTION_KEY, *ZONE_KEY, "column_name")
+    return errors.select(*place, "byte_length", "max_bytes").distinct()
 
 
 def most_recent_errors(errors: DataFrame, count: int = 10) -> DataFrame:
@@ -77,10 +74,8 @@ def most_repeated_keys(stations: DataFrame, weather: DataFrame, count: int = 10)
 
 def route_flagged(stations: DataFrame, quarantine_path: str, passed_path: str) -> list[DataFrame]:
     """Store flagged rows, with their ``reasons``, apart from the rest; return both new tables."""
-    reasons = (F.when(F.expr(test), reason) for reason, test in QUARANTINE_REASONS.items())
-    flagged = stations.where("data_quality_error").withColumn(
-        "reasons", F.array_compact(F.array(*reasons))
-    )
+    reasons = names_that_hold({name: F.expr(test) for name, test in QUARANTINE_REASONS.items()})
+    flagged = stations.where("data_quality_error").withColumn("reasons", reasons)
     passed = stations.where("data_quality_error IS NOT TRUE")
     return run_together(
         stations.sparkSession,
@@ -149,9 +144,42 @@ def reading_freshness(
     )
 
 
+def run_alerts(
+    station_runs: DataFrame,
+    weather_runs: DataFrame,
+    longest_gap: timedelta = timedelta(hours=36),
+    largest_drop: float = 0.1,
+    most_flagged: float = 0.05,
+) -> DataFrame:
+    """Give each run its size and the ``alerts`` that should wake whoever is on call.
+
+    A run is suspect if it follows a missed one, has lost a share of the previous run's connections
+    or zones, has too many flagged rows, or lacks one of the two sources altogether.
+    """
+    stations = once_per_run(station_runs).groupBy("run_at").agg(
+        F.count("*").alias("connections"), F.count_if("data_quality_error").alias("flagged")
+    )
+    weather = weather_runs.groupBy("run_at").agg(F.count_distinct(*ZONE_KEY).alias("zones"))
+    runs = stations.join(weather, "run_at", "full").fillna(0)
+
+    in_time = Window.orderBy("run_at")
+    gap = hours_between(F.lag("run_at").over(in_time), "run_at")
+    tests = {
+        "missed_run": gap > longest_gap / timedelta(hours=1),
+        "no_stations": F.col("connections") == 0,
+        "no_weather": F.col("zones") == 0,
+        **{
+            f"fewer_{size}": F.col(size) < F.lag(size).over(in_time) * (1 - largest_drop)
+            for size in ("connections", "zones")
+        },
+        "many_flagged": F.col("flagged") > F.col("connections") * most_flagged,
+    }
+    return runs.withColumns({"hours_since_previous": gap, "alerts": names_that_hold(tests)})
+
+
 def _too_long(runs: DataFrame, keys: Sequence[str], widths: Mapping[str, int]) -> DataFrame:
     any_too_long = " OR ".join(f"octet_length({name}) > {width}" for name, width in widths.items())
-    lengths = ", ".join(f"'{name}', octet_length({name}), {width}" for name, width in widths.items())
+    lengths = ", ".join(f"'{name}', octet_length({name}), {widths[name]}" for name in widths)
     per_column = f"stack({len(widths)}, {lengths}) AS (column_name, byte_length, max_bytes)"
     failing = runs.where(any_too_long).selectExpr("run_at", *keys, per_column)
     return failing.where("byte_length > max_bytes")

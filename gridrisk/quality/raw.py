@@ -45,7 +45,8 @@ def cleaning_balance(station_lines: DataFrame, weather_lines: DataFrame) -> Data
         "reason = 'no_zone' AS is_bad",
     )
     parts = both_sources(
-        _tallies(station_lines, stations, CONNECTION_KEY), _tallies(weather_lines, weather, ZONE_KEY)
+        _tallies(station_lines, stations, CONNECTION_KEY),
+        _tallies(weather_lines, weather, ZONE_KEY),
     )
     totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS)
     return parts.groupBy("source").agg(*totals)

@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridrisk.functions.labels import names_that_hold
 from gridrisk.session import literal_rows
 from gridrisk.sources.warehouse import Warehouse
 
@@ -92,7 +93,7 @@ def check_warehouse(warehouse: Warehouse, rules: Sequence[Rule] = RULES) -> Verd
 def rows_with_nulls(model: str, rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Return the rows that fail a 'not_null' test, with ``model`` and ``null_columns`` added."""
     tested = [rule.column for rule in rules_for([model], rules) if rule.test == "not_null"]
-    names = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in tested)))
+    names = names_that_hold({name: F.isnull(name) for name in tested})
     failing = rows.where(" OR ".join(f"{name} IS NULL" for name in tested) or "false")
     return failing.withColumns({"model": F.lit(model), "null_columns": names})
 

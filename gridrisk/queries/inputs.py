@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridrisk.plans import models
 from gridrisk.plans.daily import Feeds
-from gridrisk.session import work_folder
+from gridrisk.session import tuned, work_folder
 from gridrisk.sources.lake import STATION_SOURCE, WEATHER_SOURCE, Lake, Source, listed_watermark
 from gridrisk.sources.tables import read_table, table_path
 from gridrisk.sources.warehouse import Warehouse
@@ -21,22 +21,22 @@ RERUN_AT = datetime(2026, 3, 1, 6, tzinfo=UTC)
 
 def raw_lines(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw lines of both sources."""
-    return read_table(spark, data_dir, "station_lines"), read_table(spark, data_dir, "weather_lines")
+    return _pair(spark, data_dir, "station_lines", "weather_lines")
 
 
 def cleaned_runs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The cleaned runs of both sources."""
-    return read_table(spark, data_dir, "station_runs"), read_table(spark, data_dir, "weather_runs")
+    return _pair(spark, data_dir, "station_runs", "weather_runs")
 
 
 def landing_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The landing tables of both sources."""
-    return read_table(spark, data_dir, "ev_stations"), read_table(spark, data_dir, "zone_weather")
+    return _pair(spark, data_dir, "ev_stations", "zone_weather")
 
 
 def feeds(spark: SparkSession, data_dir: str) -> Feeds:
     """What the two services send next."""
-    return Feeds(*(read_table(spark, data_dir, name) for name in ("station_feed", "weather_feed")))
+    return Feeds(*_pair(spark, data_dir, "station_feed", "weather_feed"))
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +44,14 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.staged_stations(read_table(spark, data_dir, "ev_stations"))
 
 
+def connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest landing row of each connection."""
+    return models.unique_connections(read_table(spark, data_dir, "ev_stations"))
+
+
 def sound_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest landing row of each connection, where that row is usable."""
-    return models.staged_stations(models.unique_connections(read_table(spark, data_dir, "ev_stations")))
+    return models.staged_stations(connections(spark, data_dir))
 
 
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +88,7 @@ def stocked_lake(spark: SparkSession, data_dir: str) -> Lake:
         STATION_SOURCE: table_path(data_dir, "station_lines"),
         WEATHER_SOURCE: table_path(data_dir, "weather_lines"),
     }
-    return Lake(spark, f"{root}/raw", f"{root}/cleaned", archives)
+    return Lake(tuned(spark), f"{root}/raw", f"{root}/cleaned", archives)
 
 
 def with_stored_watermark(lake: Lake, data_dir: str, source: Source) -> Lake:
@@ -93,6 +98,11 @@ def with_stored_watermark(lake: Lake, data_dir: str, source: Source) -> Lake:
     return lake
 
 
+def running_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake as earlier runs left it: with the raw lines and the station watermark."""
+    return with_stored_watermark(stocked_lake(spark, data_dir), data_dir, STATION_SOURCE)
+
+
 @contextmanager
 def empty_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
     """A new warehouse. It leaves the catalog afterwards; its files stay readable."""
@@ -101,3 +111,18 @@ def empty_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
         yield warehouse.open()
     finally:
         warehouse.unregister()
+
+
+@contextmanager
+def loaded_warehouse(spark: SparkSession, data_dir: str) -> Iterator[Warehouse]:
+    """A new warehouse that holds nothing but the two landing tables, read where they lie."""
+    with empty_warehouse(tuned(spark)) as warehouse:
+        warehouse.attach("ev_stations", table_path(data_dir, "ev_stations"))
+        warehouse.attach("weather", table_path(data_dir, "zone_weather"))
+        yield warehouse
+
+
+def _pair(
+    spark: SparkSession, data_dir: str, stations: str, weather: str
+) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, stations), read_table(spark, data_dir, weather)

@@ -9,7 +9,18 @@ from gridrisk.functions.numbers import money_total
 from gridrisk.functions.scoring import is_offline
 from gridrisk.functions.times import parse_iso_time
 from gridrisk.functions.zones import in_a_zone
-from gridrisk.plans import backfill, cleaning, compaction, daily, ingestion, merges, models, silver, versions
+from gridrisk.plans import (
+    archive,
+    backfill,
+    cleaning,
+    compaction,
+    daily,
+    ingestion,
+    merges,
+    models,
+    silver,
+    versions,
+)
 from gridrisk.queries import inputs
 from gridrisk.queries.inputs import RUN_AT
 from gridrisk.schemas import ZONE_KEY
@@ -71,11 +82,26 @@ def ingest_stations_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("run_at", "records", "stations", "watermark")
 
 
+def archive_station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land a full load of the registry and archive it; list the lines' numbers and stations."""
+    lake, target = inputs.empty_lake(spark), work_folder(spark, "archive")
+    ingestion.ingest_stations(lake, read_table(spark, data_dir, "station_feed"), RUN_AT)
+    archive.archive_date(lake, STATION_SOURCE, RUN_AT.date(), target)
+    lines = archive.read_archive(spark, target)
+    return cleaning.station_records(lines, ["station_id", "uuid"]).drop("landed_at")
+
+
+def weather_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones for which weather has to be requested, in map order."""
+    return ingestion.occupied_zones(read_table(spark, data_dir, "station_runs")).orderBy(*ZONE_KEY)
+
+
 def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the weather of every zone that has held a station; tell per zone what was landed."""
     lake = inputs.empty_lake(spark)
     zones = ingestion.occupied_zones(read_table(spark, data_dir, "station_runs"))
-    asked = ingestion.ingest_weather(lake, zones, read_table(spark, data_dir, "weather_feed"), RUN_AT)
+    feed = read_table(spark, data_dir, "weather_feed")
+    asked = ingestion.ingest_weather(lake, zones, feed, RUN_AT)
     members = """
         _lat_round double, _lon_round double, _ingested_at string,
         main struct<temp: double>, wind struct<speed: double>
@@ -108,7 +134,7 @@ def silver_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest and clean both sources; show each station zone with its weather afterwards."""
-    lake = inputs.with_stored_watermark(inputs.stocked_lake(spark, data_dir), data_dir, STATION_SOURCE)
+    lake = inputs.running_lake(spark, data_dir)
     daily.refresh_lake(lake, inputs.feeds(spark, data_dir), RUN_AT)
     weather = lake.cleaned_runs(WEATHER_SOURCE, RUN_AT.date())
     return (
@@ -124,7 +150,7 @@ def silver_stations_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the raw station lines into the landing table's connections, in two increments."""
     root, lines = work_folder(spark, "station-merge"), read_table(spark, data_dir, "station_lines")
     table, watermark = merges.station_table(spark, root), Watermark(spark, f"{root}/processed.json")
-    table.upsert(models.unique_connections(read_table(spark, data_dir, "ev_stations")))
+    table.upsert(inputs.connections(spark, data_dir))
     merges.merge_stations(table, watermark, lines.where(F.col("landed_at") < _WEEK_BEFORE), RUN_AT)
     merges.merge_stations(table, watermark, lines, RUN_AT)
     return table.read()
@@ -142,13 +168,14 @@ def silver_weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def connection_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each connection's versions, with their validity periods, from all runs' snapshots."""
-    return materialize(versions.condense_runs(read_table(spark, data_dir, "station_runs")), "versions")
+    station_runs = read_table(spark, data_dir, "station_runs")
+    return materialize(versions.condense_runs(station_runs), "versions")
 
 
 def connection_close_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge freshly cleaned rows into a version table that starts from the landing table."""
     table = versions.version_table(spark, work_folder(spark, "versions"))
-    versions.start_versions(table, models.unique_connections(read_table(spark, data_dir, "ev_stations")))
+    versions.start_versions(table, inputs.connections(spark, data_dir))
     rows = cleaning.station_rows(read_table(spark, data_dir, "station_lines"))
     versions.close_out(table, cleaning.station_snapshot(rows, RUN_AT), RUN_AT)
     return table.read()
@@ -197,5 +224,6 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landed(lake: Lake, source: Source, members: str) -> DataFrame:
     """Read some members of the lines that ingestion wrote, with each line's date folder."""
-    record = F.from_json("raw_text", members)
-    return lake.raw_lines(source).select(date_folder_of("file_key").alias("folder"), F.inline(F.array(record)))
+    folder, record = date_folder_of("file_key"), F.from_json("raw_text", members)
+    lines = lake.raw_lines(source).withColumns({"folder": folder, "record": record})
+    return lines.select("folder", "record.*")

@@ -41,12 +41,23 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned values that exceed their column's width, and log the ten newest."""
-    errors = materialize(audits.oversized_values(*inputs.cleaned_runs(spark, data_dir)), "load-errors")
+    found = audits.oversized_values(*inputs.cleaned_runs(spark, data_dir))
+    errors = materialize(found, "load-errors")
     for error in audits.most_recent_errors(errors).collect():
         log.info("Load error: %s", error.asDict())
     return errors
 
 
+def recent_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten newest values that exceed their column's width."""
+    return audits.most_recent_errors(audits.oversized_values(*inputs.cleaned_runs(spark, data_dir)))
+
+
+def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each run, with alerts for missed, shrunken, flawed or one-sided runs."""
+    return audits.run_alerts(*inputs.cleaned_runs(spark, data_dir))
+
+
 def station_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store flagged station rows apart from the rest; list them with their reasons."""
     root, stations = work_folder(spark, "quarantine"), read_table(spark, data_dir, "ev_stations")

@@ -2,7 +2,7 @@
 SELECT
     *,
     md5(printf('%.1f,%.1f', lat_round + 0, lon_round + 0)) AS weather_zone_id,
-    CASE WHEN condition IN ('Thunderstorm', 'Snow') THEN 40 WHEN condition = 'Rain' THEN 20 ELSE 10 END
+    if(condition IN ('Thunderstorm', 'Snow'), 40, if(condition = 'Rain', 20, 10))
         AS weather_score,
     if(temperature_f NOT BETWEEN 20 AND 95, 20, 0) AS temp_score,
     if(wind_speed > 20, 20, 0) AS wind_score,
@@ -10,6 +10,7 @@ SELECT
     least(100, weather_score + temp_score + wind_score + power_score) AS risk_score,
     if(risk_score >= 60, 'High', if(risk_score >= 30, 'Medium', 'Low')) AS risk_band,
     CAST(
-        if(is_operational, 0, round(CAST(coalesce(power_kw, 0) AS DECIMAL(24, 9)) * 0.35, 2)) AS DOUBLE
+        if(is_operational, 0, round(CAST(coalesce(power_kw, 0) AS DECIMAL(24, 9)) * 0.35, 2))
+        AS DOUBLE
     ) AS est_revenue_at_risk
 FROM unscored

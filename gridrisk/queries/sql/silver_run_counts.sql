@@ -1,7 +1,8 @@
 -- uses: raw_json, flat_rows, silver_stations, typed_weather, readings, silver_weather
 SELECT
     'station' AS source,
-    (SELECT count(DISTINCT file_key) FROM station_lines WHERE ends_with(file_key, '.json')) AS files,
+    (SELECT count(DISTINCT file_key) FROM station_lines WHERE ends_with(file_key, '.json'))
+        AS files,
     (SELECT count(*) FROM raw_json WHERE source = 'station' AND json_valid(readable)) AS json_lines,
     (SELECT count(*) FROM flat_rows) AS flat_rows,
     (SELECT count(*) FROM flat_rows WHERE data_quality_error) AS bad_rows,

@@ -15,7 +15,7 @@ FROM (
         ('public', 'weather', 'table', 10, (SELECT count(*) FROM zones)),
         ('staging', 'stg_ev', 'view', 40, (SELECT count(*) FROM staged)),
         ('staging', 'stg_weather', 'view', 10, (SELECT count(*) FROM zones)),
-        ('gold', 'dim_station', 'table', 22, (SELECT count(*) FROM (SELECT DISTINCT * FROM staged))),
+        ('gold', 'dim_station', 'table', 22, (SELECT count(DISTINCT [station_id]) FROM staged)),
         ('gold', 'dim_weather', 'table', 11, (SELECT count(*) FROM zones)),
         ('gold', 'fct_risk', 'table', 33, (SELECT count(*) FROM staged)),
         ('gold', 'fact_station_status', 'table', 17, (SELECT count(*) FROM staged))

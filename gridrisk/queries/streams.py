@@ -65,7 +65,8 @@ def stream_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status history, built from the two streams of cleaned runs."""
     job = StatusHistory(spark, work_folder(spark, "status-history"))
     station_runs, weather_runs = inputs.cleaned_runs(spark, data_dir)
-    job.replay([station_runs.select(*STATUS_COLUMNS), weather_runs.select(*CONDITION_COLUMNS)], "run_at")
+    tables = station_runs.select(*STATUS_COLUMNS), weather_runs.select(*CONDITION_COLUMNS)
+    job.replay(tables, "run_at")
     job.finish()
     return job.result()
 

@@ -1,52 +1,61 @@
 """Queries that load, build, repair or reset a warehouse and return what it then holds."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridrisk.functions.numbers import money_total
-from gridrisk.functions.times import greatest_time
+from gridrisk.functions.times import greatest_time, on_date
 from gridrisk.plans import daily, gold, landing, models
 from gridrisk.queries import inputs
-from gridrisk.queries.inputs import RERUN_AT, RUN_AT, empty_warehouse
-from gridrisk.session import run_together, work_folder
+from gridrisk.queries.inputs import RERUN_AT, RUN_AT, empty_warehouse, loaded_warehouse
+from gridrisk.session import work_folder
+from gridrisk.sources import json_export
 from gridrisk.sources.history import HistoryTable
 from gridrisk.sources.lake import STATION_SOURCE, WEATHER_SOURCE, Source
 from gridrisk.sources.tables import read_table
-from gridrisk.sources.warehouse import Warehouse
 
 
 def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the station landing table with the cleaned runs of the last date."""
-    return _loaded(STATION_SOURCE, read_table(spark, data_dir, "station_runs"))
+    runs = read_table(spark, data_dir, "station_runs")
+    return _loaded(STATION_SOURCE, landing.latest_date_rows(runs))
 
 
 def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the weather landing table with the cleaned runs of the last date."""
-    return _loaded(WEATHER_SOURCE, read_table(spark, data_dir, "weather_runs"))
+    runs = read_table(spark, data_dir, "weather_runs")
+    return _loaded(WEATHER_SOURCE, landing.latest_date_rows(runs))
+
+
+def load_stations_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand the last date's cleaned stations over as JSON lines, and load the table from those."""
+    runs, root = read_table(spark, data_dir, "station_runs"), work_folder(spark, "export")
+    day = (greatest_time(runs, "run_at") or RUN_AT).date()
+    json_export.export_runs(runs.where(on_date("run_at", day)), STATION_SOURCE, root)
+    return _loaded(STATION_SOURCE, json_export.read_export(spark, STATION_SOURCE, root, day))
 
 
 def repair_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap the station landing table for one with a single row per connection."""
-    return _repaired(STATION_SOURCE, read_table(spark, data_dir, "ev_stations"))
+    return _repaired(spark, data_dir, STATION_SOURCE)
 
 
 def repair_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swap the weather landing table for one with a single row per zone."""
-    return _repaired(WEATHER_SOURCE, read_table(spark, data_dir, "zone_weather"))
+    return _repaired(spark, data_dir, WEATHER_SOURCE)
 
 
 def staging_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Offer the current, quality-passed station rows as the session's view ``stg_ev``."""
-    inputs.staged(spark, data_dir).createOrReplaceTempView("stg_ev")
-    return spark.table("stg_ev")
+    """Read the view of the current, quality-passed station rows that all models build on."""
+    with loaded_warehouse(spark, data_dir) as warehouse:
+        return warehouse.table("stg_ev")
 
 
 def staging_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the weather landing table and read it through the warehouse's staging view."""
-    with empty_warehouse(spark) as warehouse:
-        warehouse.replace("weather", read_table(spark, data_dir, "zone_weather"))
+    """Read the view of the weather rows that all models build on."""
+    with loaded_warehouse(spark, data_dir) as warehouse:
         return warehouse.table("stg_weather")
 
 
@@ -77,15 +86,15 @@ def fact_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all six models on the landing tables; list every relation with its size."""
-    with empty_warehouse(spark) as warehouse:
-        _build(warehouse, data_dir)
+    with loaded_warehouse(spark, data_dir) as warehouse:
+        gold.build_models(warehouse, RUN_AT)
         return warehouse.inventory()
 
 
 def gold_rebuild_selected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the risk table and its dependants at a higher rate; compare both runs' history."""
-    with empty_warehouse(spark) as warehouse:
-        _build(warehouse, data_dir)
+    with loaded_warehouse(spark, data_dir) as warehouse:
+        gold.build_models(warehouse, RUN_AT)
         gold.build_models(warehouse, RERUN_AT, energy_rate=0.42, selection=["fct_risk+"])
         history = warehouse.history().read()
     return history.groupBy("scored_at", "risk_band").agg(
@@ -96,15 +105,15 @@ def gold_rebuild_selected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop a built warehouse and rebuild it from the last cleaned date; list every relation."""
-    with empty_warehouse(spark) as warehouse:
-        _build(warehouse, data_dir)
+    with loaded_warehouse(spark, data_dir) as warehouse:
+        gold.build_models(warehouse, RUN_AT)
         landing.rebuild_from_scratch(warehouse, *inputs.cleaned_runs(spark, data_dir), RERUN_AT)
         return warehouse.inventory()
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole daily job into an empty warehouse; return the status history it leaves."""
-    lake = inputs.with_stored_watermark(inputs.stocked_lake(spark, data_dir), data_dir, STATION_SOURCE)
+    lake = inputs.running_lake(spark, data_dir)
     with empty_warehouse(spark) as warehouse:
         daily.run_daily(lake, warehouse, inputs.feeds(spark, data_dir), RUN_AT)
         return warehouse.history().read()
@@ -112,7 +121,7 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop and resume the daily job at its three most fragile points; count every layer's rows."""
-    lake = inputs.with_stored_watermark(inputs.stocked_lake(spark, data_dir), data_dir, STATION_SOURCE)
+    lake = inputs.running_lake(spark, data_dir)
     feeds, day = inputs.feeds(spark, data_dir), RUN_AT.date()
     with empty_warehouse(spark) as warehouse:
         for stop in ("land_stations", "load_stations", "build_models", None):
@@ -136,15 +145,15 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def _loaded(source: Source, runs: DataFrame) -> DataFrame:
-    with empty_warehouse(runs.sparkSession) as warehouse:
-        landing.load(warehouse, source, landing.latest_date_rows(runs))
+def _loaded(source: Source, rows: DataFrame) -> DataFrame:
+    with empty_warehouse(rows.sparkSession) as warehouse:
+        landing.load(warehouse, source, rows)
         return warehouse.table(landing.LANDING_TABLES[source])
 
 
-def _repaired(source: Source, rows: DataFrame) -> DataFrame:
-    with empty_warehouse(rows.sparkSession) as warehouse:
-        landing.repair(warehouse, source, rows)
+def _repaired(spark: SparkSession, data_dir: str, source: Source) -> DataFrame:
+    with loaded_warehouse(spark, data_dir) as warehouse:
+        landing.repair(warehouse, source)
         return warehouse.table(landing.LANDING_TABLES[source])
 
 
@@ -152,9 +161,3 @@ def _stored(name: str, rows: DataFrame) -> DataFrame:
     with empty_warehouse(rows.sparkSession) as warehouse:
         warehouse.replace(name, rows)
         return warehouse.table(name)
-
-
-def _build(warehouse: Warehouse, data_dir: str) -> None:
-    tables = zip(("ev_stations", "weather"), inputs.landing_tables(warehouse.spark, data_dir))
-    run_together(warehouse.spark, [partial(warehouse.replace, *table) for table in tables])
-    gold.build_models(warehouse, RUN_AT)

@@ -110,9 +110,10 @@ COLUMN_TYPES: dict[str, DataType] = {
 }
 
 
-def schema_of(columns: Iterable[str]) -> StructType:
-    """Return the schema of a table made of the named columns."""
-    return StructType([StructField(name, COLUMN_TYPES[name]) for name in columns])
+def schema_of(columns: Iterable[str], **others: DataType) -> StructType:
+    """Return the schema of a table made of the named columns, followed by ``others``."""
+    types = {name: COLUMN_TYPES[name] for name in columns} | others
+    return StructType([StructField(name, kind) for name, kind in types.items()])
 
 
 CONNECTION_KEY = ("station_id", "connection_id")

@@ -3,8 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -13,18 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-DEFAULT_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Settings that can be given to a running session. No result depends on them.
+TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default, INT96, has no statistics, so filters on time could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Fused code for whole station rows is one huge method that the JVM is very slow to compile.
+    "spark.sql.codegen.maxFields": "24",
+}
+
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # These two let micro-batches and repeated jobs reuse the code that Spark has generated.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for each expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SPLITS_PER_CORE = 12
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,7 +43,35 @@ def build_session(
     builder = SparkSession.builder.appName("gridrisk")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    return tuned(builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Apply ``TUNING`` to a session, except where its owner has chosen a value."""
+    # A local file costs next to nothing to open, so even a small one may be split among cores.
+    local = {"spark.sql.files.openCostInBytes": "512k"} if _is_local(spark) else {}
+    for key, value in (TUNING | local).items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
+@contextmanager
+def fine_splits(spark: SparkSession) -> Iterator[None]:
+    """Cut scans into more splits, for jobs that read one stretch of a table that is in time order.
+
+    With one split per core, that stretch would fall to one or two of them. Tables of more than a
+    few gigabytes per core are cut at Spark's usual split size in any case.
+    """
+    key = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, spark.sparkContext.defaultParallelism * _SPLITS_PER_CORE)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +83,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="gridrisk-"))
     return context.getCheckpointDir()
@@ -87,3 +125,7 @@ def runs_in_tasks[Function: Callable](function: Function) -> Function:
     """Send a function to the tasks with its helpers, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
     return function
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

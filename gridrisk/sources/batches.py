@@ -27,21 +27,27 @@ class Batches:
         folders = self.files.complete_folders(f"{self.root}/batch=*")
         return sorted(int(folder.rpartition("=")[2]) for folder in folders)
 
+    def next_number(self) -> int:
+        """Return the number that follows the last complete batch."""
+        return max(self.numbers(), default=-1) + 1
+
     def write(self, rows: DataFrame, number: int | None = None, **partitions: Column) -> int:
         """Store ``rows`` as the given batch, by default the next one, and return its number.
 
         Keyword arguments name and compute the sub-folders into which the batch is split.
         """
         if number is None:
-            number = max(self.numbers(), default=-1) + 1
+            number = self.next_number()
         table = rows.selectExpr(*self.schema.names).withColumns(partitions)
-        self.files.write_once(table.write.format("parquet").partitionBy(*partitions), self.path(number))
+        writer = table.write.format("parquet").partitionBy(*partitions)
+        self.files.write_once(writer, self.path(number))
         return number
 
     def partitions(self, name: str) -> list[tuple[int, str]]:
         """List (batch, value) for the ``name=<value>`` sub-folders of the complete batches."""
         complete = set(self.numbers())
-        folders = (path.split("/")[-2:] for path in self.files.glob(f"{self.root}/batch=*/{name}=*"))
+        paths = self.files.glob(f"{self.root}/batch=*/{name}=*")
+        folders = (path.split("/")[-2:] for path in paths)
         found = ((int(batch.partition("=")[2]), part.partition("=")[2]) for batch, part in folders)
         return sorted((batch, value) for batch, value in found if batch in complete)
 

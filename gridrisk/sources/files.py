@@ -1,5 +1,6 @@
 """The few file-system calls that the jobs need, on any store that Hadoop can address."""
 
+import re
 import uuid
 
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -20,11 +21,21 @@ class Files:
         store, target = self._locate(path)
         return store.exists(target)
 
+    def absolute(self, path: str) -> str:
+        """Return a path as a full URI, which means the same to the catalog and to every process."""
+        store, target = self._locate(path)
+        return store.makeQualified(target).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """List the paths that match a pattern, in text order."""
         store, target = self._locate(pattern)
         return sorted(found.getPath().toString() for found in store.globStatus(target) or ())
 
+    def last_number(self, prefix: str) -> int:
+        """Return the greatest n for which the path ``<prefix><n>`` exists, or 0 if none does."""
+        numbers = (re.search(r"\d+$", path)[0] for path in self.glob(f"{prefix}*[0-9]"))
+        return max(map(int, numbers), default=0)
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless it exists."""
         store, target = self._locate(path)
@@ -74,12 +85,34 @@ class Files:
         """List the matching folders whose write has finished."""
         return [marker.rpartition("/")[0] for marker in self.glob(f"{pattern}/{SUCCESS_MARKER}")]
 
+    def mark_complete(self, folder: str) -> None:
+        """Leave the marker, which a cluster's committer may be configured not to write."""
+        self.create_new(f"{folder}/{SUCCESS_MARKER}")
+
     def write_once(self, writer: DataFrameWriter, folder: str) -> None:
         """Fill a folder unless it is complete; an unfinished attempt is started over."""
         if not self.is_complete(folder):
-            writer.mode("overwrite").save(folder)
-            # Clusters can switch off the marker that Spark's committer would leave.
-            self.create_new(f"{folder}/{SUCCESS_MARKER}")
+            self.set_aside(folder)
+            writer.save(folder)
+            self.mark_complete(folder)
+
+    def publish(self, draft: str, folder: str) -> None:
+        """Put a finished draft in the place of a folder; a draft that does not exist empties it."""
+        self.set_aside(folder)
+        if self.exists(draft):
+            self._move(draft, folder)
+
+    def set_aside(self, folder: str) -> None:
+        """Keep a folder, if it exists, in '_superseded' beside it, where Spark does not read."""
+        if self.exists(folder):
+            parent, _, name = folder.rpartition("/")
+            self._move(folder, f"{parent}/_superseded/{name}-{uuid.uuid4().hex}")
+
+    def _move(self, path: str, new_path: str) -> None:
+        store, target = self._locate(new_path)
+        store.mkdirs(target.getParent())
+        if not store.rename(self._path(path), target):
+            raise OSError(f"Could not rename {path} to {new_path}.")
 
     def _java(self, class_name: str):
         return getattr(self._spark._jvm, class_name)

@@ -5,15 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructType
 
 from gridrisk.functions.numbers import finite
-from gridrisk.functions.times import distinct_dates, iso_text, parse_iso_time, utc_date
+from gridrisk.functions.times import iso_text, parse_iso_time, utc_date
 from gridrisk.operators.json_lines import parse_json_lines
 from gridrisk.schemas import DOUBLE, TEXT, TIME
 from gridrisk.sources.files import Files
 from gridrisk.sources.lake import Source, date_folder, date_folder_of
-from gridrisk.sources.warehouse import sql_text
 
 # In a line that Spark wrote, a quote after a word character always closes a string, and a colon
 # after that quote makes the string a member name. So these patterns cannot match inside a value.
@@ -24,35 +23,18 @@ _CLEANED_AT = r'"(?:valid_from|processed_at)":"([^"]*)"'
 def export_runs(runs: DataFrame, source: Source, root: str) -> None:
     """Write cleaned runs under the UTC date of ``run_at``, replacing those dates' folders only.
 
-    The folders are declared as the partitions of a temporary external table, which lets a single
-    pass fill all of them although their names are not of Spark's ``column=value`` kind.
+    One pass writes all dates as drafts, which are put in place only after it has succeeded.
     """
-    spark = runs.sparkSession
-    Files(spark).make_folder(root)
-    days = distinct_dates(runs, "run_at")
-    if not days:
-        return
     times = {name: iso_text(name, name == "ingested_at") for name in _columns_of(source, TIME)}
     rows = runs.withColumn("run_date", utc_date("run_at")).withColumns(times)
-    rows = rows.selectExpr(*source.cleaned_schema.names, "run_date")
+    drafts = f"{root}/_drafts/{uuid.uuid4().hex}"
+    writer = rows.selectExpr(*source.cleaned_schema.names, "run_date").write.partitionBy("run_date")
+    writer.json(drafts, ignoreNullFields=False)
 
-    table = f"json_export_{uuid.uuid4().hex}"
-    columns = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-    spark.sql(
-        f"CREATE TABLE {table} ({columns}) USING json PARTITIONED BY (run_date) "
-        "OPTIONS (ignoreNullFields 'false', partitionOverwriteMode 'dynamic') "
-        f"LOCATION {sql_text(f'{root}/{source.folder}')}"
-    )
-    try:
-        partitions = " ".join(
-            f"PARTITION (run_date = '{day}') "
-            f"LOCATION {sql_text(f'{root}/{date_folder(source, day)}')}"
-            for day in days
-        )
-        spark.sql(f"ALTER TABLE {table} ADD {partitions}")
-        rows.write.insertInto(table, overwrite=True)
-    finally:
-        spark.sql(f"DROP TABLE {table}")
+    files = Files(runs.sparkSession)
+    for draft in files.glob(f"{drafts}/run_date=*"):
+        day = date.fromisoformat(draft.rpartition("=")[2])
+        files.publish(draft, f"{root}/{date_folder(source, day)}")
 
 
 def read_export(spark: SparkSession, source: Source, root: str, day: date) -> DataFrame:
@@ -60,10 +42,11 @@ def read_export(spark: SparkSession, source: Source, root: str, day: date) -> Da
 
     A line that is no JSON object fails the read, as it would fail a bulk load.
     """
-    members = StructType(
-        [StructField(f.name, TEXT if f.dataType == TIME else f.dataType) for f in source.cleaned_schema]
-    )
-    lines = spark.read.text(f"{root}/{date_folder(source, day)}", pathGlobFilter="*.json")
+    members = StructType()
+    for field in source.cleaned_schema:
+        members.add(field.name, TEXT if field.dataType == TIME else field.dataType)
+    folders = Files(spark).glob(f"{root}/{date_folder(source, day)}")
+    lines = spark.read.text(folders, pathGlobFilter="*.json")
     parsed = parse_json_lines(lines.toDF("raw_text").where("trim(raw_text) != ''"), members)
     complaint = F.raise_error(F.concat(F.lit("Not a JSON object: "), "raw_text"))
     rows = parsed.where(F.when(F.isnull("reason"), True).otherwise(complaint)).select("record.*")
@@ -92,5 +75,5 @@ def summarize_export(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _columns_of(source: Source, kind) -> list[str]:
+def _columns_of(source: Source, kind: DataType) -> list[str]:
     return [field.name for field in source.cleaned_schema if field.dataType == kind]

@@ -40,6 +40,7 @@ class Source(NamedTuple):
 
 STATION_SOURCE = Source("station", "ev", "state/ev_stations_last_ingestion.json", schemas.STATIONS)
 WEATHER_SOURCE = Source("weather", "weather", "state/weather_last_ingestion.json", schemas.WEATHER)
+SOURCES = (STATION_SOURCE, WEATHER_SOURCE)
 
 
 def both_sources(stations: DataFrame, weather: DataFrame) -> DataFrame:
@@ -116,7 +117,8 @@ class Lake:
             archive = self.spark.read.schema(schemas.RAW_LINES).parquet(self._archives[source])
         else:
             archive = literal_rows(self.spark, [], schemas.RAW_LINES)
-        lines = archive.withColumn("line_id", _arrival(F.lit(""), F.col("line_id"), F.lit(0)))
+        before_all_files = _arrival(F.lit(""), F.col("line_id"), F.lit(0))
+        lines = archive.selectExpr(*schemas.RAW_LINES.names).withColumn("line_id", before_all_files)
         return lines.unionByName(self._file_lines(folders, skip_unreadable)) if folders else lines
 
     def has_cleaned(self, source: Source, run_at: datetime) -> bool:
@@ -138,7 +140,7 @@ class Lake:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _file_lines(self, folders: list[str], skip_unreadable: bool) -> DataFrame:
-        reader = self.spark.read.options(pathGlobFilter="*.json", ignoreCorruptFiles=skip_unreadable)
+        reader = self.spark.read.option("ignoreCorruptFiles", skip_unreadable)
         depth = F.when(F.col("_metadata.file_path").rlike(r"/run-\d+/[^/]+$"), -6).otherwise(-5)
         file_key = F.call_function("substring_index", "_metadata.file_path", F.lit("/"), depth)
         listed_at = F.regexp_extract("value", rf'^\{{"{POSITION_MEMBER}":(-?\d+)', 1)
@@ -147,7 +149,7 @@ class Lake:
             F.coalesce(listed_at.try_cast("bigint"), "_metadata.file_block_start"),
             F.monotonically_increasing_id(),
         )
-        return reader.text(folders).select(
+        return reader.text(folders, pathGlobFilter="*.json").select(
             arrival.alias("line_id"),
             file_key.alias("file_key"),
             F.col("_metadata.file_modification_time").alias("landed_at"),

@@ -27,7 +27,7 @@ def exclusive_run(
     renews it in the background. The ticket of a killed run lapses after ``expiry``.
     """
     files = Files(spark)
-    last = max((int(path.rpartition("-")[2]) for path in files.glob(f"{folder}/ticket-*")), default=0)
+    last = files.last_number(f"{folder}/ticket-")
     previous, ticket = f"{folder}/ticket-{last}", f"{folder}/ticket-{last + 1}"
     is_held = (
         last > 0

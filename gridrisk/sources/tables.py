@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridrisk.schemas import RAW_LINES, STATIONS, WEATHER, schema_of
+from gridrisk.session import tuned
 
 # The two feeds have no entry: their records are landed whole, with whatever members they bring.
 DECLARED_SCHEMAS = {
@@ -23,7 +24,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the named table, by its declared schema where it has one."""
-    reader = spark.read
+    reader = tuned(spark).read
     if name in DECLARED_SCHEMAS:
         reader = reader.schema(DECLARED_SCHEMAS[name])
     return reader.parquet(table_path(folder, name))

@@ -44,17 +44,20 @@ RELATIONS = {
     HISTORY_TABLE: Relation("gold", schemas.HISTORY),
 }
 
-_INVENTORY = "schema_name string, table_name string, kind string, column_count int, row_count bigint"
+# A version of a table that lies elsewhere holds only this file, which names the place.
+_POINTER = "_LOCATION"
+_INVENTORY = """
+    schema_name string, table_name string, kind string, column_count int, row_count bigint
+"""
 
 
 class Warehouse:
     """The relations stored under ``root``, in catalog schemas whose names start with ``prefix``."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
-        self.spark, self.root, self.prefix = spark, root, prefix
         self._files = Files(spark)
-        generations = self._files.glob(f"{root}/generation-*")
-        self._generation = max((int(path.rpartition("-")[2]) for path in generations), default=0)
+        self.spark, self.root, self.prefix = spark, self._files.absolute(root), prefix
+        self._generation = self._files.last_number(f"{root}/generation-")
 
     @property
     def home(self) -> str:
@@ -93,6 +96,15 @@ class Warehouse:
         self._versions(name).write(schemas.conform(rows, RELATIONS[name].columns))
         self._register(name)
 
+    def attach(self, name: str, path: str) -> None:
+        """Make an existing Parquet table a table's content, without copying or changing it."""
+        schemas.conform(self.spark.read.parquet(path), RELATIONS[name].columns)
+        versions = self._versions(name)
+        folder = versions.path(versions.next_number())
+        self._files.write_text(f"{folder}/{_POINTER}", self._files.absolute(path))
+        self._files.mark_complete(folder)
+        self._register(name)
+
     def append_history(self, scored: DataFrame) -> None:
         """Add the rows of runs that the status history does not hold yet."""
         self.history().append_newer(scored)
@@ -125,8 +137,9 @@ class Warehouse:
         for schema in filter(self._owns, MODEL_SCHEMAS):
             self.spark.sql(f"DROP SCHEMA `{self.prefix}{schema}` CASCADE")
         if self._owns(LANDING_SCHEMA):
-            for name in (n for n, relation in RELATIONS.items() if relation.schema == LANDING_SCHEMA):
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
+            for name, relation in RELATIONS.items():
+                if relation.schema == LANDING_SCHEMA:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(name)}")
             landing = f"`{self.prefix}{LANDING_SCHEMA}`"
             if self.spark.sql(f"SHOW TABLES IN {landing}").where("NOT isTemporary").isEmpty():
                 self.spark.sql(f"DROP SCHEMA {landing}")
@@ -170,11 +183,11 @@ class Warehouse:
         # Spark removes a schema's own folder when it is dropped, so no table is kept there.
         self.spark.sql(
             f"CREATE SCHEMA IF NOT EXISTS `{self.prefix}{schema}` "
-            f"COMMENT {sql_text(self._owner_note())} "
-            f"LOCATION {sql_text(f'{self.root}/catalog/{schema}')}"
+            f"COMMENT {_quoted(self._owner_note())} "
+            f"LOCATION {_quoted(f'{self.root}/catalog/{schema}')}"
         )
         if not self._owns(schema):
-            raise ValueError(f"Schema {self.prefix}{schema} is in other use; choose another prefix.")
+            raise ValueError(f"Schema {self.prefix}{schema} is taken; choose another prefix.")
 
     def _register(self, name: str) -> None:
         if name == HISTORY_TABLE:
@@ -182,18 +195,19 @@ class Warehouse:
             return
         versions = self._versions(name)
         if stored := versions.numbers():
-            location = versions.path(stored[-1])
+            folder = versions.path(stored[-1])
+            location = self._files.read_text(f"{folder}/{_POINTER}") or folder
         elif RELATIONS[name].schema == LANDING_SCHEMA:
             location = f"{self._folder(name)}/empty"
             self._files.make_folder(location)
         else:
             return
         if self.exists(name):
-            self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET LOCATION {sql_text(location)}")
+            self.spark.sql(f"ALTER TABLE {self.full_name(name)} SET LOCATION {_quoted(location)}")
         else:
             self.spark.sql(
                 f"CREATE TABLE {self.full_name(name)} ({RELATIONS[name].columns.toDDL()}) "
-                f"USING parquet LOCATION {sql_text(location)}"
+                f"USING parquet LOCATION {_quoted(location)}"
             )
 
     def _register_history(self) -> None:
@@ -202,7 +216,7 @@ class Warehouse:
             return
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({schemas.HISTORY.toDDL()}) USING parquet "
-            f"PARTITIONED BY (batch bigint, scored_date date) LOCATION {sql_text(history.root)}"
+            f"PARTITIONED BY (batch bigint, scored_date date) LOCATION {_quoted(history.root)}"
         )
         partitions = " ".join(
             f"PARTITION (batch = {batch}, scored_date = '{day}')"
@@ -212,7 +226,7 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
 
 
-def sql_text(text: str) -> str:
+def _quoted(text: str) -> str:
     """Quote text as a SQL string, for statements that take no parameters."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'")
     return f"'{escaped}'"

@@ -2,10 +2,11 @@
 
 import json
 import logging
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from gridrisk.functions.times import as_utc
 from gridrisk.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -40,8 +41,7 @@ def parse_watermark(text: str | None) -> datetime | None:
     if text is None:
         return None
     try:
-        instant = datetime.fromisoformat(json.loads(text)[_MEMBER])
+        return as_utc(datetime.fromisoformat(json.loads(text)[_MEMBER]))
     except (ValueError, LookupError, TypeError):
         log.warning("Ignoring an unreadable watermark: %.200r", text)
         return None
-    return instant.astimezone(UTC) if instant.tzinfo else instant.replace(tzinfo=UTC)

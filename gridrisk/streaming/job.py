@@ -2,13 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from gridrisk.session import run_together
+from gridrisk.session import fine_splits, run_together
 
 
 def follow(
@@ -52,11 +53,11 @@ class StreamJob(ABC):
         """
         inboxes = [f"{self.folder}/inbox-{number}" for number in range(len(tables))]
         for parts in zip(*(_cut(table, order, deliveries) for table in tables)):
-            writers = (part.write.mode("append").format("parquet") for part in parts)
-            run_together(
-                self.spark,
-                [writer.option("path", inbox).save for writer, inbox in zip(writers, inboxes)],
-            )
+            with fine_splits(self.spark):
+                run_together(
+                    self.spark,
+                    [partial(part.write.parquet, to, "append") for part, to in zip(parts, inboxes)],
+                )
             self.catch_up(
                 *(follow(self.spark, inbox, table.schema) for inbox, table in zip(inboxes, tables))
             )

@@ -126,6 +126,7 @@ class StatusHistory(StreamJob):
                 if int(run) < before and (last is None or from_micros(int(run)) > last)
             ]
 
-        if due(self._waiting["station"]):
-            stations, weather = (side.read_partitions("run", due(side)) for side in self._waiting.values())
+        sides = self._waiting["station"], self._waiting["weather"]
+        if due(sides[0]):
+            stations, weather = (side.read_partitions("run", due(side)) for side in sides)
             self._history.append_newer(models.status_history(stations, weather, self._energy_rate))

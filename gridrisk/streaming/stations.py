@@ -1,13 +1,13 @@
 """Streaming jobs on the raw station lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridrisk.operators.joins import lookup_join
 from gridrisk.operators.ordering import greatest_before
 from gridrisk.plans import cleaning
-from gridrisk.schemas import CONNECTION_KEY, STATION_ROW_COLUMNS, TEXT, TIME, schema_of
+from gridrisk.schemas import BIGINT, CONNECTION_KEY, STATION_ROW_COLUMNS, TEXT, TIME, schema_of
 from gridrisk.session import materialize
 from gridrisk.sources.batches import Batches, KeyedTable
 from gridrisk.streaming.job import StreamJob
@@ -56,8 +56,9 @@ class OutageAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        alerts = schema_of(CONNECTION_KEY).add("changed_at", TIME).add("previous_at", TIME)
-        alerts = alerts.add("alert", TEXT).add(_ROWS["line_id"])
+        alerts = schema_of(
+            CONNECTION_KEY, changed_at=TIME, previous_at=TIME, alert=TEXT, line_id=BIGINT
+        )
         self._alerts = Batches(spark, f"{folder}/alerts", alerts)
         order = [F.desc("date_last_status_update"), F.asc("line_id")]
         accepted = schema_of([*_STATUS, "line_id"])
@@ -105,7 +106,7 @@ class OutageAlerts(StreamJob):
         return self._alerts.read()
 
 
-def _report():
+def _report() -> Column:
     """A status report as a struct that is greatest for the newest time, then the earliest line."""
     return F.expr(
         "struct(date_last_status_update AS at, ~line_id AS earliness, is_operational AS works)"

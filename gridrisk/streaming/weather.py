@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -31,7 +31,7 @@ class ReadingLog:
         self._batches = Batches(spark, root, schema_of(_IDENTITY))
 
     def add(self, readings: DataFrame, number: int, margin_days: int = 0) -> DataFrame:
-        """File a batch; return all readings within ``margin_days`` of its dates, with ``is_new``."""
+        """File a batch; return the readings up to ``margin_days`` from its own, with ``is_new``."""
         dated = readings.where("ingested_at IS NOT NULL").select(*_IDENTITY).distinct()
         self._batches.write(dated, number, taken_on=utc_date("ingested_at"))
         folders = self._batches.partitions("taken_on")
@@ -75,9 +75,15 @@ class WeatherWindows(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 3):
         super().__init__(spark, folder)
-        schema = schema_of(ZONE_KEY).add("window_start", TIME)
-        schema = schema.add("readings", BIGINT).add("storm_readings", BIGINT)
-        schema = schema.add("min_temp_f", DOUBLE).add("max_temp_f", DOUBLE).add("max_wind_speed", DOUBLE)
+        schema = schema_of(
+            ZONE_KEY,
+            window_start=TIME,
+            readings=BIGINT,
+            storm_readings=BIGINT,
+            min_temp_f=DOUBLE,
+            max_temp_f=DOUBLE,
+            max_wind_speed=DOUBLE,
+        )
         self._days = days
         self._log = ReadingLog(spark, f"{folder}/readings")
         self._windows = KeyedTable(spark, f"{folder}/windows", schema, [*ZONE_KEY, "window_start"])
@@ -88,7 +94,8 @@ class WeatherWindows(StreamJob):
     def process(self, lines: DataFrame, number: int) -> None:
         """Recompute the windows in which a new reading of this micro-batch falls."""
         nearby = self._log.add(cleaning.weather_readings(lines), number, self._days - 1)
-        windows = nearby.groupBy(*ZONE_KEY, F.window("ingested_at", f"{self._days} days", "1 day")).agg(
+        window = F.window("ingested_at", f"{self._days} days", "1 day")
+        windows = nearby.groupBy(*ZONE_KEY, window).agg(
             F.count("*").alias("readings"),
             F.count_if(is_storm()).alias("storm_readings"),
             F.min("temperature_f").alias("min_temp_f"),
@@ -114,8 +121,7 @@ class RiskAlerts(StreamJob):
         rules: ScoringRules = STANDARD_RULES,
     ):
         super().__init__(spark, folder)
-        schema = schema_of(_IDENTITY).add("high_connections", BIGINT)
-        schema = schema.add("high_kw", DOUBLE).add("peak_risk_score", INT)
+        schema = schema_of(_IDENTITY, high_connections=BIGINT, high_kw=DOUBLE, peak_risk_score=INT)
         self._rules = rules
         self._log = ReadingLog(spark, f"{folder}/readings")
         self._alerts = Batches(spark, f"{folder}/alerts", schema)
@@ -163,11 +169,11 @@ class SilentZones(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, limit: timedelta = timedelta(hours=60)):
         super().__init__(spark, folder)
-        schema = schema_of(ZONE_KEY).add("heard_from", TIME).add("silent_since", TIME)
-        self._limit = limit
-        self._spells = Batches(
-            spark, f"{folder}/spells", schema.add("resumed_at", TIME).add("hours", DOUBLE)
+        schema = schema_of(
+            ZONE_KEY, heard_from=TIME, silent_since=TIME, resumed_at=TIME, hours=DOUBLE
         )
+        self._limit = limit
+        self._spells = Batches(spark, f"{folder}/spells", schema)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         return lines.writeStream.foreachBatch(self.process)
@@ -186,11 +192,14 @@ class SilentZones(StreamJob):
         in_time = Window.partitionBy(*ZONE_KEY).orderBy("heard_from", "silent_since")
         last_heard = F.max("silent_since").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         newest = pieces.agg(F.max("silent_since")).scalar()
+        after_gap = self._is_silence(hours_between(last_heard, "heard_from"))
         spells = (
-            pieces.withColumn("after_gap", self._is_silence(hours_between(last_heard, "heard_from")))
+            pieces.withColumn("after_gap", after_gap)
             .withColumn("spell_no", F.count_if("after_gap").over(in_time))
             .groupBy(*ZONE_KEY, "spell_no")
-            .agg(F.min("heard_from").alias("heard_from"), F.max("silent_since").alias("silent_since"))
+            .agg(
+                F.min("heard_from").alias("heard_from"), F.max("silent_since").alias("silent_since")
+            )
             .withColumn("resumed_at", F.lead("heard_from").over(in_time))
             .withColumn("hours", hours_between("silent_since", F.coalesce("resumed_at", newest)))
         )
@@ -202,5 +211,5 @@ class SilentZones(StreamJob):
     def _current(self) -> DataFrame:
         return self._spells.read(self._spells.numbers()[-1:])
 
-    def _is_silence(self, hours):
+    def _is_silence(self, hours: Column) -> Column:
         return hours > self._limit / timedelta(hours=1)

@@ -92,7 +92,7 @@ def duckdb_over(data_dir):
 def assert_same_rows(actual, expected):
     """Two Arrow tables have the same columns, types and rows, apart from float noise and order."""
     assert actual.column_names == expected.column_names
-    assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
+    assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert actual.num_rows == expected.num_rows
     sides = (
         sorted((tuple(row.values()) for row in side.to_pylist()), key=_sort_key)
@@ -107,6 +107,25 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def metres_apart(here, there):
+    """The haversine distance between two (latitude, longitude) pairs, in whole metres."""
+    lat1, lon1, lat2, lon2 = map(math.radians, (*here, *there))
+    across = math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+    half_chord = math.sqrt(math.sin((lat2 - lat1) / 2) ** 2 + across)
+    return math.floor(2 * 6_371_000 * math.asin(min(1, half_chord)) + 0.5)
+
+
+def components_by_hand(edges):
+    """The connected components of a small graph, as sorted lists."""
+    groups = {}
+    for ends in edges:
+        small, large = sorted((groups.setdefault(end, {end}) for end in ends), key=len)
+        if small is not large:
+            large |= small
+            groups.update(dict.fromkeys(small, large))
+    return sorted(map(sorted, {id(group): group for group in groups.values()}.values()))
+
+
 def _agree(found, wanted):
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-10, abs_tol=1e-12)
