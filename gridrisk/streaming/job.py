@@ -13,7 +13,7 @@ from gridrisk.session import fine_splits, run_together
 
 
 def follow(
-    spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: str | None = None
+    spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files that appear in a folder as a stream, each file exactly once."""
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
