@@ -183,5 +183,6 @@ class _Maker:
             landed_at = LANDINGS[number * len(LANDINGS) // len(texts)]
             name = self.pick(["a.json"] * 5 + ["b.json"] * 5 + ["b.json.tmp"])
             key = f"{source}/{landed_at:%Y/%m/%d}/{name}"
-            rows.append(dict(zip(schemas.RAW_LINES.names, ((number - 30) ** 7, key, landed_at, text))))
+            line_id = (number - 30) ** 7
+            rows.append(dict(zip(schemas.RAW_LINES.names, (line_id, key, landed_at, text))))
         return pa.Table.from_pylist(self.shuffled(rows), to_arrow_schema(schemas.RAW_LINES))

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from gridrisk.session import build_session
+from tests.support import LARGE_DATA_SETTINGS
 
 
 @pytest.fixture(scope="session")
@@ -45,13 +46,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_on_a_cluster(configure):
-    """Make small data take the paths of large data: nothing is broadcast or coalesced."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+    configure(LARGE_DATA_SETTINGS)
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,12 @@ import duckdb
 from gridrisk import schemas
 from gridrisk.session import literal_rows
 
+# Makes small data take the paths of large data: nothing is broadcast or coalesced.
+LARGE_DATA_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def at(day, hour=0, minute=0, second=0, microsecond=0):
     """An instant in February 2026."""

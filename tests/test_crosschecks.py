@@ -1,19 +1,44 @@
-"""Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
+"""Every query whose result SQL can state is compared with that SQL, run by DuckDB.
+
+This happens on the sample tables, on awkward tables without broadcast joins, and on empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from gridrisk.queries.catalog import all_queries
 from gridrisk.queries.crosscheck import crosscheck_sql, has_crosscheck
-from tests.support import assert_same_rows, duckdb_over
+from tests.awkward import write_tables
+from tests.support import LARGE_DATA_SETTINGS, assert_same_rows, duckdb_over
 
-CHECKED = [name for name in all_queries() if has_crosscheck(name)]
+QUERIES = all_queries()
 
 
-def assert_agrees_with_sql(spark, name, data_dir):
-    expected = duckdb_over(data_dir).sql(crosscheck_sql(name)).to_arrow_table()
-    assert_same_rows(all_queries()[name](spark, data_dir).toArrow(), expected)
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def running(request, spark, medium_data, tmp_path_factory):
+    """Start the selected queries, a few at a time since small jobs leave most cores idle."""
+    session, data_dir = spark.newSession(), medium_data
+    if request.param != "sample":
+        folder = tmp_path_factory.mktemp(request.param)
+        write_tables(folder, empty=request.param == "empty")
+        data_dir = str(folder)
+    if request.param == "awkward":
+        for key, value in (LARGE_DATA_SETTINGS | {"spark.sql.shuffle.partitions": "3"}).items():
+            session.conf.set(key, value)
 
+    def run(name):
+        return QUERIES[name](session, data_dir).toArrow()
 
-@pytest.mark.parametrize("name", CHECKED)
-def test_query_agrees_with_sql(spark, medium_data, name):
-    assert_agrees_with_sql(spark, name, medium_data)
+    selected = (item.callspec.params for item in request.session.items if item.path == request.path)
+    names = [params["name"] for params in selected if params["running"] == request.param]
+    pool = ThreadPoolExecutor(4)
+    yield data_dir, {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if has_crosscheck(name)])
+def test_query_agrees_with_sql(running, name):
+    data_dir, results = running
+    expected = duckdb_over(data_dir).sql(crosscheck_sql(name)).to_arrow_table()
+    assert_same_rows(results[name].result(), expected)

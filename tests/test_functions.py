@@ -85,7 +85,11 @@ def test_zone_keys_round_half_to_even_and_have_no_negative_zero(spark):
 
 
 def test_zone_ids_hash_both_keys_with_one_decimal(spark):
-    texts = {(40.0, -3.6): "40.0,-3.6", (-0.0, 0.1 + 0.2): "0.0,0.3", (3.8e7, 1.0): "38000000.0,1.0"}
+    texts = {
+        (40.0, -3.6): "40.0,-3.6",
+        (-0.0, 0.1 + 0.2): "0.0,0.3",
+        (3.8e7, 1.0): "38000000.0,1.0",
+    }
     expected = {keys: hashlib.md5(text.encode()).hexdigest() for keys, text in texts.items()}
     expected[None, 1.0] = None
     schema = "lat_round double, lon_round double"

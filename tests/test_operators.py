@@ -72,10 +72,12 @@ def test_as_of_join_takes_the_last_row_known_at_the_time(spark, as_on_a_cluster)
         known_from=["known_at", "run"],
         scatter_by=["id"],
     )
-    assert values(joined, "id", "known_at", "run") == [
-        (n, *max(((t, run) for z, t, run in known if z == zone and t <= time), default=(None, None)))
-        for n, zone, time in asked
-    ]
+
+    def by_hand(zone, time):
+        candidates = [(t, run) for z, t, run in known if z == zone and t <= time]
+        return max(candidates, default=(None, None))
+
+    assert values(joined, "id", "known_at", "run") == [(n, *by_hand(*rest)) for n, *rest in asked]
 
 
 def test_greatest_before_carries_maxima_across_all_levels(spark, as_on_a_cluster):

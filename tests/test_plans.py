@@ -13,7 +13,7 @@ from tests.support import at, physical_plan
 
 @pytest.fixture(autouse=True)
 def unabridged_plans(configure):
-    configure({"spark.sql.maxMetadataStringLength": "5000", "spark.sql.debug.maxToStringFields": 99})
+    configure({"spark.sql.maxMetadataStringLength": 5000, "spark.sql.debug.maxToStringFields": 99})
 
 
 def nodes(plan, name):
