@@ -48,20 +48,15 @@ def shared_sites(dim_station: DataFrame, reach_m: int = 50) -> DataFrame:
     members = lookup_join(stations, cubes.select(*cube_key, "a_id"), cube_key, ["station_id"])
 
     labels = connected_components(_linked_cubes(cubes, members, reach_m, side))
-    grouped = cubes.join(labels, F.col("a_id") == F.col("node"), "left").selectExpr(
-        *cube_key, "a_id", "a_size", "coalesce(component, a_id) AS component"
+    labelled = lookup_join(members, labels.toDF("a_id", "component"), ["a_id"], ["station_id"])
+    grouped = materialize(
+        labelled.selectExpr("station_id", "coalesce(component, a_id) AS component"), "sites"
     )
-    grouped = materialize(grouped, "cube-groups")
     sites = grouped.groupBy("component").agg(
-        F.min("a_id").alias("site_id"), F.sum("a_size").alias("site_size")
-    )
-    shared = lookup_join(grouped, sites, ["component"], ["a_id"]).where("site_size > 1")
-    shared = materialize(shared.select(*cube_key, "site_id", "site_size"), "shared-cubes")
-    return (
-        lookup_join(stations, shared, cube_key, ["station_id"])
-        .where("site_id IS NOT NULL")
-        .select("station_id", "site_id", "site_size")
+        F.min("station_id").alias("site_id"), F.count("*").alias("site_size")
     )
+    sized = lookup_join(grouped, sites, ["component"], ["station_id"])
+    return sized.where("site_size > 1").drop("component")
 
 
 def _linked_cubes(cubes: DataFrame, members: DataFrame, reach_m: int, side: float) -> DataFrame:

@@ -10,14 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from gridrisk.analytics import dashboard, outages, trends
 from gridrisk.functions.scoring import ENERGY_RATE
 from gridrisk.functions.times import as_utc
-from gridrisk.plans import archive, daily, gold, landing, silver
+from gridrisk.plans import archive, backfill, daily, gold, landing, silver
 from gridrisk.plans.ingestion import DEFAULT_COUNTRY
 from gridrisk.quality import suite
 from gridrisk.queries.catalog import all_queries
+from gridrisk.schemas import RAW_LINES
 from gridrisk.session import build_session
 from gridrisk.sources import json_export
-from gridrisk.sources.lake import SOURCES, Lake
+from gridrisk.sources.lake import SOURCES, STATION_SOURCE, WEATHER_SOURCE, Lake, Source
+from gridrisk.sources.tables import table_path
 from gridrisk.sources.warehouse import HISTORY_TABLE, Warehouse
+from gridrisk.streaming.job import follow
+from gridrisk.streaming.risk import LiveRisk
+from gridrisk.streaming.stations import OutageAlerts, StationRows, StationUpsert
+from gridrisk.streaming.weather import SilentZones, WeatherUpsert, WeatherWindows
 
 # Reports on a built warehouse, each with the relation that it reads.
 REPORTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
@@ -36,6 +42,17 @@ REPORTS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "losses": (HISTORY_TABLE, outages.losses_by_station),
 }
 
+# Streaming jobs on raw lines, each with the sources that it follows.
+STREAMS = {
+    "station-rows": (StationRows, [STATION_SOURCE]),
+    "connections": (StationUpsert, [STATION_SOURCE]),
+    "outage-alerts": (OutageAlerts, [STATION_SOURCE]),
+    "weather": (WeatherUpsert, [WEATHER_SOURCE]),
+    "weather-windows": (WeatherWindows, [WEATHER_SOURCE]),
+    "silent-zones": (SilentZones, [WEATHER_SOURCE]),
+    "live-risk": (LiveRisk, SOURCES),
+}
+
 _OPTIONS = {
     "--station-feed": {"required": True, "help": "Parquet table of the registry's listing"},
     "--weather-feed": {"required": True, "help": "Parquet table of the weather service's answers"},
@@ -54,6 +71,10 @@ _OPTIONS = {
     "--select": {"nargs": "+", "help": "models; 'name+' includes those that depend on it"},
     "--condition": {"help": "narrow a report on the risk table to one weather condition"},
     "--output": {"help": "new folder for the whole result as Parquet (default: show its start)"},
+    "--folder": {"required": True, "help": "folder in which the job keeps its output"},
+    "--days": {"nargs": "+", "type": date.fromisoformat, "help": "UTC dates (default: all)"},
+    "--every": {"help": "keep running at an interval such as '5 minutes' (default: catch up)"},
+    "job": {"choices": STREAMS},
     "report": {"choices": REPORTS},
     "query": {"choices": all_queries(), "metavar": "query", "help": "see the command 'queries'"},
 }
@@ -85,8 +106,7 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 def archive_lines(spark: SparkSession, args: Namespace) -> None:
     """Add a finished date's raw files to the tables station_lines and weather_lines."""
     for source in SOURCES:
-        target = f"{args.archive}/{source.name}_lines.parquet"
-        archive.archive_date(_lake(spark, args), source, args.date, target)
+        archive.archive_date(_lake(spark, args), source, args.date, _archive_of(args, source))
 
 
 def export(spark: SparkSession, args: Namespace) -> None:
@@ -150,6 +170,21 @@ def report(spark: SparkSession, args: Namespace) -> DataFrame:
     return make_report(rows)
 
 
+def backfill_days(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild past days' scores from the archived raw lines."""
+    lines = (archive.read_archive(spark, _archive_of(args, source)) for source in SOURCES)
+    backfill.backfill_risk(*lines, args.folder, args.days, args.energy_rate)
+
+
+def stream(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a streaming job on the archived raw lines, from where it last stopped."""
+    job_type, sources = STREAMS[args.job]
+    job = job_type(spark, args.folder)
+    lines = (follow(spark, _archive_of(args, source), RAW_LINES) for source in sources)
+    job.start(*lines, every=args.every).awaitTermination()
+    return job.result()
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
     return all_queries()[args.query](spark, args.data)
@@ -169,6 +204,8 @@ _COMMANDS = {
     "inventory": (inventory, _WAREHOUSE),
     "reset": (reset, _WAREHOUSE),
     "report": (report, f"report {_WAREHOUSE} --condition --output"),
+    "backfill": (backfill_days, "--archive --folder --days --energy-rate"),
+    "stream": (stream, "job --archive --folder --every --output"),
     "query": (query, "query --data --output"),
 }
 
@@ -208,6 +245,10 @@ def _run_at(args: Namespace) -> datetime:
     return as_utc(args.run_at or datetime.now(UTC)).replace(microsecond=0)
 
 
+def _archive_of(args: Namespace, source: Source) -> str:
+    return table_path(args.archive, f"{source.name}_lines")
+
+
 def _feeds(spark: SparkSession, args: Namespace) -> daily.Feeds:
     return daily.Feeds(spark.read.parquet(args.station_feed), spark.read.parquet(args.weather_feed))
 

@@ -31,8 +31,8 @@ def unquoted_number(value: Column) -> Column:
 
 
 def cents(amount: str) -> Column:
-    """Express an amount that is already rounded to cents as a whole number of them."""
-    return F.rint(F.col(amount) * 100).cast("bigint")
+    """Express a rounded amount in whole cents, which doubles add exactly up to 2**53."""
+    return F.rint(F.col(amount) * 100)
 
 
 def money_total(amount: str) -> Column:

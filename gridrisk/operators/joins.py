@@ -1,59 +1,11 @@
 """Joins against a lookup side that has few rows per key, while the other side may be skewed."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridrisk.session import literal_rows
-
-SALT = "_salt"
-
-# Hot keys are spotted on a fraction of the rows. That decides where rows go, never which survive.
-_PROBE_FRACTION = 0.02
-_MAX_HOT_KEYS = 1_000
-_SALTS_PER_PARTITION = 4
-
-
-class Salting:
-    """Splits the hot keys of a table into shares that are smaller than a shuffle partition.
-
-    At most a thousand keys are salted, which bounds the broadcast of their list. Any other key
-    holds under a thousandth of the rows and is left to Spark's adaptive skew handling.
-    """
-
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        spark = rows.sparkSession
-        self._key_hash = F.xxhash64(*keys)
-        total, frequent = (
-            rows.select(self._key_hash.alias("key_hash"))
-            .sample(_PROBE_FRACTION, seed=0)
-            .selectExpr("count(*)", f"approx_top_k(key_hash, {_MAX_HOT_KEYS}, 20000)")
-            .first()
-        )
-        shares = int(spark.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
-        salts = [(key, math.ceil(count * shares / total)) for key, count in frequent]
-        hot = [(key, count) for key, count in salts if count > 1]
-        self._hot_keys = F.broadcast(literal_rows(spark, hot, "_hot_key bigint, _salts bigint"))
-
-    def scatter(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
-        """Give each row one salt of its key. It is a hash, so a retried task repeats it."""
-        return self._salted(rows, F.pmod(F.xxhash64(*by), F.expr("coalesce(_salts, 1)")))
-
-    def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Copy each row once for every salt of its key."""
-        return self._salted(lookup, F.expr("explode(sequence(0L, coalesce(_salts, 1) - 1))"))
-
-    def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
-        matched = frame.join(self._hot_keys, self._key_hash == F.col("_hot_key"), "left")
-        return matched.withColumn(SALT, salt).drop("_hot_key", "_salts")
-
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the estimated size of ``frame`` is within the session's broadcast threshold."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+from gridrisk.operators.skew import SALT, Salting, fits_broadcast
 
 
 def lookup_join(

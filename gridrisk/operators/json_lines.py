@@ -67,7 +67,9 @@ def _parsing_steps(schema: StructType) -> tuple[dict[str, Column], Column]:
     fits = F.expr(
         "_strict._misfit IS NULL AND size(_strict.values) = 2 AND get(_strict.values, 1)._end"
     )
-    without_nan = F.regexp_replace(enveloped, _UP_TO_BARE_NAN, "$1null")
+    without_nan = F.when(
+        F.col("raw_text").contains("NaN"), F.regexp_replace(enveloped, _UP_TO_BARE_NAN, "$1null")
+    ).otherwise(enveloped)
     steps = {
         "_strict": F.from_json(enveloped, envelope, _STRICT_OPTIONS),
         "_typed": F.when(fits, F.get("_strict.values", 0)),

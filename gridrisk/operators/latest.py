@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridrisk.operators.skew import fits_broadcast, hot_keys
+
 
 def first_per_key(
     frame: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], count: int = 1
@@ -18,6 +20,18 @@ def first_per_key(
     return frame.withColumn("_place", place).where(f"_place <= {count}").drop("_place")
 
 
+def drop_copies(frame: DataFrame, keys: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """Keep one of the rows that are equal in ``keys``, ready for windows over ``group``.
+
+    ``group`` is a part of ``keys``. A large table whose groups are all small is shuffled by group,
+    so that the windows need no second shuffle. Otherwise copies collapse before they are shuffled,
+    which is safe however many there are of one row.
+    """
+    if not fits_broadcast(frame) and not hot_keys(frame, group):
+        frame = frame.repartition(*group)
+    return frame.dropDuplicates(list(keys))
+
+
 def newest_first(*columns: str) -> list[Column]:
     """Order by each column descending, so that a null loses to any known value."""
     return [F.desc_nulls_last(name) for name in columns]

@@ -65,7 +65,7 @@ def is_data_file() -> Column:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines of '.json' files that hold more than white space."""
-    return lines.where(is_data_file() & (F.btrim("raw_text", F.lit(" \t\r\n")) != ""))
+    return lines.where(is_data_file() & F.col("raw_text").rlike(r"[^ \t\r\n]"))
 
 
 def station_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,7 +16,7 @@ from gridrisk.functions.scoring import (
 )
 from gridrisk.functions.zones import weather_zone_id, with_plain_zeros
 from gridrisk.operators.joins import lookup_join
-from gridrisk.operators.latest import first_per_key, newest_first
+from gridrisk.operators.latest import drop_copies, first_per_key, newest_first
 from gridrisk.schemas import CONNECTION_KEY, ZONE_KEY
 
 RUN_ZONE_KEY = ("run_at", *ZONE_KEY)
@@ -104,8 +104,8 @@ def risk_table(
 
 
 def once_per_run(station_runs: DataFrame) -> DataFrame:
-    """Drop the copies of a connection's row within a run; they collapse before the shuffle."""
-    return station_runs.dropDuplicates([*CONNECTION_KEY, "run_at"])
+    """Drop the copies of a connection's row within a run."""
+    return drop_copies(station_runs, [*CONNECTION_KEY, "run_at"], CONNECTION_KEY)
 
 
 def status_history(

@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridrisk.operators.latest import drop_copies
 from gridrisk.plans.cleaning import open_version
 from gridrisk.schemas import CONNECTION_KEY, STATION_ROW_COLUMNS, STATIONS
 from gridrisk.sources.batches import KeyedTable
@@ -21,9 +22,9 @@ def condense_runs(station_runs: DataFrame, tracked: Sequence[str] = TRACKED_COLU
     """
     in_time = Window.partitionBy(*CONNECTION_KEY).orderBy("run_at")
     values = F.struct(*tracked)
+    rows = station_runs.selectExpr(*CONNECTION_KEY, "run_at", *tracked)
     starts = (
-        station_runs.selectExpr(*CONNECTION_KEY, "run_at", *tracked)
-        .distinct()
+        drop_copies(rows, rows.columns, CONNECTION_KEY)
         .withColumn("_same", F.lag(values).over(in_time).eqNullSafe(values))
         .where("NOT _same")
     )
@@ -78,11 +79,11 @@ def changes_between_runs(station_runs: DataFrame) -> DataFrame:
     hashed = ", ".join(f"{name}, {name} IS NULL" for name in content)
     rows = station_runs.selectExpr(
         *CONNECTION_KEY, "run_at", f"xxhash64(1, {hashed}) AS low", f"xxhash64(2, {hashed}) AS high"
-    ).distinct()
+    )
 
     in_time = Window.partitionBy(*CONNECTION_KEY).orderBy("run_at")
     fingerprint = F.struct("low", "high")
-    steps = rows.select(
+    steps = drop_copies(rows, rows.columns, CONNECTION_KEY).select(
         "run_at",
         F.lag("run_at").over(in_time).alias("seen_at"),
         (F.lag(fingerprint).over(in_time) == fingerprint).alias("is_same"),

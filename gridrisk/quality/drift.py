@@ -5,7 +5,7 @@ on one tally per batch of lines, and only those tallies are shuffled.
 """
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,21 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.plans.cleaning import data_lines
+from gridrisk.schemas import BIGINT, TEXT, schema_of
 from gridrisk.session import runs_in_tasks
 
 _JSON_TYPES = {
     dict: "object",
     list: "array",
     str: "string",
-    int: "number",
     float: "number",
     bool: "boolean",
     type(None): "null",
 }
-_TALLY = """
-    source string, path string, json_type string,
-    occurrences bigint, records bigint, first_seen bigint, last_seen bigint
-"""
+_TALLY = schema_of(
+    [], source=TEXT, micros=BIGINT, path=TEXT, json_type=TEXT, occurrences=BIGINT, records=BIGINT
+)
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
@@ -37,42 +36,44 @@ def field_profile(lines: DataFrame) -> DataFrame:
     """
     return (
         data_lines(lines)
-        .select("source", "raw_text", F.unix_micros("landed_at"))
+        .select("source", F.unix_micros("landed_at"), "raw_text")
         .mapInArrow(_tally_batches, _TALLY)
         .groupBy("source", "path", "json_type")
         .agg(
             F.sum("occurrences").alias("occurrences"),
             F.sum("records").alias("records"),
-            F.timestamp_micros(F.min("first_seen")).alias("first_seen"),
-            F.timestamp_micros(F.max("last_seen")).alias("last_seen"),
+            F.timestamp_micros(F.min("micros")).alias("first_seen"),
+            F.timestamp_micros(F.max("micros")).alias("last_seen"),
         )
     )
 
 
 @runs_in_tasks
 def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decode = json.JSONDecoder(parse_constant=_only_nan).decode
+    decode = json.JSONDecoder(parse_int=float, parse_constant=_only_nan).decode
     for batch in batches:
-        tallies = {}
-        for source, text, landed_at in zip(*(column.to_pylist() for column in batch.columns)):
+        occurrences, records = defaultdict(Counter), defaultdict(Counter)
+        for source, micros, text in zip(*(column.to_pylist() for column in batch.columns)):
             try:
                 record = decode(text)
             except (ValueError, RecursionError):
                 continue
-            if not isinstance(record, dict):
-                continue
-            for field, count in Counter(_fields(record)).items():
-                tally = tallies.setdefault((source, field), [0, 0, landed_at, landed_at])
-                tally[0] += count
-                tally[1] += 1
-                if not tally[2] <= landed_at <= tally[3]:
-                    tally[2:] = min(tally[2], landed_at), max(tally[3], landed_at)
+            if isinstance(record, dict):
+                fields = _fields(record)
+                occurrences[source, micros].update(fields)
+                records[source, micros].update(set(fields))
         rows = [
-            (source, path.encode(errors="replace").decode(), _JSON_TYPES[kind], *tally)
-            for (source, (path, kind)), tally in tallies.items()
+            (*file, _valid_utf8(path), _JSON_TYPES[kind], count, records[file][path, kind])
+            for file, counts in occurrences.items()
+            for (path, kind), count in counts.items()
         ]
         if rows:
-            yield pa.record_batch(list(zip(*rows)), names=_TALLY.replace(",", " ").split()[::2])
+            yield pa.record_batch(list(zip(*rows)), names=_TALLY.names)
+
+
+def _valid_utf8(text: str) -> str:
+    """Replace the lone surrogates that JSON escapes can produce."""
+    return text.encode(errors="replace").decode()
 
 
 def _only_nan(constant: str) -> None:
@@ -89,4 +90,4 @@ def _fields(record: dict) -> list[tuple[str, type]]:
             values += [(f"{path}.{name}", member) for name, member in value.items()]
         elif type(value) is list:
             values += [(f"{path}[]", element) for element in value]
-    return [(path, float if type(value) is int else type(value)) for path, value in values]
+    return [(path, type(value)) for path, value in values]

@@ -116,6 +116,12 @@ class KeyedTable:
         """Return the stored rows among which a read chooses. This is a plain scan."""
         return self._stored(*self._live_batches())
 
+    def superseded_folders(self) -> list[str]:
+        """List the folders that the newest snapshot has made unnecessary."""
+        newest = max(self._snapshots.numbers(), default=-1)
+        kinds = (self._changes, self._snapshots)
+        return [kind.path(number) for kind in kinds for number in kind.numbers() if number < newest]
+
     def _stored(self, snapshot: list[int], later: list[int]) -> DataFrame:
         rows = self._changes.read_numbered(later)
         return rows.union(self._snapshots.read_numbered(snapshot)) if snapshot else rows

@@ -38,6 +38,7 @@ class Source(NamedTuple):
     cleaned_schema: StructType
 
 
+# The names of each source's folder and watermark file in the lake.
 STATION_SOURCE = Source("station", "ev", "state/ev_stations_last_ingestion.json", schemas.STATIONS)
 WEATHER_SOURCE = Source("weather", "weather", "state/weather_last_ingestion.json", schemas.WEATHER)
 SOURCES = (STATION_SOURCE, WEATHER_SOURCE)
@@ -152,7 +153,7 @@ class Lake:
         return reader.text(folders, pathGlobFilter="*.json").select(
             arrival.alias("line_id"),
             file_key.alias("file_key"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
+            _landing_time(file_key).alias("landed_at"),
             F.col("value").alias("raw_text"),
         )
 
@@ -163,6 +164,20 @@ def _arrival(delivery: Column, position: Column, row: Column) -> Column:
     )
 
 
+def _landing_time(file_key: Column) -> Column:
+    """A run's time; for a delivered file, when it was written, kept within its folder's date."""
+
+    def spelled(pattern: str, iso_time: str) -> Column:
+        dated = rf"^[^/]+/(\d{{4}})/(\d\d)/(\d\d)/{pattern}$"
+        return F.regexp_replace(file_key, dated, f"$1-$2-$3T{iso_time}Z").try_cast("timestamp")
+
+    written = F.greatest("_metadata.file_modification_time", spelled(".*", "00:00:00"))
+    return F.coalesce(
+        spelled(r"run-(\d\d)(\d\d)(\d\d)/.*", "$4:$5:$6"),
+        F.least(written, spelled(".*", "23:59:59")),
+    )
+
+
 def _date_pattern(source: Source, day: date | None) -> str:
     return date_folder(source, day) if day else f"{source.folder}/*/*/*"
 

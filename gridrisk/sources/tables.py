@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridrisk.schemas import RAW_LINES, STATIONS, WEATHER, schema_of
+from gridrisk.schemas import RAW_LINES, STATIONS, TEXT, WEATHER, schema_of
 from gridrisk.session import tuned
 
 # The two feeds have no entry: their records are landed whole, with whatever members they bring.
 DECLARED_SCHEMAS = {
-    "ingest_state": "state_key string, raw_text string",
+    "ingest_state": schema_of([], state_key=TEXT, raw_text=TEXT),
     "station_lines": RAW_LINES,
     "weather_lines": RAW_LINES,
     "ev_stations": STATIONS,
@@ -24,7 +24,10 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the named table, by its declared schema where it has one."""
-    reader = tuned(spark).read
-    if name in DECLARED_SCHEMAS:
-        reader = reader.schema(DECLARED_SCHEMAS[name])
-    return reader.parquet(table_path(folder, name))
+    reader, path = tuned(spark).read, table_path(folder, name)
+    if name not in DECLARED_SCHEMAS:
+        return reader.parquet(path)
+    schema = DECLARED_SCHEMAS[name]
+    table = reader.schema(schema).parquet(path)
+    # Partition folders add columns of their own.
+    return table if table.columns == schema.names else table.selectExpr(*schema.names)

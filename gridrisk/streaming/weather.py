@@ -1,6 +1,6 @@
 """Streaming jobs on the raw weather lines."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,17 +33,13 @@ class ReadingLog:
     def add(self, readings: DataFrame, number: int, margin_days: int = 0) -> DataFrame:
         """File a batch; return the readings up to ``margin_days`` from its own, with ``is_new``."""
         dated = readings.where("ingested_at IS NOT NULL").select(*_IDENTITY).distinct()
-        self._batches.write(dated, number, taken_on=utc_date("ingested_at"))
-        folders = self._batches.partitions("taken_on")
-        wanted = {
-            str(date.fromisoformat(day) + timedelta(days=shift))
-            for batch, day in folders
-            if batch == number
-            for shift in range(-margin_days, margin_days + 1)
-        }
-        nearby = [(batch, day) for batch, day in folders if day in wanted]
+        self._batches.write(dated, number, epoch_day=F.unix_date(utc_date("ingested_at")))
+        folders = self._batches.partitions("epoch_day")
+        touched = [int(day) for batch, day in folders if batch == number]
+        wanted = {day + shift for day in touched for shift in range(-margin_days, margin_days + 1)}
+        nearby = [(batch, day) for batch, day in folders if int(day) in wanted]
         return (
-            self._batches.read_partitions("taken_on", nearby)
+            self._batches.read_partitions("epoch_day", nearby)
             .groupBy(*_IDENTITY)
             .agg((F.min("batch") == number).alias("is_new"))
         )

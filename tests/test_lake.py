@@ -1,6 +1,7 @@
 """Ingestion, cleaning runs, merges and the other jobs on the lake."""
 
 import json
+import os
 from datetime import date
 from pathlib import Path
 
@@ -124,6 +125,8 @@ def test_archived_lines_are_numbered_in_order_of_arrival(spark, lake, tmp_path,
     configure({"spark.sql.files.maxPartitionBytes": "1k", "spark.sql.files.openCostInBytes": "0"})
     deliver(lake, "ev/2026/02/01/a.json", *({"ID": n} for n in range(300)))
     deliver(lake, "ev/2026/02/01/b.json", *({"ID": n} for n in range(300, 700)))
+    os.utime(Path(lake.raw, "ev/2026/02/01/a.json"), (0, 0))
+    os.utime(Path(lake.raw, "ev/2026/02/01/b.json"), (0, at(1, 9).timestamp()))
     listing = feed(spark, *((n, n, None, "US") for n in range(799, 699, -1))).repartition(3)
     ingestion.ingest_stations(lake, listing, at(2))
 
@@ -132,6 +135,7 @@ def test_archived_lines_are_numbered_in_order_of_arrival(spark, lake, tmp_path,
         archive.archive_date(lake, STATION_SOURCE, date(2026, 2, day), target)
     in_order = values(archive.read_archive(spark, target), "line_id", "raw_text")
     assert [json.loads(text)["ID"] for _, text in in_order] == list(range(800))
+    assert set(values(archive.read_archive(spark, target), "landed_at")) == {at(1), at(1, 9), at(2)}
 
 
 def test_a_station_merge_reads_only_new_lines_and_late_records_lose(spark, tmp_path):

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from gridrisk.functions.geo import AXES, with_point
 from gridrisk.operators.components import connected_components
-from gridrisk.operators.joins import SALT, Salting, as_of_join, lookup_join
-from gridrisk.operators.latest import first_per_key, newest_first
+from gridrisk.operators.joins import as_of_join, lookup_join
+from gridrisk.operators.latest import drop_copies, first_per_key, newest_first
 from gridrisk.operators.nearest import nearest_site
 from gridrisk.operators.ordering import greatest_before, numbered, sorted_evenly
+from gridrisk.operators.skew import SALT, Salting
 from gridrisk.session import literal_rows
 from tests.support import components_by_hand, metres_apart, physical_plan, values
 
@@ -33,6 +34,17 @@ def test_first_per_key_ignores_row_order_and_can_be_repeated(spark, rows):
         assert Counter(values(keep(keep(frame)))) == Counter(expected)
 
 
+@pytest.mark.parametrize(("copied", "shuffles"), [("false", 1), ("id % 3 = 0", 2)])
+def test_many_copies_collapse_before_the_shuffle(spark, as_on_a_cluster, copied, shuffles):
+    numbers = spark.range(60_000).selectExpr(f"IF({copied}, 0, id div 2) AS n")
+    rows = numbers.selectExpr("n div 10 AS plug", "n % 10 AS run")
+    counted = drop_copies(rows, ["plug", "run"], ["plug"]).selectExpr(
+        "count(*) OVER (PARTITION BY plug) AS runs"
+    )
+    assert physical_plan(counted).count("Exchange") == shuffles
+    assert values(counted, "runs") == [10] * 30_000
+
+
 def skewed_rows(spark):
     key = "CASE WHEN id % 2 = 0 THEN 0 WHEN id % 5 = 0 THEN NULL ELSE id % 50 END"
     zone = f"CAST({key} AS double) * IF(id % 4 = 0, -1, 1)"

@@ -52,6 +52,7 @@ def test_upserts_keep_the_newest_row_before_and_after_a_snapshot(spark, tmp_path
 
     keyed.upsert(rows(spark, (1, None, "undated")))
     assert values(keyed.candidates(), "station_id", "title") == expected
+    assert [Path(path).name for path in keyed.superseded_folders()] == ["batch=0", "batch=1"]
     keyed.upsert(rows(spark, (1, at(4), "older"), (2, at(5), "last")))
     assert values(keyed.read(), "station_id", "title") == [(1, "stored"), (2, "last"), expected[2]]
 
