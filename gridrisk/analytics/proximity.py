@@ -45,13 +45,20 @@ def shared_sites(dim_station: DataFrame, reach_m: int = 50) -> DataFrame:
     stations = materialize(placed, "stations")
     cube_key = ["operator", *_CUBE]
     cubes = materialize(stations.groupBy(*cube_key).agg(*group_outline("station_id", "a")), "cubes")
-    members = lookup_join(stations, cubes.select(*cube_key, "a_id"), cube_key, ["station_id"])
+    pairs = materialize(_nearby_cubes(cubes, reach_m, side), "cube-pairs")
 
-    labels = connected_components(_linked_cubes(cubes, members, reach_m, side))
-    labelled = lookup_join(members, labels.toDF("a_id", "component"), ["a_id"], ["station_id"])
-    grouped = materialize(
-        labelled.selectExpr("station_id", "coalesce(component, a_id) AS component"), "sites"
-    )
+    # The links that need no search come first; in a crowd they leave nothing to decide.
+    labels = connected_components(pairs.where("is_linked"))
+    homes = cubes.selectExpr(*cube_key, "a_id AS cube")
+    homes = _relabelled(homes.withColumn("component", F.col("cube")), labels, scatter_by="cube")
+    homes = materialize(homes, "cube-groups")
+    doubtful = materialize(_between_components(pairs.where("NOT is_linked"), homes), "doubtful")
+    members = lookup_join(stations, homes, cube_key, ["station_id"])
+    if not doubtful.isEmpty():
+        labels = connected_components(_confirmed_links(doubtful, members, reach_m, side))
+        members = _relabelled(members, labels, scatter_by="station_id")
+
+    grouped = materialize(members.select("station_id", "component"), "sites")
     sites = grouped.groupBy("component").agg(
         F.min("station_id").alias("site_id"), F.count("*").alias("site_size")
     )
@@ -59,24 +66,33 @@ def shared_sites(dim_station: DataFrame, reach_m: int = 50) -> DataFrame:
     return sized.where("site_size > 1").drop("component")
 
 
-def _linked_cubes(cubes: DataFrame, members: DataFrame, reach_m: int, side: float) -> DataFrame:
-    """Return the edges (a, b, tile) between cubes that hold two stations within reach."""
-    pairs = materialize(_nearby_cubes(cubes, reach_m, side), "cube-pairs")
-    linked, doubtful = pairs.where("is_linked"), pairs.where("NOT is_linked")
-    if doubtful.isEmpty():
-        return linked
-    # Where the outlines leave it open, each station of one cube searches the other cube.
-    partners = doubtful.selectExpr("a AS a_id", "b", "tile")
+def _relabelled(rows: DataFrame, labels: DataFrame, scatter_by: str) -> DataFrame:
+    """Replace each row's ``component`` by the larger one that it has become a node of."""
+    merged = lookup_join(rows, labels.toDF("component", "merged"), ["component"], [scatter_by])
+    return merged.withColumn("component", F.coalesce("merged", "component")).drop("merged")
+
+
+def _between_components(pairs: DataFrame, homes: DataFrame) -> DataFrame:
+    """Keep the pairs of cubes that lie in different components, with that ``link`` as an edge."""
+    for end in "ab":
+        pairs = pairs.join(homes.selectExpr(f"cube AS {end}", f"component AS {end}_component"), end)
+    return pairs.where("a_component != b_component").selectExpr(
+        "a AS cube", "b AS other_cube", "struct(a_component AS a, b_component AS b, tile) AS link"
+    )
+
+
+def _confirmed_links(
+    doubtful: DataFrame, members: DataFrame, reach_m: int, side: float
+) -> DataFrame:
+    """Let each station of a pair's first cube search the other cube; keep the links that hold."""
     queries = (
-        lookup_join(members, partners, ["a_id"], ["station_id"])
-        .where("b IS NOT NULL")
-        .selectExpr("struct(station_id, a_id AS a, b, tile) AS query", "b AS area", *AXES)
+        lookup_join(members, doubtful, ["cube"], ["station_id"])
+        .where("other_cube IS NOT NULL")
+        .selectExpr("struct(station_id, link) AS query", "other_cube AS area", *AXES)
     )
-    searched = members.join(doubtful.selectExpr("b AS a_id"), "a_id", "left_semi")
-    sites = materialize(searched.selectExpr("station_id AS site", "a_id AS area", *AXES), "members")
-    found = nearest_site_in_areas(queries, sites, reach_m, side)
-    confirmed = found.select("query.a", "query.b", "query.tile").distinct()
-    return linked.select("a", "b", "tile").union(confirmed)
+    searched = members.join(doubtful.selectExpr("other_cube AS cube"), "cube", "left_semi")
+    sites = materialize(searched.selectExpr("station_id AS site", "cube AS area", *AXES), "members")
+    return nearest_site_in_areas(queries, sites, reach_m, side).select("query.link.*").distinct()
 
 
 def _nearby_cubes(cubes: DataFrame, reach_m: int, side: float) -> DataFrame:

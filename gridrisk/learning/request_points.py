@@ -3,12 +3,15 @@
 import math
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BUDGET = 89
+CENTRE_SCHEMA = "zone_no int, centre_lat double, centre_lon double"
 
 # Centres are settled once moving them to their means would gain less than this share.
 _SETTLED = 0.005
@@ -47,22 +50,19 @@ def place_centres(stations: DataFrame, budget: int = DEFAULT_BUDGET) -> Centres:
 
 def assign_to_centres(stations: DataFrame, centres: Centres) -> DataFrame:
     """Add ``zone_no``, ``centre_lat`` and ``centre_lon`` of each station's nearest centre."""
-    lats, lons = (
-        f"CAST(array({', '.join(f'{centre[axis]!r}D' for centre in centres)}) AS array<double>)"
-        for axis in (0, 1)
-    )
-    squared = "(latitude - lat) * (latitude - lat) + (longitude - lon) * (longitude - lon)"
-    distances = F.expr(f"zip_with({lats}, {lons}, (lat, lon) -> {squared})")
-    return (
-        stations.withColumn("_distances", distances)
-        .withColumn("zone_no", F.expr("int(array_position(_distances, array_min(_distances))) - 1"))
-        .selectExpr(
-            *stations.columns,
-            "zone_no",
-            f"{lats}[zone_no] AS centre_lat",
-            f"{lons}[zone_no] AS centre_lon",
-        )
-    )
+    places = np.array(centres).reshape(-1, 2)
+
+    # One matrix operation per batch is many times faster than a lambda over an array column.
+    @F.pandas_udf(CENTRE_SCHEMA)
+    def nearest(latitude: pd.Series, longitude: pd.Series) -> pd.DataFrame:
+        north = latitude.to_numpy()[:, None] - places[:, 0]
+        east = longitude.to_numpy()[:, None] - places[:, 1]
+        zone_no = (north**2 + east**2).argmin(axis=1)
+        lat, lon = places[zone_no].T
+        return pd.DataFrame({"zone_no": zone_no, "centre_lat": lat, "centre_lon": lon})
+
+    assigned = stations.withColumn("centre", nearest("latitude", "longitude"))
+    return assigned.select(*stations.columns, "centre.*")
 
 
 def _k_means(positions: DataFrame, count: int) -> Centres:

@@ -46,6 +46,6 @@ def learned_weather_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     stations = materialize(placed.select("station_id", "latitude", "longitude"), "stations")
     centres = request_points.place_centres(stations)
     points = [(number, *centre) for number, centre in enumerate(centres)]
-    listed = literal_rows(spark, points, "zone_no int, centre_lat double, centre_lon double")
+    listed = literal_rows(spark, points, request_points.CENTRE_SCHEMA)
     listed.coalesce(1).write.json(work_folder(spark, "request-points"))
     return request_points.assign_to_centres(stations, centres)
