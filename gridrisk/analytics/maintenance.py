@@ -52,6 +52,7 @@ def visit_plan(
         .groupBy("station_id")
         .agg(
             F.expr(f"coalesce(min({region}), 'unlocated') AS region"),
+            F.min("title").alias("title"),
             F.count("*").alias("connections"),
             F.count_if(is_offline()).alias("offline_connections"),
             F.max("risk_score").alias("risk_score"),

@@ -110,7 +110,7 @@ def station_rows(lines: DataFrame, columns: Sequence[str] = STATION_ROW_COLUMNS)
     return flatten_station_lines(lines, columns).where("is_row").drop("reason", "is_row")
 
 
-def judge_station_lines(lines: DataFrame) -> DataFrame:
+def inspect_station_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason`` to each data line: why it gives no row, or null if it gives some."""
     element = _record_type(_members(CONNECTION_MEMBERS, ["connection_id"]))
     record_type = StructType().add("Connections", ArrayType(element))
@@ -145,7 +145,7 @@ def station_snapshot(rows: DataFrame, run_at: datetime) -> DataFrame:
     return latest.selectExpr(*STATION_ROW_COLUMNS).withColumns(open_version(run_at))
 
 
-def judge_weather_lines(lines: DataFrame) -> DataFrame:
+def inspect_weather_lines(lines: DataFrame) -> DataFrame:
     """Add the typed reading to each data line, and ``reason`` if the line is no usable reading."""
     parsed = parse_json_lines(data_lines(lines), StructType.fromDDL(_WEATHER_RECORD))
     reason = F.expr(
@@ -166,8 +166,8 @@ def judge_weather_lines(lines: DataFrame) -> DataFrame:
 
 def weather_readings(lines: DataFrame) -> DataFrame:
     """Return one typed reading per usable line, with its ``line_id`` and ``landed_at``."""
-    judged = judge_weather_lines(lines)
-    return judged.where("reason IS NULL").selectExpr("line_id", "landed_at", *READING_COLUMNS)
+    inspected = inspect_weather_lines(lines)
+    return inspected.where("reason IS NULL").selectExpr("line_id", "landed_at", *READING_COLUMNS)
 
 
 def reading_precedence() -> list[Column]:

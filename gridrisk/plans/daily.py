@@ -37,8 +37,9 @@ def refresh_lake(
     lake: Lake, feeds: Feeds, run_at: datetime, country: str = DEFAULT_COUNTRY
 ) -> None:
     """Ingest and clean the stations, then the weather of the zones that they occupy."""
-    with exclusive_run(lake.spark, _lease_folder(lake)):
+    with exclusive_run(lake.spark, _lease_folder(lake)) as confirm_lease:
         for name, stage in _lake_stages(lake, feeds, run_at, country).items():
+            confirm_lease()
             log.info("Run %s: stage %s.", run_at.isoformat(), name)
             stage()
 
@@ -72,10 +73,11 @@ def run_daily(
         raise ValueError(f"No stage {stop_after!r}; the stages are {', '.join(stages)}.")
 
     files = Files(lake.spark)
-    with exclusive_run(lake.spark, _lease_folder(lake)):
+    with exclusive_run(lake.spark, _lease_folder(lake)) as confirm_lease:
         for name, stage in stages.items():
             receipt = f"{warehouse.home}/runs/{run_at:%Y%m%dT%H%M%SZ}/{name}.done"
             if not files.exists(receipt):
+                confirm_lease()
                 log.info("Run %s: stage %s.", run_at.isoformat(), name)
                 stage()
                 files.create_new(receipt)

@@ -29,11 +29,11 @@ def clean_stations(lake: Lake, run_at: datetime) -> dict[str, int] | None:
 
 def clean_weather(lake: Lake, run_at: datetime) -> dict[str, int] | None:
     """Store each zone's latest reading; return the run's counts, or None if it wrote nothing."""
-    judged = cleaning.judge_weather_lines(lake.raw_lines(WEATHER_SOURCE))
-    if not _has_work(lake, WEATHER_SOURCE, judged.where("reason IS NULL"), run_at):
+    inspected = cleaning.inspect_weather_lines(lake.raw_lines(WEATHER_SOURCE))
+    if not _has_work(lake, WEATHER_SOURCE, inspected.where("reason IS NULL"), run_at):
         return None
     seen = Observation()
-    readings = judged.observe(
+    readings = inspected.observe(
         seen,
         F.expr("count_if((reason IN ('malformed', 'not_object')) IS NOT TRUE) AS records"),
         F.expr("count_if(reason IN ('bad_temperature', 'no_zone')) AS dropped"),

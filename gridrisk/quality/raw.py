@@ -18,11 +18,11 @@ _SKETCH_SIZE = 10_000
 
 def rejected_lines(station_lines: DataFrame, weather_lines: DataFrame) -> DataFrame:
     """List the lines that give no station row or weather reading, each with its ``reason``."""
-    judged = both_sources(
-        cleaning.judge_station_lines(station_lines),
-        cleaning.judge_weather_lines(weather_lines).selectExpr(*RAW_LINES.names, "reason"),
+    inspected = both_sources(
+        cleaning.inspect_station_lines(station_lines),
+        cleaning.inspect_weather_lines(weather_lines).selectExpr(*RAW_LINES.names, "reason"),
     )
-    rejected = judged.where("reason IS NOT NULL")
+    rejected = inspected.where("reason IS NOT NULL")
     return rejected.select("source", "line_id", "file_key", "reason", "raw_text")
 
 
@@ -37,7 +37,7 @@ def cleaning_balance(station_lines: DataFrame, weather_lines: DataFrame) -> Data
         "is_row AS is_flat",
         "is_row AND data_quality_error AS is_bad",
     )
-    weather = cleaning.judge_weather_lines(weather_lines).selectExpr(
+    weather = cleaning.inspect_weather_lines(weather_lines).selectExpr(
         *ZONE_KEY,
         "reason IS NULL AS competes",
         "NOT reason <=> 'malformed' AS is_json",

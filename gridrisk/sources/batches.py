@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from gridrisk.operators.joins import join_nulls_equal
 from gridrisk.operators.latest import first_per_key
 from gridrisk.session import literal_rows
 from gridrisk.sources.files import Files
@@ -100,21 +101,24 @@ class KeyedTable:
         if len(later) >= self._max_batches:
             self._snapshots.write(self.read(), later[-1])
 
-    def read(self) -> DataFrame:
-        """Return the current row of every key."""
-        return self.read_numbered().drop("batch")
-
-    def read_numbered(self) -> DataFrame:
-        """Like ``read``, with ``batch``: the number of the upsert or snapshot a row comes from."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """Return the current row of every key, or only of the keys that occur in ``only``."""
         snapshot, later = self._live_batches()
         rows = self._stored(snapshot, later)
+        if only is not None:
+            wanted = only.select(*self._keys).distinct()
+            rows = join_nulls_equal(rows, wanted, self._keys, "left_semi")
         if len(snapshot) + len(later) > 1:
             rows = first_per_key(rows, self._keys, [*self._order, F.desc("batch")])
-        return rows
+        return rows.drop("batch")
+
+    def offered(self, number: int) -> DataFrame:
+        """Return the rows of one upsert, whether they won or lost."""
+        return self._changes.read([number])
 
     def candidates(self) -> DataFrame:
         """Return the stored rows among which a read chooses. This is a plain scan."""
-        return self._stored(*self._live_batches())
+        return self._stored(*self._live_batches()).drop("batch")
 
     def superseded_folders(self) -> list[str]:
         """List the folders that the newest snapshot has made unnecessary."""

@@ -1,15 +1,19 @@
 """A lease on shared storage that lets one run be active at a time."""
 
+import logging
 import threading
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 from gridrisk.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 _RELEASED = "released"
 
 
@@ -20,11 +24,13 @@ class AlreadyRunning(RuntimeError):
 @contextmanager
 def exclusive_run(
     spark: SparkSession, folder: str, expiry: timedelta = timedelta(minutes=10)
-) -> Iterator[None]:
+) -> Iterator[Callable[[], None]]:
     """Hold the lease kept in ``folder``, or raise ``AlreadyRunning``.
 
     A run takes the lease by creating the next numbered ticket, which only one run can do, and
-    renews it in the background. The ticket of a killed run lapses after ``expiry``.
+    renews it in the background. The ticket of a killed run lapses after ``expiry``. Since that
+    can also happen to a run that has merely stalled, the run is given a function to call before
+    each step, which raises if the lease has passed on.
     """
     files = Files(spark)
     last = files.last_number(f"{folder}/ticket-")
@@ -41,12 +47,19 @@ def exclusive_run(
 
     def keep_alive() -> None:
         while not finished.wait(expiry.total_seconds() / 4):
-            files.write_text(ticket, "held")
+            try:
+                files.write_text(ticket, "held")
+            except Py4JError:
+                log.exception("Could not renew the lease in %s; trying again.", folder)
+
+    def confirm() -> None:
+        if files.exists(f"{folder}/ticket-{last + 2}"):
+            raise AlreadyRunning(f"The lease in {folder} lapsed, and another run has taken it.")
 
     heartbeat = threading.Thread(target=keep_alive, daemon=True)
     heartbeat.start()
     try:
-        yield
+        yield confirm
     finally:
         finished.set()
         heartbeat.join()

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridrisk.functions.scoring import ENERGY_RATE
 from gridrisk.functions.times import from_micros
+from gridrisk.operators.joins import lookup_join
 from gridrisk.plans import cleaning, models
 from gridrisk.schemas import CONNECTION_KEY, READING_COLUMNS, ZONE_KEY, schema_of
 from gridrisk.session import run_together
@@ -48,7 +49,7 @@ class LiveRisk(StreamJob):
         return both_sources(station_lines, weather_lines).writeStream.foreachBatch(self.process)
 
     def process(self, lines: DataFrame, number: int) -> None:
-        """Upsert both sides, then rescore the connections whose row or reading has just changed."""
+        """Upsert both sides, then rescore only the connections that the batch can affect."""
         rows = cleaning.station_rows(lines.where("source = 'station'"), cleaning.SCORING_COLUMNS)
         readings = cleaning.weather_readings(lines.where("source = 'weather'"))
         run_together(
@@ -58,20 +59,25 @@ class LiveRisk(StreamJob):
                 lambda: self._zones.upsert(cleaning.latest_readings(readings), number),
             ],
         )
-        weather = self._zones.read_numbered().selectExpr(
-            *ZONE_KEY, "condition", "temperature_f", "wind_speed", "batch AS weather_batch"
-        )
         scored = models.score_connections(
-            self._connections.read_numbered(),
-            weather,
+            self._connections.read(only=self._affected_keys(number)),
+            self._zones.read().drop("line_id"),
             energy_rate=self._energy_rate,
             key_source=self._connections.candidates(),
         )
-        self._risk.upsert(scored.where(f"{number} IN (batch, weather_batch)"), number)
+        self._risk.upsert(scored, number)
 
     def result(self) -> DataFrame:
         return self._risk.read().where("NOT data_quality_error").select(*_LIVE_COLUMNS)
 
+    def _affected_keys(self, number: int) -> DataFrame:
+        """Find the connections of a batch, and those with a stored row in one of its zones."""
+        zones = self._zones.offered(number).selectExpr(*ZONE_KEY, "true AS has_news")
+        stored = self._connections.candidates().select(*CONNECTION_KEY, *ZONE_KEY)
+        in_zones = lookup_join(stored, zones, ZONE_KEY, CONNECTION_KEY).where("has_news")
+        reported = self._connections.offered(number)
+        return reported.select(*CONNECTION_KEY).union(in_zones.select(*CONNECTION_KEY))
+
 
 class StatusHistory(StreamJob):
     """Builds the status history from two streams of cleaned runs, each arriving in run_at order.

@@ -76,7 +76,8 @@ class OutageAlerts(StreamJob):
             .agg(F.min_by("is_operational", "element_no").alias("is_operational"))
         )
         reports = materialize(reports, "status-reports").withColumn("report", _report())
-        stored = self._accepted.read().select(*CONNECTION_KEY, _report().alias("stored"))
+        stored = self._accepted.read(only=reports)
+        stored = stored.select(*CONNECTION_KEY, _report().alias("stored"))
         marked = greatest_before(reports, CONNECTION_KEY, "line_id", "report", "earlier")
         alerts = (
             lookup_join(marked, stored, CONNECTION_KEY, ["line_id"], key_source=reports)

@@ -43,8 +43,8 @@ def test_a_line_must_be_exactly_one_json_object(spark):
             "malformed",
         ),
     }
-    judged = cleaning.judge_station_lines(lines(spark, [*expected, "", " \t\r\n"]))
-    assert dict(values(judged, "raw_text", "reason")) == expected
+    inspected = cleaning.inspect_station_lines(lines(spark, [*expected, "", " \t\r\n"]))
+    assert dict(values(inspected, "raw_text", "reason")) == expected
 
 
 def test_other_files_are_skipped(spark):
@@ -146,7 +146,7 @@ def test_latest_update_then_latest_line_then_first_element_wins(spark):
     ],
 )
 def test_weather_lines(spark, members, expected):
-    [row] = records(cleaning.judge_weather_lines(lines(spark, [weather_record(**members)])))
+    [row] = records(cleaning.inspect_weather_lines(lines(spark, [weather_record(**members)])))
     assert {name: row[name] for name in expected} == expected
 
 

@@ -115,6 +115,16 @@ def test_the_lease_of_a_killed_run_lapses(spark, tmp_path):
         assert (tmp_path / "ticket-2").exists()
 
 
+def test_a_stalled_run_learns_that_its_lease_has_passed_on(spark, tmp_path):
+    with exclusive_run(spark, str(tmp_path)) as confirm:
+        confirm()
+        time.sleep(0.6)
+        with exclusive_run(spark, str(tmp_path), timedelta(seconds=0.5)):
+            pass
+        with pytest.raises(AlreadyRunning):
+            confirm()
+
+
 def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert all(Path(spark.conf.get("spark.checkpoint.dir")).as_uri() in file for file in files)

@@ -1,6 +1,7 @@
 """Loading, building, repairing and resetting the warehouse, and the daily job around it."""
 
 import uuid
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -144,6 +145,18 @@ def test_a_daily_run_that_dies_inside_a_stage_is_resumed_without_doubling(
     assert lake.watermark(WEATHER_SOURCE).read() == inputs.RUN_AT
 
 
+def test_an_idle_day_keeps_the_watermarks_and_extends_the_history(spark, small_data, warehouse):
+    lake, feeds = inputs.empty_lake(spark), inputs.feeds(spark, small_data)
+    first, second = inputs.RUN_AT, inputs.RUN_AT + timedelta(days=1)
+    daily.run_daily(lake, warehouse, feeds, first)
+    daily.run_daily(lake, warehouse, feeds._replace(weather=feeds.weather.limit(0)), second)
+    assert lake.watermark(STATION_SOURCE).read() == lake.watermark(WEATHER_SOURCE).read() == first
+
+    history = warehouse.history().read()
+    before, after = (history.where(history.scored_at == run_at) for run_at in (first, second))
+    assert values(before.drop("scored_at")) == values(after.drop("scored_at")) != []
+
+
 def test_the_command_line_runs_the_jobs_one_by_one(spark, small_data, tmp_path, capsys):
     def run(*words):
         return cli.main([str(word) for word in words], spark)
@@ -167,5 +180,14 @@ def test_the_command_line_runs_the_jobs_one_by_one(spark, small_data, tmp_path,
     opened = Warehouse(spark, str(tmp_path / "warehouse"), "cli_").open()
     opened.replace("weather", weather(spark, [ZONE]))
     assert run("test", *house, "--select", "stg_weather") == 1
+
+    tables = ["--archive", tmp_path / "tables"]
+    assert run("archive", *lake, *tables, "--date", "2026-03-01") == 0
+    assert run("backfill", *tables, "--folder", tmp_path / "past") == 0
+    job = ["--folder", tmp_path / "job", "--output", tmp_path / "live"]
+    assert run("stream", "live-risk", *tables, *job) == 0
+    for folder in ("past/as_of_date=2026-03-01", "live"):
+        scored = spark.read.parquet(str(tmp_path / folder))
+        assert values(scored, "risk_score") == values(opened.table("fct_risk"), "risk_score")
     assert run("queries") == 0
     assert "risk_by_band" in capsys.readouterr().out
