@@ -24,7 +24,7 @@ def greatest_before(
 
     Positions are whole numbers, unique within a key, and keys are not null. Each block of
     neighbouring positions is scanned on its own, and the maxima of the blocks are carried forward
-    by the same method one level up. ``rows`` is read twice, so it should be a stored table.
+    by the same method one level up. ``rows`` is read twice, so it should be stored or cached.
     """
 
     def running(*partition: str) -> Column:

@@ -105,6 +105,15 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     return store(frame, work_folder(frame.sparkSession, label))
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors while it is used several times; lost parts are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def literal_rows(
     spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str
 ) -> DataFrame:

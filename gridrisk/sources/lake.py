@@ -13,6 +13,7 @@ A run's folder is read only once it is complete, and is never written again afte
 from collections.abc import Mapping
 from datetime import UTC, date, datetime
 from typing import NamedTuple
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,15 +113,17 @@ class Lake:
         ``line_id`` is a struct here. It sorts in order of arrival: by file or run, then by place
         in it. A file that cannot be read fails the job, unless ``skip_unreadable`` is set.
         """
-        dates = f"{self.raw}/{_date_pattern(source, day)}"
-        folders = self._files.glob(dates) + self._files.complete_folders(f"{dates}/run-*")
         if source in self._archives and day is None:
             archive = self.spark.read.schema(schemas.RAW_LINES).parquet(self._archives[source])
         else:
             archive = literal_rows(self.spark, [], schemas.RAW_LINES)
         before_all_files = _arrival(F.lit(""), F.col("line_id"), F.lit(0))
         lines = archive.selectExpr(*schemas.RAW_LINES.names).withColumn("line_id", before_all_files)
-        return lines.unionByName(self._file_lines(folders, skip_unreadable)) if folders else lines
+
+        folder = f"{self.raw}/{date_folder(source, day) if day else source.folder}"
+        if not self._files.exists(folder):
+            return lines
+        return lines.unionByName(self._file_lines(source, folder, skip_unreadable))
 
     def has_cleaned(self, source: Source, run_at: datetime) -> bool:
         """Whether the cleaned rows of this run are completely written."""
@@ -135,33 +138,42 @@ class Lake:
     def cleaned_runs(self, source: Source, day: date | None = None) -> DataFrame:
         """Read the cleaned rows of one date, or of all dates, with their ``run_at``."""
         schema = schemas.schema_of([*source.cleaned_schema.names, "run_at"])
-        folders = self._files.complete_folders(f"{self.cleaned}/{_date_pattern(source, day)}/run-*")
+        dates = date_folder(source, day) if day else f"{source.folder}/*/*/*"
+        folders = self._files.complete_folders(f"{self.cleaned}/{dates}/run-*")
         if not folders:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _file_lines(self, folders: list[str], skip_unreadable: bool) -> DataFrame:
+    def _file_lines(self, source: Source, folder: str, skip_unreadable: bool) -> DataFrame:
+        # The complete runs are listed before the files, so a run that ends in between is left out.
+        complete = [f"{run_at:{_RUN_FOLDER}}" for run_at in self.landed_runs(source)]
         reader = self.spark.read.option("ignoreCorruptFiles", skip_unreadable)
-        depth = F.when(F.col("_metadata.file_path").rlike(r"/run-\d+/[^/]+$"), -6).otherwise(-5)
-        file_key = F.call_function("substring_index", "_metadata.file_path", F.lit("/"), depth)
+        texts = reader.text(folder, pathGlobFilter="*.json", recursiveFileLookup=True)
+
+        path = F.col("_metadata.file_path")
+        run = F.regexp_extract(path, r"(\d{4}/\d\d/\d\d/run-\d{6})/[^/]+$", 1)
+        depth = urlparse(self._files.absolute(self.raw)).path.rstrip("/").count("/")
+        file_key = F.regexp_extract(path, rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)", 1)
         listed_at = F.regexp_extract("value", rf'^\{{"{POSITION_MEMBER}":(-?\d+)', 1)
-        arrival = _arrival(
-            F.substring_index(file_key, "/", 5),
-            F.coalesce(listed_at.try_cast("bigint"), "_metadata.file_block_start"),
-            F.monotonically_increasing_id(),
-        )
-        return reader.text(folders, pathGlobFilter="*.json").select(
-            arrival.alias("line_id"),
-            file_key.alias("file_key"),
-            _landing_time(file_key).alias("landed_at"),
-            F.col("value").alias("raw_text"),
+        arrival = F.when(
+            listed_at == "",
+            _arrival(file_key, F.col("_metadata.file_block_start"), F.col("row")),
+        ).otherwise(_arrival(F.substring_index(file_key, "/part-", 1), listed_at, F.col("row")))
+        return (
+            texts.where(run.isin("", *complete))
+            .select("value", "_metadata", F.monotonically_increasing_id().alias("row"))
+            .select(
+                arrival.alias("line_id"),
+                file_key.alias("file_key"),
+                _landing_time(file_key).alias("landed_at"),
+                F.col("value").alias("raw_text"),
+            )
         )
 
 
 def _arrival(delivery: Column, position: Column, row: Column) -> Column:
-    return F.struct(
-        delivery.alias("delivery"), position.alias("position"), row.cast("bigint").alias("row")
-    )
+    place = F.struct(delivery, position, row)
+    return place.cast("struct<delivery: string, position: bigint, row: bigint>")
 
 
 def _landing_time(file_key: Column) -> Column:
@@ -178,9 +190,5 @@ def _landing_time(file_key: Column) -> Column:
     )
 
 
-def _date_pattern(source: Source, day: date | None) -> str:
-    return date_folder(source, day) if day else f"{source.folder}/*/*/*"
-
-
 def _run_folder(layer: str, source: Source, run_at: datetime) -> str:
     return f"{layer}/{source.folder}/{run_at.astimezone(UTC):{_RUN_FOLDER}}"

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridrisk.operators.joins import lookup_join
+from gridrisk.operators.latest import first_per_key
 from gridrisk.operators.ordering import greatest_before
 from gridrisk.plans import cleaning
 from gridrisk.schemas import BIGINT, CONNECTION_KEY, STATION_ROW_COLUMNS, TEXT, TIME, schema_of
-from gridrisk.session import materialize
+from gridrisk.session import cached
 from gridrisk.sources.batches import Batches, KeyedTable
 from gridrisk.streaming.job import StreamJob
 
@@ -60,7 +61,7 @@ class OutageAlerts(StreamJob):
             CONNECTION_KEY, changed_at=TIME, previous_at=TIME, alert=TEXT, line_id=BIGINT
         )
         self._alerts = Batches(spark, f"{folder}/alerts", alerts)
-        order = [F.desc("date_last_status_update"), F.asc("line_id")]
+        order = [_report().desc()]
         accepted = schema_of([*_STATUS, "line_id"])
         self._accepted = KeyedTable(spark, f"{folder}/accepted", accepted, CONNECTION_KEY, order)
 
@@ -74,12 +75,21 @@ class OutageAlerts(StreamJob):
             .dropna(subset=list(_STATUS))
             .groupBy(*CONNECTION_KEY, "date_last_status_update", "line_id")
             .agg(F.min_by("is_operational", "element_no").alias("is_operational"))
+            .withColumn("report", _report())
         )
-        reports = materialize(reports, "status-reports").withColumn("report", _report())
+        with cached(reports):
+            self._alerts.write(self._alerts_of(reports), number)
+            newest = first_per_key(reports, CONNECTION_KEY, [F.desc("report")])
+            self._accepted.upsert(newest, number)
+
+    def result(self) -> DataFrame:
+        return self._alerts.read()
+
+    def _alerts_of(self, reports: DataFrame) -> DataFrame:
         stored = self._accepted.read(only=reports)
         stored = stored.select(*CONNECTION_KEY, _report().alias("stored"))
         marked = greatest_before(reports, CONNECTION_KEY, "line_id", "report", "earlier")
-        alerts = (
+        return (
             lookup_join(marked, stored, CONNECTION_KEY, ["line_id"], key_source=reports)
             .withColumn("previous", F.greatest("earlier", "stored"))
             .where("report.at > previous.at AND report.works != previous.works")
@@ -91,20 +101,6 @@ class OutageAlerts(StreamJob):
                 "line_id",
             )
         )
-        self._alerts.write(alerts, number)
-        newest = reports.groupBy(*CONNECTION_KEY).agg(F.max("report").alias("report"))
-        self._accepted.upsert(
-            newest.selectExpr(
-                *CONNECTION_KEY,
-                "report.at AS date_last_status_update",
-                "report.works AS is_operational",
-                "~report.earliness AS line_id",
-            ),
-            number,
-        )
-
-    def result(self) -> DataFrame:
-        return self._alerts.read()
 
 
 def _report() -> Column:

@@ -12,7 +12,7 @@ from gridrisk.functions.zones import in_a_zone, weather_zone_id
 from gridrisk.operators.joins import lookup_join
 from gridrisk.plans import cleaning
 from gridrisk.schemas import BIGINT, DOUBLE, INT, READING_COLUMNS, TIME, ZONE_KEY, schema_of
-from gridrisk.session import materialize
+from gridrisk.session import cached, materialize
 from gridrisk.sources.batches import Batches, KeyedTable
 from gridrisk.streaming.job import StreamJob
 
@@ -183,13 +183,19 @@ class SilentZones(StreamJob):
         arrived = readings.groupBy(*ZONE_KEY, slot).agg(
             F.min("ingested_at").alias("heard_from"), F.max("ingested_at").alias("silent_since")
         )
-        pieces = materialize(arrived.select(*spell), "spells").union(self._current().select(*spell))
+        with cached(arrived):
+            pieces = arrived.select(*spell).union(self._current().select(*spell))
+            self._spells.write(self._merged(pieces), number)
 
+    def result(self) -> DataFrame:
+        return self._current().where(self._is_silence(F.col("hours"))).drop("heard_from")
+
+    def _merged(self, pieces: DataFrame) -> DataFrame:
         in_time = Window.partitionBy(*ZONE_KEY).orderBy("heard_from", "silent_since")
         last_heard = F.max("silent_since").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         newest = pieces.agg(F.max("silent_since")).scalar()
         after_gap = self._is_silence(hours_between(last_heard, "heard_from"))
-        spells = (
+        return (
             pieces.withColumn("after_gap", after_gap)
             .withColumn("spell_no", F.count_if("after_gap").over(in_time))
             .groupBy(*ZONE_KEY, "spell_no")
@@ -199,10 +205,6 @@ class SilentZones(StreamJob):
             .withColumn("resumed_at", F.lead("heard_from").over(in_time))
             .withColumn("hours", hours_between("silent_since", F.coalesce("resumed_at", newest)))
         )
-        self._spells.write(spells, number)
-
-    def result(self) -> DataFrame:
-        return self._current().where(self._is_silence(F.col("hours"))).drop("heard_from")
 
     def _current(self) -> DataFrame:
         return self._spells.read(self._spells.numbers()[-1:])

@@ -99,11 +99,17 @@ def test_cleaning_reads_delivered_files_and_counts_what_it_does(lake):
     # The broken line is made up for the test.
     deliver(lake, "ev/2026/01/31/b.json", first, "", "{cut off", "[1]", station_record(None))
     deliver(lake, "ev/2026/02/01/a.json", second, third)
+    deliver(lake, "ev/0-imported.json", first)
     deliver(lake, "ev/2026/02/01/c.json.tmp", first)
     deliver(lake, "ev/2026/02/01/run-120000/part-0.json", first)
 
     counts = silver.clean_stations(lake, at(2))
-    assert counts == dict(records=4, candidates=4, flagged=1, duplicates_removed=2, rows_out=2)
+    assert counts == dict(records=5, candidates=5, flagged=1, duplicates_removed=3, rows_out=2)
+    assert set(values(lake.raw_lines(STATION_SOURCE), "file_key")) == {
+        "ev/0-imported.json",
+        "ev/2026/01/31/b.json",
+        "ev/2026/02/01/a.json",
+    }
     cleaned = lake.cleaned_runs(STATION_SOURCE, date(2026, 2, 2))
     assert values(cleaned, "station_id", "uuid") == [(1, "third"), (None, None)]
     assert lake.cleaned_runs(STATION_SOURCE, date(2026, 2, 1)).isEmpty()

@@ -66,6 +66,19 @@ def test_a_large_lookup_is_salted_and_gives_the_same_rows(spark, as_on_a_cluster
     assert values(joined) == values(rows.join(lookup, "zone", "left"))
 
 
+def test_copies_that_no_salt_can_tell_apart_are_split_by_spark(spark, as_on_a_cluster, configure):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    lookup = literal_rows(spark, [(0.0, "a")], "zone double, label string").distinct()
+    joined = lookup_join(skewed_rows(spark), lookup, ["zone"], scatter_by=["zone"])
+    assert len(joined.collect()) == 40_000
+    assert "skew=true" in physical_plan(joined)
+
+
 def test_salting_splits_a_hot_key_into_small_shares(spark):
     rows = skewed_rows(spark)
     shares = Salting(rows, ["zone"]).scatter(rows, ["id"]).groupBy("zone", SALT).count()
