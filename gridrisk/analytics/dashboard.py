@@ -5,7 +5,6 @@ Every report takes risk rows, so ``under_condition`` narrows any of them to one
 
 from collections.abc import Mapping
 from dataclasses import replace
-from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, Window
@@ -198,12 +197,13 @@ def exposure_by_place(risk: DataFrame) -> DataFrame:
 
 def band_shifts(risk: DataFrame, scenarios: Mapping[str, ScoringRules] = SCENARIOS) -> DataFrame:
     """How many connections would move between bands under each other set of scoring rules."""
-
-    def shifts(name: str, rules: ScoringRules) -> DataFrame:
-        rescored = with_scores(risk.withColumnRenamed("risk_band", "old_band"), rules)
-        return rescored.groupBy(F.lit(name), "old_band", "risk_band").agg(
-            F.count("*"), F.avg("risk_score")
-        )
-
-    stacked = reduce(DataFrame.union, (shifts(*scenario) for scenario in scenarios.items()))
-    return stacked.toDF("scenario", "risk_band", "new_band", "connections", "avg_new_score")
+    rows = risk.withColumnRenamed("risk_band", "old_band")
+    outcomes = [f"outcome_{number}" for number in range(len(scenarios))]
+    for column, (name, rules) in zip(outcomes, scenarios.items()):
+        outcome = F.struct(F.lit(name).alias("scenario"), "risk_band", "risk_score")
+        rows = with_scores(rows, rules).withColumn(column, outcome)
+    return (
+        rows.select("old_band", F.inline(F.array(*outcomes)))
+        .groupBy("scenario", F.expr("old_band AS risk_band"), F.expr("risk_band AS new_band"))
+        .agg(F.count("*").alias("connections"), F.avg("risk_score").alias("avg_new_score"))
+    )

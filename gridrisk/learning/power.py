@@ -27,7 +27,8 @@ KINDS = (
     (),
 )
 FOLDS = 5
-_MIN_LABELS = 3
+# A kind's median is trusted if it rests on many labels, or on a few that agree.
+_IS_TRUSTED = "sum(count) >= 30 OR (sum(count) >= 3 AND max(label) <= 1.25 * min(label))"
 _BASELINE = KINDS.index(("level_id",))
 
 
@@ -49,9 +50,12 @@ def estimate_power(connections: DataFrame) -> DataFrame:
         histogram.select(kinds, "label", "count", "fold")
         .withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {FOLDS}), fold))"))
         .groupBy("fold", "breadth", "kind")
-        .agg(F.expr("percentile(label, 0.5, count) AS median"), F.expr("sum(count) AS labels"))
+        .agg(
+            F.expr("percentile(label, 0.5, count) AS median"),
+            F.expr(f"{_IS_TRUSTED} AS is_trusted"),
+        )
     )
-    is_usable = f"labels >= {_MIN_LABELS} OR breadth = {len(KINDS) - 1}"
+    is_usable = f"is_trusted OR breadth = {len(KINDS) - 1}"
     estimates = (
         rows.select("fold", *features)
         .distinct()

@@ -43,8 +43,12 @@ def place_centres(stations: DataFrame, budget: int = DEFAULT_BUDGET) -> Centres:
     learned = _k_means(positions, budget)
     gridded = _grid_means(positions, math.isqrt(budget))
     fit = min(_evaluate(positions, start) for start in (learned, (gridded + learned)[:budget]))
-    while fit.moved_total < fit.total * (1 - _SETTLED) and fit.moved != fit.centres:
-        fit = _evaluate(positions, fit.moved)
+    while fit.moved_total < fit.total * (1 - _SETTLED):
+        stepped = _evaluate(positions, fit.moved)
+        if stepped.total >= fit.total:
+            # Only floating-point noise was left to gain.
+            break
+        fit = stepped
     return fit.centres
 
 

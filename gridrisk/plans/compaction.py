@@ -20,7 +20,7 @@ def compact_lines(lines: DataFrame, target: str) -> DataFrame:
     # Sorting starts with the hash, so that long texts are compared only when they are equal.
     same_line = [F.xxhash64("raw_text"), *_FOLDER_KEY, "raw_text"]
     kept = first_per_key(dated, same_line, [F.desc("line_id")])
-    kept.write.partitionBy(*_FOLDER_KEY).parquet(target)
+    kept.hint("rebalance", *_FOLDER_KEY).write.partitionBy(*_FOLDER_KEY).parquet(target)
     return lines.sparkSession.read.schema(kept.schema).parquet(target)
 
 

@@ -38,6 +38,12 @@ def load(warehouse: Warehouse, source: Source, cleaned: DataFrame) -> int:
     return _swap_in(warehouse, name, cleaned)
 
 
+def load_latest_date(warehouse: Warehouse, source: Source, runs: DataFrame) -> int:
+    """Like ``load``, with the last date of a table of cleaned runs; other dates are not read."""
+    with fine_splits(warehouse.spark):
+        return load(warehouse, source, latest_date_rows(runs))
+
+
 def repair(warehouse: Warehouse, source: Source, rows: DataFrame | None = None) -> int:
     """Swap in a landing table without the duplicates of repeated loads; return its row count.
 
@@ -57,15 +63,15 @@ def rebuild_from_scratch(
 ) -> Verdict:
     """Drop the warehouse, reload the last cleaned date without duplicates, rebuild and test."""
     warehouse.reset()
-    repair(warehouse, STATION_SOURCE, latest_date_rows(station_runs))
-    repair(warehouse, WEATHER_SOURCE, latest_date_rows(weather_runs))
+    with fine_splits(warehouse.spark):
+        repair(warehouse, STATION_SOURCE, latest_date_rows(station_runs))
+        repair(warehouse, WEATHER_SOURCE, latest_date_rows(weather_runs))
     build_models(warehouse, run_at, energy_rate)
     return check_warehouse(warehouse)
 
 
 def _swap_in(warehouse: Warehouse, name: str, rows: DataFrame) -> int:
-    with fine_splits(warehouse.spark):
-        warehouse.replace(name, rows)
+    warehouse.replace(name, rows)
     count = warehouse.table(name).count()
     log.info("%s now holds %d rows.", name, count)
     return count

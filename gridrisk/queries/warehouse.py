@@ -10,7 +10,7 @@ from gridrisk.functions.times import greatest_time, on_date
 from gridrisk.plans import daily, gold, landing, models
 from gridrisk.queries import inputs
 from gridrisk.queries.inputs import RERUN_AT, RUN_AT, empty_warehouse, loaded_warehouse
-from gridrisk.session import work_folder
+from gridrisk.session import fine_splits, work_folder
 from gridrisk.sources import json_export
 from gridrisk.sources.history import HistoryTable
 from gridrisk.sources.lake import STATION_SOURCE, WEATHER_SOURCE, Source
@@ -19,22 +19,24 @@ from gridrisk.sources.tables import read_table
 
 def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the station landing table with the cleaned runs of the last date."""
-    runs = read_table(spark, data_dir, "station_runs")
-    return _loaded(STATION_SOURCE, landing.latest_date_rows(runs))
+    return _loaded(STATION_SOURCE, read_table(spark, data_dir, "station_runs"))
 
 
 def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the weather landing table with the cleaned runs of the last date."""
-    runs = read_table(spark, data_dir, "weather_runs")
-    return _loaded(WEATHER_SOURCE, landing.latest_date_rows(runs))
+    return _loaded(WEATHER_SOURCE, read_table(spark, data_dir, "weather_runs"))
 
 
 def load_stations_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the last date's cleaned stations over as JSON lines, and load the table from those."""
     runs, root = read_table(spark, data_dir, "station_runs"), work_folder(spark, "export")
     day = (greatest_time(runs, "run_at") or RUN_AT).date()
-    json_export.export_runs(runs.where(on_date("run_at", day)), STATION_SOURCE, root)
-    return _loaded(STATION_SOURCE, json_export.read_export(spark, STATION_SOURCE, root, day))
+    with fine_splits(spark):
+        json_export.export_runs(runs.where(on_date("run_at", day)), STATION_SOURCE, root)
+    with empty_warehouse(spark) as warehouse:
+        exported = json_export.read_export(spark, STATION_SOURCE, root, day)
+        landing.load(warehouse, STATION_SOURCE, exported)
+        return warehouse.table("ev_stations")
 
 
 def repair_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,8 @@ def fact_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     station_runs, weather_runs = inputs.cleaned_runs(spark, data_dir)
     scored = models.status_history(station_runs, weather_runs)
     history = HistoryTable(spark, work_folder(spark, "history"))
-    history.append_newer(scored.where(F.col("scored_at") < greatest_time(station_runs, "run_at")))
+    last_run = greatest_time(station_runs, "run_at")
+    history.append_newer_runs(scored.where(F.col("scored_at") < last_run))
     history.append_newer(scored)
     return history.read()
 
@@ -145,9 +148,9 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
-def _loaded(source: Source, rows: DataFrame) -> DataFrame:
-    with empty_warehouse(rows.sparkSession) as warehouse:
-        landing.load(warehouse, source, rows)
+def _loaded(source: Source, runs: DataFrame) -> DataFrame:
+    with empty_warehouse(runs.sparkSession) as warehouse:
+        landing.load_latest_date(warehouse, source, runs)
         return warehouse.table(landing.LANDING_TABLES[source])
 
 

@@ -39,7 +39,7 @@ class Batches:
         """
         if number is None:
             number = self.next_number()
-        table = rows.selectExpr(*self.schema.names).withColumns(partitions)
+        table = rows.withColumns(partitions).selectExpr(*self.schema.names, *partitions)
         writer = table.write.format("parquet").partitionBy(*partitions)
         self.files.write_once(writer, self.path(number))
         return number

@@ -34,6 +34,10 @@ class HistoryTable:
             scored = scored.where(F.col("scored_at") > last)
         self._batches.write(scored, scored_date=utc_date("scored_at"))
 
+    def append_newer_runs(self, scored: DataFrame) -> None:
+        """Append many runs at once, gathered first so that not every task writes every date."""
+        self.append_newer(scored.hint("rebalance", "scored_at"))
+
     def read(self) -> DataFrame:
         """Return the whole history."""
         return self._batches.read()

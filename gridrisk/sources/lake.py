@@ -28,6 +28,7 @@ from gridrisk.sources.watermarks import Watermark, parse_watermark
 POSITION_MEMBER = "_feed_pos"
 
 _RUN_FOLDER = "%Y/%m/%d/run-%H%M%S"
+_ANY_RUN = "run-" + "[0-9]" * 6
 
 
 class Source(NamedTuple):
@@ -92,7 +93,7 @@ class Lake:
 
     def landed_runs(self, source: Source) -> list[datetime]:
         """List the runs whose raw lines are completely landed, oldest first."""
-        folders = self._files.complete_folders(f"{self.raw}/{source.folder}/*/*/*/run-*")
+        folders = self._files.complete_folders(f"{self.raw}/{source.folder}/*/*/*/{_ANY_RUN}")
         names = ("/".join(folder.split("/")[-4:]) for folder in folders)
         return [datetime.strptime(name, _RUN_FOLDER).replace(tzinfo=UTC) for name in names]
 
@@ -139,7 +140,7 @@ class Lake:
         """Read the cleaned rows of one date, or of all dates, with their ``run_at``."""
         schema = schemas.schema_of([*source.cleaned_schema.names, "run_at"])
         dates = date_folder(source, day) if day else f"{source.folder}/*/*/*"
-        folders = self._files.complete_folders(f"{self.cleaned}/{dates}/run-*")
+        folders = self._files.complete_folders(f"{self.cleaned}/{dates}/{_ANY_RUN}")
         if not folders:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)

@@ -135,4 +135,5 @@ class StatusHistory(StreamJob):
         sides = self._waiting["station"], self._waiting["weather"]
         if due(sides[0]):
             stations, weather = (side.read_partitions("run", due(side)) for side in sides)
-            self._history.append_newer(models.status_history(stations, weather, self._energy_rate))
+            scored = models.status_history(stations, weather, self._energy_rate)
+            self._history.append_newer_runs(scored)

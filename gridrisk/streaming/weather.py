@@ -33,7 +33,8 @@ class ReadingLog:
     def add(self, readings: DataFrame, number: int, margin_days: int = 0) -> DataFrame:
         """File a batch; return the readings up to ``margin_days`` from its own, with ``is_new``."""
         dated = readings.where("ingested_at IS NOT NULL").select(*_IDENTITY).distinct()
-        self._batches.write(dated, number, epoch_day=F.unix_date(utc_date("ingested_at")))
+        dated = dated.withColumn("day", F.unix_date(utc_date("ingested_at")))
+        self._batches.write(dated.hint("rebalance", "day"), number, epoch_day=F.col("day"))
         folders = self._batches.partitions("epoch_day")
         touched = [int(day) for batch, day in folders if batch == number]
         wanted = {day + shift for day in touched for shift in range(-margin_days, margin_days + 1)}

@@ -19,7 +19,7 @@ from gridrisk import schemas
 from gridrisk.sources.tables import DECLARED_SCHEMAS
 from tests.support import at
 
-STATION_IDS = [None, -5, 0, 1, 2, 3, 4, 6, 7, 8, 9, 2**60]
+STATION_IDS = [None, -5, *range(28), 2**60]
 CONNECTION_IDS = [None, 1, 2]
 KEYS = [-0.1, -0.0, 0.0, 0.1, 0.3]
 TEXTS = [None, "", " oslo ", "OSLO", "Tromsø", "two\nlines", 'a "quote":null', "long " * 60]
@@ -43,8 +43,8 @@ NO_RECORDS = ["", " \t", "{oops", '{"ID": 1} x', "7", "null", '[{"ID": 1}]', "{}
 CHOICES = {
     "latitude": [None, 0.0, 0.0003, 0.0006, 0.001, 0.04, 0.05, 0.25, 95.0],
     "longitude": [None, -0.0, 0.0, 0.0002, -0.04, 0.15],
-    "lat_round": [None, 0.8, 2.0, *KEYS],
-    "lon_round": [None, *KEYS],
+    "lat_round": [None, 0.8, 2.0, *KEYS * 2],
+    "lon_round": [None, *KEYS * 2],
     "power_kw": [None, -1.9, 0.0, 1.9, 50.0, 50.1, 150.0, 350.0],
     "data_quality_error": [True, False, False, False, False],
     "is_current": [False, True, True, True, True],
@@ -133,7 +133,7 @@ class _Maker:
         record = self.members(schemas.STATION_MEMBERS)
         record["AddressInfo"]["Country"]["ISOCode"] = self.pick([None, "us", "US", "US", "US"])
         elements = [element() for _ in range(self.pick([0, 1, 1, 2, 3]))]
-        station_id = self.pick(STATION_IDS + [1] * 8)
+        station_id = self.pick(STATION_IDS + [1] * 20)
         return record | {"ID": station_id, "Connections": self.pick([None] + [elements] * 8)}
 
     def listing(self, position):
@@ -176,8 +176,8 @@ class _Maker:
         return json.dumps(self.spoiled(self.response() | stamps))
 
     def lines(self, source, make_line):
-        texts = [make_line() for _ in range(120)] + NO_RECORDS
-        texts = self.shuffled(texts + texts[:20] + texts[:1] * 40)
+        texts = [make_line() for _ in range(300)] + NO_RECORDS
+        texts = self.shuffled(texts + texts[:20] + texts[:1] * 100)
         rows = []
         for number, text in enumerate(texts):
             landed_at = LANDINGS[number * len(LANDINGS) // len(texts)]

@@ -119,6 +119,16 @@ def test_power_estimates_beat_the_median_of_the_level(spark, medium_data):
     assert error < sum(np.abs(kws - np.median(kws)).sum() for kws in by_level.values()) / 2
 
 
+def test_features_that_say_nothing_do_not_make_the_estimates_worse(spark):
+    pick = random.Random(8)
+    rows = [
+        {"station_id": n, "amps": float(pick.randrange(500)), "power_kw": pick.uniform(1, 100)}
+        for n in range(3_000)
+    ]
+    errors = power.estimation_errors(power.estimate_power(stations(spark, rows)))
+    assert errors["model"] <= 1.05 * errors["baseline"]
+
+
 def spread_around_means(points, groups):
     members = (points[groups == group] for group in np.unique(groups))
     return sum(((rows - rows.mean(axis=0)) ** 2).sum() for rows in members)
