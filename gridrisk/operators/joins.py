@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridrisk.operators.skew import SALT, Salting, fits_broadcast
+from gridrisk.operators.skew import SALT, Salting, fits_broadcast, hot_keys
 
 
 def lookup_join(
@@ -17,12 +17,15 @@ def lookup_join(
 ) -> DataFrame:
     """Left-join ``lookup`` to ``rows``: by broadcast while it is small, else on salted keys.
 
-    ``scatter_by`` names columns that vary among the rows of one key. Where ``rows`` is costly to
-    compute, ``key_source`` may give a cheaper table with about the same distribution of keys.
+    ``scatter_by`` names columns that vary among the rows of one key. Where ``rows`` is the costly
+    result of a deduplication, ``key_source`` may give its input, in which to look for hot keys.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), "left")
     salting = Salting(rows if key_source is None else key_source, keys)
+    if salting.is_needed and key_source is None and hot_keys(rows, [*keys, *scatter_by]):
+        # No column tells copies of a row apart, but the partitions that they come from do.
+        scatter_by = [*scatter_by, F.spark_partition_id()]
     scattered = salting.scatter(rows, scatter_by)
     return scattered.join(salting.replicate(lookup), [*keys, SALT], "left").drop(SALT)
 

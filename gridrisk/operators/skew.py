@@ -46,8 +46,9 @@ class Salting:
         salts = hot_keys(rows, keys).items()
         self._hot_keys = literal_rows(rows.sparkSession, salts, "_hot_key bigint, _salts bigint")
         self._key_hash = F.xxhash64(*keys)
+        self.is_needed = bool(salts)
 
-    def scatter(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    def scatter(self, rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
         """Give each row one salt of its key. It is a hash, so a retried task repeats it."""
         return self._salted(rows, F.pmod(F.xxhash64(*by), F.expr("coalesce(_salts, 1)")))
 

@@ -133,7 +133,8 @@ class StatusHistory(StreamJob):
             ]
 
         sides = self._waiting["station"], self._waiting["weather"]
-        if due(sides[0]):
-            stations, weather = (side.read_partitions("run", due(side)) for side in sides)
-            scored = models.status_history(stations, weather, self._energy_rate)
-            self._history.append_newer_runs(scored)
+        stations, weather = (side.read_partitions("run", due(side)) for side in sides)
+        if runs := {run for _, run in due(sides[0])}:
+            history = self._history
+            append = history.append_newer_runs if len(runs) > 1 else history.append_newer
+            append(models.status_history(stations, weather, self._energy_rate))

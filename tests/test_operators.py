@@ -66,17 +66,12 @@ def test_a_large_lookup_is_salted_and_gives_the_same_rows(spark, as_on_a_cluster
     assert values(joined) == values(rows.join(lookup, "zone", "left"))
 
 
-def test_copies_that_no_salt_can_tell_apart_are_split_by_spark(spark, as_on_a_cluster, configure):
-    configure(
-        {
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
-    )
-    lookup = literal_rows(spark, [(0.0, "a")], "zone double, label string").distinct()
-    joined = lookup_join(skewed_rows(spark), lookup, ["zone"], scatter_by=["zone"])
-    assert len(joined.collect()) == 40_000
-    assert "skew=true" in physical_plan(joined)
+def test_even_copies_of_one_row_are_joined_in_several_tasks(spark, as_on_a_cluster):
+    copies = spark.range(0, 40_000, 1, 40).selectExpr("0 AS id", "0D AS zone")
+    lookup = literal_rows(spark, [(0.0, "a")], "zone double, label string")
+    joined = lookup_join(copies, lookup, ["zone"], ["id"]).where("label = 'a'")
+    per_task = values(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 40_000 and max(per_task) < 15_000
 
 
 def test_salting_splits_a_hot_key_into_small_shares(spark):

@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gridrisk.plans import cleaning, landing
+from gridrisk.analytics import dashboard
+from gridrisk.plans import cleaning, landing, models
 from gridrisk.queries import history, inputs, quality, reports
+from gridrisk.session import store
 from gridrisk.sources.tables import read_table
-from tests.support import at, physical_plan
+from tests.support import at, physical_plan, stations, weather
 
 
 @pytest.fixture(autouse=True)
@@ -46,6 +48,15 @@ def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, small_da
     assert "title" not in scan and "station_id" not in scan
 
 
+def test_scattering_copies_by_partition_does_not_widen_the_scan(spark, tmp_path, as_on_a_cluster):
+    zone = {"lat_round": 1.0, "lon_round": 1.0}
+    copies = store(stations(spark, [zone] * 2_000), str(tmp_path / "copies"))
+    risk = models.risk_table(models.staged_stations(copies), weather(spark, [zone]), at(1))
+    plan = physical_plan(dashboard.band_summary(risk))
+    [scan] = nodes(plan, "FileScan")
+    assert "SPARK_PARTITION_ID" in plan and "title" not in scan
+
+
 def test_new_runs_and_the_load_date_are_chosen_in_the_scan(spark, small_data, as_on_a_cluster):
     newer = inputs.history(spark, small_data).where(F.col("scored_at") > at(10))
     for table in ("station_runs", "weather_runs"):
