@@ -101,5 +101,5 @@ def _fold(rows: DataFrame) -> Column:
 
 
 def _text_of(columns: Sequence[str]) -> Column:
-    """Spell out some columns, nulls included, as one key."""
-    return F.concat_ws("|", *(F.expr(f"coalesce(CAST({name} AS string), '')") for name in columns))
+    """Spell out some numbers, nulls included, as one key. Adding zero turns -0.0 into 0.0."""
+    return F.concat_ws("|", *(F.expr(f"coalesce(string({name} + 0), '')") for name in columns))
