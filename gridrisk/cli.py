@@ -67,6 +67,7 @@ _OPTIONS = {
     "--run-at": {"type": datetime.fromisoformat, "help": "ISO time of the run (default: now)"},
     "--country": {"default": DEFAULT_COUNTRY, "help": "ISO code of the stations to ingest"},
     "--energy-rate": {"type": float, "default": ENERGY_RATE, "help": "revenue per kWh"},
+    "--incremental": {"action": "store_true", "help": "clean only the files since the last run"},
     "--stop-after": {"help": "name of the last stage to run"},
     "--select": {"nargs": "+", "help": "models; 'name+' includes those that depend on it"},
     "--condition": {"help": "narrow a report on the risk table to one weather condition"},
@@ -78,29 +79,36 @@ _OPTIONS = {
     "report": {"choices": REPORTS},
     "query": {"choices": all_queries(), "metavar": "query", "help": "see the command 'queries'"},
 }
-_FEEDS = "--station-feed --weather-feed --country"
+_FEEDS = "--station-feed --weather-feed --country --incremental"
 _LAKE = "--raw --cleaned"
 _WAREHOUSE = "--warehouse --prefix"
 
 
 def run_daily(spark: SparkSession, args: Namespace) -> suite.Verdict | None:
     """Run the whole daily job; to resume a stopped run, repeat it with its --run-at."""
-    lake, warehouse, feeds = _lake(spark, args), _warehouse(spark, args), _feeds(spark, args)
     return daily.run_daily(
-        lake, warehouse, feeds, _run_at(args), args.energy_rate, args.country, args.stop_after
+        _lake(spark, args),
+        _warehouse(spark, args),
+        _feeds(spark, args),
+        _run_at(args),
+        energy_rate=args.energy_rate,
+        country=args.country,
+        incremental=args.incremental,
+        stop_after=args.stop_after,
     )
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Ingest and clean both sources."""
-    daily.refresh_lake(_lake(spark, args), _feeds(spark, args), _run_at(args), args.country)
+    lake, feeds = _lake(spark, args), _feeds(spark, args)
+    daily.refresh_lake(lake, feeds, _run_at(args), args.country, args.incremental)
 
 
 def clean(spark: SparkSession, args: Namespace) -> None:
     """Clean the raw files of both sources, however they were landed."""
     lake, run_at = _lake(spark, args), _run_at(args)
-    silver.clean_stations(lake, run_at)
-    silver.clean_weather(lake, run_at)
+    silver.clean_stations(lake, run_at, args.incremental)
+    silver.clean_weather(lake, run_at, args.incremental)
 
 
 def archive_lines(spark: SparkSession, args: Namespace) -> None:
@@ -193,7 +201,7 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 _COMMANDS = {
     "daily": (run_daily, f"{_FEEDS} {_LAKE} {_WAREHOUSE} --run-at --energy-rate --stop-after"),
     "refresh": (refresh, f"{_FEEDS} {_LAKE} --run-at"),
-    "clean": (clean, f"{_LAKE} --run-at"),
+    "clean": (clean, f"{_LAKE} --run-at --incremental"),
     "archive": (archive_lines, f"{_LAKE} --archive --date"),
     "export": (export, f"{_LAKE} --json --date"),
     "load": (load, f"{_LAKE} {_WAREHOUSE} --date"),

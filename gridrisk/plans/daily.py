@@ -1,7 +1,8 @@
 """The daily job: from both feeds through the lake to scored models and their data tests.
 
 Every stage reads what the stage before it stored and can safely be repeated. A stopped run is
-resumed by starting it again with the same run time. A stage that raises ends the run.
+resumed by starting it again with the same run time. A stage that raises ends the run. With
+``incremental``, cleaning carries the previous run's rows over and parses only recent files.
 """
 
 import logging
@@ -34,11 +35,15 @@ class Feeds(NamedTuple):
 
 
 def refresh_lake(
-    lake: Lake, feeds: Feeds, run_at: datetime, country: str = DEFAULT_COUNTRY
+    lake: Lake,
+    feeds: Feeds,
+    run_at: datetime,
+    country: str = DEFAULT_COUNTRY,
+    incremental: bool = False,
 ) -> None:
     """Ingest and clean the stations, then the weather of the zones that they occupy."""
     with exclusive_run(lake.spark, _lease_folder(lake)) as confirm_lease:
-        for name, stage in _lake_stages(lake, feeds, run_at, country).items():
+        for name, stage in _lake_stages(lake, feeds, run_at, country, incremental).items():
             confirm_lease()
             log.info("Run %s: stage %s.", run_at.isoformat(), name)
             stage()
@@ -51,6 +56,7 @@ def run_daily(
     run_at: datetime,
     energy_rate: float = ENERGY_RATE,
     country: str = DEFAULT_COUNTRY,
+    incremental: bool = False,
     stop_after: str | None = None,
 ) -> Verdict | None:
     """Refresh the lake, load the run's date, build the models and return the tests' verdict.
@@ -64,7 +70,7 @@ def run_daily(
         landing.load(warehouse, source, lake.cleaned_runs(source, run_at.date()))
 
     stages: Stages = {
-        **_lake_stages(lake, feeds, run_at, country),
+        **_lake_stages(lake, feeds, run_at, country, incremental),
         "load_stations": lambda: load(STATION_SOURCE),
         "load_weather": lambda: load(WEATHER_SOURCE),
         "build_models": lambda: build_models(warehouse, run_at, energy_rate),
@@ -90,7 +96,9 @@ def _lease_folder(lake: Lake) -> str:
     return f"{lake.raw}/state/lease"
 
 
-def _lake_stages(lake: Lake, feeds: Feeds, run_at: datetime, country: str) -> Stages:
+def _lake_stages(
+    lake: Lake, feeds: Feeds, run_at: datetime, country: str, incremental: bool
+) -> Stages:
     def land_weather() -> None:
         zones = ingestion.occupied_zones(lake.cleaned_runs(STATION_SOURCE))
         ingestion.land_weather(lake, zones, feeds.weather, run_at)
@@ -98,8 +106,8 @@ def _lake_stages(lake: Lake, feeds: Feeds, run_at: datetime, country: str) -> St
     return {
         "land_stations": lambda: ingestion.land_stations(lake, feeds.stations, run_at, country),
         "mark_stations": lambda: ingestion.save_watermark(lake, STATION_SOURCE, run_at),
-        "clean_stations": lambda: silver.clean_stations(lake, run_at),
+        "clean_stations": lambda: silver.clean_stations(lake, run_at, incremental),
         "land_weather": land_weather,
         "mark_weather": lambda: ingestion.save_watermark(lake, WEATHER_SOURCE, run_at),
-        "clean_weather": lambda: silver.clean_weather(lake, run_at),
+        "clean_weather": lambda: silver.clean_weather(lake, run_at, incremental),
     }

@@ -1,4 +1,9 @@
-"""The cleaning runs: reduce all raw lines of a source and store the result under the run's date."""
+"""The cleaning runs: reduce a source's raw lines and store the result under the run's date.
+
+A full run parses every raw line there is. An incremental run starts from the previous run's result
+and parses only the files from that run's date on. It gives the same rows, provided that no file has
+since been put into an older folder.
+"""
 
 import logging
 from datetime import datetime
@@ -7,41 +12,64 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridrisk.plans import cleaning
+from gridrisk.session import literal_rows
 from gridrisk.sources.lake import STATION_SOURCE, WEATHER_SOURCE, Lake, Source
 
 log = logging.getLogger(__name__)
 
+Counts = dict[str, int]
+
+_IS_RECORD = "line_id IS NOT NULL AND (reason IN ('malformed', 'not_object')) IS NOT TRUE"
+
 
-def clean_stations(lake: Lake, run_at: datetime) -> dict[str, int] | None:
+def clean_stations(lake: Lake, run_at: datetime, incremental: bool = False) -> Counts | None:
     """Store each connection's latest row; return the run's counts, or None if it wrote nothing."""
-    flattened = cleaning.flatten_station_lines(lake.raw_lines(STATION_SOURCE))
+    lines, carried = _inputs(lake, STATION_SOURCE, run_at, incremental)
+    flattened = (
+        cleaning.flatten_station_lines(lines)
+        .drop("landed_at")
+        .unionByName(carried.withColumn("is_row", F.lit(True)), allowMissingColumns=True)
+    )
     if not _has_work(lake, STATION_SOURCE, flattened.where("is_row"), run_at):
         return None
     seen = Observation()
     rows = flattened.observe(
         seen,
-        F.expr("count_if(reason IS NULL AND coalesce(element_no, 0) = 0) AS records"),
+        F.expr(f"count_if({_IS_RECORD} AND coalesce(element_no, 0) = 0) AS records"),
         F.expr("count_if(is_row) AS candidates"),
         F.expr("count_if(is_row AND data_quality_error) AS flagged"),
     ).where("is_row")
     return _store(lake, STATION_SOURCE, cleaning.station_snapshot(rows, run_at), run_at, seen)
 
 
-def clean_weather(lake: Lake, run_at: datetime) -> dict[str, int] | None:
+def clean_weather(lake: Lake, run_at: datetime, incremental: bool = False) -> Counts | None:
     """Store each zone's latest reading; return the run's counts, or None if it wrote nothing."""
-    inspected = cleaning.inspect_weather_lines(lake.raw_lines(WEATHER_SOURCE))
+    lines, carried = _inputs(lake, WEATHER_SOURCE, run_at, incremental)
+    inspected = cleaning.inspect_weather_lines(lines).drop("raw_text", "file_key", "landed_at")
+    inspected = inspected.unionByName(carried, allowMissingColumns=True)
     if not _has_work(lake, WEATHER_SOURCE, inspected.where("reason IS NULL"), run_at):
         return None
     seen = Observation()
     readings = inspected.observe(
         seen,
-        F.expr("count_if((reason IN ('malformed', 'not_object')) IS NOT TRUE) AS records"),
+        F.expr(f"count_if({_IS_RECORD}) AS records"),
         F.expr("count_if(reason IN ('bad_temperature', 'no_zone')) AS dropped"),
         F.expr("count_if(reason IS NULL) AS candidates"),
     ).where("reason IS NULL")
     return _store(lake, WEATHER_SOURCE, cleaning.weather_snapshot(readings, run_at), run_at, seen)
 
 
+def _inputs(
+    lake: Lake, source: Source, run_at: datetime, incremental: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Return the lines to parse and the rows to carry over, which have no line and so lose ties."""
+    earlier = [run for run in lake.finished_cleanings(source) if run < run_at]
+    if incremental and earlier:
+        previous = earlier[-1]
+        return lake.raw_lines_since(source, previous.date()), lake.cleaned_run(source, previous)
+    return lake.raw_lines(source), literal_rows(lake.spark, [], source.cleaned_schema)
+
+
 def _has_work(lake: Lake, source: Source, candidates: DataFrame, run_at: datetime) -> bool:
     if lake.has_cleaned(source, run_at):
         log.info("The %s rows of %s are cleaned already.", source.name, run_at)
@@ -54,7 +82,7 @@ def _has_work(lake: Lake, source: Source, candidates: DataFrame, run_at: datetim
 
 def _store(
     lake: Lake, source: Source, snapshot: DataFrame, run_at: datetime, seen: Observation
-) -> dict[str, int]:
+) -> Counts:
     """Write a snapshot. The counts are observed on the way, at no extra pass over the input."""
     written = Observation()
     lake.store_cleaned(source, snapshot.observe(written, F.expr("count(1) AS rows_out")), run_at)

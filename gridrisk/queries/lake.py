@@ -136,14 +136,16 @@ def lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest and clean both sources; show each station zone with its weather afterwards."""
     lake = inputs.running_lake(spark, data_dir)
     daily.refresh_lake(lake, inputs.feeds(spark, data_dir), RUN_AT)
-    weather = lake.cleaned_runs(WEATHER_SOURCE, RUN_AT.date())
-    return (
-        in_a_zone(lake.cleaned_runs(STATION_SOURCE, RUN_AT.date()))
-        .groupBy(*ZONE_KEY)
-        .agg(F.count("*").alias("connections"), F.count_if("data_quality_error").alias("flagged"))
-        .join(weather, list(ZONE_KEY), "left")
-        .select(*ZONE_KEY, "connections", "flagged", "condition", "temperature_f", "ingested_at")
-    )
+    return _zones_with_weather(lake)
+
+
+def lake_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh a lake that was cleaned the day before, parsing only the newly landed lines."""
+    lake, day_before = inputs.running_lake(spark, data_dir), RUN_AT - timedelta(days=1)
+    silver.clean_stations(lake, day_before)
+    silver.clean_weather(lake, day_before)
+    daily.refresh_lake(lake, inputs.feeds(spark, data_dir), RUN_AT, incremental=True)
+    return _zones_with_weather(lake)
 
 
 def silver_stations_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,6 +224,17 @@ def bronze_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compaction.compaction_savings(lines, kept)
 
 
+def _zones_with_weather(lake: Lake) -> DataFrame:
+    weather = lake.cleaned_runs(WEATHER_SOURCE, RUN_AT.date())
+    return (
+        in_a_zone(lake.cleaned_runs(STATION_SOURCE, RUN_AT.date()))
+        .groupBy(*ZONE_KEY)
+        .agg(F.count("*").alias("connections"), F.count_if("data_quality_error").alias("flagged"))
+        .join(weather, list(ZONE_KEY), "left")
+        .select(*ZONE_KEY, "connections", "flagged", "condition", "temperature_f", "ingested_at")
+    )
+
+
 def _landed(lake: Lake, source: Source, members: str) -> DataFrame:
     """Read some members of the lines that ingestion wrote, with each line's date folder."""
     folder, record = date_folder_of("file_key"), F.from_json("raw_text", members)

@@ -73,7 +73,8 @@ class Lake:
     """Reads and writes the raw and cleaned layers.
 
     ``archives`` may name, per source, a Parquet table of older raw lines. Its lines belong to the
-    raw layer without being copied, and count as having arrived before every file.
+    raw layer without being copied, and count as having arrived before every file. A raw file that
+    cannot be read fails the job, unless ``skip_unreadable`` is set.
     """
 
     def __init__(
@@ -82,9 +83,11 @@ class Lake:
         raw: str,
         cleaned: str,
         archives: Mapping[Source, str] | None = None,
+        skip_unreadable: bool = False,
     ):
         self.spark, self.raw, self.cleaned = spark, raw, cleaned
         self._archives = archives or {}
+        self._skip_unreadable = skip_unreadable
         self._files = Files(spark)
 
     def watermark(self, source: Source) -> Watermark:
@@ -93,9 +96,7 @@ class Lake:
 
     def landed_runs(self, source: Source) -> list[datetime]:
         """List the runs whose raw lines are completely landed, oldest first."""
-        folders = self._files.complete_folders(f"{self.raw}/{source.folder}/*/*/*/{_ANY_RUN}")
-        names = ("/".join(folder.split("/")[-4:]) for folder in folders)
-        return [datetime.strptime(name, _RUN_FOLDER).replace(tzinfo=UTC) for name in names]
+        return self._complete_runs(self.raw, source)
 
     def has_landed(self, source: Source, run_at: datetime) -> bool:
         """Whether the raw lines of this run are completely landed."""
@@ -106,25 +107,26 @@ class Lake:
         writer = records.write.format("json").option("ignoreNullFields", False)
         self._files.write_once(writer, _run_folder(self.raw, source, run_at))
 
-    def raw_lines(
-        self, source: Source, day: date | None = None, skip_unreadable: bool = False
-    ) -> DataFrame:
+    def raw_lines(self, source: Source, day: date | None = None) -> DataFrame:
         """Read the lines of a source's '.json' files: one date's, or all with the archive.
 
-        ``line_id`` is a struct here. It sorts in order of arrival: by file or run, then by place
-        in it. A file that cannot be read fails the job, unless ``skip_unreadable`` is set.
+        ``line_id`` is a struct here. It sorts in order of arrival: by file or run, then by place.
         """
-        if source in self._archives and day is None:
-            archive = self.spark.read.schema(schemas.RAW_LINES).parquet(self._archives[source])
-        else:
-            archive = literal_rows(self.spark, [], schemas.RAW_LINES)
-        before_all_files = _arrival(F.lit(""), F.col("line_id"), F.lit(0))
-        lines = archive.selectExpr(*schemas.RAW_LINES.names).withColumn("line_id", before_all_files)
-
-        folder = f"{self.raw}/{date_folder(source, day) if day else source.folder}"
-        if not self._files.exists(folder):
-            return lines
-        return lines.unionByName(self._file_lines(source, folder, skip_unreadable))
+        if day is not None:
+            return self._file_lines(source, date_folder(source, day))
+        files = self._file_lines(source, source.folder)
+        if source not in self._archives:
+            return files
+        archive = self.spark.read.schema(schemas.RAW_LINES).parquet(self._archives[source])
+        return _before_all_files(archive).union(files)
+
+    def raw_lines_since(self, source: Source, day: date) -> DataFrame:
+        """Like ``raw_lines``, for a date and all later ones; earlier files are not opened."""
+        return self._file_lines(source, source.folder, first_key=date_folder(source, day))
+
+    def finished_cleanings(self, source: Source) -> list[datetime]:
+        """List the runs whose cleaned rows are completely written, oldest first."""
+        return self._complete_runs(self.cleaned, source)
 
     def has_cleaned(self, source: Source, run_at: datetime) -> bool:
         """Whether the cleaned rows of this run are completely written."""
@@ -145,10 +147,23 @@ class Lake:
             return literal_rows(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
-    def _file_lines(self, source: Source, folder: str, skip_unreadable: bool) -> DataFrame:
+    def cleaned_run(self, source: Source, run_at: datetime) -> DataFrame:
+        """Read the cleaned rows of one finished run."""
+        folder = _run_folder(self.cleaned, source, run_at)
+        return self.spark.read.schema(source.cleaned_schema).parquet(folder)
+
+    def _complete_runs(self, layer: str, source: Source) -> list[datetime]:
+        folders = self._files.complete_folders(f"{layer}/{source.folder}/*/*/*/{_ANY_RUN}")
+        names = ("/".join(folder.split("/")[-4:]) for folder in folders)
+        return [datetime.strptime(name, _RUN_FOLDER).replace(tzinfo=UTC) for name in names]
+
+    def _file_lines(self, source: Source, prefix: str, first_key: str = "") -> DataFrame:
+        folder = f"{self.raw}/{prefix}"
+        if not self._files.exists(folder):
+            return _before_all_files(literal_rows(self.spark, [], schemas.RAW_LINES))
         # The complete runs are listed before the files, so a run that ends in between is left out.
         complete = [f"{run_at:{_RUN_FOLDER}}" for run_at in self.landed_runs(source)]
-        reader = self.spark.read.option("ignoreCorruptFiles", skip_unreadable)
+        reader = self.spark.read.option("ignoreCorruptFiles", self._skip_unreadable)
         texts = reader.text(folder, pathGlobFilter="*.json", recursiveFileLookup=True)
 
         path = F.col("_metadata.file_path")
@@ -161,7 +176,7 @@ class Lake:
             _arrival(file_key, F.col("_metadata.file_block_start"), F.col("row")),
         ).otherwise(_arrival(F.substring_index(file_key, "/part-", 1), listed_at, F.col("row")))
         return (
-            texts.where(run.isin("", *complete))
+            texts.where(run.isin("", *complete) & (file_key >= first_key))
             .select("value", "_metadata", F.monotonically_increasing_id().alias("row"))
             .select(
                 arrival.alias("line_id"),
@@ -172,6 +187,11 @@ class Lake:
         )
 
 
+def _before_all_files(archive: DataFrame) -> DataFrame:
+    arrival = _arrival(F.lit(""), F.col("line_id"), F.lit(0))
+    return archive.selectExpr(*schemas.RAW_LINES.names).withColumn("line_id", arrival)
+
+
 def _arrival(delivery: Column, position: Column, row: Column) -> Column:
     place = F.struct(delivery, position, row)
     return place.cast("struct<delivery: string, position: bigint, row: bigint>")

@@ -116,6 +116,34 @@ def test_cleaning_reads_delivered_files_and_counts_what_it_does(lake):
     assert silver.clean_stations(lake, at(2)) is None
 
 
+def test_an_incremental_run_parses_only_recent_files_and_equals_a_full_one(lake):
+    old = [station_record(n, at(5), UUID="old") for n in range(3)]
+    deliver(lake, "ev/2026/02/05/a.json", *old)
+    silver.clean_stations(lake, at(6), incremental=True)
+    deliver(lake, "ev/2026/02/06/a.json", station_record(1, at(5), UUID="tie"))
+    deliver(lake, "ev/2026/02/07/a.json", station_record(2, at(4), UUID="late"), station_record(3))
+
+    assert silver.clean_stations(lake, at(8), incremental=True)["records"] == 3
+    assert silver.clean_stations(lake, at(9), incremental=True)["records"] == 0
+    assert silver.clean_stations(lake, at(10))["records"] == 6
+    results = [lake.cleaned_run(STATION_SOURCE, at(day)).drop("valid_from") for day in (8, 9, 10)]
+    assert values(results[0]) == values(results[1]) == values(results[2])
+
+
+def test_an_unreadable_file_fails_the_job_unless_it_is_skipped_or_not_needed(spark, lake):
+    for day in (1, 2):
+        ingestion.ingest_stations(lake, feed(spark, (day, day, at(day), "US")), at(day))
+    # The damage is made up for the test: the file no longer matches its checksum.
+    [damaged] = Path(lake.raw, "ev/2026/02/01").rglob("*.json")
+    damaged.write_text(damaged.read_text().swapcase())
+
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        lake.raw_lines(STATION_SOURCE).count()
+    assert lake.raw_lines_since(STATION_SOURCE, date(2026, 2, 2)).count() == 1
+    tolerant = Lake(spark, lake.raw, lake.cleaned, skip_unreadable=True)
+    assert tolerant.raw_lines(STATION_SOURCE).count() == 1
+
+
 def test_cleaning_writes_nothing_without_usable_records(lake):
     assert silver.clean_stations(lake, at(2)) is None
     deliver(lake, "weather/2026/02/01/a.json", weather_record(temp="n/a"), {})
