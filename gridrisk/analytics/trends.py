@@ -59,6 +59,7 @@ def fast_against_slow(history: DataFrame) -> DataFrame:
         *(F.avg(name).alias(f"avg_{name}") for name in ("temp_score", "wind_score", "risk_score")),
         F.sum(cents("est_revenue_at_risk")).alias("cents"),
     )
+    # This window has at most two rows per weather condition.
     share = F.expr("try_divide(cents, sum(cents) OVER ())")
     return groups.withColumn("revenue_share", share).drop("cents")
 

@@ -81,6 +81,7 @@ def storms(weather_runs: DataFrame, wind_above: float = STANDARD_RULES.wind_abov
 
     A system is named by its first cell in time and map order.
     """
+    # This window has one row per run, however many zones there are.
     next_run = F.lead("run_at").over(Window.orderBy("run_at"))
     runs = weather_runs.select("run_at").distinct().withColumn("next_run_at", next_run)
     severe = in_a_zone(weather_runs.where(is_storm() | (F.col("wind_speed") > wind_above)))

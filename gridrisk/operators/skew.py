@@ -1,6 +1,5 @@
 """Finding the keys that would overload a task, and spreading their rows."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ SALT = "_salt"
 
 # Hot keys are spotted on a fraction of the rows. That decides where rows go, never which survive.
 _PROBE_FRACTION = 0.02
-_MAX_HOT_KEYS = 1_000
+_MIN_PROBED_ROWS = 20
 _SHARES_PER_PARTITION = 4
 
 
@@ -25,18 +24,15 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Find the keys that fill more than one share, which is a quarter of a shuffle partition.
 
-    Returns the number of shares by the hash of the key. The key columns are scanned once, without
-    a shuffle. At most a thousand keys are listed; any other holds under a thousandth of the rows.
+    Returns the number of shares by the hash of the key. There cannot be more such keys than there
+    are shares, so the result is bounded by the number of partitions and not by the data.
     """
-    total, frequent = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(_PROBE_FRACTION, seed=0)
-        .selectExpr("count(*)", f"approx_top_k(key_hash, {_MAX_HOT_KEYS}, 20000)")
-        .first()
-    )
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    share = max(total / (partitions * _SHARES_PER_PARTITION), 1)
-    return {key: math.ceil(count / share) for key, count in frequent if count > share}
+    probed = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
+    counts = probed.groupBy("key_hash").count()
+    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SHARES_PER_PARTITION
+    share = counts.agg(F.greatest(F.sum("count") / shares, F.lit(_MIN_PROBED_ROWS))).scalar()
+    sized = counts.select("key_hash", F.ceil(F.col("count") / share).alias("shares"))
+    return dict(sized.where("shares > 1").collect())
 
 
 class Salting:

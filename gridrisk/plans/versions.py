@@ -94,6 +94,7 @@ def changes_between_runs(station_runs: DataFrame) -> DataFrame:
         .groupBy("run_at")
         .agg(F.sum("kept").alias("size"), F.max(F.struct("seen_at", "kept", "same")).alias("last"))
     )
+    # This window has one row per run, however many connections there are.
     previous = F.lag(F.struct("run_at", "size")).over(Window.orderBy("run_at"))
     return (
         runs.withColumn("previous", previous)

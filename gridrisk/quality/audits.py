@@ -162,6 +162,7 @@ def run_alerts(
     weather = weather_runs.groupBy("run_at").agg(F.count_distinct(*ZONE_KEY).alias("zones"))
     runs = stations.join(weather, "run_at", "full").fillna(0)
 
+    # This window has one row per run, however large the runs are.
     in_time = Window.orderBy("run_at")
     gap = hours_between(F.lag("run_at").over(in_time), "run_at")
     tests = {

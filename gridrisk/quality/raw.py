@@ -14,6 +14,8 @@ _COUNTS = ("files", "json_lines", "flat_rows", "bad_rows", "duplicates_removed",
 
 # A frequent-items sketch of this size miscounts by less than 0.03 percent of all records.
 _SKETCH_SIZE = 10_000
+# The tasks' sketches are merged in two steps, so that no task receives all of them.
+_SKETCH_MERGERS = 512
 
 
 def rejected_lines(station_lines: DataFrame, weather_lines: DataFrame) -> DataFrame:
@@ -95,17 +97,18 @@ def noisy_senders(station_lines: DataFrame, min_share: float = 0.01) -> DataFram
     cut = 0.75 * min_share
     places = int(1 / cut) + 1
     size = max(_SKETCH_SIZE, 50 * places)
-    sketches = ", ".join(
-        f"""named_struct(
-            'kind', '{kind}',
-            'total_records', count({kind}_id),
-            'top', approx_top_k({kind}_id, {places}, {size}) FILTER (WHERE {kind}_id IS NOT NULL)
-        )"""
-        for kind in ("station", "operator")
-    )
+    senders = "stack(2, 'station', station_id, 'operator', operator_id) AS (kind, sender_id)"
+    sketch = f"approx_top_k_accumulate(sender_id, {size})"
+    merged = f"approx_top_k_combine(sketch, {size})"
     return (
         cleaning.station_records(station_lines, ["station_id", "operator_id"])
-        .selectExpr(f"inline(array({sketches}))")
-        .selectExpr("kind", "inline(top) AS (sender_id, records)", "total_records")
+        .selectExpr(senders)
+        .where("sender_id IS NOT NULL")
+        .withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
+        .groupBy("kind", "merger")
+        .agg(F.expr(f"{sketch} AS sketch"), F.expr("count(*) AS n"))
+        .groupBy("kind")
+        .agg(F.expr(f"approx_top_k_estimate({merged}, {places}) AS top"), F.expr("sum(n) AS n"))
+        .selectExpr("kind", "inline(top) AS (sender_id, records)", "n AS total_records")
         .where(F.col("records") >= F.col("total_records") * cut)
     )

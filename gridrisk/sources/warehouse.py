@@ -123,12 +123,12 @@ class Warehouse:
         """Verify that every relation exists, and return its kind, width and row count."""
         if missing := [name for name in RELATIONS if not self.exists(name)]:
             raise LookupError(f"The warehouse lacks: {', '.join(missing)}")
-        tables = {name: self.table(name) for name in RELATIONS}
+        tables = {name: self.table(name).drop("batch", "scored_date") for name in RELATIONS}
         counted = (table.select(F.lit(name), F.count("*")) for name, table in tables.items())
         counts = dict(reduce(DataFrame.union, counted).collect())
         rows = [
             (RELATIONS[name].schema, name, self._kind(name), len(table.columns), counts[name])
-            for name, table in ((n, t.drop("batch", "scored_date")) for n, t in tables.items())
+            for name, table in tables.items()
         ]
         return literal_rows(self.spark, rows, _INVENTORY)
 

@@ -49,7 +49,8 @@ class StreamJob(ABC):
     def replay(self, tables: Sequence[DataFrame], order: str, deliveries: int = 3) -> None:
         """Run the job over stored tables as if they arrived in ``order``, stopping in between.
 
-        This is how a new job is brought up to date from an archive.
+        The rows are copied, unchanged, into an inbox. A folder whose files already lie in order of
+        arrival needs no copy: ``follow`` it with a limit on the bytes per batch.
         """
         inboxes = [f"{self.folder}/inbox-{number}" for number in range(len(tables))]
         for parts in zip(*(_cut(table, order, deliveries) for table in tables)):

@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -28,7 +29,6 @@ def nodes(plan, name):
         (reports.revenue_totals, 0),
         (reports.top_risk_connections, 0),
         (reports.risk_by_band, 1),
-        (quality.approx_noisy_senders, 0),
         (quality.bronze_schema_drift, 1),
         (history.operator_reliability, 3),
         (history.status_flips, 3),
@@ -42,6 +42,15 @@ def test_queries_shuffle_no_more_than_they_must(spark, small_data, query, shuffl
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
+def test_noisy_senders_shuffle_only_sketches_and_never_all_to_one_task(spark, small_data):
+    plan = physical_plan(quality.approx_noisy_senders(spark, small_data))
+    shuffles = [pair for pair in pairwise(plan.splitlines()) if "Exchange" in pair[0]]
+    assert shuffles
+    for exchange, child in shuffles:
+        assert "sender_id" not in exchange and "partial_approx_top_k" in child
+    assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+
 def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, small_data):
     [scan] = nodes(physical_plan(reports.risk_by_band(spark, small_data)), "ev_stations.parquet")
     assert "EqualTo(is_current,true)" in scan
