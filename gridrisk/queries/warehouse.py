@@ -82,7 +82,7 @@ def fact_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = models.status_history(station_runs, weather_runs)
     history = HistoryTable(spark, work_folder(spark, "history"))
     last_run = greatest_time(station_runs, "run_at")
-    history.append_newer_runs(scored.where(F.col("scored_at") < last_run))
+    history.append_newer(scored.where(F.col("scored_at") < last_run), several_runs=True)
     history.append_newer(scored)
     return history.read()
 

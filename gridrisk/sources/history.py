@@ -28,16 +28,17 @@ class HistoryTable:
             return None
         return greatest_time(self._batches.read_partitions("scored_date", newest), "scored_at")
 
-    def append_newer(self, scored: DataFrame) -> None:
-        """Append the rows scored after the newest stored run; an empty history takes all."""
+    def append_newer(self, scored: DataFrame, several_runs: bool = False) -> None:
+        """Append the rows scored after the newest stored run; an empty history takes all.
+
+        With ``several_runs``, rows are gathered by run so that not every task writes every date.
+        """
         if (last := self.last_scored_at()) is not None:
             scored = scored.where(F.col("scored_at") > last)
+        if several_runs:
+            scored = scored.hint("rebalance", "scored_at")
         self._batches.write(scored, scored_date=utc_date("scored_at"))
 
-    def append_newer_runs(self, scored: DataFrame) -> None:
-        """Append many runs at once, gathered first so that not every task writes every date."""
-        self.append_newer(scored.hint("rebalance", "scored_at"))
-
     def read(self) -> DataFrame:
         """Return the whole history."""
         return self._batches.read()

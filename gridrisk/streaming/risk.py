@@ -89,10 +89,8 @@ class StatusHistory(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, energy_rate: float = ENERGY_RATE):
         super().__init__(spark, folder)
         self._energy_rate = energy_rate
-        self._waiting = {
-            "station": Batches(spark, f"{folder}/stations", schema_of(models.STATUS_COLUMNS)),
-            "weather": Batches(spark, f"{folder}/weather", schema_of(models.CONDITION_COLUMNS)),
-        }
+        self._stations = Batches(spark, f"{folder}/stations", schema_of(models.STATUS_COLUMNS))
+        self._weather = Batches(spark, f"{folder}/weather", schema_of(models.CONDITION_COLUMNS))
         self._history = HistoryTable(spark, f"{folder}/history")
 
     def writer(self, station_runs: DataFrame, weather_runs: DataFrame) -> DataStreamWriter:
@@ -102,15 +100,17 @@ class StatusHistory(StreamJob):
 
     def process(self, rows: DataFrame, number: int) -> None:
         """File one micro-batch, then append the runs that can get no more rows."""
-
-        def file(source: str) -> None:
-            own = rows.where(F.col("source") == source)
-            self._waiting[source].write(own, number, run=F.unix_micros("run_at"))
-
-        run_together(rows.sparkSession, [lambda: file("station"), lambda: file("weather")])
+        stations, weather = rows.where("source = 'station'"), rows.where("source = 'weather'")
+        run_together(
+            rows.sparkSession,
+            [
+                lambda: self._stations.write(stations, number, run=F.unix_micros("run_at")),
+                lambda: self._weather.write(weather, number, run=F.unix_micros("run_at")),
+            ],
+        )
         newest = [
             max((int(run) for _, run in side.partitions("run")), default=None)
-            for side in self._waiting.values()
+            for side in (self._stations, self._weather)
         ]
         if None not in newest:
             self._append_runs(before=min(newest))
@@ -132,9 +132,11 @@ class StatusHistory(StreamJob):
                 if int(run) < before and (last is None or from_micros(int(run)) > last)
             ]
 
-        sides = self._waiting["station"], self._waiting["weather"]
-        stations, weather = (side.read_partitions("run", due(side)) for side in sides)
-        if runs := {run for _, run in due(sides[0])}:
-            history = self._history
-            append = history.append_newer_runs if len(runs) > 1 else history.append_newer
-            append(models.status_history(stations, weather, self._energy_rate))
+        due_stations = due(self._stations)
+        if runs := {run for _, run in due_stations}:
+            scored = models.status_history(
+                self._stations.read_partitions("run", due_stations),
+                self._weather.read_partitions("run", due(self._weather)),
+                self._energy_rate,
+            )
+            self._history.append_newer(scored, several_runs=len(runs) > 1)
