@@ -12,9 +12,10 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridrisk.operators.joins import lookup_join
 from gridrisk.session import materialize, runs_in_tasks
 
 # A task merges this many Arrow batches at a time, which bounds its memory.
@@ -28,24 +29,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the first pass, so tiles that follow the graph's locality leave little for the later ones.
     """
     passes = []
-    pending = edges.hint("rebalance", "tile").select("a", "b")
     while True:
+        # The order makes a repeated task form the same merges as the one that it replaces.
+        pending = edges.hint("rebalance", "tile").sortWithinPartitions("tile", "a", "b")
         merge = partial(_merge_edges, seed=len(passes))
-        claims = materialize(pending.mapInArrow(merge, "node bigint, root bigint"), "components")
-        if passes and claims.isEmpty():
+        claims = pending.select("a", "b").mapInArrow(merge, "node bigint, root bigint")
+        # A merge claims a node once, so a window holds one row per merge at most.
+        claims = claims.withColumn("component", F.min("root").over(Window.partitionBy("node")))
+        claims = materialize(claims.distinct(), "components")
+        passes.append(claims.where("root = component").drop("root"))
+        disputes = claims.where("root != component")
+        if disputes.isEmpty():
             break
-        roots = claims.groupBy("node").agg(F.min("root").alias("component"))
-        passes.append(roots)
-        disputes = claims.join(roots, "node").where("root != component")
         both_ways = disputes.selectExpr("stack(2, root, component, component, root) AS (a, b)")
-        pending = both_ways.distinct().hint("rebalance", "a")
+        edges = both_ways.distinct().withColumn("tile", F.col("a"))
 
     labels = passes.pop()
     for roots in reversed(passes):
         merged = labels.selectExpr("node AS component", "component AS merged_into")
-        labels = roots.join(merged, "component", "left").selectExpr(
-            "node", "coalesce(merged_into, component) AS component"
-        )
+        labels = lookup_join(roots, merged, ["component"], ["node"], key_source=roots)
+        labels = labels.selectExpr("node", "coalesce(merged_into, component) AS component")
+        labels = materialize(labels, "components")
     return labels
 
 
@@ -55,7 +59,7 @@ def _merge_edges(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Re
         ends = np.concatenate([batch[side].to_numpy() for side in "ab" for batch in group])
         _, first, places = np.unique(_scramble(ends, seed), return_index=True, return_inverse=True)
         nodes = ends[first]
-        roots = _smallest_reachable(*np.split(places, 2), len(nodes))
+        roots = smallest_reachable(*np.split(places, 2), len(nodes))
         yield pa.record_batch([nodes, nodes[roots]], names=["node", "root"])
 
 
@@ -66,7 +70,7 @@ def _scramble(ids: np.ndarray, seed: int) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) * odd
 
 
-def _smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+def smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For the nodes 0 to ``size`` - 1, find the smallest node that the edges connect each to."""
     parent = np.arange(size)
     while len(left):
