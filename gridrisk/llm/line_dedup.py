@@ -64,7 +64,9 @@ def remove_repeated_runs(
         .groupBy(*_DOCUMENT)
         .agg(F.collect_set(run).alias("_runs"))
     )
-    marked = rows.join(materialize(runs, "runs"), _DOCUMENT, "left")
+    # The runs grow with the corpus, so they are never broadcast. Hashing them spares the texts,
+    # which are shuffled only here, a sort.
+    marked = rows.join(runs.hint("shuffle_hash"), _DOCUMENT, "left")
     result = "text string, n_lines bigint, n_removed bigint"
     return annotate(marked, ["text", "_runs"], _delete_runs, result, carry)
 
