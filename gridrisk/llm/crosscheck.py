@@ -53,7 +53,7 @@ WITH split AS (
 ),
 lines AS (
     SELECT *, count(*) FILTER (bare != '') OVER (PARTITION BY doc_id ORDER BY place) AS number
-    FROM (SELECT *, trim(line, chr(32) || chr(9) || chr(11) || chr(12) || chr(13)) AS bare FROM split)
+    FROM (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare FROM split)
 ),
 runs AS (
     SELECT doc_id, number, unnest([ahead[1:n] FOR n IN range(1, len(ahead) + 1)]) AS run

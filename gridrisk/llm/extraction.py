@@ -50,15 +50,17 @@ def self_labelled(pages: DataFrame) -> DataFrame:
 def learn_factors(
     labelled: DataFrame, max_pages: int = 1000, max_page_length: int = 200_000
 ) -> dict[str, float]:
-    """Fit the factors to pages (html, article), where ``article`` is the content's part of ``html``.
+    """Fit the factors to pages (html, article), where ``article`` is a part of ``html``.
 
     The fit uses at most ``max_pages`` pages, of up to ``max_page_length`` characters. It makes each
     labelled stretch likely, where a stretch's odds are the exponential of its score. Pages whose
     article is missing or has no words are passed over; with none left, the starting factors stay.
     """
-    sample = bounded_sample(labelled.where(F.length("html") <= max_page_length), ["html"], max_pages)
+    usable = labelled.where(F.length("html") <= max_page_length)
+    sample = bounded_sample(usable, ["html"], max_pages)
     schema = "tokens array<struct<features: string, amount: int>>, first int, last int"
-    pages = annotate(sample, ["html", "article"], _examples, schema, []).where("last >= 0").toArrow()
+    examples = annotate(sample, ["html", "article"], _examples, schema, [])
+    pages = examples.where("last >= 0").toArrow()
     return STARTING_FACTORS | (_fit(pages) if len(pages) else {})
 
 
@@ -76,7 +78,7 @@ def extract_text(
 
 
 def best_stretch(scores: Sequence[float]) -> slice:
-    """Return the first of the stretches with the greatest sum; it is empty if no sum is positive."""
+    """Return the first stretch with the greatest sum; it is empty if no sum is positive."""
     best, best_sum, start, running = slice(0, 0), 0.0, 0, 0.0
     for place, score in enumerate(scores):
         if running <= 0:

@@ -75,8 +75,8 @@ def _extended_matches(anchors: DataFrame, reach: int) -> DataFrame:
     """Give each later position the lines, ``back`` and ``ahead``, that it shares with the first."""
 
     def shared(side: str) -> Column:
-        differs = [F.expr(f"({side}[{at}] = first.{side}[{at}]) IS NOT TRUE") for at in range(reach)]
-        return F.coalesce(*(F.when(test, at) for at, test in enumerate(differs)), F.lit(reach))
+        stops = (f"IF({side}[{at}] = first.{side}[{at}], NULL, {at})" for at in range(reach))
+        return F.coalesce(*map(F.expr, stops), F.lit(reach))
 
     position = F.struct(*_DOCUMENT, "line")
     first = F.min(F.struct(position.alias("position"), "before", "after"))

@@ -146,5 +146,6 @@ def _described(attributes: str) -> tuple[tuple[str, ...], bool]:
             for label in value.split():
                 words = [word.lower() for word in _NAME_WORD.findall(label)]
                 names += words if _QUALIFIERS.isdisjoint(words[:-1]) else []
-        is_hidden |= key == "hidden" or (key == "style" and "display:none" in "".join(value.split()))
+        elif key == "hidden" or (key == "style" and "display:none" in "".join(value.split())):
+            is_hidden = True
     return tuple(dict.fromkeys(names)), is_hidden

@@ -118,7 +118,7 @@ def spanning_links(distinct: DataFrame, max_distance: int = 4, cell_size: int =
             cells.append(_tiled(rows, cell_size))
         else:
             rows, masks = _split(rows, masks, ring, length + 1)
-    placed = reduce(DataFrame.union, (part.select("cell", "start", "fingerprint") for part in cells))
+    placed = reduce(DataFrame.union, (one.select("cell", "start", "fingerprint") for one in cells))
     ordered = placed.repartition("cell").sortWithinPartitions("cell", "fingerprint")
     return ordered.mapInArrow(partial(_link_cells, ring), "a bigint, b bigint")
 

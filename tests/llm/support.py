@@ -16,7 +16,7 @@ CLASHING = (
 
 def documents(spark, texts):
     """A documents table of texts, numbered from 0, or of (doc_id, text) pairs, in three parts."""
-    pairs = [item if isinstance(item, tuple) else (number, item) for number, item in enumerate(texts)]
+    pairs = [item if isinstance(item, tuple) else (key, item) for key, item in enumerate(texts)]
     rows = [(key, text, None, None, None if text is None else len(text)) for key, text in pairs]
     return with_clashes(literal_rows(spark, rows, DOCUMENTS).repartition(3))
 

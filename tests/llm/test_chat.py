@@ -36,7 +36,7 @@ def test_only_maximal_conversations_are_rendered(spark, as_on_a_cluster, turns_p
     }
     found = {}
     parts = format_chats(turns(spark, rows), PLAIN, turns_per_part)
-    for key, _, text, copies, size in values(parts, "conv_id", "part", "text", "n_copies", "n_turns"):
+    for key, _, size, copies, text in values(parts.drop("trained_spans")):
         assert size <= turns_per_part
         found[key] = (found.get(key, [""])[0] + text, copies)
     assert found == expected

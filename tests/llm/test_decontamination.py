@@ -76,7 +76,8 @@ def test_the_threshold_and_odd_rows(spark):
 
 def test_questions_and_answers_are_searched_apart(spark):
     question, answer = prose(1, 20), prose(2, 5)
-    items = literal_rows(spark, [(1, question, answer)], "item_id int, question string, answer string")
+    schema = "item_id int, question string, answer string"
+    items = literal_rows(spark, [(1, question, answer)], schema)
     found = find_contamination(documents(spark, [question, answer]), items, ["question", "answer"])
     assert values(found, "n_hit") == [5, 20]
 

@@ -23,13 +23,14 @@ BODY, ASIDE = prose(1, 60), prose(2, 90)
 MENU = "".join(f'<div><a href="/{word}">{word}</a></div>' for word in prose(3, 8).split())
 
 CASES = {
-    "<p>a &amp; b&nbsp;&#233;&#x41;\n <i>c</i>d<br>e<br> <br>f</p><p>1 < 2": "a & b éA cd e\n\nf\n\n1 < 2",
+    "<p>a &amp; b&nbsp;&#233;&#x41;\n <i>c</i>d": "a & b éA cd",
+    "<p>d<br>e<br> <br>f</p><p>1 < 2": "d e\n\nf\n\n1 < 2",
     "<title>t</title><script>'</p>x'</script><!-- <p>y --><P title='>'>z<style>q": "z",
     f"{MENU}<div><p>{BODY}<p>{BODY}</div>{MENU}": f"{BODY}\n\n{BODY}",
     f"<header>{ASIDE}</header><article><header><h1>T</h1></header><p>{BODY}</p>"
     f"<div class='adSlot'><p>{ASIDE}</div><form>{ASIDE}<input></form><ul><li>x<li>y z</ul>"
     f"<p>{BODY}<footer>{ASIDE}</footer></article>"
-    f"<section id=comments><article>{ASIDE}</article></section>": f"T\n\n{BODY}\n\nx\n\ny z\n\n{BODY}",
+    f"<section id=comments><article>{ASIDE}</article>": f"T\n\n{BODY}\n\nx\n\ny z\n\n{BODY}",
     f"<form><div class='has-sidebar'><main>{BODY}</main><aside>{ASIDE}</aside></div></form>": BODY,
     f"<p class=cookie-notice>{ASIDE}<p>{BODY}<span hidden>no</span>": BODY,
     f"<nav>{MENU}</nav><footer>{ASIDE}</footer>": "",

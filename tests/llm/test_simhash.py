@@ -54,7 +54,7 @@ def test_the_query_against_brute_force(spark, medium_data, as_on_a_cluster):
     keys, prints = list(table), [by_hand(row["text"]) for row in table.values()]
     groups = components_by_hand((keys[a], keys[b]) for a, b in close_pairs(prints, 4))
     first = {key: group[0] for group in groups for key in group}
-    expected = [(key, f"{own:016x}", first[key], key == first[key]) for key, own in zip(keys, prints)]
+    expected = [(k, f"{own:016x}", first[k], k == first[k]) for k, own in zip(keys, prints)]
     assert values(queries.near_duplicates(spark, medium_data)) == sorted(expected)
 
 
