@@ -9,19 +9,18 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 _OFFSET = r"Z|[+-]\d\d(?::?\d\d)?"
 _COMPLETE_TIME = rf"^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:{_OFFSET})$"
-_ANY_ISO_TIME = (
-    rf"^\s*(\d{{4}}-\d\d-\d\d)(?:[T ](\d\d:\d\d)(:\d\d(?:\.\d+)?)? ?({_OFFSET})?)?\s*$"
-)
+_CLOCK = r"(\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?"
+_ANY_ISO_TIME = rf"^\s*(\d{{4}})(-?)(\d\d)\2(\d\d)(?:[T ]{_CLOCK} ?({_OFFSET})?)?\s*$"
 
 
 def parse_iso_time(text: Column) -> Column:
-    """Read an ISO 8601 date or date-time, taken as UTC if it names no offset; else null."""
+    """Read an ISO 8601 calendar date or date-time, taken as UTC if it names no offset; else null.
 
-    def part(group: int, default: str) -> Column:
-        found = F.regexp_extract(text, _ANY_ISO_TIME, group)
-        return F.when(found == "", default).otherwise(found)
-
-    completed = F.concat(part(1, "?"), F.lit("T"), part(2, "00:00"), part(3, ":00"), part(4, "Z"))
+    Hyphens and colons may be left out, as may the seconds or the minutes and seconds.
+    """
+    spelled = F.regexp_replace(text, _ANY_ISO_TIME, "$1-$3-$4T$5:$6:$7.$8$9")
+    filled = F.regexp_replace(spelled, r"(?<=[T:.])(?!\d)", "00")
+    completed = F.when(text.rlike(_ANY_ISO_TIME), F.regexp_replace(filled, r"\.\d+$", "$0Z"))
     return F.when(text.rlike(_COMPLETE_TIME), text).otherwise(completed).try_cast("timestamp")
 
 

@@ -3,10 +3,14 @@
 Nearly all lines fit their schema, and Spark's typed parser reads those about three times faster
 than a variant can be built and cast. So every line goes through the typed parser, and only the
 lines it objects to (a quoted number, a bare NaN, a scalar in a list of objects) are read again
-through a variant, where a bad value costs that value alone and not its neighbours.
+through a variant, where a bad value costs that value alone and not its neighbours. Neither way
+limits the length of strings or numbers, and a line that nests too deeply for a variant is read
+without the depths that no schema reaches, so whether a line counts never depends on the schema.
 """
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, partial
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +28,19 @@ from pyspark.sql.types import (
 
 from gridrisk.functions.numbers import parse_double, parse_integer
 
-# Both parsers stop after the first value of a text. Inside this envelope, anything that follows
-# the first value breaks the parse or pushes the end marker out of second place.
-_ENVELOPE_START = '{"values":['
-_ENVELOPE_END = ',{"_end":true}]}'
-
-_STRICT_OPTIONS = {
+_UNLIMITED = str(2**31 - 1)
+_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_misfit",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
 }
 
+# A variant is built by recursion, so containers below this depth are emptied if it fails.
+_KEPT_DEPTH = 100
+_BRACKET_OR_REST = r'[\[\]{}]|(?:[^"\[\]{}]++|"(?:[^"\\]++|\\.)*+")++'
+
 # Everything up to the next NaN that stands outside a string.
 _UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
@@ -50,8 +56,17 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     * an unreadable double is NaN, to tell it from a missing one; other unreadable values are null;
     * a member declared as a variant keeps its JSON type.
     """
+    return _with_outcome(lines, *_parsing_steps(schema))
+
+
+def with_json_value(lines: DataFrame) -> DataFrame:
+    """Add ``value``: the line as a variant, or null unless it is exactly one JSON value."""
+    steps = _variant_steps(F.lit(True))
+    return _with_outcome(lines, _envelope_steps() | steps, F.struct(_only_value().alias("value")))
+
+
+def _with_outcome(lines: DataFrame, steps: dict[str, Column], outcome: Column) -> DataFrame:
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    steps, outcome = _parsing_steps(schema)
     parsed = lines
     for name, column in steps.items():
         parsed = parsed.withColumn(name, column)
@@ -61,36 +76,80 @@ def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 @cache
 def _parsing_steps(schema: StructType) -> tuple[dict[str, Column], Column]:
-    enveloped = F.concat(F.lit(_ENVELOPE_START), "raw_text", F.lit(_ENVELOPE_END))
-    marked = StructType([*schema.fields, StructField("_end", BooleanType())])
-    envelope = StructType().add("values", ArrayType(marked)).add("_misfit", StringType())
-    fits = F.expr(
-        "_strict._misfit IS NULL AND size(_strict.values) = 2 AND get(_strict.values, 1)._end"
-    )
-    without_nan = F.when(
-        F.col("raw_text").contains("NaN"), F.regexp_replace(enveloped, _UP_TO_BARE_NAN, "$1null")
-    ).otherwise(enveloped)
+    marked = StructType([*schema.fields, StructField("_mark", LongType())])
+    strict = F.col("_strict")
     steps = {
-        "_strict": F.from_json(enveloped, envelope, _STRICT_OPTIONS),
-        "_typed": F.when(fits, F.get("_strict.values", 0)),
-        "_values": F.when(
-            F.isnull("_typed"),
-            F.try_variant_get(F.try_parse_json(without_nan), "$.values", "array<variant>"),
-        ),
-        "_is_json": F.expr(
-            "size(_values) = 2 AND try_variant_get(get(_values, 1), '$._end', 'boolean')"
-        ),
-        "_texts": F.when(F.col("_is_json"), F.get("_values", 0).try_cast(_as_texts(schema))),
+        **_envelope_steps(),
+        "_strict": _opened(F.col("_enveloped"), marked),
+        "_typed": F.when(_is_intact(strict, itemgetter("_mark")), F.get(strict["values"], 1)),
+        **_variant_steps(F.isnull("_typed")),
+        "_texts": _only_value().try_cast(_as_texts(schema)),
     }
     typed, texts = F.col("_typed"), F.col("_texts")
     reason = F.when(
         typed.isNull() & texts.isNull(),
         F.when(F.col("_is_json"), "not_object").otherwise("malformed"),
     )
-    record = F.coalesce(typed.dropFields("_end"), _from_texts(texts, schema))
+    record = F.coalesce(typed.dropFields("_mark"), _from_texts(texts, schema))
     return steps, F.struct(record.alias("record"), reason.alias("reason"))
 
 
+def _envelope_steps() -> dict[str, Column]:
+    """Wrap the line, since the parser stops after the first value of a text.
+
+    In the envelope, anything that follows the first value breaks the parse or displaces one of the
+    two marks. They hold the line's hash, which the line cannot hold itself.
+    """
+    mark = F.concat(F.lit('{"_mark":'), F.col("_mark").cast("string"), F.lit("}"))
+    values = F.concat_ws(",", mark, "raw_text", mark)
+    enveloped = F.concat(F.lit('{"values":['), values, F.lit("]}"))
+    return {"_mark": F.xxhash64("raw_text"), "_enveloped": enveloped}
+
+
+def _variant_steps(is_needed: Column) -> dict[str, Column]:
+    enveloped, plain = F.col("_enveloped"), F.col("_plain")
+    without_nan = F.when(
+        enveloped.contains("NaN"), F.regexp_replace(enveloped, _UP_TO_BARE_NAN, "$1null")
+    ).otherwise(enveloped)
+    # Members that a schema does not name are checked and skipped in a loop, at any depth.
+    skimmed = _opened(plain, StructType().add("_mark", LongType()), maxNestingDepth=_UNLIMITED)
+    is_too_deep = F.isnotnull("_whole._misfit") & skimmed["_misfit"].isNull()
+    shallow = _opened(_without_depths(plain), VariantType())
+    mark_of = partial(F.try_variant_get, path="$._mark", targetType="bigint")
+    return {
+        "_plain": F.when(is_needed, without_nan),
+        "_whole": _opened(plain, VariantType()),
+        "_loose": F.when(is_too_deep, shallow).otherwise(F.col("_whole")),
+        "_is_json": _is_intact(F.col("_loose"), mark_of),
+    }
+
+
+def _only_value() -> Column:
+    return F.when(F.col("_is_json"), F.get("_loose.values", 1))
+
+
+def _opened(enveloped: Column, element: DataType, **options: str) -> Column:
+    envelope = StructType().add("values", ArrayType(element)).add("_misfit", StringType())
+    return F.from_json(enveloped, envelope, _OPTIONS | options)
+
+
+def _is_intact(opened: Column, mark_of: Callable[[Column], Column]) -> Column:
+    first, last = (mark_of(F.get(opened["values"], at)) == F.col("_mark") for at in (0, 2))
+    return opened["_misfit"].isNull() & (F.size(opened["values"]) == 3) & first & last
+
+
+def _without_depths(text: Column) -> Column:
+    def step(state: Column, token: Column) -> Column:
+        change = token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        is_kept = F.least(state["depth"], state["depth"] + change) <= _KEPT_DEPTH
+        kept = F.when(is_kept, F.concat(state["kept"], token)).otherwise(state["kept"])
+        return F.struct((state["depth"] + change).alias("depth"), kept.alias("kept"))
+
+    tokens = F.regexp_extract_all(text, F.lit(_BRACKET_OR_REST), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("kept"))
+    return F.aggregate(tokens, start, step)["kept"]
+
+
 def _as_texts(declared: DataType) -> DataType:
     """Return the type that holds any value in place of ``declared`` without loss."""
     match declared:

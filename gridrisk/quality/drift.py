@@ -1,32 +1,59 @@
 """A profile of every field path and JSON type in the raw lines, which reveals schema drift.
 
-Records nest to any depth, which no built-in function can walk, so tasks do it in Python. They hand
-on one tally per batch of lines, and only those tallies are shuffled.
+Each record is walked as a variant, level by level, and only tallies are shuffled. The rare record
+that nests deeper than the plan has levels is walked in Python, where depth has no limit.
 """
 
 import json
-from collections import Counter, defaultdict
+import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridrisk.operators.json_lines import with_json_value
 from gridrisk.plans.cleaning import data_lines
-from gridrisk.schemas import BIGINT, TEXT, schema_of
-from gridrisk.session import runs_in_tasks
-
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
+from gridrisk.session import materialize, runs_in_tasks
+
+_LEVELS = 6
+
+# The JSON type that a value has, by its first character; any other begins a number.
+_TYPES = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+    "N": "null",
 }
-_TALLY = schema_of(
-    [], source=TEXT, micros=BIGINT, path=TEXT, json_type=TEXT, occurrences=BIGINT, records=BIGINT
-)
+_TOKEN = re.compile(r'"(?:[^"\\]++|\\.)*+"|[][{}]|[^][{}",:\s]+')
+_TALLY = "source string, landed_at timestamp, field string, occurrences bigint, records bigint"
+
+# A level is a list of the nodes at one depth: their paths, values, members and elements.
+_NODE = """named_struct(
+    'path', {path}, 'value', {value},
+    'members', try_cast({value} AS map<string, variant>),
+    'elements', try_cast({value} AS array<variant>)
+)"""
+_MEMBER = _NODE.format(path="concat_ws('.', node.path, member.key)", value="member.value")
+_ELEMENT = _NODE.format(path="node.path || '[]'", value="element")
+_CHILDREN = f"""coalesce(
+    transform(map_entries(node.members), member -> {_MEMBER}),
+    transform(node.elements, element -> {_ELEMENT}),
+    array()
+)"""
+# A field is a character that stands for a type, followed by a path.
+_FIELD = """CASE
+    WHEN node.members IS NOT NULL THEN '{'
+    WHEN node.elements IS NOT NULL THEN '['
+    ELSE coalesce(
+        map('STRING', '"', 'BOOLEAN', 't', 'VOID', 'n')[nvl(schema_of_variant(node.value), 'VOID')],
+        '0'
+    )
+END || node.path"""
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
@@ -34,60 +61,89 @@ def field_profile(lines: DataFrame) -> DataFrame:
 
     A path joins member names with '.' and adds '[]' for the elements of a list.
     """
+    tallies = materialize(field_tallies(lines), "field-tallies")
+    too_deep, tallies = tallies.where("is_whole_line"), tallies.where("NOT is_whole_line")
+    tallies = tallies.drop("is_whole_line")
+    if not too_deep.isEmpty():
+        tallies = tallies.unionByName(too_deep.mapInArrow(_tally_deep_lines, _TALLY))
+    names = F.create_map(*(F.lit(part) for pair in _TYPES.items() for part in pair))
+    json_type = F.coalesce(names[F.substring("field", 1, 1)], F.lit("number")).alias("json_type")
+    return tallies.groupBy("source", F.expr("substring(field, 2) AS path"), json_type).agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("records").alias("records"),
+        F.min("landed_at").alias("first_seen"),
+        F.max("landed_at").alias("last_seen"),
+    )
+
+
+def field_tallies(lines: DataFrame) -> DataFrame:
+    """Count each field per source and landing time. A line that is too deep is its own field."""
+    records = with_json_value(data_lines(lines)).selectExpr(
+        "*", f"array({_NODE.format(path='string(NULL)', value='value')}) AS level_0"
+    )
+    records = records.withColumn("level_0", F.expr("filter(level_0, n -> n.members IS NOT NULL)"))
+    for depth in range(_LEVELS + 1):
+        children = f"flatten(transform(level_{depth}, node -> {_CHILDREN}))"
+        records = records.withColumn(f"level_{depth + 1}", F.expr(children))
+    nodes = " || ".join(f"level_{depth}" for depth in range(1, _LEVELS + 1))
+    is_deep = f"size(level_{_LEVELS + 1}) > 0"
+    fields = f"IF({is_deep}, array(raw_text), sort_array(transform({nodes}, node -> {_FIELD})))"
+    # In the sorted list, a field's first occurrence is the one that differs from the one before.
+    marked = "transform(fields, (field, at) -> struct(field, NOT field <=> get(fields, at - 1)))"
     return (
-        data_lines(lines)
-        .select("source", F.unix_micros("landed_at"), "raw_text")
-        .mapInArrow(_tally_batches, _TALLY)
-        .groupBy("source", "path", "json_type")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            F.sum("records").alias("records"),
-            F.timestamp_micros(F.min("micros")).alias("first_seen"),
-            F.timestamp_micros(F.max("micros")).alias("last_seen"),
-        )
+        records.selectExpr("*", f"{is_deep} AS is_whole_line", f"{fields} AS fields")
+        .selectExpr("*", f"{marked} AS marked")
+        .selectExpr("*", "inline_outer(marked) AS (field, first)")
+        .where("field IS NOT NULL")
+        .groupBy("source", "landed_at", "is_whole_line", "field")
+        .agg(F.count("*").alias("occurrences"), F.count_if("first").alias("records"))
     )
 
 
 @runs_in_tasks
-def _tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decode = json.JSONDecoder(parse_int=float, parse_constant=_only_nan).decode
+def _tally_deep_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        occurrences, records = defaultdict(Counter), defaultdict(Counter)
-        for source, micros, text in zip(*(column.to_pylist() for column in batch.columns)):
-            try:
-                record = decode(text)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(record, dict):
-                fields = _fields(record)
-                occurrences[source, micros].update(fields)
-                records[source, micros].update(set(fields))
-        rows = [
-            (*file, _valid_utf8(path), _JSON_TYPES[kind], count, records[file][path, kind])
-            for file, counts in occurrences.items()
-            for (path, kind), count in counts.items()
-        ]
-        if rows:
-            yield pa.record_batch(list(zip(*rows)), names=_TALLY.names)
-
-
-def _valid_utf8(text: str) -> str:
-    """Replace the lone surrogates that JSON escapes can produce."""
-    return text.encode(errors="replace").decode()
-
-
-def _only_nan(constant: str) -> None:
-    """Read a bare NaN as null, and refuse the infinities, which JSON does not have."""
-    if constant != "NaN":
-        raise ValueError(constant)
-
-
-def _fields(record: dict) -> list[tuple[str, type]]:
-    """List the path and type of every member and list element, at every depth."""
+        for place, line in enumerate(batch.select(["field", "records"]).to_pylist()):
+            counts = Counter(_fields(_tree(line["field"])))
+            rows = batch.select(["source", "landed_at"]).take([place] * len(counts))
+            yield (
+                rows.append_column("field", list(counts))
+                .append_column("occurrences", [n * line["records"] for n in counts.values()])
+                .append_column("records", [line["records"]] * len(counts))
+            )
+
+
+def _tree(text: str) -> dict:
+    """Read a valid JSON object without recursion. A scalar becomes the name of its type."""
+    top, name = [], None
+    open_containers = [top]
+    for token in _TOKEN.findall(text):
+        holder = open_containers[-1]
+        if token in "]}":
+            open_containers.pop()
+        elif isinstance(holder, dict) and name is None:
+            # Escapes can spell lone surrogates, which UTF-8 cannot hold.
+            name = json.loads(token).encode(errors="replace").decode()
+        else:
+            value = {} if token == "{" else [] if token == "[" else _TYPES.get(token[0], "number")
+            if name is None:
+                holder.append(value)
+            else:
+                holder[name], name = value, None
+            if token in "[{":
+                open_containers.append(value)
+    return top[0]
+
+
+def _fields(record: dict) -> Iterator[str]:
+    marks = {name: mark for mark, name in _TYPES.items()}
     values = list(record.items())
     for path, value in values:
-        if type(value) is dict:
+        if isinstance(value, dict):
             values += [(f"{path}.{name}", member) for name, member in value.items()]
-        elif type(value) is list:
+            yield "{" + path
+        elif isinstance(value, list):
             values += [(f"{path}[]", element) for element in value]
-    return [(path, type(value)) for path, value in values]
+            yield "[" + path
+        else:
+            yield marks.get(value, "0") + path

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from gridrisk import schemas
 from gridrisk.plans import cleaning
+from gridrisk.quality import drift
 from tests.support import at, lines, records, station_record, values, weather_record
 
 
@@ -32,6 +33,9 @@ def test_a_line_must_be_exactly_one_json_object(spark):
                 '{"ID": 1}, {"ID": 2}',
                 '{"ID": 1}, {"ID": 2}]}',
                 '{"ID": 1}]}',
+                '{"ID":1},{"_end":true}]}',
+                '{"ID":1}],"values":[{"ID":2}',
+                '{"ID":1}],"values":[{"_mark":0},{"ID":2}',
                 '{"ID": 1},',
                 '{"ID": 1,}',
                 "{'ID': 1}",
@@ -47,6 +51,37 @@ def test_a_line_must_be_exactly_one_json_object(spark):
     assert dict(values(inspected, "raw_text", "reason")) == expected
 
 
+def test_no_valid_line_is_too_long_or_too_deep(spark):
+    deep = '{"a":' * 6000 + "[NaN]" + "}" * 6000
+    long = "x" * 21_000_000
+    texts = [
+        f'{{"ID": "1", "UUID": "{long}"}}',
+        f'{{"ID": 2, "junk": {deep}}}',
+        f'{{"ID": "3", "Connections": [7, {{"ID": 5, "StatusTypeID": {deep}}}]}}',
+        f'{{"ID": "4", "junk": {"9" * 5000}}}',
+        f'{{"ID": 5, "junk": {deep.replace("NaN", "1 1")}}}',
+    ]
+    table = lines(spark, texts)
+    rows = cleaning.station_rows(table).selectExpr("station_id", "connection_id", "length(uuid)")
+    assert values(rows) == [(1, None, len(long)), (2, None, None), (3, 5, None), (4, None, None)]
+    rejected = cleaning.inspect_station_lines(table).where("reason IS NOT NULL")
+    assert values(rejected, "line_id", "reason") == [(4, "malformed")]
+
+    profile = drift.field_profile(table.selectExpr("'station' AS source", "*"))
+    others = profile.where("json_type != 'object'")
+    assert values(others.selectExpr("right(path, 6) AS ending", "json_type", "records")) == [
+        *[(".a.a.a", "array", 1)] * 2,
+        *[(".a.a[]", "null", 1)] * 2,
+        ("ID", "number", 1),
+        ("ID", "string", 3),
+        ("UUID", "string", 1),
+        ("ctions", "array", 1),
+        ("ions[]", "number", 1),
+        ("junk", "number", 1),
+        ("s[].ID", "number", 1),
+    ]
+
+
 def test_other_files_are_skipped(spark):
     unfinished = lines(spark, [station_record()], file_key="ev/2026/02/01/lines.json.tmp")
     assert cleaning.station_rows(unfinished).isEmpty()

@@ -60,6 +60,10 @@ def test_iso_times_default_to_utc(spark):
         "2026-02-03T04:05:06": at(3, 4, 5, 6),
         "2026-02-03 04:05Z": at(3, 4, 5),
         "2026-02-03": at(3),
+        "20260203T040506Z": at(3, 4, 5, 6),
+        "2026-02-03T04": at(3, 4),
+        "2026-02-03T04+02": at(3, 2),
+        "2026-02-03T04:05:06,5Z": at(3, 4, 5, 6, 500_000),
     }
     expected |= dict.fromkeys(["2026-02-30", "2026", "12:00:00", "now", "pending", "", None])
     assert evaluate(spark, "x string", expected, times.parse_iso_time(F.col("x"))) == expected
