@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridrisk.functions.numbers import cents
@@ -10,8 +10,9 @@ from gridrisk.functions.scoring import is_offline
 from gridrisk.functions.times import utc_date
 from gridrisk.functions.zones import in_a_zone
 from gridrisk.operators.joins import as_of_join
-from gridrisk.plans.models import staged_stations
-from gridrisk.schemas import CONNECTION_KEY, ZONE_KEY
+from gridrisk.plans.models import RUN_ZONE_KEY, STATUS_COLUMNS, staged_stations, status_history
+from gridrisk.schemas import CONNECTION_KEY, USABLE_STATION, ZONE_KEY
+from gridrisk.session import materialize
 
 MEASURES = ("temperature_f", "wind_speed", "humidity")
 
@@ -31,8 +32,23 @@ def first_page(history: DataFrame, count: int = 50) -> DataFrame:
         "is_operational",
         "est_revenue_at_risk",
     )
-    order = F.asc_nulls_last("station_id"), F.desc("scored_at"), F.asc_nulls_last("connection_id")
-    return shown.orderBy(*order).limit(count)
+    return shown.orderBy(*_page_order("scored_at")).limit(count)
+
+
+def first_page_of_runs(
+    station_runs: DataFrame, weather_runs: DataFrame, count: int = 50
+) -> DataFrame:
+    """Like ``first_page``, from cleaned runs. Only the page's own rows are joined and scored."""
+    rows, order = station_runs.select(*STATUS_COLUMNS).where(USABLE_STATION), _page_order("run_at")
+    # A first look, which shuffles nothing, names the page's last station unless copies crowd it.
+    head = rows.select(*CONNECTION_KEY, "run_at").orderBy(*order).limit(4 * count)
+    keys = head.distinct().orderBy(*order).limit(count).select("station_id").collect()
+    if keys and len(keys) == count and keys[-1].station_id is not None:
+        rows = rows.where(F.col("station_id") <= keys[-1].station_id)
+    page = rows.dropDuplicates([*CONNECTION_KEY, "run_at"]).orderBy(*order).limit(count)
+    page = materialize(page, "page")
+    weather = weather_runs.join(F.broadcast(page), list(RUN_ZONE_KEY), "left_semi")
+    return first_page(status_history(page, weather), count)
 
 
 def daily_downtime(history: DataFrame) -> DataFrame:
@@ -152,6 +168,10 @@ def stations_per_period(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _page_order(instant: str) -> list[Column]:
+    return [F.asc_nulls_last("station_id"), F.desc(instant), F.asc_nulls_last("connection_id")]
+
+
 def _row_per_column(
     rows: DataFrame, keys: Sequence[str], columns: Sequence[str], figures: Callable[[str], str]
 ) -> DataFrame:

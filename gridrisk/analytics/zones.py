@@ -12,6 +12,7 @@ from gridrisk.functions.zones import (
     with_grid_steps,
 )
 from gridrisk.operators.components import connected_components
+from gridrisk.operators.joins import lookup_join
 from gridrisk.operators.latest import first_per_key
 from gridrisk.plans.ingestion import rows_by_zone
 from gridrisk.plans.models import RUN_ZONE_KEY, once_per_run, staged_stations
@@ -86,7 +87,8 @@ def storms(weather_runs: DataFrame, wind_above: float = STANDARD_RULES.wind_abov
     runs = weather_runs.select("run_at").distinct().withColumn("next_run_at", next_run)
     severe = in_a_zone(weather_runs.where(is_storm() | (F.col("wind_speed") > wind_above)))
     cells = severe.groupBy(*RUN_ZONE_KEY).agg(F.max("wind_speed").alias("wind_speed"))
-    cells = with_grid_steps(cells).join(runs, "run_at")
+    cells = lookup_join(cells, materialize(runs, "runs"), ["run_at"], ZONE_KEY, key_source=severe)
+    cells = with_grid_steps(cells)
     cells = materialize(cells.withColumn("node", F.monotonically_increasing_id()), "storm-cells")
 
     place = ["run_at", *GRID_KEY]

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridrisk.operators.skew import SALT, Salting, fits_broadcast, hot_keys
+from gridrisk.operators.skew import SALT, Salting, fits_broadcast
 
 
 def lookup_join(
@@ -22,14 +22,39 @@ def lookup_join(
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), "left")
-    salting = Salting(rows if key_source is None else key_source, keys)
-    if salting.is_needed and key_source is None and hot_keys(rows, [*keys, *scatter_by]):
+    salting = Salting(rows, keys, scatter_by) if key_source is None else Salting(key_source, keys)
+    if salting.has_masses:
         # No column tells copies of a row apart, but the partitions that they come from do.
         scatter_by = [*scatter_by, F.spark_partition_id()]
     scattered = salting.scatter(rows, scatter_by)
     return scattered.join(salting.replicate(lookup), [*keys, SALT], "left").drop(SALT)
 
 
+def join_without_copies(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], identity: Sequence[str]
+) -> DataFrame:
+    """Keep one of the rows equal in ``keys`` and ``identity``, and left-join a large ``lookup``.
+
+    Copies share their salted key, so dropping them and joining need only one shuffle. Only masses
+    of copies of one row get another, before which they collapse.
+    """
+    salting = Salting(rows, keys, identity)
+    # Spark rewrites double keys and then no longer recognises their partitioning. The hash of a
+    # single double is one to one, and the same for both zeros.
+    exact = {
+        f"_{key}": F.when(F.isnotnull(key), F.xxhash64(key))
+        for key, kind in rows.select(*keys).dtypes
+        if kind == "double"
+    }
+    shared = [*(key for key in keys if f"_{key}" not in exact), *exact, SALT]
+    scattered = salting.scatter(rows, identity).withColumns(exact)
+    if not salting.has_masses:
+        scattered = scattered.repartition(*shared)
+    replicated = salting.replicate(lookup).withColumns(exact).drop(*(name[1:] for name in exact))
+    once = scattered.dropDuplicates([*shared, *identity])
+    return once.join(replicated, shared, "left").drop(*exact, SALT)
+
+
 def as_of_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -18,7 +18,12 @@ _SHARES_PER_PARTITION = 4
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the estimated size of ``frame`` is within the session's broadcast threshold."""
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    return estimated_bytes(frame) <= threshold
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of the size of ``frame``, which takes no pass over it."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -27,22 +32,37 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     Returns the number of shares by the hash of the key. There cannot be more such keys than there
     are shares, so the result is bounded by the number of partitions and not by the data.
     """
-    probed = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
-    counts = probed.groupBy("key_hash").count()
+    return _hot_keys_of_each(rows, [keys])[0]
+
+
+def _hot_keys_of_each(rows: DataFrame, choices: Sequence[Sequence[str]]) -> list[dict[int, int]]:
+    """Find the hot keys for several choices of key columns in one scan."""
+    hashes = F.array(*(F.xxhash64(*keys) for keys in choices))
+    probed = rows.select(hashes.alias("hashes")).sample(_PROBE_FRACTION, seed=0)
+    counts = probed.select(F.posexplode_outer("hashes")).groupBy("pos", "col").count()
     shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SHARES_PER_PARTITION
-    share = counts.agg(F.greatest(F.sum("count") / shares, F.lit(_MIN_PROBED_ROWS))).scalar()
-    sized = counts.select("key_hash", F.ceil(F.col("count") / share).alias("shares"))
-    return dict(sized.where("shares > 1").collect())
+    even_share = F.sum("count") / len(choices) / shares
+    share = counts.agg(F.greatest(even_share, F.lit(_MIN_PROBED_ROWS))).scalar()
+    sized = counts.select("pos", "col", F.ceil(F.col("count") / share).alias("shares"))
+    found = [{} for _ in choices]
+    for choice, key_hash, count in sized.where("shares > 1").collect():
+        found[choice][key_hash] = count
+    return found
 
 
 class Salting:
-    """Splits each hot key of a table into its shares. The list of hot keys is bounded."""
+    """Splits each hot key of a table into its shares. The list of hot keys is bounded.
+
+    ``has_masses`` tells whether rows that are equal in ``apart_by`` too are still hot.
+    """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        salts = hot_keys(rows, keys).items()
-        self._hot_keys = literal_rows(rows.sparkSession, salts, "_hot_key bigint, _salts bigint")
+    def __init__(self, rows: DataFrame, keys: Sequence[str], apart_by: Sequence[str] = ()):
+        choices = [keys, [*keys, *apart_by]] if apart_by else [keys]
+        salts, *masses = _hot_keys_of_each(rows, choices)
+        schema = "_hot_key bigint, _salts bigint"
+        self._hot_keys = literal_rows(rows.sparkSession, salts.items(), schema)
         self._key_hash = F.xxhash64(*keys)
-        self.is_needed = bool(salts)
+        self.has_masses = any(masses)
 
     def scatter(self, rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
         """Give each row one salt of its key. It is a hash, so a retried task repeats it."""

@@ -5,9 +5,13 @@ from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from gridrisk.functions.scoring import ENERGY_RATE, STANDARD_RULES, ScoringRules
 from gridrisk.plans import models
 from gridrisk.session import run_together
+from gridrisk.sources.history import HistoryTable
 from gridrisk.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -66,3 +70,14 @@ def build_models(
     chosen = select_models(selection)
     for layer in LAYERS:
         run_together(warehouse.spark, [partial(build, name) for name in layer if name in chosen])
+
+
+def append_runs(history: HistoryTable, station_runs: DataFrame, weather_runs: DataFrame) -> None:
+    """Score the runs that are newer than a stored history, and append them.
+
+    The runs are chosen first, so that hot zones are measured among the rows that will be joined.
+    """
+    last = history.last_scored_at()
+    is_new = F.lit(True) if last is None else F.col("run_at") > last
+    scored = models.status_history(station_runs.where(is_new), weather_runs.where(is_new))
+    history.append_newer(scored, several_runs=last is None)

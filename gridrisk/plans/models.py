@@ -15,8 +15,9 @@ from gridrisk.functions.scoring import (
     with_scores,
 )
 from gridrisk.functions.zones import weather_zone_id, with_plain_zeros
-from gridrisk.operators.joins import lookup_join
+from gridrisk.operators.joins import join_without_copies, lookup_join
 from gridrisk.operators.latest import drop_copies, first_per_key, newest_first
+from gridrisk.operators.skew import fits_broadcast
 from gridrisk.schemas import CONNECTION_KEY, ZONE_KEY
 
 RUN_ZONE_KEY = ("run_at", *ZONE_KEY)
@@ -85,9 +86,7 @@ def score_connections(
     A connection without weather stays, and one with several weather rows is scored for each.
     """
     joined = lookup_join(connections, weather, keys, CONNECTION_KEY, key_source)
-    return with_scores(joined, rules).withColumns(
-        {"weather_zone_id": weather_zone_id(), "est_revenue_at_risk": revenue_at_risk(energy_rate)}
-    )
+    return _scored(joined, energy_rate, rules)
 
 
 def risk_table(
@@ -114,12 +113,18 @@ def status_history(
     energy_rate: float = ENERGY_RATE,
     rules: ScoringRules = STANDARD_RULES,
 ) -> DataFrame:
-    """Score each run's connections with that run's weather: one row per connection and run."""
+    """Score each run's connections with that run's weather: one row per connection and run.
+
+    The station rows are shuffled once: by connection while the weather can be broadcast, and else
+    by run and salted zone.
+    """
     usable = staged_stations(station_runs.selectExpr(*STATUS_COLUMNS))
     conditions = weather_runs.selectExpr(*CONDITION_COLUMNS).distinct()
-    scored = score_connections(
-        once_per_run(usable), conditions, RUN_ZONE_KEY, energy_rate, rules, key_source=usable
-    )
+    if fits_broadcast(conditions):
+        joined = once_per_run(usable).join(F.broadcast(conditions), list(RUN_ZONE_KEY), "left")
+    else:
+        joined = join_without_copies(usable, conditions, RUN_ZONE_KEY, CONNECTION_KEY)
+    scored = _scored(joined, energy_rate, rules)
     return scored.withColumnRenamed("run_at", "scored_at").selectExpr(*schemas.HISTORY.names)
 
 
@@ -137,3 +142,9 @@ def all_models(
         "fct_risk": risk,
         "fact_station_status": risk.selectExpr(*schemas.HISTORY.names),
     }
+
+
+def _scored(joined: DataFrame, energy_rate: float, rules: ScoringRules) -> DataFrame:
+    return with_scores(joined, rules).withColumns(
+        {"weather_zone_id": weather_zone_id(), "est_revenue_at_risk": revenue_at_risk(energy_rate)}
+    )

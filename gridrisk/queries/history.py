@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridrisk.analytics import outages, trends, zones
 from gridrisk.queries import inputs
-from gridrisk.session import materialize
+from gridrisk.session import store, work_folder
 from gridrisk.sources.tables import read_table
 
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first page of the status history."""
-    return trends.first_page(inputs.history(spark, data_dir))
+    return trends.first_page_of_runs(*inputs.cleaned_runs(spark, data_dir))
 
 
 def downtime_weather_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def approx_exposure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_affected_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated numbers of monitored and offline stations, from stored daily sketches."""
     sketches = trends.daily_station_sketches(read_table(spark, data_dir, "station_runs"))
-    return trends.stations_per_period(materialize(sketches, "daily-sketches"))
+    return trends.stations_per_period(store(sketches, work_folder(spark, "daily-sketches")))
 
 
 def status_flips(spark: SparkSession, data_dir: str) -> DataFrame:

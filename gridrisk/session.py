@@ -101,8 +101,11 @@ def store(frame: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(frame: DataFrame, label: str) -> DataFrame:
-    """Cut the lineage of ``frame`` with a table in the shared folder, which outlives executors."""
-    return store(frame, work_folder(frame.sparkSession, label))
+    """Cut the lineage of ``frame`` with a table in the shared folder, which outlives executors.
+
+    Such tables lie under ``scratch/``, apart from results, so a retention rule can single them out.
+    """
+    return store(frame, work_folder(frame.sparkSession, f"scratch/{label}"))
 
 
 @contextmanager
