@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridrisk.operators.ordering import numbered
 from gridrisk.schemas import RAW_LINES
+from gridrisk.session import literal_rows
+from gridrisk.sources.batches import Batches
 from gridrisk.sources.files import Files
 from gridrisk.sources.lake import Lake, Source
 
@@ -15,17 +17,32 @@ IDS_PER_DATE = 10**12
 
 
 def archive_date(lake: Lake, source: Source, day: date, target: str) -> None:
-    """Add the lines of a finished date to the table at ``target``, unless it has them already."""
-    files, folder = Files(lake.spark), f"{target}/file_date={day}"
-    lines = lake.raw_lines(source, day)
-    if files.is_complete(folder) or lines.isEmpty():
+    """Add the files of a date that the table at ``target`` lacks. The date need not be over."""
+    batches = Batches(lake.spark, f"{target}/file_date={day}", RAW_LINES)
+    archived = batches.read()
+    lines = lake.lines_of(source, _missing(lake.raw_files(source, day), archived))
+    if lines.isEmpty():
         return
-    line_id = F.col("place") + day.toordinal() * IDS_PER_DATE
-    table = numbered(lines, [], ["line_id"], "place").withColumn("line_id", line_id).drop("place")
-    files.write_once(table.write.format("parquet"), folder)
+    line_id = F.col("place") + archived.count() + day.toordinal() * IDS_PER_DATE
+    batches.write(numbered(lines, [], ["line_id"], "place").withColumn("line_id", line_id))
+
+
+def archive_new_files(lake: Lake, source: Source, target: str) -> None:
+    """Add every file that the table lacks, however old its date folder is."""
+    missing = _missing(lake.raw_files(source), read_archive(lake.spark, target))
+    folder = F.regexp_extract("file_key", r"^[^/]+/(\d{4}/\d\d/\d\d)/", 1)
+    days = missing.select(F.translate(folder, "/", "-").try_cast("date")).dropna().distinct()
+    for (day,) in sorted(days.collect()):
+        archive_date(lake, source, day, target)
 
 
 def read_archive(spark: SparkSession, target: str) -> DataFrame:
-    """Read the lines of all archived dates."""
-    folders = Files(spark).complete_folders(f"{target}/file_date=*")
+    """Read the lines of all archived files."""
+    folders = Files(spark).complete_folders(f"{target}/file_date=*/batch=*")
+    if not folders:
+        return literal_rows(spark, [], RAW_LINES)
     return spark.read.schema(RAW_LINES).parquet(*folders)
+
+
+def _missing(files: DataFrame, archived: DataFrame) -> DataFrame:
+    return files.join(archived.select("file_key").distinct(), "file_key", "left_anti")

@@ -2,7 +2,7 @@
 
 Every stage reads what the stage before it stored and can safely be repeated. A stopped run is
 resumed by starting it again with the same run time. A stage that raises ends the run. With
-``incremental``, cleaning carries the previous run's rows over and parses only recent files.
+``incremental``, cleaning carries the previous run's rows over and parses only new files.
 """
 
 import logging
@@ -92,6 +92,15 @@ def run_daily(
         return check_warehouse(warehouse)
 
 
+def run_figures(lake: Lake, run_at: datetime) -> dict[str, int]:
+    """Count the station records that a finished run landed, and the zones that it asked for."""
+    landed = lake.raw_lines(STATION_SOURCE, run_at.astimezone(UTC).date())
+    return {
+        "landed_records": landed.where(landed["landed_at"] == run_at).count(),
+        "requested_zones": ingestion.known_zones(lake, run_at).count(),
+    }
+
+
 def _lease_folder(lake: Lake) -> str:
     return f"{lake.raw}/state/lease"
 
@@ -100,8 +109,7 @@ def _lake_stages(
     lake: Lake, feeds: Feeds, run_at: datetime, country: str, incremental: bool
 ) -> Stages:
     def land_weather() -> None:
-        zones = ingestion.occupied_zones(lake.cleaned_runs(STATION_SOURCE))
-        ingestion.land_weather(lake, zones, feeds.weather, run_at)
+        ingestion.land_weather(lake, ingestion.known_zones(lake, run_at), feeds.weather, run_at)
 
     return {
         "land_stations": lambda: ingestion.land_stations(lake, feeds.stations, run_at, country),

@@ -7,27 +7,29 @@ folder alone, and a later run carries on from it even if the watermark was never
 
 import logging
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.functions.zones import in_a_zone, zone_key
-from gridrisk.schemas import ZONE_KEY
-from gridrisk.session import materialize
-from gridrisk.sources.lake import POSITION_MEMBER, STATION_SOURCE, WEATHER_SOURCE, Lake, Source
+from gridrisk.schemas import ZONE_KEY, schema_of
+from gridrisk.session import literal_rows, materialize
+from gridrisk.sources.files import Files
+from gridrisk.sources.lake import STATION_SOURCE, WEATHER_SOURCE, Lake, Source
+from gridrisk.sources.raw_files import POSITION_MEMBER
 
 log = logging.getLogger(__name__)
 
 DEFAULT_COUNTRY = "US"
 
 
-def changed_records(feed: DataFrame, country: str, since: datetime | None) -> DataFrame:
-    """Select a country's records modified after ``since``, cut to seconds; all if it is None."""
-    listed = feed.where(F.col("station.AddressInfo.Country.ISOCode") == country)
+def is_due(country: str, since: datetime | None) -> Column:
+    """Test for a country's records modified after ``since``, cut to seconds; all if it is None."""
+    is_listed = F.col("station.AddressInfo.Country.ISOCode") == country
     if since is None:
-        return listed
-    return listed.where(F.col("modified_at") > since.replace(microsecond=0))
+        return is_listed
+    return is_listed & (F.col("modified_at") > since.replace(microsecond=0))
 
 
 def listing_at(feed: DataFrame, instant: datetime) -> DataFrame:
@@ -50,7 +52,7 @@ def land_stations(
         return
     marks = [lake.watermark(STATION_SOURCE).read(), *lake.landed_runs(STATION_SOURCE)[-1:]]
     since = None if full_load else max(filter(None, marks), default=None)
-    changed = changed_records(feed, country, since)
+    changed = feed.where(is_due(country, since))
     if changed.isEmpty():
         log.info("No station record has changed since %s.", since)
         return
@@ -101,6 +103,28 @@ def occupied_zones(stations: DataFrame) -> DataFrame:
     return rows_by_zone(stations).select(*ZONE_KEY).distinct()
 
 
+def known_zones(lake: Lake, run_at: datetime) -> DataFrame:
+    """Return every zone that a cleaned station run has had, as of the weather requests of a run.
+
+    The zones are stored for each run that asks, together with the cleaned runs behind them, so the
+    next one reads only the station rows that have been cleaned since.
+    """
+    files, root = Files(lake.spark), f"{lake.cleaned}/zones"
+    folder = f"{root}/{run_at.astimezone(UTC):%Y%m%dT%H%M%SZ}"
+    reader = lake.spark.read.schema(schema_of(ZONE_KEY))
+    if not files.is_complete(folder):
+        zones, covered = literal_rows(lake.spark, [], schema_of(ZONE_KEY)), ""
+        if earlier := files.complete_folders(f"{root}/*Z"):
+            zones, covered = reader.parquet(earlier[-1]), files.read_text(f"{earlier[-1]}.runs")
+        runs = lake.finished_cleanings(STATION_SOURCE)
+        for run in (run for run in runs if run.isoformat() not in covered):
+            stations = rows_by_zone(lake.cleaned_run(STATION_SOURCE, run))
+            zones = zones.union(stations.select(*ZONE_KEY))
+        files.write_text(f"{folder}.runs", "\n".join(run.isoformat() for run in runs))
+        files.write_once(zones.distinct().write.format("parquet"), folder)
+    return reader.parquet(folder)
+
+
 def land_weather(lake: Lake, zones: DataFrame, feed: DataFrame, run_at: datetime) -> DataFrame:
     """Land the stamped answer of each zone that got one; return all zones with their outcome."""
     answers = feed.selectExpr(

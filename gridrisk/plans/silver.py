@@ -1,8 +1,8 @@
 """The cleaning runs: reduce a source's raw lines and store the result under the run's date.
 
-A full run parses every raw line there is. An incremental run starts from the previous run's result
-and parses only the files from that run's date on. It gives the same rows, provided that no file has
-since been put into an older folder.
+A full run parses every raw line there is. An incremental run starts from the previous run's rows
+and parses only the files that those do not cover, wherever they lie. Each stored row remembers its
+line, so both kinds of run break ties alike and give the same rows.
 """
 
 import logging
@@ -12,26 +12,25 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridrisk.plans import cleaning
-from gridrisk.session import literal_rows
-from gridrisk.sources.lake import STATION_SOURCE, WEATHER_SOURCE, Lake, Source
+from gridrisk.sources.lake import STATION_SOURCE, WEATHER_SOURCE, Intake, Lake, Source
 
 log = logging.getLogger(__name__)
 
-Counts = dict[str, int]
+# A run's counts and, under 'skipped_files' if there are any, the files that it could not read.
+Report = dict[str, int | list[str]]
 
-_IS_RECORD = "line_id IS NOT NULL AND (reason IN ('malformed', 'not_object')) IS NOT TRUE"
+_IS_RECORD = "is_carried IS NULL AND (reason IN ('malformed', 'not_object')) IS NOT TRUE"
 
 
-def clean_stations(lake: Lake, run_at: datetime, incremental: bool = False) -> Counts | None:
-    """Store each connection's latest row; return the run's counts, or None if it wrote nothing."""
-    lines, carried = _inputs(lake, STATION_SOURCE, run_at, incremental)
-    flattened = (
-        cleaning.flatten_station_lines(lines)
-        .drop("landed_at")
-        .unionByName(carried.withColumn("is_row", F.lit(True)), allowMissingColumns=True)
-    )
-    if not _has_work(lake, STATION_SOURCE, flattened.where("is_row"), run_at):
+def clean_stations(lake: Lake, run_at: datetime, incremental: bool = False) -> Report | None:
+    """Store each connection's latest row; return the run's report, or None if it wrote no rows."""
+    if (intake := _intake(lake, STATION_SOURCE, run_at, incremental)) is None:
         return None
+    carried = intake.carried.selectExpr("*", "true AS is_row", "true AS is_carried")
+    flattened = cleaning.flatten_station_lines(intake.lines).drop("landed_at")
+    flattened = flattened.unionByName(carried, allowMissingColumns=True)
+    if flattened.where("is_row").isEmpty():
+        return _give_up(lake, intake)
     seen = Observation()
     rows = flattened.observe(
         seen,
@@ -39,16 +38,20 @@ def clean_stations(lake: Lake, run_at: datetime, incremental: bool = False) -> C
         F.expr("count_if(is_row) AS candidates"),
         F.expr("count_if(is_row AND data_quality_error) AS flagged"),
     ).where("is_row")
-    return _store(lake, STATION_SOURCE, cleaning.station_snapshot(rows, run_at), run_at, seen)
+    latest = cleaning.latest_station_rows(rows).withColumns(cleaning.open_version(run_at))
+    return _store(lake, intake, latest, seen)
 
 
-def clean_weather(lake: Lake, run_at: datetime, incremental: bool = False) -> Counts | None:
-    """Store each zone's latest reading; return the run's counts, or None if it wrote nothing."""
-    lines, carried = _inputs(lake, WEATHER_SOURCE, run_at, incremental)
-    inspected = cleaning.inspect_weather_lines(lines).drop("raw_text", "file_key", "landed_at")
-    inspected = inspected.unionByName(carried, allowMissingColumns=True)
-    if not _has_work(lake, WEATHER_SOURCE, inspected.where("reason IS NULL"), run_at):
+def clean_weather(lake: Lake, run_at: datetime, incremental: bool = False) -> Report | None:
+    """Store each zone's latest reading; return the run's report, or None if it wrote no rows."""
+    if (intake := _intake(lake, WEATHER_SOURCE, run_at, incremental)) is None:
         return None
+    carried = intake.carried.selectExpr("*", "true AS is_carried")
+    inspected = cleaning.inspect_weather_lines(intake.lines)
+    inspected = inspected.drop("raw_text", "file_key", "landed_at")
+    inspected = inspected.unionByName(carried, allowMissingColumns=True)
+    if inspected.where("reason IS NULL").isEmpty():
+        return _give_up(lake, intake)
     seen = Observation()
     readings = inspected.observe(
         seen,
@@ -56,37 +59,33 @@ def clean_weather(lake: Lake, run_at: datetime, incremental: bool = False) -> Co
         F.expr("count_if(reason IN ('bad_temperature', 'no_zone')) AS dropped"),
         F.expr("count_if(reason IS NULL) AS candidates"),
     ).where("reason IS NULL")
-    return _store(lake, WEATHER_SOURCE, cleaning.weather_snapshot(readings, run_at), run_at, seen)
-
-
-def _inputs(
-    lake: Lake, source: Source, run_at: datetime, incremental: bool
-) -> tuple[DataFrame, DataFrame]:
-    """Return the lines to parse and the rows to carry over, which have no line and so lose ties."""
-    earlier = [run for run in lake.finished_cleanings(source) if run < run_at]
-    if incremental and earlier:
-        previous = earlier[-1]
-        return lake.raw_lines_since(source, previous.date()), lake.cleaned_run(source, previous)
-    return lake.raw_lines(source), literal_rows(lake.spark, [], source.cleaned_schema)
+    latest = cleaning.latest_readings(readings).withColumn("processed_at", F.lit(run_at))
+    return _store(lake, intake, latest, seen)
 
 
-def _has_work(lake: Lake, source: Source, candidates: DataFrame, run_at: datetime) -> bool:
+def _intake(lake: Lake, source: Source, run_at: datetime, incremental: bool) -> Intake | None:
     if lake.has_cleaned(source, run_at):
         log.info("The %s rows of %s are cleaned already.", source.name, run_at)
-        return False
-    if candidates.isEmpty():
-        log.warning("The raw layer holds no usable %s record; nothing is written.", source.name)
-        return False
-    return True
+        return None
+    intake = lake.intake(source, run_at, incremental)
+    for file_key in intake.skipped:
+        log.warning("Skipping %s, which cannot be read; the next run tries it again.", file_key)
+    return intake
+
+
+def _give_up(lake: Lake, intake: Intake) -> None:
+    log.warning("The raw layer holds no usable %s record; no rows are written.", intake.source.name)
+    if lake.skip_unreadable:
+        lake.store_ledger(intake)
 
 
-def _store(
-    lake: Lake, source: Source, snapshot: DataFrame, run_at: datetime, seen: Observation
-) -> Counts:
-    """Write a snapshot. The counts are observed on the way, at no extra pass over the input."""
+def _store(lake: Lake, intake: Intake, latest: DataFrame, seen: Observation) -> Report:
+    """Write a run's rows. The counts are observed on the way, at no extra pass over the input."""
     written = Observation()
-    lake.store_cleaned(source, snapshot.observe(written, F.expr("count(1) AS rows_out")), run_at)
-    counts = {**seen.get, **written.get}
-    counts["duplicates_removed"] = counts["candidates"] - counts["rows_out"]
-    log.info("Cleaned %s records: %s", source.name, counts)
-    return counts
+    lake.store_cleaned(intake, latest.observe(written, F.expr("count(1) AS rows_out")))
+    report = {**seen.get, **written.get}
+    report["duplicates_removed"] = report["candidates"] - report["rows_out"]
+    if intake.skipped:
+        report["skipped_files"] = intake.skipped
+    log.info("Cleaned %s records: %s", intake.source.name, report)
+    return report

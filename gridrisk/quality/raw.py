@@ -1,5 +1,7 @@
 """Audits of the raw lines: what cleaning rejects, what it keeps, and how records arrive."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from gridrisk.operators.ordering import greatest_before
 from gridrisk.plans import cleaning
 from gridrisk.schemas import CONNECTION_KEY, RAW_LINES, ZONE_KEY
 from gridrisk.session import materialize
-from gridrisk.sources.lake import both_sources
+from gridrisk.sources.lake import Lake, Source, both_sources
 
 _COUNTS = ("files", "json_lines", "flat_rows", "bad_rows", "duplicates_removed", "rows_out")
 
@@ -28,6 +30,29 @@ def rejected_lines(station_lines: DataFrame, weather_lines: DataFrame) -> DataFr
     return rejected.select("source", "line_id", "file_key", "reason", "raw_text")
 
 
+def recovery_account(lake: Lake, source: Source, first: datetime, second: datetime) -> DataFrame:
+    """Account for each delivered file over two cleaning runs, by their ledgers and stored rows.
+
+    ``first_outcome`` is 'read', 'unreadable' or, if the first run did not know the file, 'absent'.
+    ``records`` counts its JSON objects, and ``kept_after_*`` the cleaned rows that come from it.
+    """
+
+    def per_file(rows: DataFrame, name: str) -> DataFrame:
+        by_file = rows.groupBy(F.col("line_id.delivery").alias("file_key"))
+        return by_file.agg(F.count("*").alias(name))
+
+    records = cleaning.station_records(lake.raw_lines(source), ["station_id"])
+    account = lake.ledger(source, second).select("file_key")
+    for figures in (
+        lake.ledger(source, first).selectExpr("file_key", "outcome AS first_outcome"),
+        per_file(records, "records"),
+        per_file(lake.traced_run(source, first), "kept_after_first"),
+        per_file(lake.traced_run(source, second), "kept_after_second"),
+    ):
+        account = account.join(figures, "file_key", "left")
+    return account.fillna(0).fillna("absent")
+
+
 def cleaning_balance(station_lines: DataFrame, weather_lines: DataFrame) -> DataFrame:
     """Account for every row of a cleaning run, per source, parsing each line once."""
     stations = cleaning.flatten_station_lines(

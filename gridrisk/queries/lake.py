@@ -24,7 +24,7 @@ from gridrisk.plans import (
 from gridrisk.queries import inputs
 from gridrisk.queries.inputs import RUN_AT
 from gridrisk.schemas import ZONE_KEY
-from gridrisk.session import literal_rows, materialize, run_together, work_folder
+from gridrisk.session import literal_rows, run_together, store, work_folder
 from gridrisk.sources import json_export
 from gridrisk.sources.lake import (
     STATION_SOURCE,
@@ -171,7 +171,7 @@ def silver_weather_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def connection_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each connection's versions, with their validity periods, from all runs' snapshots."""
     station_runs = read_table(spark, data_dir, "station_runs")
-    return materialize(versions.condense_runs(station_runs), "versions")
+    return store(versions.condense_runs(station_runs), work_folder(spark, "versions"))
 
 
 def connection_close_out(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
+_SEPARATOR = "\0"
+
 
 class Files:
     """Small state files, and output folders that count only once they are complete."""
@@ -29,7 +31,18 @@ class Files:
     def glob(self, pattern: str) -> list[str]:
         """List the paths that match a pattern, in text order."""
         store, target = self._locate(pattern)
-        return sorted(found.getPath().toString() for found in store.globStatus(target) or ())
+        if not (found := store.globStatus(target)):
+            return []
+        # Fetching the paths one by one would take three calls into the JVM for each.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString(_SEPARATOR)
+        return sorted(joined.split(_SEPARATOR))
+
+    def extent(self, path: str) -> tuple[int, int]:
+        """Return the bytes and the number of files in or under a path."""
+        store, target = self._locate(path)
+        summary = store.getContentSummary(target)
+        return summary.getLength(), summary.getFileCount()
 
     def last_number(self, prefix: str) -> int:
         """Return the greatest n for which the path ``<prefix><n>`` exists, or 0 if none does."""

@@ -6,29 +6,28 @@
     <raw>/ev/2026/02/28/*.json                          files that other tools deliver
     <raw>/state/*.json                                  watermarks
     <cleaned>/ev/2026/03/01/run-000000/part-*.parquet
+    <cleaned>/ledger/ev/2026/03/01/run-000000/          the raw files that a run covers
 
 A run's folder is read only once it is complete, and is never written again after that.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime
 from typing import NamedTuple
-from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridrisk import schemas
-from gridrisk.session import literal_rows
+from gridrisk.session import literal_rows, run_together
 from gridrisk.sources.files import Files
+from gridrisk.sources.raw_files import ARRIVAL, RawFolder, arrival, paths_of
 from gridrisk.sources.watermarks import Watermark, parse_watermark
 
-# The first member of a landed station record: its place in the listing it came from.
-POSITION_MEMBER = "_feed_pos"
-
 _RUN_FOLDER = "%Y/%m/%d/run-%H%M%S"
 _ANY_RUN = "run-" + "[0-9]" * 6
+_LEDGER = "file_key string, size bigint, in_archive boolean, outcome string"
 
 
 class Source(NamedTuple):
@@ -46,6 +45,17 @@ WEATHER_SOURCE = Source("weather", "weather", "state/weather_last_ingestion.json
 SOURCES = (STATION_SOURCE, WEATHER_SOURCE)
 
 
+class Intake(NamedTuple):
+    """A cleaning run's input: lines to parse, rows to carry over, and the files behind both."""
+
+    source: Source
+    run_at: datetime
+    lines: DataFrame
+    carried: DataFrame
+    files: DataFrame
+    skipped: list[str]
+
+
 def both_sources(stations: DataFrame, weather: DataFrame) -> DataFrame:
     """Stack rows of both sources, told apart by a first column, ``source``."""
     upper = stations.selectExpr(f"'{STATION_SOURCE.name}' AS source", "*")
@@ -74,7 +84,7 @@ class Lake:
 
     ``archives`` may name, per source, a Parquet table of older raw lines. Its lines belong to the
     raw layer without being copied, and count as having arrived before every file. A raw file that
-    cannot be read fails the job, unless ``skip_unreadable`` is set.
+    cannot be read fails the job, unless ``skip_unreadable`` is set; then it gives no line at all.
     """
 
     def __init__(
@@ -87,7 +97,7 @@ class Lake:
     ):
         self.spark, self.raw, self.cleaned = spark, raw, cleaned
         self._archives = archives or {}
-        self._skip_unreadable = skip_unreadable
+        self.skip_unreadable = skip_unreadable
         self._files = Files(spark)
 
     def watermark(self, source: Source) -> Watermark:
@@ -107,22 +117,63 @@ class Lake:
         writer = records.write.format("json").option("ignoreNullFields", False)
         self._files.write_once(writer, _run_folder(self.raw, source, run_at))
 
+    def raw_files(self, source: Source, day: date | None = None) -> DataFrame:
+        """List a source's '.json' files, one date's or all, without those of unfinished runs."""
+        is_landed = self._is_landed(source)
+        return self._folder(source, day).listing().where(is_landed)
+
     def raw_lines(self, source: Source, day: date | None = None) -> DataFrame:
         """Read the lines of a source's '.json' files: one date's, or all with the archive.
 
         ``line_id`` is a struct here. It sorts in order of arrival: by file or run, then by place.
         """
-        if day is not None:
-            return self._file_lines(source, date_folder(source, day))
-        files = self._file_lines(source, source.folder)
-        if source not in self._archives:
-            return files
-        archive = self.spark.read.schema(schemas.RAW_LINES).parquet(self._archives[source])
-        return _before_all_files(archive).union(files)
-
-    def raw_lines_since(self, source: Source, day: date) -> DataFrame:
-        """Like ``raw_lines``, for a date and all later ones; earlier files are not opened."""
-        return self._file_lines(source, source.folder, first_key=date_folder(source, day))
+        if self.skip_unreadable:
+            lines = self.lines_of(source, self.raw_files(source, day))
+        else:
+            is_landed = self._is_landed(source)
+            lines = self._folder(source, day).lines().where(is_landed)
+        if day is None and source in self._archives:
+            return self._archived_lines([self._archives[source]]).union(lines)
+        return lines
+
+    def lines_of(self, source: Source, files: DataFrame) -> DataFrame:
+        """Like ``raw_lines``, for a part of ``raw_files``; other files are not opened."""
+        return self._readable_lines(source, files)[0]
+
+    def intake(self, source: Source, run_at: datetime, incremental: bool) -> Intake:
+        """Choose a run's input: everything, or the last run's rows and the files that they lack.
+
+        A file counts as new if the last run's ledger does not have it as read at its present size.
+        """
+        files = self.raw_files(source).withColumn("in_archive", F.lit(False))
+        if source in self._archives:
+            parent, _, name = self._files.absolute(self._archives[source]).rpartition("/")
+            parts = RawFolder(self.spark, parent, name, "*").listing()
+            files = files.union(parts.withColumn("in_archive", F.lit(True)))
+
+        previous = self._last_accounted_run(source, run_at) if incremental else None
+        new, carried = files, self.traced_run(source, previous)
+        if previous is not None:
+            taken = self.ledger(source, previous).where("outcome = 'read'")
+            new = files.join(taken, ["file_key", "size", "in_archive"], "left_anti")
+        elif not self.skip_unreadable:
+            return Intake(source, run_at, self.raw_lines(source), carried, files, [])
+        lines, skipped = self._readable_lines(source, new.where("NOT in_archive"))
+        if parts := paths_of(new.where("in_archive")):
+            lines = self._archived_lines(parts).union(lines)
+        return Intake(source, run_at, lines, carried, files, skipped)
+
+    def ledger(self, source: Source, run_at: datetime) -> DataFrame:
+        """List the files that a cleaning run knew, with the ``outcome`` 'read' or 'unreadable'."""
+        return self.spark.read.schema(_LEDGER).parquet(self._ledger_folder(source, run_at))
+
+    def store_ledger(self, intake: Intake) -> None:
+        """Record the files of an intake, in place of those of an earlier attempt at its run."""
+        outcome = F.when(F.col("file_key").isin(intake.skipped), "unreadable").otherwise("read")
+        ledger = intake.files.drop("uri").withColumn("outcome", outcome)
+        folder = self._ledger_folder(intake.source, intake.run_at)
+        self._files.set_aside(folder)
+        self._files.write_once(ledger.hint("rebalance").write.format("parquet"), folder)
 
     def finished_cleanings(self, source: Source) -> list[datetime]:
         """List the runs whose cleaned rows are completely written, oldest first."""
@@ -132,11 +183,16 @@ class Lake:
         """Whether the cleaned rows of this run are completely written."""
         return self._files.is_complete(_run_folder(self.cleaned, source, run_at))
 
-    def store_cleaned(self, source: Source, rows: DataFrame, run_at: datetime) -> None:
-        """Write a run's cleaned rows, stamped with ``run_at``, in its date folder."""
-        stamped = schemas.conform(rows, source.cleaned_schema).withColumn("run_at", F.lit(run_at))
-        folder = _run_folder(self.cleaned, source, run_at)
-        self._files.write_once(stamped.write.format("parquet"), folder)
+    def store_cleaned(self, intake: Intake, rows: DataFrame) -> None:
+        """Write a run's rows, with ``run_at`` and their ``line_id``, and its ledger of files."""
+        source, run_at = intake.source, intake.run_at
+        columns = schemas.conform(rows, source.cleaned_schema).columns
+        stamped = rows.selectExpr(*columns, "line_id").withColumn("run_at", F.lit(run_at))
+        writer, folder = stamped.write.format("parquet"), _run_folder(self.cleaned, source, run_at)
+        # These rows must never be found together with the ledger of an earlier attempt.
+        self._files.set_aside(self._ledger_folder(source, run_at))
+        writes = [lambda: self._files.write_once(writer, folder), lambda: self.store_ledger(intake)]
+        run_together(self.spark, writes)
 
     def cleaned_runs(self, source: Source, day: date | None = None) -> DataFrame:
         """Read the cleaned rows of one date, or of all dates, with their ``run_at``."""
@@ -152,63 +208,44 @@ class Lake:
         folder = _run_folder(self.cleaned, source, run_at)
         return self.spark.read.schema(source.cleaned_schema).parquet(folder)
 
+    def traced_run(self, source: Source, run_at: datetime | None) -> DataFrame:
+        """Read a run's cleaned rows with the ``line_id`` of each; none if it has stored none."""
+        schema = StructType([*source.cleaned_schema, *StructType.fromDDL(f"line_id {ARRIVAL}")])
+        if run_at is None or not self.has_cleaned(source, run_at):
+            return literal_rows(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(_run_folder(self.cleaned, source, run_at))
+
     def _complete_runs(self, layer: str, source: Source) -> list[datetime]:
         folders = self._files.complete_folders(f"{layer}/{source.folder}/*/*/*/{_ANY_RUN}")
         names = ("/".join(folder.split("/")[-4:]) for folder in folders)
         return [datetime.strptime(name, _RUN_FOLDER).replace(tzinfo=UTC) for name in names]
 
-    def _file_lines(self, source: Source, prefix: str, first_key: str = "") -> DataFrame:
-        folder = f"{self.raw}/{prefix}"
-        if not self._files.exists(folder):
-            return _before_all_files(literal_rows(self.spark, [], schemas.RAW_LINES))
-        # The complete runs are listed before the files, so a run that ends in between is left out.
+    def _last_accounted_run(self, source: Source, before: datetime) -> datetime | None:
+        with_ledger = set(self._complete_runs(f"{self.cleaned}/ledger", source))
+        runs = with_ledger.intersection(self.finished_cleanings(source))
+        return max((run for run in runs if run < before), default=None)
+
+    def _ledger_folder(self, source: Source, run_at: datetime) -> str:
+        return _run_folder(f"{self.cleaned}/ledger", source, run_at)
+
+    def _folder(self, source: Source, day: date | None = None) -> RawFolder:
+        return RawFolder(self.spark, self.raw, date_folder(source, day) if day else source.folder)
+
+    def _is_landed(self, source: Source) -> Column:
+        """Call this before listing the files, so that a run that ends in between is left out."""
         complete = [f"{run_at:{_RUN_FOLDER}}" for run_at in self.landed_runs(source)]
-        reader = self.spark.read.option("ignoreCorruptFiles", self._skip_unreadable)
-        texts = reader.text(folder, pathGlobFilter="*.json", recursiveFileLookup=True)
-
-        path = F.col("_metadata.file_path")
-        run = F.regexp_extract(path, r"(\d{4}/\d\d/\d\d/run-\d{6})/[^/]+$", 1)
-        depth = urlparse(self._files.absolute(self.raw)).path.rstrip("/").count("/")
-        file_key = F.regexp_extract(path, rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/(.*)", 1)
-        listed_at = F.regexp_extract("value", rf'^\{{"{POSITION_MEMBER}":(-?\d+)', 1)
-        arrival = F.when(
-            listed_at == "",
-            _arrival(file_key, F.col("_metadata.file_block_start"), F.col("row")),
-        ).otherwise(_arrival(F.substring_index(file_key, "/part-", 1), listed_at, F.col("row")))
-        return (
-            texts.where(run.isin("", *complete) & (file_key >= first_key))
-            .select("value", "_metadata", F.monotonically_increasing_id().alias("row"))
-            .select(
-                arrival.alias("line_id"),
-                file_key.alias("file_key"),
-                _landing_time(file_key).alias("landed_at"),
-                F.col("value").alias("raw_text"),
-            )
-        )
-
-
-def _before_all_files(archive: DataFrame) -> DataFrame:
-    arrival = _arrival(F.lit(""), F.col("line_id"), F.lit(0))
-    return archive.selectExpr(*schemas.RAW_LINES.names).withColumn("line_id", arrival)
-
-
-def _arrival(delivery: Column, position: Column, row: Column) -> Column:
-    place = F.struct(delivery, position, row)
-    return place.cast("struct<delivery: string, position: bigint, row: bigint>")
-
-
-def _landing_time(file_key: Column) -> Column:
-    """A run's time; for a delivered file, when it was written, kept within its folder's date."""
-
-    def spelled(pattern: str, iso_time: str) -> Column:
-        dated = rf"^[^/]+/(\d{{4}})/(\d\d)/(\d\d)/{pattern}$"
-        return F.regexp_replace(file_key, dated, f"$1-$2-$3T{iso_time}Z").try_cast("timestamp")
-
-    written = F.greatest("_metadata.file_modification_time", spelled(".*", "00:00:00"))
-    return F.coalesce(
-        spelled(r"run-(\d\d)(\d\d)(\d\d)/.*", "$4:$5:$6"),
-        F.least(written, spelled(".*", "23:59:59")),
-    )
+        run = F.regexp_extract("file_key", r"(\d{4}/\d\d/\d\d/run-\d{6})/[^/]+$", 1)
+        return run.isin("", *complete)
+
+    def _readable_lines(self, source: Source, files: DataFrame) -> tuple[DataFrame, list[str]]:
+        folder = self._folder(source)
+        skipped = folder.unreadable(files) if self.skip_unreadable else []
+        return folder.lines(files.where(~F.col("file_key").isin(skipped))), skipped
+
+    def _archived_lines(self, paths: Sequence[str]) -> DataFrame:
+        archive = self.spark.read.schema(schemas.RAW_LINES).parquet(*paths)
+        before_all_files = arrival(F.lit(""), F.col("line_id"), F.lit(0))
+        return archive.selectExpr(*schemas.RAW_LINES.names).withColumn("line_id", before_all_files)
 
 
 def _run_folder(layer: str, source: Source, run_at: datetime) -> str:

@@ -130,6 +130,56 @@ def test_an_incremental_run_parses_only_recent_files_and_equals_a_full_one(lake)
     assert values(results[0]) == values(results[1]) == values(results[2])
 
 
+def test_a_late_file_in_an_old_folder_is_cleaned_and_archived(spark, lake, tmp_path):
+    target = str(tmp_path / "archive")
+    deliver(lake, "ev/2026/02/05/b.json", station_record(1, UUID="stored"))
+    silver.clean_stations(lake, at(6), incremental=True)
+    archive.archive_new_files(lake, STATION_SOURCE, target)
+    late = [station_record(number, UUID="late") for number in (1, 2)]
+    deliver(lake, "ev/2026/02/01/50% a+b [é].json", *late)
+    deliver(lake, "ev/2026/02/05/a.json", station_record(3, UUID="same date"))
+
+    assert silver.clean_stations(lake, at(7), incremental=True)["records"] == 3
+    cleaned = lake.cleaned_run(STATION_SOURCE, at(7))
+    assert values(cleaned, "station_id", "uuid") == [(1, "stored"), (2, "late"), (3, "same date")]
+    for _ in range(2):
+        archive.archive_new_files(lake, STATION_SOURCE, target)
+        ids = values(archive.read_archive(spark, target), "line_id")
+        assert len(ids) == len(set(ids)) == 4
+
+
+def test_a_file_that_fails_half_way_gives_no_row_and_is_taken_next_time(spark, lake):
+    listing = feed(spark, *((number, number, None, "US") for number in range(5000)))
+    ingestion.ingest_stations(lake, listing.coalesce(1), at(1))
+    deliver(lake, "ev/2026/02/02/a.json", "\ufeff" + json.dumps(station_record(-1)) + "\r", "")
+    deliver(lake, "ev/2026/02/02/empty.json")
+    # The damage is made up for the test: the end of the file no longer matches its checksum.
+    [damaged] = Path(lake.raw, "ev/2026/02/01").rglob("*.json")
+    sound = damaged.read_text()
+    damaged.write_text(sound[:-50] + sound[-50:].swapcase())
+
+    tolerant = Lake(spark, lake.raw, lake.cleaned, skip_unreadable=True)
+    report = silver.clean_stations(tolerant, at(3), incremental=True)
+    assert report["rows_out"] == 1
+    assert report["skipped_files"] == [str(damaged.relative_to(lake.raw))]
+    damaged.write_text(sound)
+    for day, records in ((4, 5000), (5, 0)):
+        report = silver.clean_stations(tolerant, at(day), incremental=True)
+        assert (report["records"], report["rows_out"]) == (records, 5001)
+
+
+def test_known_zones_keep_vacated_ones_without_reading_old_runs_again(lake):
+    for day in (1, 2):
+        place = {"Latitude": day, "Longitude": 0}
+        deliver(lake, f"ev/2026/02/0{day}/a.json", station_record(1, at(day), AddressInfo=place))
+        silver.clean_stations(lake, at(day))
+        zones = ingestion.known_zones(lake, at(day))
+        # The damage is made up for the test: any later read of this run would fail.
+        for part in Path(lake.cleaned, "ev").rglob("*.parquet"):
+            part.write_bytes(b"unreadable")
+    assert values(zones) == [(1.0, 0.0), (2.0, 0.0)]
+
+
 def test_an_unreadable_file_fails_the_job_unless_it_is_skipped_or_not_needed(spark, lake):
     for day in (1, 2):
         ingestion.ingest_stations(lake, feed(spark, (day, day, at(day), "US")), at(day))
@@ -139,7 +189,7 @@ def test_an_unreadable_file_fails_the_job_unless_it_is_skipped_or_not_needed(spa
 
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         lake.raw_lines(STATION_SOURCE).count()
-    assert lake.raw_lines_since(STATION_SOURCE, date(2026, 2, 2)).count() == 1
+    assert lake.raw_lines(STATION_SOURCE, date(2026, 2, 2)).count() == 1
     tolerant = Lake(spark, lake.raw, lake.cleaned, skip_unreadable=True)
     assert tolerant.raw_lines(STATION_SOURCE).count() == 1
 
