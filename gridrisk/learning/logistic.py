@@ -1,18 +1,19 @@
 """Logistic regression on features that each take only a few values.
 
-Cases with equal features are interchangeable, so one distributed count per combination holds all
-that the fit needs. That replaces a pass over the data per optimizer step by a single pass.
+Cases with equal features are interchangeable, so one pass counts them per combination, and each
+step of the optimizer sums its loss, gradient and curvature over those counts alone.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.session import literal_rows
+from gridrisk.session import literal_rows, materialize, runs_in_tasks
 
-MAX_COMBINATIONS = 100_000
 MODEL_SCHEMA = "term string, cases bigint, weight double"
 
 
@@ -22,18 +23,11 @@ def fit_logistic(cases: DataFrame, terms: Mapping[str, str], label: str) -> Data
     ``terms`` maps names to SQL expressions. Returns one row per term: its weight, and the number
     of cases in which it is not zero.
     """
-    counts = (
-        cases.groupBy(*(_value(expression).alias(name) for name, expression in terms.items()))
-        .agg(F.count("*"), F.count_if(label))
-        .limit(MAX_COMBINATIONS + 1)
-        .collect()
-    )
-    if len(counts) > MAX_COMBINATIONS:
-        raise ValueError("The terms take too many distinct values; put them into bins.")
-    table = np.array(sorted(counts), dtype=float).reshape(-1, len(terms) + 2)
-    features, totals, positives = table[:, :-2], table[:, -2], table[:, -1]
-    active = (totals @ (features != 0)).astype(int).tolist()
-    weights = _newton(features, totals, positives).tolist()
+    values = (_value(term).alias(f"x{place}") for place, term in enumerate(terms.values()))
+    counts = cases.groupBy(*values).agg(F.count("*").alias("n"), F.count_if(label).alias("hits"))
+    counts = materialize(counts, "combinations")
+    sums = (f"coalesce(sum(n) FILTER (WHERE x{place} != 0), 0)" for place in range(len(terms)))
+    active, weights = counts.selectExpr(*sums).first(), _newton(counts, len(terms)).tolist()
     return literal_rows(cases.sparkSession, zip(terms, active, weights), MODEL_SCHEMA)
 
 
@@ -62,22 +56,40 @@ def _value(expression: str) -> Column:
     return F.expr(f"coalesce(CAST({expression} AS double), 0D)")
 
 
-def _newton(features: np.ndarray, totals: np.ndarray, positives: np.ndarray) -> np.ndarray:
+def _newton(counts: DataFrame, size: int) -> np.ndarray:
     """Newton's method with step halving. The penalty makes the minimum unique and finite."""
 
-    def loss(weights: np.ndarray) -> float:
-        log_odds = features @ weights
-        return totals @ np.logaddexp(0, log_odds) - positives @ log_odds + weights @ weights / 2
-
-    weights = np.zeros(features.shape[1])
-    for _ in range(200):
-        chance = np.exp(-np.logaddexp(0, -features @ weights))
-        gradient = features.T @ (totals * chance - positives) + weights
-        curvature = (features.T * totals * chance * (1 - chance)) @ features + np.eye(len(weights))
-        step = np.linalg.solve(curvature, gradient)
-        while loss(weights - step) > loss(weights):
+    def measure(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        parts = counts.mapInArrow(partial(_partial_sums, weights), "place bigint, part double")
+        totals = dict(parts.groupBy("place").sum("part").collect())
+        sums = np.array([totals.get(place, 0.0) for place in range(1 + size + size**2)])
+        gradient, curvature = sums[1 : 1 + size], sums[1 + size :].reshape(size, size)
+        step = np.linalg.solve(curvature + np.eye(size), gradient + weights)
+        return sums[0] + weights @ weights / 2, step
+
+    weights = np.zeros(size)
+    loss, step = measure(weights)
+    while np.abs(step).max() > 1e-6:
+        next_loss, next_step = measure(weights - step)
+        if next_loss > loss:
             step /= 2
-        weights = weights - step
-        if np.abs(step).max() < 1e-10:
-            break
-    return weights
+        else:
+            weights, loss, step = weights - step, next_loss, next_step
+    return weights - step
+
+
+@runs_in_tasks
+def _partial_sums(
+    weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Give each batch's loss, gradient and curvature, laid out in a row."""
+    for batch in batches:
+        table = np.column_stack(batch.columns)
+        features, totals, positives = table[:, :-2], table[:, -2], table[:, -1]
+        log_odds = features @ weights
+        chance = np.exp(-np.logaddexp(0, -log_odds))
+        loss = totals @ np.logaddexp(0, log_odds) - positives @ log_odds
+        gradient = features.T @ (totals * chance - positives)
+        curvature = (features.T * totals * chance * (1 - chance)) @ features
+        sums = np.concatenate([[loss], gradient, curvature.ravel()])
+        yield pa.record_batch({"place": np.arange(len(sums)), "part": sums})

@@ -28,7 +28,7 @@ KINDS = (
 )
 FOLDS = 5
 # A kind's median is trusted if it rests on many labels, or on a few that agree.
-_IS_TRUSTED = "sum(count) >= 30 OR (sum(count) >= 3 AND max(label) <= 1.25 * min(label))"
+_IS_TRUSTED = "count(*) >= 30 OR (count(*) >= 3 AND max(power_kw) <= 1.25 * min(power_kw))"
 _BASELINE = KINDS.index(("level_id",))
 
 
@@ -39,28 +39,23 @@ def estimate_power(connections: DataFrame) -> DataFrame:
     rows = rows.withColumn("fold", _fold(rows)).withColumn("profile", _text_of(features))
     kinds = F.posexplode(F.array(*map(_text_of, KINDS))).alias("breadth", "kind")
 
-    # Labels keep four significant digits, which bounds the distinct values behind each median.
-    histogram = (
-        rows.where("power_kw > 0")
-        .groupBy("fold", *features, "power_kw")
-        .count()
-        .withColumn("label", F.format_string("%.3e", "power_kw").cast("double"))
-    )
+    # The median comes from a mergeable sketch, so it is a real label found in bounded memory.
     medians = (
-        histogram.select(kinds, "label", "count", "fold")
+        rows.where("power_kw > 0")
+        .select(kinds, "power_kw", "fold")
         .withColumn("fold", F.expr(f"explode(array_remove(sequence(0, {FOLDS}), fold))"))
         .groupBy("fold", "breadth", "kind")
         .agg(
-            F.expr("percentile(label, 0.5, count) AS median"),
+            F.percentile_approx("power_kw", 0.5, 2_000).alias("median"),
             F.expr(f"{_IS_TRUSTED} AS is_trusted"),
         )
     )
+    profiles = materialize(rows.select("fold", *features).distinct(), "profiles")
+    questions = profiles.select("fold", _text_of(features).alias("profile"), kinds)
     is_usable = f"is_trusted OR breadth = {len(KINDS) - 1}"
     estimates = (
-        rows.select("fold", *features)
-        .distinct()
-        .select("fold", _text_of(features).alias("profile"), kinds)
-        .join(medians, ["fold", "breadth", "kind"])
+        lookup_join(questions, materialize(medians, "medians"), medians.columns[:3], ["profile"])
+        .where("median IS NOT NULL")
         .groupBy("fold", "profile")
         .agg(
             F.expr(f"min_by(median, breadth) FILTER (WHERE {is_usable}) AS predicted_kw"),
@@ -97,7 +92,7 @@ def _fold(rows: DataFrame) -> Column:
     """Deal stations into folds. One rated station gets its own, so no fold holds all of several."""
     first_rated = rows.where("power_kw > 0").agg(F.min("station_id")).first()[0]
     by_hash = F.pmod(F.xxhash64("station_id"), F.lit(FOLDS)).cast("int")
-    return F.when(F.col("station_id") == first_rated, FOLDS).otherwise(by_hash)
+    return F.when(F.col("station_id").eqNullSafe(first_rated), FOLDS).otherwise(by_hash)
 
 
 def _text_of(columns: Sequence[str]) -> Column:

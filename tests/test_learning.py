@@ -154,3 +154,16 @@ def test_request_points_for_few_positions_or_positions_on_one_line(spark):
     assert request_points.place_centres(places, 6) == sorted(set(rows))
     centres = sorted(request_points.place_centres(places, 3))
     assert np.allclose(centres, [(0.5, 5), (10.5, 5), (20.5, 5)])
+
+
+def test_the_labels_of_a_station_without_id_serve_all_others_unrounded(spark):
+    rows = [{"station_id": None, "power_kw": 22.123456}, *({"station_id": n} for n in range(20))]
+    estimated = power.estimate_power(stations(spark, rows))
+    assert values(estimated, "predicted_kw") == [22.123456] * 20 + [None]
+
+
+def test_a_term_may_take_any_number_of_values(spark):
+    cases = spark.range(150_000).selectExpr("id / 75000 - 1 AS x", "pmod(hash(id), 1000) AS draw")
+    cases = cases.selectExpr("x", "draw < 1000 / (1 + exp(-2 * x)) AS y")
+    model = logistic.fit_logistic(cases, {"x": "x"}, "y")
+    assert values(model, "weight") == [pytest.approx(2, 0.03)]
