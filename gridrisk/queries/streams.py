@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridrisk.plans.models import CONDITION_COLUMNS, STATUS_COLUMNS
 from gridrisk.queries import inputs
-from gridrisk.session import work_folder
-from gridrisk.sources.tables import read_table
+from gridrisk.schemas import RAW_LINES
+from gridrisk.session import tuned, work_folder
+from gridrisk.sources.tables import table_path
 from gridrisk.streaming.job import StreamJob
 from gridrisk.streaming.risk import LiveRisk, StatusHistory
 from gridrisk.streaming.stations import OutageAlerts, StationRows, StationUpsert
@@ -72,5 +73,6 @@ def stream_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replayed(job: StreamJob, data_dir: str, *line_tables: str) -> DataFrame:
-    job.replay([read_table(job.spark, data_dir, name) for name in line_tables], "line_id")
+    tuned(job.spark)
+    job.replay_folders([table_path(data_dir, name) for name in line_tables], RAW_LINES, "line_id")
     return job.result()

@@ -1,5 +1,7 @@
 """Parquet tables written in numbered batches, which makes every write safe to repeat."""
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +13,11 @@ from gridrisk.operators.latest import first_per_key
 from gridrisk.session import literal_rows
 from gridrisk.sources.files import Files
 
+# Sub-folders of batches, each named by its batch and its value.
+Parts = list[tuple[int, str]]
+
+_BUCKET = "bucket"
+
 
 class Batches:
     """Folders ``batch=<number>`` under one root. Each is written once and read only if complete."""
@@ -44,7 +51,7 @@ class Batches:
         self.files.write_once(writer, self.path(number))
         return number
 
-    def partitions(self, name: str) -> list[tuple[int, str]]:
+    def partitions(self, name: str) -> Parts:
         """List (batch, value) for the ``name=<value>`` sub-folders of the complete batches."""
         complete = set(self.numbers())
         paths = self.files.glob(f"{self.root}/batch=*/{name}=*")
@@ -76,9 +83,12 @@ class Batches:
 class KeyedTable:
     """One row per key, kept current by upserts that cost as much as their own rows.
 
-    An upsert only appends its rows. A read picks each key's first row in ``order``, with the later
-    batch winning a tie. Once ``max_batches`` batches have piled up, that choice is saved as a
-    snapshot, and reads start from there.
+    Rows lie in ``buckets`` folders by a hash of ``bucket_by``, a part of the key, so a read of some
+    keys opens only their buckets. An upsert only appends its rows. A read picks each key's first
+    row in ``order``, with the later batch winning a tie. Once ``max_batches`` batches have piled up
+    in a bucket, that choice is saved as the bucket's snapshot. Buckets take turns at this, so no
+    upsert rewrites the whole table. A table keeps the buckets that it was created with, by
+    default one per core of the cluster.
     """
 
     def __init__(
@@ -89,48 +99,84 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[Column] = (),
         max_batches: int = 16,
+        buckets: int | None = None,
+        bucket_by: Sequence[str] | None = None,
     ):
         self._changes = Batches(spark, f"{root}/changes", schema)
         self._snapshots = Batches(spark, f"{root}/snapshots", schema)
         self._keys, self._order, self._max_batches = keys, order, max_batches
+        files, setting = self._changes.files, f"{root}/buckets"
+        if not files.exists(setting):
+            files.write_text(setting, str(buckets or spark.sparkContext.defaultParallelism))
+        self._buckets = int(files.read_text(setting))
+        self._bucket = F.pmod(F.xxhash64(*bucket_by or keys), F.lit(self._buckets))
 
     def upsert(self, rows: DataFrame, number: int | None = None) -> None:
         """Offer at most one row per key. Offering a numbered batch again does nothing."""
-        self._changes.write(rows, number)
-        _, later = self._live_batches()
-        if len(later) >= self._max_batches:
-            self._snapshots.write(self.read(), later[-1])
+        number = self._write(self._changes, rows, number)
+        piled = Counter(bucket for _, bucket in self._live_parts()[1])
+        turn = piled.most_common(math.ceil(self._buckets / self._max_batches))
+        if due := {bucket for bucket, batches in turn if batches >= self._max_batches}:
+            self._write(self._snapshots, self._current(*self._live_parts(due)), number)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """Return the current row of every key, or only of the keys that occur in ``only``."""
-        snapshot, later = self._live_batches()
-        rows = self._stored(snapshot, later)
-        if only is not None:
-            wanted = only.select(*self._keys).distinct()
-            rows = join_nulls_equal(rows, wanted, self._keys, "left_semi")
-        if len(snapshot) + len(later) > 1:
-            rows = first_per_key(rows, self._keys, [*self._order, F.desc("batch")])
-        return rows.drop("batch")
+        return self._current(*self._live_parts(self._buckets_of(only)), only)
 
     def offered(self, number: int) -> DataFrame:
         """Return the rows of one upsert, whether they won or lost."""
         return self._changes.read([number])
 
-    def candidates(self) -> DataFrame:
-        """Return the stored rows among which a read chooses. This is a plain scan."""
-        return self._stored(*self._live_batches()).drop("batch")
+    def candidates(self, near: DataFrame | None = None) -> DataFrame:
+        """Scan the rows among which a read chooses: all, or those in the buckets of ``near``."""
+        return self._stored(*self._live_parts(self._buckets_of(near))).drop("batch")
 
     def superseded_folders(self) -> list[str]:
-        """List the folders that the newest snapshot has made unnecessary."""
-        newest = max(self._snapshots.numbers(), default=-1)
-        kinds = (self._changes, self._snapshots)
-        return [kind.path(number) for kind in kinds for number in kind.numbers() if number < newest]
-
-    def _stored(self, snapshot: list[int], later: list[int]) -> DataFrame:
-        rows = self._changes.read_numbered(later)
-        return rows.union(self._snapshots.read_numbered(snapshot)) if snapshot else rows
-
-    def _live_batches(self) -> tuple[list[int], list[int]]:
-        """Return the newest snapshot, if there is one, and the batches that came after it."""
-        snapshot = self._snapshots.numbers()[-1:]
-        return snapshot, [n for n in self._changes.numbers() if n > max(snapshot, default=-1)]
+        """List the folders that the buckets' newest snapshots have made unnecessary."""
+        newest = self._newest_snapshots()
+        return [
+            f"{kind.path(batch)}/{_BUCKET}={bucket}"
+            for kind in (self._changes, self._snapshots)
+            for batch, bucket in kind.partitions(_BUCKET)
+            if batch < newest.get(bucket, -1)
+        ]
+
+    def _write(self, kind: Batches, rows: DataFrame, number: int | None) -> int:
+        gathered = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
+        return kind.write(gathered, number, **{_BUCKET: F.col(_BUCKET)})
+
+    def _buckets_of(self, rows: DataFrame | None) -> set[str] | None:
+        if rows is None:
+            return None
+        return {str(bucket) for (bucket,) in rows.select(self._bucket).distinct().collect()}
+
+    def _current(self, snapshots: Parts, later: Parts, only: DataFrame | None = None) -> DataFrame:
+        rows = self._stored(snapshots, later)
+        if only is not None:
+            wanted = only.select(*self._keys).distinct()
+            rows = join_nulls_equal(rows, wanted, self._keys, "left_semi")
+        buckets = [bucket for _, bucket in snapshots + later]
+        if len(set(buckets)) < len(buckets):
+            rows = first_per_key(rows, self._keys, [*self._order, F.desc("batch")])
+        return rows.drop("batch")
+
+    def _stored(self, snapshots: Parts, later: Parts) -> DataFrame:
+        rows = self._changes.read_partitions(_BUCKET, later)
+        if snapshots:
+            rows = rows.union(self._snapshots.read_partitions(_BUCKET, snapshots))
+        return rows
+
+    def _newest_snapshots(self) -> dict[str, int]:
+        return {bucket: batch for batch, bucket in self._snapshots.partitions(_BUCKET)}
+
+    def _live_parts(self, buckets: set[str] | None = None) -> tuple[Parts, Parts]:
+        """Return the newest snapshot of each bucket, and the batches that came after it."""
+        newest, wanted = self._newest_snapshots(), buckets
+        if buckets is None:
+            wanted = set(map(str, range(self._buckets)))
+        later = [
+            (batch, bucket)
+            for batch, bucket in self._changes.partitions(_BUCKET)
+            if bucket in wanted and batch > newest.get(bucket, -1)
+        ]
+        return [(newest[bucket], bucket) for bucket in sorted(wanted & newest.keys())], later

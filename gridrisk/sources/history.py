@@ -1,12 +1,14 @@
 """The stored status history: an append-only table with one folder per scoring date."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridrisk.functions.times import greatest_time, utc_date
-from gridrisk.schemas import HISTORY
+from gridrisk.functions.times import as_utc, greatest_time, utc_date
+from gridrisk.operators.joins import join_nulls_equal
+from gridrisk.schemas import CONNECTION_KEY, HISTORY
 from gridrisk.sources.batches import Batches
 
 
@@ -22,11 +24,11 @@ class HistoryTable:
         return self._batches.partitions("scored_date")
 
     def last_scored_at(self) -> datetime | None:
-        """Return the newest stored run. Appends only move forward, so one folder is scanned."""
-        newest = self.partitions()[-1:]
-        if not newest:
+        """Return the newest stored run. Only the folders of the last date are scanned."""
+        if not (folders := self.partitions()):
             return None
-        return greatest_time(self._batches.read_partitions("scored_date", newest), "scored_at")
+        last_date = max(day for _, day in folders)
+        return greatest_time(self._on_dates({last_date}), "scored_at")
 
     def append_newer(self, scored: DataFrame, several_runs: bool = False) -> None:
         """Append the rows scored after the newest stored run; an empty history takes all.
@@ -39,6 +41,19 @@ class HistoryTable:
             scored = scored.hint("rebalance", "scored_at")
         self._batches.write(scored, scored_date=utc_date("scored_at"))
 
+    def append_missing(self, scored: DataFrame, runs: Collection[datetime]) -> None:
+        """Append those rows of some runs, old or new, that are not stored under their key yet."""
+        key = [*CONNECTION_KEY, "scored_at"]
+        stored = self._on_dates({as_utc(run).date().isoformat() for run in runs}).select(*key)
+        missing = join_nulls_equal(scored, stored, key, "left_anti")
+        if len(runs) > 1:
+            missing = missing.hint("rebalance", "scored_at")
+        self._batches.write(missing, scored_date=utc_date("scored_at"))
+
     def read(self) -> DataFrame:
         """Return the whole history."""
         return self._batches.read()
+
+    def _on_dates(self, dates: Collection[str]) -> DataFrame:
+        folders = [(batch, day) for batch, day in self.partitions() if day in dates]
+        return self._batches.read_partitions("scored_date", folders)

@@ -9,22 +9,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from gridrisk.session import fine_splits, run_together
+from gridrisk.operators.skew import estimated_bytes
+from gridrisk.session import run_together
+from gridrisk.sources.files import Files
+
+# A micro-batch takes about this much of each input at most.
+BYTES_PER_BATCH = 16 << 30
+
+# A replay has at least this many batches, however small its input is.
+_LEAST_BATCHES = 3
 
 
 def follow(
-    spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int | None = None
+    spark: SparkSession, folder: str, schema: StructType, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """Read the Parquet files that appear in a folder as a stream, each file exactly once."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(folder)
+    # By default, Spark would pass over files that are a week older than the newest it has seen.
+    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 class StreamJob(ABC):
     """A streaming job whose progress, state and output are all kept under ``folder``."""
 
+    # Whether the job's result depends on its input arriving in order.
+    needs_order = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
@@ -46,30 +57,54 @@ class StreamJob(ABC):
         """Process whatever has landed since the last run, then stop."""
         self.start(*streams).awaitTermination()
 
-    def replay(self, tables: Sequence[DataFrame], order: str, deliveries: int = 3) -> None:
-        """Run the job over stored tables as if they arrived in ``order``, stopping in between.
+    def step(self, *streams: DataFrame) -> None:
+        """Process one micro-batch, then stop."""
+        query = self.start(*streams, every="365 days")
+        while not query.awaitTermination(1) and query.lastProgress is None:
+            pass
+        query.stop()
 
-        The rows are copied, unchanged, into an inbox. A folder whose files already lie in order of
-        arrival needs no copy: ``follow`` it with a limit on the bytes per batch.
+    def replay_folders(self, folders: Sequence[str], schema: StructType, order: str) -> None:
+        """Run the job over stored tables in several batches, with a restart on the way.
+
+        Tables of several files are followed where they lie, unless the job needs them in order.
+        """
+        sizes, file_counts = zip(*map(Files(self.spark).extent, folders))
+        if self.needs_order or min(file_counts) <= _LEAST_BATCHES:
+            self.replay([self.spark.read.schema(schema).parquet(one) for one in folders], order)
+            return
+        limits = [min(BYTES_PER_BATCH, size // _LEAST_BATCHES) for size in sizes]
+        for run in (self.step, self.catch_up):
+            run(*(follow(self.spark, one, schema, limit) for one, limit in zip(folders, limits)))
+
+    def replay(self, tables: Sequence[DataFrame], order: str) -> None:
+        """Run the job over tables as if their rows arrived in ``order``, stopping in between.
+
+        One pass copies the rows, unchanged, into deliveries of about ``BYTES_PER_BATCH`` at most,
+        which are then moved into an inbox one at a time.
         """
-        inboxes = [f"{self.folder}/inbox-{number}" for number in range(len(tables))]
-        for parts in zip(*(_cut(table, order, deliveries) for table in tables)):
-            with fine_splits(self.spark):
-                run_together(
-                    self.spark,
-                    [partial(part.write.parquet, to, "append") for part, to in zip(parts, inboxes)],
-                )
-            self.catch_up(
-                *(follow(self.spark, inbox, table.schema) for inbox, table in zip(inboxes, tables))
-            )
-
-
-def _cut(table: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """Cut a table into consecutive parts of about equal size by a column that is never null."""
-    shares = [place / count for place in range(1, count + 1)]
-    ends = table.agg(F.percentile_approx(order, shares, 100)).first()[0] or [None] * count
-    parts, rest = [], table
-    for end in ends[:-1]:
-        parts.append(rest.where(F.col(order) <= end))
-        rest = table.where(F.col(order) > end)
-    return [*parts, rest]
+        files = Files(self.spark)
+        count = max(_LEAST_BATCHES, max(map(estimated_bytes, tables)) // BYTES_PER_BATCH + 1)
+        homes = [f"{self.folder}/scratch/input-{number}" for number in range(len(tables))]
+
+        def cut(table: DataFrame, home: str) -> None:
+            _in_deliveries(table, order, count).write.partitionBy("delivery").parquet(f"{home}/due")
+            files.make_folder(f"{home}/inbox")
+
+        run_together(self.spark, [partial(cut, *pair) for pair in zip(tables, homes)])
+        streams = [
+            follow(self.spark, f"{home}/inbox", table.schema, bytes_per_batch=2**62)
+            for table, home in zip(tables, homes)
+        ]
+        for name in (f"delivery={number}" for number in range(count)):
+            for home in homes:
+                files.publish(f"{home}/due/{name}", f"{home}/inbox/{name}")
+            self.catch_up(*streams)
+
+
+def _in_deliveries(table: DataFrame, order: str, count: int) -> DataFrame:
+    """Number consecutive parts of about equal size, by a column that is never null."""
+    shares = [place / count for place in range(1, count)]
+    ends = table.agg(F.percentile_approx(order, shares, 30 * count)).scalar()
+    delivery = F.size(F.filter("_ends", lambda end: end < F.col(order)))
+    return table.withColumn("_ends", ends).withColumn("delivery", delivery).drop("_ends")

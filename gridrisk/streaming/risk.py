@@ -6,10 +6,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridrisk.functions.scoring import ENERGY_RATE
 from gridrisk.functions.times import from_micros
+from gridrisk.functions.zones import in_a_zone
 from gridrisk.operators.joins import lookup_join
 from gridrisk.plans import cleaning, models
 from gridrisk.schemas import CONNECTION_KEY, READING_COLUMNS, ZONE_KEY, schema_of
-from gridrisk.session import run_together
+from gridrisk.session import cached, materialize, run_together
 from gridrisk.sources.batches import Batches, KeyedTable
 from gridrisk.sources.history import HistoryTable
 from gridrisk.sources.lake import both_sources
@@ -41,6 +42,11 @@ class LiveRisk(StreamJob):
             ZONE_KEY,
             cleaning.reading_precedence(),
         )
+        # Every zone in which a connection has been reported, to be found by the zone.
+        placed = [*ZONE_KEY, *CONNECTION_KEY]
+        self._places = KeyedTable(
+            spark, f"{folder}/places", schema_of(placed), placed, bucket_by=ZONE_KEY
+        )
         # A flagged connection stays as a hidden row, which overrides its earlier score.
         scored = schema_of([*_LIVE_COLUMNS, "data_quality_error"])
         self._risk = KeyedTable(spark, f"{folder}/risk", scored, CONNECTION_KEY)
@@ -59,23 +65,27 @@ class LiveRisk(StreamJob):
                 lambda: self._zones.upsert(cleaning.latest_readings(readings), number),
             ],
         )
-        scored = models.score_connections(
-            self._connections.read(only=self._affected_keys(number)),
-            self._zones.read().drop("line_id"),
-            energy_rate=self._energy_rate,
-            key_source=self._connections.candidates(),
+        reported = self._connections.offered(number)
+        with cached(self._affected_keys(reported, self._zones.offered(number))) as keys:
+            connections = materialize(self._connections.read(only=keys), "affected")
+        weather = self._zones.read(only=connections).drop("line_id")
+        scored = models.score_connections(connections, weather, energy_rate=self._energy_rate)
+        run_together(
+            lines.sparkSession,
+            [
+                lambda: self._risk.upsert(scored, number),
+                lambda: self._places.upsert(in_a_zone(reported), number),
+            ],
         )
-        self._risk.upsert(scored, number)
 
     def result(self) -> DataFrame:
         return self._risk.read().where("NOT data_quality_error").select(*_LIVE_COLUMNS)
 
-    def _affected_keys(self, number: int) -> DataFrame:
-        """Find the connections of a batch, and those with a stored row in one of its zones."""
-        zones = self._zones.offered(number).selectExpr(*ZONE_KEY, "true AS has_news")
-        stored = self._connections.candidates().select(*CONNECTION_KEY, *ZONE_KEY)
+    def _affected_keys(self, reported: DataFrame, readings: DataFrame) -> DataFrame:
+        """Find the connections of a batch, and those ever reported in one of its zones."""
+        zones = readings.selectExpr(*ZONE_KEY, "true AS has_news")
+        stored = self._places.candidates(near=zones)
         in_zones = lookup_join(stored, zones, ZONE_KEY, CONNECTION_KEY).where("has_news")
-        reported = self._connections.offered(number)
         return reported.select(*CONNECTION_KEY).union(in_zones.select(*CONNECTION_KEY))
 
 
@@ -83,9 +93,12 @@ class StatusHistory(StreamJob):
     """Builds the status history from two streams of cleaned runs, each arriving in run_at order.
 
     Rows wait in folders by run. A run is scored and appended once both streams have moved past it,
-    since only then is it certain which zones have no weather.
+    since only then is it certain which zones have no weather. Station rows that come after their
+    run was appended, as they may after ``finish``, are added by key; stored rows never change.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, folder: str, energy_rate: float = ENERGY_RATE):
         super().__init__(spark, folder)
         self._energy_rate = energy_rate
@@ -109,11 +122,10 @@ class StatusHistory(StreamJob):
             ],
         )
         newest = [
-            max((int(run) for _, run in side.partitions("run")), default=None)
+            max((int(run) for _, run in side.partitions("run")), default=float("-inf"))
             for side in (self._stations, self._weather)
         ]
-        if None not in newest:
-            self._append_runs(before=min(newest))
+        self._append_runs(before=min(newest))
 
     def finish(self) -> None:
         """Append the runs still waiting. Call this when both streams have delivered them whole."""
@@ -123,20 +135,21 @@ class StatusHistory(StreamJob):
         return self._history.read()
 
     def _append_runs(self, before: float) -> None:
-        last = self._history.last_scored_at()
-
-        def due(side: Batches) -> list[tuple[int, str]]:
-            return [
-                (batch, run)
-                for batch, run in side.partitions("run")
-                if int(run) < before and (last is None or from_micros(int(run)) > last)
-            ]
-
-        due_stations = due(self._stations)
-        if runs := {run for _, run in due_stations}:
+        files, receipts = self._stations.files, f"{self.folder}/appended"
+        done = {path.rpartition("/")[2] for path in files.glob(f"{receipts}/*")}
+        closed = {name.partition("_")[2] for name in done}
+        due = [
+            (batch, run)
+            for batch, run in self._stations.partitions("run")
+            if f"{batch}_{run}" not in done and (int(run) < before or run in closed)
+        ]
+        if runs := {run for _, run in due}:
+            weather = [folder for folder in self._weather.partitions("run") if folder[1] in runs]
             scored = models.status_history(
-                self._stations.read_partitions("run", due_stations),
-                self._weather.read_partitions("run", due(self._weather)),
+                self._stations.read_partitions("run", due),
+                self._weather.read_partitions("run", weather),
                 self._energy_rate,
             )
-            self._history.append_newer(scored, several_runs=len(runs) > 1)
+            self._history.append_missing(scored, [from_micros(int(run)) for run in runs])
+        for batch, run in due:
+            files.create_new(f"{receipts}/{batch}_{run}")

@@ -55,6 +55,8 @@ class OutageAlerts(StreamJob):
     ones the first: a running maximum, which can be split even for a very talkative connection.
     """
 
+    needs_order = True
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         alerts = schema_of(

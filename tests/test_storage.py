@@ -44,7 +44,7 @@ def test_a_half_written_batch_is_not_read_and_not_deleted(spark, tmp_path):
 
 def test_upserts_keep_the_newest_row_before_and_after_a_snapshot(spark, tmp_path):
     order = newest_first("date_last_status_update")
-    keyed = KeyedTable(spark, str(tmp_path), ROWS, ["station_id"], order, max_batches=3)
+    keyed = KeyedTable(spark, str(tmp_path), ROWS, ["station_id"], order, max_batches=3, buckets=1)
     keyed.upsert(rows(spark, (1, at(5), "stored"), (2, at(5), "stored"), (None, None, "stored")))
     keyed.upsert(rows(spark, (1, at(4), "older"), (2, at(5), "tie"), (None, None, "tie")))
     expected = [(1, "stored"), (2, "tie"), (None, "tie")]
@@ -52,11 +52,25 @@ def test_upserts_keep_the_newest_row_before_and_after_a_snapshot(spark, tmp_path
 
     keyed.upsert(rows(spark, (1, None, "undated")))
     assert values(keyed.candidates(), "station_id", "title") == expected
-    assert [Path(path).name for path in keyed.superseded_folders()] == ["batch=0", "batch=1"]
+    superseded = [Path(path).parent.name for path in keyed.superseded_folders()]
+    assert superseded == ["batch=0", "batch=1"]
     keyed.upsert(rows(spark, (1, at(4), "older"), (2, at(5), "last")))
     assert values(keyed.read(), "station_id", "title") == [(1, "stored"), (2, "last"), expected[2]]
 
 
+def test_a_small_read_opens_one_bucket_and_buckets_take_turns_to_be_rewritten(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), ROWS, ["station_id"], max_batches=2, buckets=4)
+    for number in range(3):
+        keyed.upsert(rows(spark, *((key, None, str(number)) for key in range(40))))
+        rewritten = list(tmp_path.glob(f"snapshots/batch={number}/bucket=*"))
+        assert len(rewritten) == (2 if number else 0)
+    reopened = KeyedTable(spark, str(tmp_path), ROWS, ["station_id"], buckets=99)
+    assert values(reopened.read(), "station_id", "title") == [(key, "2") for key in range(40)]
+    one = reopened.read(only=rows(spark, [7]))
+    assert values(one, "station_id", "title") == [(7, "2")]
+    assert len({Path(path).parent.name for path in one.inputFiles()}) == 1
+
+
 def test_the_history_takes_only_newer_runs_and_leaves_stored_files_alone(spark, tmp_path):
     def runs(*times):
         return table(spark, schemas.HISTORY, [{"scored_at": instant} for instant in times])
