@@ -1,8 +1,8 @@
 """A proactive maintenance plan: which stations to visit, with which crew and on which day."""
 
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.functions.numbers import money_total
@@ -15,13 +15,15 @@ from gridrisk.functions.scoring import (
     with_scores,
 )
 from gridrisk.functions.zones import GRID_KEY, offsets_within, shifted_by, with_grid_steps
-from gridrisk.operators.joins import lookup_join
+from gridrisk.operators.joins import as_of_join, lookup_join
 from gridrisk.operators.ordering import numbered
 from gridrisk.schemas import CONNECTION_KEY
 from gridrisk.session import materialize
 
 # Why a station is visited, most urgent first.
-TASKS = ("repair_before_storm", "repair", "storm_proofing", "inspection")
+TASKS = ("repair_before_storm", "storm_proofing", "repair", "inspection")
+
+_BY_AREA = "PARTITION BY area_lat, area_lon"
 
 
 def visit_plan(
@@ -31,6 +33,7 @@ def visit_plan(
     crews_per_region: int = 2,
     visits_per_crew: int = 6,
     lookout_steps: int = 2,
+    notice_days: int = 1,
     energy_rate: float = ENERGY_RATE,
     rules: ScoringRules = STANDARD_RULES,
 ) -> DataFrame:
@@ -39,16 +42,75 @@ def visit_plan(
     ``risk`` holds one row per connection. A station's ``outlook_score`` is its score if the worst
     weather within ``lookout_steps`` zones moved in. It needs a visit if a connection is offline or
     the outlook reaches the medium band. Each region, a cell of one degree, works through its queue
-    by task, outlook and revenue; a long queue takes more days and loses no station. Stations
-    without a position form the region 'unlocated'.
+    with all storm work first; a long queue takes more days and loses no station. Storm work is due
+    within ``notice_days``, and ``is_late`` where the crews cannot make that. Stations without a
+    position form the region 'unlocated'.
     """
     outlook = materialize(_worst_weather_nearby(dim_weather, lookout_steps, rules), "outlook")
     connections = with_grid_steps(risk.where("station_id IS NOT NULL"))
     ahead = F.least(F.expr("greatest(risk_score, worst + power_score)"), F.lit(rules.max_score))
+    due_date = F.when(F.max(ahead) >= rules.high_from, first_day + timedelta(days=notice_days))
+    stations = _stations(
+        lookup_join(connections, outlook, GRID_KEY, CONNECTION_KEY),
+        energy_rate,
+        F.max(ahead).alias("outlook_score"),
+        due_date.alias("due_date"),
+    )
+    per_day = crews_per_region * visits_per_crew
+    return _booked(
+        _queued(stations, rules),
+        stations,
+        F.expr(f"DATE'{first_day}' + int((queue_no - 1) div {per_day})"),
+        F.expr(f"int((queue_no - 1) % {crews_per_region}) + 1 AS crew_no"),
+        F.expr(f"int((queue_no - 1) % {per_day} div {crews_per_region}) + 1 AS stop_no"),
+    )
+
+
+def crew_plan(
+    risk: DataFrame,
+    outlook: DataFrame,
+    crews: DataFrame,
+    first_day: date,
+    energy_rate: float = ENERGY_RATE,
+    rules: ScoringRules = STANDARD_RULES,
+) -> DataFrame:
+    """Like ``visit_plan``, but by the forecast and for the crews that are on duty.
+
+    ``outlook`` holds each station's score per forecast date. Storm work is due on the day before
+    its first high score. An area's crews take its queue in turn, each up to its visits per day. A
+    station in an area without any capacity stays in the plan, with no date and no crew.
+    """
+    is_high = F.col("risk_score") >= rules.high_from
+    ahead = outlook.groupBy("station_id").agg(
+        F.max("risk_score").alias("outlook_score"),
+        F.date_sub(F.min(F.when(is_high, F.col("forecast_date"))), 1).alias("due_date"),
+    )
+    stations = _stations(with_grid_steps(risk), energy_rate).join(ahead, "station_id")
+
+    # A crew owns a stretch of its area's daily slots, so capacity is never spelled out in rows.
+    on_duty = crews.where("visits_per_day > 0").dropna().selectExpr(
+        "concat(area_lat, ',', area_lon) AS region",
+        "crew_id",
+        f"sum(visits_per_day) OVER ({_BY_AREA} ORDER BY crew_id) - visits_per_day AS first",
+        f"sum(visits_per_day) OVER ({_BY_AREA}) AS capacity",
+    )
+    on_duty = materialize(on_duty, "crews")
+    capacities = on_duty.where("first = 0").select("region", "capacity")
+    queued = lookup_join(_queued(stations, rules), capacities, ["region"], ["station_id"])
+    queued = queued.withColumn("slot", F.expr("coalesce((queue_no - 1) % capacity, 0)"))
+    return _booked(
+        as_of_join(queued, on_duty.drop("capacity"), ["region"], "slot", ["first"], ["station_id"]),
+        stations,
+        F.expr(f"DATE'{first_day}' + int((queue_no - 1) div capacity)"),
+        F.col("crew_id"),
+        F.expr("slot - first + 1 AS stop_no"),
+    )
+
+
+def _stations(connections: DataFrame, energy_rate: float, *more: Column) -> DataFrame:
     region = "concat(floor(lat_step / 10), ',', floor(lon_step / 10))"
-    stations = (
-        lookup_join(connections, outlook, GRID_KEY, CONNECTION_KEY)
-        .withColumn("hourly_revenue", hourly_revenue(energy_rate))
+    return (
+        connections.withColumn("hourly_revenue", hourly_revenue(energy_rate))
         .groupBy("station_id")
         .agg(
             F.expr(f"coalesce(min({region}), 'unlocated') AS region"),
@@ -56,33 +118,40 @@ def visit_plan(
             F.count("*").alias("connections"),
             F.count_if(is_offline()).alias("offline_connections"),
             F.max("risk_score").alias("risk_score"),
-            F.max(ahead).alias("outlook_score"),
             money_total("est_revenue_at_risk").alias("revenue_at_risk"),
             money_total("hourly_revenue").alias("revenue_at_stake"),
+            *more,
         )
     )
+
+
+def _queued(stations: DataFrame, rules: ScoringRules) -> DataFrame:
+    """Number each region's visits: by due date, then by task, outlook and revenue."""
     urgency = F.expr(
         f"""
-        CASE WHEN offline_connections > 0 THEN IF(outlook_score >= {rules.high_from}, 0, 1)
-             WHEN outlook_score >= {rules.high_from} THEN 2
+        CASE WHEN due_date IS NOT NULL THEN IF(offline_connections > 0, 0, 1)
+             WHEN offline_connections > 0 THEN 2
              WHEN outlook_score >= {rules.medium_from} THEN 3
         END
         """
     )
-    due = stations.withColumn("urgency", urgency).where("urgency IS NOT NULL")
+    needy = stations.withColumn("urgency", urgency).where("urgency IS NOT NULL")
     weightiest = map(F.desc, ("outlook_score", "revenue_at_risk", "revenue_at_stake"))
-    queued = numbered(due, ["region"], ["urgency", *weightiest, "station_id"], "queue_no")
+    order = [F.asc_nulls_last("due_date"), "urgency", *weightiest, "station_id"]
+    return numbered(needy, ["region"], order, "queue_no")
 
-    per_day = crews_per_region * visits_per_crew
+
+def _booked(queued: DataFrame, stations: DataFrame, visit_date: Column, *tour: Column) -> DataFrame:
+    in_time = F.isnull("due_date") | F.coalesce(visit_date <= F.col("due_date"), F.lit(False))
     return queued.select(
         "station_id",
         "region",
         "queue_no",
-        F.expr(f"DATE'{first_day}' + int((queue_no - 1) div {per_day}) AS visit_date"),
-        F.expr(f"int((queue_no - 1) % {crews_per_region}) + 1 AS crew_no"),
-        F.expr(f"int((queue_no - 1) % {per_day} div {crews_per_region}) + 1 AS stop_no"),
+        visit_date.alias("visit_date"),
+        *tour,
         F.get(F.lit(list(TASKS)), "urgency").alias("task"),
         *stations.drop("station_id", "region").columns,
+        (~in_time).alias("is_late"),
     )
 
 

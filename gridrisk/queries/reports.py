@@ -1,10 +1,12 @@
-"""Queries on the network as it stands: the dashboard, its geography and the maintenance plan."""
+"""Queries on the network as it stands: the dashboard, geography, outlook and maintenance."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridrisk.analytics import dashboard, maintenance, proximity, zones
+from gridrisk.analytics import dashboard, forecasts, maintenance, proximity, zones
+from gridrisk.plans.cleaning import weather_readings
 from gridrisk.plans.models import station_dimension
 from gridrisk.queries import inputs
+from gridrisk.sources.tables import read_table
 
 
 def risk_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +84,29 @@ def maintenance_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     """A day and crew for each station that is offline or in the path of bad weather."""
     risk = inputs.risk_per_connection(spark, data_dir)
     return maintenance.visit_plan(risk, inputs.zones(spark, data_dir), inputs.RUN_AT.date())
+
+
+def crew_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits for the crews on duty, with storm work before the day on which it is forecast."""
+    return maintenance.crew_plan(
+        inputs.risk_per_connection(spark, data_dir),
+        risk_outlook(spark, data_dir),
+        read_table(spark, data_dir, "maintenance_crews"),
+        inputs.RUN_AT.date(),
+    )
+
+
+def risk_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's forecast risk and exposed revenue for the next seven days."""
+    return forecasts.station_outlook(
+        inputs.sound_connections(spark, data_dir),
+        read_table(spark, data_dir, "weather_forecasts"),
+        inputs.RUN_AT,
+        key_source=inputs.staged(spark, data_dir),
+    )
+
+
+def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far past forecasts were off, by the number of days that they looked ahead."""
+    readings = weather_readings(read_table(spark, data_dir, "weather_lines"))
+    return forecasts.accuracy_by_lead(read_table(spark, data_dir, "weather_forecasts"), readings)

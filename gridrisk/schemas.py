@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 
 BIGINT = LongType()
 BOOLEAN = BooleanType()
+DATE = DateType()
 DOUBLE = DoubleType()
 INT = IntegerType()
 TEXT = StringType()
@@ -140,6 +142,10 @@ USABLE_STATION = "data_quality_error = false AND is_current = true"
 RAW_LINES = schema_of(["line_id", "file_key", "landed_at", "raw_text"])
 STATIONS = schema_of([*STATION_ROW_COLUMNS, "valid_from", "valid_to", "is_current"])
 WEATHER = schema_of([*READING_COLUMNS, "processed_at"])
+FORECASTS = schema_of(
+    [*ZONE_KEY, "condition", "temperature_f", "wind_speed"], issued_at=TIME, forecast_date=DATE
+)
+CREWS = schema_of([], crew_id=BIGINT, visits_per_day=BIGINT, area_lat=BIGINT, area_lon=BIGINT)
 STAGED_STATIONS = schema_of(name for name in STATIONS.names if name != "data_quality_error")
 DIM_WEATHER = schema_of(["weather_zone_id", *WEATHER.names])
 DIM_STATION = schema_of(

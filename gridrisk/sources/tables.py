@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridrisk.schemas import RAW_LINES, STATIONS, TEXT, WEATHER, schema_of
+from gridrisk.schemas import CREWS, FORECASTS, RAW_LINES, STATIONS, TEXT, WEATHER, schema_of
 from gridrisk.session import tuned
+from gridrisk.sources.files import Files
 
-# The two feeds have no entry: their records are landed whole, with whatever members they bring.
+# The feeds have no entry: their records are landed whole, with whatever members they bring.
 DECLARED_SCHEMAS = {
     "ingest_state": schema_of([], state_key=TEXT, raw_text=TEXT),
     "station_lines": RAW_LINES,
@@ -14,8 +15,13 @@ DECLARED_SCHEMAS = {
     "zone_weather": WEATHER,
     "station_runs": schema_of([*STATIONS.names, "run_at"]),
     "weather_runs": schema_of([*WEATHER.names, "run_at"]),
+    "weather_forecasts": FORECASTS,
+    "maintenance_crews": CREWS,
 }
 
+# The ways in which a table of cleaned runs may be cut into folders by date.
+_DATE_FOLDERS = ("run_date=????-??-??", "[0-9]???/[0-9]?/[0-9]?")
+
 
 def table_path(folder: str, name: str) -> str:
     """Return where the named table lies."""
@@ -31,3 +37,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     table = reader.schema(schema).parquet(path)
     # Partition folders add columns of their own.
     return table if table.columns == schema.names else table.selectExpr(*schema.names)
+
+
+def read_last_date(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Open only the last date folder of a table of runs that has rows; without any, all of it."""
+    reader = tuned(spark).read.schema(DECLARED_SCHEMAS[name]).option("recursiveFileLookup", True)
+    for pattern in _DATE_FOLDERS:
+        for path in reversed(Files(spark).glob(f"{table_path(folder, name)}/{pattern}")):
+            if not (runs := reader.parquet(path)).isEmpty():
+                return runs
+    return read_table(spark, folder, name)

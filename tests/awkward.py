@@ -7,7 +7,7 @@ limit occur everywhere.
 import json
 import math
 import random
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 from itertools import product
 from pathlib import Path
 
@@ -26,6 +26,10 @@ TEXTS = [None, "", " oslo ", "OSLO", "Tromsø", "two\nlines", 'a "quote":null',
 TIMES = [None, at(1), at(2, 0, 0, 0, 500), at(3, 0, 1), at(5, 23, 59, 59), at(20)]
 RUNS = [at(1), at(2), at(2, 12), at(3, 0, 0, 0, 1), at(6, 23, 59, 59), at(7), at(9), at(9, 12)]
 LANDINGS = [at(20, 23, 59, 59), at(22), at(22, 0, 0, 1), at(25), datetime(2026, 3, 2, tzinfo=UTC)]
+FORECAST_KEYS = {
+    "issued_at": [at(1), at(1, 23), at(4), *(at(28) + timedelta(1, 0, tick) for tick in (0, 1))],
+    "forecast_date": [date(2026, 2, 3), *(date(2026, 3, day) for day in (1, 2, 8, 9))],
+}
 CONDITIONS = [None, "Thunderstorm", "Snow", "Snow ", "Rain", "rain", "Clear", ""]
 TIME_TEXTS = [
     None,
@@ -64,7 +68,7 @@ CHOICES_BY_TYPE = {
 
 
 def write_tables(folder: Path, seed: int = 0, empty: bool = False) -> None:
-    """Write all nine input tables, or with ``empty`` only their schemas."""
+    """Write all input tables, or with ``empty`` only their schemas."""
     for name, table in _Maker(seed).tables().items():
         pq.write_table(table.slice(0, 0) if empty else table, folder / f"{name}.parquet")
 
@@ -77,6 +81,7 @@ class _Maker:
     def tables(self):
         connections = {"station_id": STATION_IDS, "connection_id": CONNECTION_IDS}
         zones = {"lat_round": sorted(set(KEYS)), "lon_round": sorted(set(KEYS))}
+        places = list(product(*zones.values()))
         marks = {"ev_stations": "2026-02-25T00:00:00.5+00:00", "weather": "2026-02-22T00:00:00Z"}
         return {
             "ev_stations": self.cleaned("ev_stations", **connections, valid_from=RUNS[:2]),
@@ -86,13 +91,24 @@ class _Maker:
             "station_lines": self.lines("ev", self.station_line),
             "weather_lines": self.lines("weather", self.weather_line),
             "station_feed": pa.Table.from_pylist(self.shuffled(map(self.listing, range(120)))),
-            "weather_feed": pa.Table.from_pylist(list(map(self.answer, product(*zones.values())))),
+            "weather_feed": pa.Table.from_pylist(list(map(self.answer, places))),
             "ingest_state": pa.table(
                 {
                     "state_key": [f"state/{name}_last_ingestion.json" for name in marks],
                     "raw_text": [json.dumps({"last_ingestion_utc": t}) for t in marks.values()],
                 }
             ),
+            "station_feed_next": pa.Table.from_pylist(self.shuffled(map(self.listing, range(90)))),
+            "weather_feed_next": pa.Table.from_pylist(list(map(self.answer, places))),
+            "weather_forecasts": self.cleaned("weather_forecasts", **zones, **FORECAST_KEYS),
+            "maintenance_crews": pa.table(
+                {
+                    "crew_id": range(6),
+                    "visits_per_day": [2, 1, None, 0, -1, 3],
+                    "area_lat": [0, 0, 0, -1, -1, None],
+                    "area_lon": [0] * 6,
+                }
+            ),
         }
 
     def shuffled(self, rows):
@@ -107,9 +123,10 @@ class _Maker:
     def cleaned(self, name, **keys):
         """Zero to three copies of one row per key; a row often repeats the one before it."""
         schema, rows, content = DECLARED_SCHEMAS[name], [], None
+        drawn = [column for column in schema.names if column not in FORECAST_KEYS]
         for key in product(*keys.values()):
             if content is None or self.random.random() < 0.7:
-                content = {column: self.value(column) for column in schema.names}
+                content = {column: self.value(column) for column in drawn}
             signed = (self.pick([0.0, -0.0]) if repr(part) == "-0.0" else part for part in key)
             rows += [content | dict(zip(keys, signed))] * self.pick([0, 0, 1, 1, 1, 3])
         return pa.Table.from_pylist(self.shuffled(rows), to_arrow_schema(schema))

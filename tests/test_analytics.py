@@ -8,11 +8,21 @@ from itertools import combinations
 
 import pytest
 
-from gridrisk.analytics import maintenance, proximity, trends, usage, zones
+from gridrisk import schemas
+from gridrisk.analytics import forecasts, maintenance, proximity, trends, usage, zones
 from gridrisk.plans import models
 from gridrisk.queries import history, inputs, reports
 from gridrisk.session import literal_rows
-from tests.support import at, components_by_hand, metres_apart, records, stations, values, weather
+from tests.support import (
+    at,
+    components_by_hand,
+    metres_apart,
+    records,
+    stations,
+    table,
+    values,
+    weather,
+)
 
 
 @pytest.mark.parametrize(
@@ -137,12 +147,42 @@ def test_stations_in_a_storms_path_are_visited_before_routine_work(spark):
     first, second = date(2026, 2, 1), date(2026, 2, 2)
     assert values(plan, "region", "visit_date", "stop_no", "crew_no", "station_id", "task") == [
         ("40,0", first, 1, 1, 4, "repair_before_storm"),
-        ("40,0", first, 1, 2, 3, "repair"),
-        ("40,0", first, 2, 1, 6, "storm_proofing"),
-        ("40,0", first, 2, 2, 2, "storm_proofing"),
+        ("40,0", first, 1, 2, 6, "storm_proofing"),
+        ("40,0", first, 2, 1, 2, "storm_proofing"),
+        ("40,0", first, 2, 2, 3, "repair"),
         ("40,0", second, 1, 1, 1, "inspection"),
         ("unlocated", first, 1, 1, 7, "repair"),
     ]
+    short_handed = maintenance.visit_plan(risk, readings, first, 1, 1).where("due_date IS NOT NULL")
+    assert values(short_handed, "station_id", "due_date", "is_late") == [
+        (2, second, True),
+        (4, second, False),
+        (6, second, False),
+    ]
+
+
+def test_crews_on_duty_visit_in_the_order_of_the_forecast(spark):
+    def zone(number):
+        return {"lat_round": 40 + number / 10, "lon_round": -0.5}
+
+    rows = [{"station_id": n, "is_operational": n != 1, **zone(n)} for n in (1, 2, 3, 4, 5, 12)]
+    storm_days = {2: 7, 3: 5, 4: 2, 12: 4}
+    storms = [{"forecast_date": date(2026, 2, day), **zone(n)} for n, day in storm_days.items()]
+    blizzard = {"condition": "Snow", "wind_speed": 30.0}
+    issued = table(spark, schemas.FORECASTS, storms, issued_at=at(1), **blizzard)
+    risk = models.risk_table(stations(spark, rows), weather(spark, []), at(1))
+    on_duty = [(8, 1, 40, -1), (9, 2, 40, -1), (10, 0, 41, -1), (11, 5, None, None)]
+    crews = table(spark, schemas.CREWS, [dict(zip(schemas.CREWS.names, crew)) for crew in on_duty])
+    outlook = forecasts.station_outlook(risk, issued, at(1))
+    first, second = date(2026, 2, 1), date(2026, 2, 2)
+    plan = maintenance.crew_plan(risk, outlook, crews, first)
+    assert values(plan, "visit_date", "crew_id", "stop_no", "station_id", "task", "is_late") == [
+        (first, 8, 1, 4, "storm_proofing", False),
+        (first, 9, 1, 3, "storm_proofing", False),
+        (first, 9, 2, 2, "storm_proofing", False),
+        (second, 8, 1, 1, "repair", False),
+        (None, None, None, 12, "storm_proofing", True),
+    ]
 
 
 def test_the_schedule_covers_every_offline_station_and_books_no_slot_twice(spark, medium_data):
