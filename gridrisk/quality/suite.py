@@ -1,20 +1,26 @@
 """Declared data tests on the warehouse models."""
 
 import logging
+import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.functions.labels import names_that_hold
-from gridrisk.session import literal_rows
+from gridrisk.operators.joins import lookup_join
+from gridrisk.schemas import CONNECTION_KEY, ZONE_KEY, schema_of
+from gridrisk.session import literal_rows, run_together
+from gridrisk.sources.files import Files
 from gridrisk.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_ROW_KEYS = schema_of([*CONNECTION_KEY, *ZONE_KEY])
+
 
 class Rule(NamedTuple):
     """One test of one column: 'not_null', 'unique' or 'accepted_values' (with ``values``)."""
@@ -32,6 +38,15 @@ class Verdict(NamedTuple):
     results: DataFrame
 
 
+class Finding(NamedTuple):
+    """How many rows break a test, the folder that holds them, and the rows as stored there."""
+
+    rule: Rule
+    count: int
+    folder: str
+    rows: DataFrame
+
+
 def not_null(model: str, *columns: str) -> list[Rule]:
     """Declare that some columns of a model are always filled."""
     return [Rule(model, column, "not_null") for column in columns]
@@ -98,6 +113,70 @@ def rows_with_nulls(model: str, rows: DataFrame, rules: Sequence[Rule] = RULES)
     return failing.withColumns({"model": F.lit(model), "null_columns": names})
 
 
+def store_failures(
+    models: Mapping[str, DataFrame], root: str, rules: Sequence[Rule] = RULES
+) -> list[Finding]:
+    """Keep the whole rows that break each test in a folder of its own, in place of earlier ones.
+
+    A passing test is left without a folder. All tests of a model share one pass that writes.
+    """
+    spark = next(iter(models.values())).sparkSession
+    files = Files(spark)
+
+    def audit(model: str) -> list[Finding]:
+        rows, own = models[model], rules_for([model], rules)
+        draft = f"{root}/_drafts/{uuid.uuid4().hex}"
+        _broken(rows, own).write.partitionBy("rule").parquet(draft)
+        reader, findings = spark.read.schema(rows.schema), []
+        written = spark.read.schema("rule int").parquet(draft)
+        counts = dict(written.groupBy("rule").count().collect())
+        for number, rule in enumerate(own):
+            folder, count = f"{root}/{model}/{rule.column}.{rule.test}", counts.get(number, 0)
+            files.publish(f"{draft}/rule={number}", folder)
+            log.info("%d rows break %s on %s.%s: %s", count, rule.test, model, rule.column, folder)
+            stored = reader.parquet(folder) if count else literal_rows(spark, [], rows.schema)
+            findings.append(Finding(rule, count, folder, stored))
+        return findings
+
+    audits = [partial(audit, model) for model in dict.fromkeys(rule.model for rule in rules)]
+    return [finding for findings in run_together(spark, audits) for finding in findings]
+
+
+def offending_rows(findings: Sequence[Finding]) -> DataFrame:
+    """List the stored failures of all tests together, each row by its value and its keys."""
+
+    def listed(finding: Finding) -> DataFrame:
+        model, column, test, _ = finding.rule
+        keys = (
+            F.col(key.name) if key.name in finding.rows.columns else F.lit(None).cast(key.dataType)
+            for key in _ROW_KEYS
+        )
+        labels = (*map(F.lit, (model, column, test)), F.col(column).cast("string"))
+        names = ("model", "column_name", "test", "failing_value", *_ROW_KEYS.names)
+        return finding.rows.select(*labels, *keys).toDF(*names)
+
+    return reduce(DataFrame.union, map(listed, findings))
+
+
+def _broken(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Repeat each row once for every test that it breaks, with that test's number as ``rule``."""
+    marked, tests = rows, []
+    for number, (_, column, test, allowed) in enumerate(rules):
+        match test:
+            case "not_null":
+                is_broken = F.isnull(column)
+            case "accepted_values":
+                is_broken = ~F.col(column).isin(*allowed)
+            case "unique":
+                repeated = rows.groupBy(column).agg((F.count("*") > 1).alias(f"_repeated_{number}"))
+                is_broken = F.col(f"_repeated_{number}")
+                marked = lookup_join(marked, repeated.where(is_broken), [column], rows.columns[:2])
+            case _:
+                raise ValueError(f"No such test: {test}")
+        tests.append(F.when(is_broken, number))
+    return marked.select(*rows.columns, F.explode(F.array_compact(F.array(*tests))).alias("rule"))
+
+
 def _failures(rule: Rule) -> Column:
     value = F.col(rule.column)
     match rule.test:

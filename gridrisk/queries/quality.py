@@ -5,11 +5,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from gridrisk.plans.models import all_models
-from gridrisk.quality import audits, drift, raw, suite
+from gridrisk.quality import audits, drift, raw, reconciliation, suite
 from gridrisk.queries import inputs
+from gridrisk.queries.lake import silver_stations_merge
 from gridrisk.schemas import CONNECTION_KEY, ZONE_KEY
-from gridrisk.session import materialize, work_folder
-from gridrisk.sources.lake import both_sources
+from gridrisk.session import store, work_folder
+from gridrisk.sources.lake import STATION_SOURCE, both_sources, listed_watermark
 from gridrisk.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,25 @@ def quality_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return failing.select("model", *CONNECTION_KEY, *ZONE_KEY, "null_columns")
 
 
+def quality_failure_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rows that break the 25 data tests and two stricter ones; list them by test."""
+    conditions = ("Clear", "Clouds", "Rain", "Snow", "Thunderstorm")
+    rules = [
+        *suite.RULES,
+        suite.Rule("fct_risk", "connection_id", "unique"),
+        suite.Rule("dim_weather", "condition", "accepted_values", conditions),
+    ]
+    models = all_models(*inputs.landing_tables(spark, data_dir), inputs.RUN_AT)
+    return suite.offending_rows(suite.store_failures(models, work_folder(spark, "audit"), rules))
+
+
+def registry_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the incrementally kept station table and the registry's full listing disagree."""
+    watermark = listed_watermark(read_table(spark, data_dir, "ingest_state"), STATION_SOURCE)
+    feed = read_table(spark, data_dir, "station_feed")
+    return reconciliation.disagreements(silver_stations_merge(spark, data_dir), feed, watermark)
+
+
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the risk table breaks its grain or disagrees with the dimensions."""
     return audits.star_findings(all_models(*inputs.landing_tables(spark, data_dir), inputs.RUN_AT))
@@ -42,7 +62,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned values that exceed their column's width, and log the ten newest."""
     found = audits.oversized_values(*inputs.cleaned_runs(spark, data_dir))
-    errors = materialize(found, "load-errors")
+    errors = store(found, work_folder(spark, "load-errors"))
     for error in audits.most_recent_errors(errors).collect():
         log.info("Load error: %s", error.asDict())
     return errors
@@ -74,7 +94,8 @@ def weather_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every raw line that cleaning would lose, with the reason."""
-    return materialize(raw.rejected_lines(*inputs.raw_lines(spark, data_dir)), "rejects")
+    rejected = raw.rejected_lines(*inputs.raw_lines(spark, data_dir))
+    return store(rejected, work_folder(spark, "rejects"))
 
 
 def silver_run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
