@@ -39,7 +39,11 @@ def load(warehouse: Warehouse, source: Source, cleaned: DataFrame) -> int:
 
 
 def load_latest_date(warehouse: Warehouse, source: Source, runs: DataFrame) -> int:
-    """Like ``load``, with the last date of a table of cleaned runs; other dates are not read."""
+    """Like ``load``, with the last date of a table of cleaned runs.
+
+    ``read_last_date`` opens just that date's folder. In a table without date folders, ``run_at`` is
+    scanned to find the date, and only row groups that hold none of its rows are skipped.
+    """
     with fine_splits(warehouse.spark):
         return load(warehouse, source, latest_date_rows(runs))
 

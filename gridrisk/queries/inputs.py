@@ -16,6 +16,7 @@ from gridrisk.sources.warehouse import Warehouse
 
 # The queries run at a fixed time, so that the same tables always give the same result.
 RUN_AT = datetime(2026, 3, 1, tzinfo=UTC)
+NEXT_RUN_AT = datetime(2026, 3, 2, tzinfo=UTC)
 RERUN_AT = datetime(2026, 3, 1, 6, tzinfo=UTC)
 
 
@@ -39,6 +40,11 @@ def feeds(spark: SparkSession, data_dir: str) -> Feeds:
     return Feeds(*_pair(spark, data_dir, "station_feed", "weather_feed"))
 
 
+def next_day_feeds(spark: SparkSession, data_dir: str) -> Feeds:
+    """What the two services send a day later."""
+    return Feeds(*_pair(spark, data_dir, "station_feed_next", "weather_feed_next"))
+
+
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of the station landing table, repeats included."""
     return models.staged_stations(read_table(spark, data_dir, "ev_stations"))

@@ -14,22 +14,22 @@ from gridrisk.session import fine_splits, work_folder
 from gridrisk.sources import json_export
 from gridrisk.sources.history import HistoryTable
 from gridrisk.sources.lake import STATION_SOURCE, WEATHER_SOURCE, Source
-from gridrisk.sources.tables import read_table
+from gridrisk.sources.tables import read_last_date
 
 
 def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the station landing table with the cleaned runs of the last date."""
-    return _loaded(STATION_SOURCE, read_table(spark, data_dir, "station_runs"))
+    return _loaded(STATION_SOURCE, read_last_date(spark, data_dir, "station_runs"))
 
 
 def load_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the weather landing table with the cleaned runs of the last date."""
-    return _loaded(WEATHER_SOURCE, read_table(spark, data_dir, "weather_runs"))
+    return _loaded(WEATHER_SOURCE, read_last_date(spark, data_dir, "weather_runs"))
 
 
 def load_stations_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the last date's cleaned stations over as JSON lines, and load the table from those."""
-    runs, root = read_table(spark, data_dir, "station_runs"), work_folder(spark, "export")
+    runs, root = read_last_date(spark, data_dir, "station_runs"), work_folder(spark, "export")
     day = (greatest_time(runs, "run_at") or RUN_AT).date()
     with fine_splits(spark):
         json_export.export_runs(runs.where(on_date("run_at", day)), STATION_SOURCE, root)
@@ -79,11 +79,10 @@ def fct_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of all runs but the last, then offer all runs, which appends that one."""
     station_runs, weather_runs = inputs.cleaned_runs(spark, data_dir)
-    scored = models.status_history(station_runs, weather_runs)
     history = HistoryTable(spark, work_folder(spark, "history"))
     last_run = greatest_time(station_runs, "run_at")
-    history.append_newer(scored.where(F.col("scored_at") < last_run), several_runs=True)
-    history.append_newer(scored)
+    gold.append_runs(history, station_runs.where(F.col("run_at") < last_run), weather_runs)
+    gold.append_runs(history, station_runs, weather_runs)
     return history.read()
 
 
@@ -110,7 +109,8 @@ def warehouse_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop a built warehouse and rebuild it from the last cleaned date; list every relation."""
     with loaded_warehouse(spark, data_dir) as warehouse:
         gold.build_models(warehouse, RUN_AT)
-        landing.rebuild_from_scratch(warehouse, *inputs.cleaned_runs(spark, data_dir), RERUN_AT)
+        runs = (read_last_date(spark, data_dir, name) for name in ("station_runs", "weather_runs"))
+        landing.rebuild_from_scratch(warehouse, *runs, RERUN_AT)
         return warehouse.inventory()
 
 
@@ -122,6 +122,21 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return warehouse.history().read()
 
 
+def daily_run_next_day(spark: SparkSession, data_dir: str, incremental: bool = True) -> DataFrame:
+    """Run the daily job on two days in a row; return the history with each run's own figures."""
+    lake, runs = inputs.running_lake(spark, data_dir), []
+    days = {RUN_AT: inputs.feeds, inputs.NEXT_RUN_AT: inputs.next_day_feeds}
+    with empty_warehouse(spark) as warehouse:
+        for run_at, read_feeds in days.items():
+            feeds = read_feeds(spark, data_dir)
+            daily.run_daily(lake, warehouse, feeds, run_at, incremental=incremental)
+        history = warehouse.history().read()
+    for run_at in days:
+        figures = (f"{count}L AS {name}" for name, count in daily.run_figures(lake, run_at).items())
+        runs.append(history.where(F.col("scored_at") == run_at).selectExpr("*", *figures))
+    return reduce(DataFrame.union, runs)
+
+
 def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop and resume the daily job at its three most fragile points; count every layer's rows."""
     lake = inputs.running_lake(spark, data_dir)

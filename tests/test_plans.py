@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from gridrisk.analytics import dashboard
 from gridrisk.plans import cleaning, landing, models
-from gridrisk.queries import history, inputs, quality, reports
+from gridrisk.quality import drift
+from gridrisk.queries import history, inputs, quality, reports, warehouse
 from gridrisk.session import store
+from gridrisk.sources.lake import both_sources
 from gridrisk.sources.tables import read_table
 from tests.support import at, physical_plan, stations, weather
 
@@ -42,6 +44,42 @@ def test_queries_shuffle_no_more_than_they_must(spark, small_data, query, shuffl
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize(
+    ("query", "shuffles"), [(history.status_flips, 2), (history.downtime_weather_trend, 1)]
+)
+def test_station_rows_are_shuffled_little_when_weather_cannot_be_broadcast(
+    spark, small_data, as_on_a_cluster, query, shuffles
+):
+    plan = physical_plan(query(spark, small_data))
+    above_the_scan = plan.partition("station_runs.parquet")[0]
+    of_single_rows = above_the_scan.rpartition("partial_count")[2]
+    assert "SortMergeJoin" in plan
+    assert len(nodes(of_single_rows, "Exchange hashpartitioning")) == shuffles
+
+
+def test_a_page_of_history_is_chosen_before_weather_is_joined(spark, small_data, as_on_a_cluster):
+    page = history.station_history(spark, small_data)
+    assert "station_runs.parquet" not in physical_plan(page) and page.count() == 50
+
+
+def test_ordinary_lines_are_profiled_without_python(spark, small_data):
+    tallies = drift.field_tallies(both_sources(*inputs.raw_lines(spark, small_data)))
+    for frame in (tallies, quality.bronze_schema_drift(spark, small_data)):
+        assert not re.search("Python|Arrow", physical_plan(frame))
+
+
+@pytest.mark.parametrize("layout", ["run_date=2026-02-0{}", "2026/02/0{}"])
+def test_a_load_opens_only_the_last_dates_folder(spark, tmp_path, layout):
+    old, last, unfilled = (tmp_path / "station_runs.parquet" / layout.format(n) for n in (1, 2, 3))
+    runs = stations(spark, [{"run_at": at(2)}, {"run_at": at(2, 12)}], run_column=True)
+    runs.write.parquet(str(last))
+    unfilled.mkdir()
+    old.mkdir()
+    # The damage is made up for the test: opening this file would fail the load.
+    (old / "part-0.parquet").write_bytes(b"unreadable")
+    assert warehouse.load_stations(spark, str(tmp_path)).count() == 2
+
+
 def test_noisy_senders_shuffle_only_sketches_and_never_all_to_one_task(spark, small_data):
     plan = physical_plan(quality.approx_noisy_senders(spark, small_data))
     shuffles = [pair for pair in pairwise(plan.splitlines()) if "Exchange" in pair[0]]
@@ -82,7 +120,9 @@ def test_cleaning_parses_once_and_reduces_before_its_only_shuffle(spark, small_d
         cleaning.weather_snapshot(cleaning.weather_readings(weather_lines), at(1)),
     ):
         plan = physical_plan(snapshot)
-        assert plan.count("from_json(") == plan.count("parseJson(") == plan.count("Exchange") == 1
+        # One parse of every line; the other three are the fallbacks for lines that it refuses.
+        assert plan.count("from_json(") == 4
+        assert len(re.findall(r", _enveloped#\d+, Some", plan)) == plan.count("Exchange") == 1
         assert "Partial" in nodes(plan.partition("Exchange")[2], "WindowGroupLimit")[0]
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridrisk import cli
 from gridrisk.plans import daily, gold, landing, models
 from gridrisk.queries import inputs
+from gridrisk.queries.warehouse import daily_run_next_day
 from gridrisk.schemas import SchemaMismatch
 from gridrisk.sources.lake import STATION_SOURCE, WEATHER_SOURCE
 from gridrisk.sources.lease import AlreadyRunning, exclusive_run
@@ -191,3 +192,9 @@ def test_the_command_line_runs_the_jobs_one_by_one(spark, small_data, tmp_path,
         assert values(scored, "risk_score") == values(opened.table("fct_risk"), "risk_score")
     assert run("queries") == 0
     assert "risk_by_band" in capsys.readouterr().out
+
+
+def test_a_second_day_is_the_same_whether_it_cleans_all_files_or_the_new(spark, small_data):
+    full, incremental = (daily_run_next_day(spark, small_data, mode) for mode in (False, True))
+    assert values(full) == values(incremental)
+    assert len(set(values(full, "scored_at"))) == 2
