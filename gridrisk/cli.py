@@ -18,9 +18,11 @@ from gridrisk.schemas import RAW_LINES
 from gridrisk.session import build_session
 from gridrisk.sources import json_export
 from gridrisk.sources.lake import SOURCES, STATION_SOURCE, WEATHER_SOURCE, Lake, Source
+from gridrisk.sources.raw_files import RawFolder
 from gridrisk.sources.tables import table_path
 from gridrisk.sources.warehouse import HISTORY_TABLE, Warehouse
-from gridrisk.streaming.job import follow
+from gridrisk.streaming.job import BYTES_PER_BATCH, follow
+from gridrisk.streaming.raw import RawFolders
 from gridrisk.streaming.risk import LiveRisk
 from gridrisk.streaming.stations import OutageAlerts, StationRows, StationUpsert
 from gridrisk.streaming.weather import SilentZones, WeatherUpsert, WeatherWindows
@@ -67,7 +69,10 @@ _OPTIONS = {
     "--run-at": {"type": datetime.fromisoformat, "help": "ISO time of the run (default: now)"},
     "--country": {"default": DEFAULT_COUNTRY, "help": "ISO code of the stations to ingest"},
     "--energy-rate": {"type": float, "default": ENERGY_RATE, "help": "revenue per kWh"},
-    "--incremental": {"action": "store_true", "help": "clean only the files since the last run"},
+    "--incremental": {"action": "store_true", "help": "clean only files that the last run lacks"},
+    "--skip-unreadable": {"action": "store_true", "help": "warn of damaged raw files and go on"},
+    "--failures": {"help": "folder in which to keep the rows that break each test"},
+    "--batch-bytes": {"type": int, "default": BYTES_PER_BATCH, "help": "input per micro-batch"},
     "--stop-after": {"help": "name of the last stage to run"},
     "--select": {"nargs": "+", "help": "models; 'name+' includes those that depend on it"},
     "--condition": {"help": "narrow a report on the risk table to one weather condition"},
@@ -79,7 +84,7 @@ _OPTIONS = {
     "report": {"choices": REPORTS},
     "query": {"choices": all_queries(), "metavar": "query", "help": "see the command 'queries'"},
 }
-_FEEDS = "--station-feed --weather-feed --country --incremental"
+_FEEDS = "--station-feed --weather-feed --country --incremental --skip-unreadable"
 _LAKE = "--raw --cleaned"
 _WAREHOUSE = "--warehouse --prefix"
 
@@ -112,11 +117,17 @@ def clean(spark: SparkSession, args: Namespace) -> None:
 
 
 def archive_lines(spark: SparkSession, args: Namespace) -> None:
-    """Add a finished date's raw files to the tables station_lines and weather_lines."""
+    """Add a date's new raw files to the tables station_lines and weather_lines."""
     for source in SOURCES:
         archive.archive_date(_lake(spark, args), source, args.date, _archive_of(args, source))
 
 
+def archive_new_lines(spark: SparkSession, args: Namespace) -> None:
+    """Archive the new raw files of all dates, late ones too."""
+    for source in SOURCES:
+        archive.archive_new_files(_lake(spark, args), source, _archive_of(args, source))
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write a date's cleaned rows as JSON lines."""
     for source in SOURCES:
@@ -154,7 +165,11 @@ def build(spark: SparkSession, args: Namespace) -> None:
 def check(spark: SparkSession, args: Namespace) -> suite.Verdict:
     """Run the data tests of all models, or of those selected."""
     rules = suite.rules_for(gold.select_models(args.select))
-    return suite.check_warehouse(_warehouse(spark, args), rules)
+    warehouse = _warehouse(spark, args)
+    if args.failures:
+        models = {rule.model: warehouse.table(rule.model) for rule in rules}
+        suite.store_failures(models, args.failures, rules)
+    return suite.check_warehouse(warehouse, rules)
 
 
 def inventory(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -188,11 +203,19 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job on the archived raw lines, from where it last stopped."""
     job_type, sources = STREAMS[args.job]
     job = job_type(spark, args.folder)
-    lines = (follow(spark, _archive_of(args, source), RAW_LINES) for source in sources)
+    lines = (follow(spark, _archive_of(args, one), RAW_LINES, args.batch_bytes) for one in sources)
     job.start(*lines, every=args.every).awaitTermination()
     return job.result()
 
 
+def stream_raw(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Keep both cleaned tables current straight from the raw files, as they land."""
+    job = RawFolders(spark, args.folder)
+    texts = (RawFolder(spark, args.raw, one.folder).follow(args.batch_bytes) for one in SOURCES)
+    job.start(*texts, every=args.every).awaitTermination()
+    return job.result()
+
+
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of input tables."""
     return all_queries()[args.query](spark, args.data)
@@ -201,19 +224,21 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
 _COMMANDS = {
     "daily": (run_daily, f"{_FEEDS} {_LAKE} {_WAREHOUSE} --run-at --energy-rate --stop-after"),
     "refresh": (refresh, f"{_FEEDS} {_LAKE} --run-at"),
-    "clean": (clean, f"{_LAKE} --run-at --incremental"),
+    "clean": (clean, f"{_LAKE} --run-at --incremental --skip-unreadable"),
     "archive": (archive_lines, f"{_LAKE} --archive --date"),
+    "archive-new": (archive_new_lines, f"{_LAKE} --archive"),
     "export": (export, f"{_LAKE} --json --date"),
     "load": (load, f"{_LAKE} {_WAREHOUSE} --date"),
     "load-json": (load_json, f"--json {_WAREHOUSE} --date"),
     "repair": (repair, _WAREHOUSE),
     "build": (build, f"{_WAREHOUSE} --run-at --energy-rate --select"),
-    "test": (check, f"{_WAREHOUSE} --select"),
+    "test": (check, f"{_WAREHOUSE} --select --failures"),
     "inventory": (inventory, _WAREHOUSE),
     "reset": (reset, _WAREHOUSE),
     "report": (report, f"report {_WAREHOUSE} --condition --output"),
     "backfill": (backfill_days, "--archive --folder --days --energy-rate"),
-    "stream": (stream, "job --archive --folder --every --output"),
+    "stream": (stream, "job --archive --folder --every --batch-bytes --output"),
+    "stream-raw": (stream_raw, "--raw --folder --every --batch-bytes --output"),
     "query": (query, "query --data --output"),
 }
 
@@ -262,7 +287,8 @@ def _feeds(spark: SparkSession, args: Namespace) -> daily.Feeds:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, args.raw, args.cleaned)
+    skip_unreadable = getattr(args, "skip_unreadable", False)
+    return Lake(spark, args.raw, args.cleaned, skip_unreadable=skip_unreadable)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:

@@ -1,14 +1,19 @@
 """Streaming jobs under late records, replayed batches and restarts."""
 
+import json
+import os
+import time
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gridrisk import schemas
-from gridrisk.plans import models
-from gridrisk.sources.lake import both_sources
+from gridrisk import cli, schemas
+from gridrisk.plans import models, silver
+from gridrisk.sources.lake import STATION_SOURCE, Lake, both_sources
 from gridrisk.streaming.job import follow
+from gridrisk.streaming.raw import RawFolders
 from gridrisk.streaming.risk import LiveRisk, StatusHistory
 from gridrisk.streaming.stations import OutageAlerts, StationUpsert
 from gridrisk.streaming.weather import RiskAlerts, SilentZones, WeatherWindows
@@ -106,11 +111,25 @@ def test_live_risk_follows_new_weather_moves_and_flags(spark, tmp_path):
     assert step(2, [moved, station_record(2, at(2), AddressInfo=None)], []) == [(1, 20), (3, 40)]
 
 
+def test_a_small_batch_opens_only_its_own_buckets_of_state(spark, tmp_path):
+    job, no_lines = LiveRisk(spark, str(tmp_path)), lines(spark, [])
+    job.process(both_sources(lines(spark, map(station_record, range(60))), no_lines), 0)
+    job.process(both_sources(lines(spark, [station_record(7, at(2))], 100), no_lines), 1)
+    [own] = tmp_path.glob("connections/changes/batch=1/bucket=*")
+    # The damage is made up for the test: opening any other stored file would fail the batch.
+    for part in tmp_path.glob("*/changes/*/bucket=*/*.parquet"):
+        if part.parent.name != own.name or "places" in part.parts:
+            part.write_bytes(b"unreadable")
+    job.process(both_sources(lines(spark, [station_record(7, at(3), 100)], 200), no_lines), 2)
+    rescored = spark.read.parquet(str(tmp_path / "risk/changes/batch=2"))
+    assert values(rescored, "station_id", "is_operational") == [(7, False)]
+
+
 def test_a_run_waits_for_its_weather_until_both_streams_have_passed_it(spark, tmp_path):
     job = StatusHistory(spark, str(tmp_path))
 
-    def step(number, station_days, weather_days):
-        zone = {"lat_round": 1.0, "lon_round": 1.0, "condition": "Rain"}
+    def step(number, station_days, weather_days, station_id=None):
+        zone = {"lat_round": 1.0, "lon_round": 1.0, "condition": "Rain", "station_id": station_id}
         left = stations(spark, [{**zone, "run_at": at(day)} for day in station_days], True)
         right = weather(spark, [{**zone, "run_at": at(day)} for day in weather_days], True)
         sides = left.select(*models.STATUS_COLUMNS), right.select(*models.CONDITION_COLUMNS)
@@ -124,3 +143,50 @@ def test_a_run_waits_for_its_weather_until_both_streams_have_passed_it(spark, tm
     job.finish()
     job.finish()
     assert values(job.result(), "scored_at", "condition")[2:] == [(at(3), "Rain"), (at(4), None)]
+
+    assert len(step(3, [4], [])) == 4
+    for _ in range(2):
+        assert step(4, [4, 5], [], station_id=7)[3:] == [(at(4), None)] * 2
+
+
+def test_a_table_of_several_files_is_replayed_where_it_lies(spark, tmp_path):
+    table, folder = str(tmp_path / "lines"), tmp_path / "job"
+    lines(spark, [station_record(n % 9) for n in range(60)]).repartition(6).write.parquet(table)
+    job = StationUpsert(spark, str(folder))
+    job.replay_folders([table], schemas.RAW_LINES, "line_id")
+    assert values(job.result(), "line_id") == list(range(51, 60))
+    assert len(list(folder.glob("progress/commits/[0-9]*"))) >= 3
+    assert not (folder / "scratch").exists()
+
+
+def test_raw_files_are_streamed_across_a_restart_with_the_batch_result(spark, tmp_path):
+    lake, folder = Lake(spark, str(tmp_path / "raw"), str(tmp_path / "cleaned")), tmp_path / "job"
+
+    def land(key, *records, age=0):
+        path = Path(lake.raw, key)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(map(json.dumps, records)))
+        os.utime(path, (0, time.time() - age))
+
+    def catch_up():
+        arguments = ["--raw", lake.raw, "--folder", str(folder), "--batch-bytes", "500"]
+        assert cli.main(["stream-raw", *arguments], spark) == 0
+
+    land("ev/2026/02/05/a.json", *(station_record(1, UUID=name) for name in ("first", "second")))
+    land("ev/2026/02/06/a.json", station_record(2), "no record")
+    land("ev/2026/02/06/b.json.tmp", station_record(9))
+    catch_up()
+    land("ev/2026/02/01/a.json", station_record(1, UUID="late"), station_record(3), age=10**7)
+    land("weather/2026/02/01/a.json", weather_record(condition="Snow"))
+    catch_up()
+
+    job = RawFolders(spark, str(folder))
+    silver.clean_stations(lake, at(7))
+    batch = values(lake.cleaned_run(STATION_SOURCE, at(7)), *schemas.STATION_ROW_COLUMNS)
+    assert values(job.stations.read(), *schemas.STATION_ROW_COLUMNS) == batch
+    assert values(job.result(), "station_id", "station_file", "condition") == [
+        (1, "ev/2026/02/05/a.json", "Snow"),
+        (2, "ev/2026/02/06/a.json", "Snow"),
+        (3, "ev/2026/02/01/a.json", "Snow"),
+    ]
+    assert len(list(folder.glob("progress/commits/[0-9]*"))) == 3
