@@ -36,15 +36,14 @@ _MAX_REMEMBERED = 100_000
 
 
 def self_labelled(pages: DataFrame) -> DataFrame:
-    """Return (html, article) for the pages that mark their own content with a single element."""
+    """Return (html, article): the single element that a page marks as its content, or null."""
 
     def only(name: str) -> Column:
         is_single = F.regexp_count("html", F.lit(rf"(?i)</?{name}[\s>]")) == 2
         element = F.regexp_substr("html", F.lit(rf"(?is)<{name}[\s>].*</{name}\s*>"))
         return F.when(is_single, element)
 
-    marked = pages.select("html", F.coalesce(only("article"), only("main")).alias("article"))
-    return marked.where("article IS NOT NULL")
+    return pages.select("html", F.coalesce(only("article"), only("main")).alias("article"))
 
 
 def learn_factors(
@@ -56,8 +55,8 @@ def learn_factors(
     labelled stretch likely, where a stretch's odds are the exponential of its score. Pages whose
     article is missing or has no words are passed over; with none left, the starting factors stay.
     """
-    usable = labelled.where(F.length("html") <= max_page_length)
-    sample = bounded_sample(usable, ["html"], max_pages)
+    is_usable = (F.length("html") <= max_page_length) & F.isnotnull("article")
+    sample = bounded_sample(labelled.select("html", "article"), is_usable, ["html"], max_pages)
     schema = "tokens array<struct<features: string, amount: int>>, first int, last int"
     examples = annotate(sample, ["html", "article"], _examples, schema, [])
     pages = examples.where("last >= 0").toArrow()

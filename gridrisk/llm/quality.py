@@ -78,7 +78,7 @@ def train_quality(
     reads, shape = ["text", *metadata], (len(targets), 2, BUCKETS + len(VIEWS))
     rows = documents.select("doc_id", *reads)
     # The sample is bounded by max_labels, so texts are joined to it without being shuffled.
-    sample = F.broadcast(materialize(_label_sample(rows, labels, targets, max_labels), "labels"))
+    sample = F.broadcast(_label_sample(rows, labels, targets, max_labels))
     labelled = materialize(rows.join(sample, "doc_id").dropDuplicates(["doc_id"]), "labelled")
     unlabelled = rows.join(sample, "doc_id", "left_anti")
     # Splitting by text keeps the copies of a document on one side.
@@ -142,9 +142,9 @@ def _label_sample(
         F.expr(f"if(min({name}) = max({name}) AND min({name}) IN (0, 1), min({name}), -1)")
         for name in targets
     ]
-    usable = labels.groupBy("doc_id").agg(F.array(*agreed).cast("array<int>").alias("_labels"))
-    usable = usable.where("array_max(_labels) >= 0").join(documents, "doc_id", "left_semi")
-    return bounded_sample(usable, ["doc_id"], size)
+    merged = labels.groupBy("doc_id").agg(F.array(*agreed).cast("array<int>").alias("_labels"))
+    present = merged.join(documents, "doc_id", "left_semi")
+    return bounded_sample(present, F.array_max("_labels") >= 0, ["doc_id"], size)
 
 
 def _cells(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray) -> Iterator[np.ndarray]:

@@ -2,16 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridrisk.session import materialize
 
-def bounded_sample(rows: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Return at most ``size`` rows, drawn by a hash of ``keys`` however the rows are partitioned.
+_WIDENING = 16
 
-    A filter first thins the rows to about twice as many as needed, so that partitions do not each
-    send ``size`` rows to the final choice.
+
+def bounded_sample(rows: DataFrame, is_usable: Column, keys: Sequence[str], size: int) -> DataFrame:
+    """Store at most ``size`` usable rows, drawn by a hash of ``keys`` however they are partitioned.
+
+    Only the lowest draws are tested and sent to the final choice, about twice as many as needed.
+    That share is widened while too few of them turn out to be usable.
     """
     draw = F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2.0**53
     share = (2 * size + 100) / max(rows.count(), 1)
-    return rows.where(draw < share).orderBy(draw).limit(size)
+    while True:
+        drawn = rows.where((draw < share) & is_usable)
+        sample = materialize(drawn.orderBy(draw).limit(size), "sample")
+        if share >= 1 or sample.count() == size:
+            return sample
+        share *= _WIDENING
