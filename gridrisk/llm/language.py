@@ -9,6 +9,7 @@ than a penalty.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 from unicodedata import category
 
 import numpy as np
@@ -44,14 +45,12 @@ class LanguageModel:
 
 def train_languages(labelled: DataFrame) -> LanguageModel:
     """Count the n-grams of all rows (text, lang). Rows without language or letter teach nothing."""
-    rows = labelled.select("text", "lang").where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
+    rows = labelled.select("text", "lang").where("lang IS NOT NULL")
     found = rows.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"The column lang has more than {MAX_LANGUAGES} distinct values.")
     languages = sorted(row.lang for row in found)
-    if not languages:
-        return LanguageModel([], np.zeros((0, 2), np.float32))
-    bits = min(_MAX_BUCKET_BITS, (_MAX_CELLS // len(languages)).bit_length() - 1)
+    bits = min(_MAX_BUCKET_BITS, (_MAX_CELLS // max(len(languages), 1)).bit_length() - 1)
 
     def cells(texts: pa.Array, labels: pa.Array) -> Iterator[np.ndarray]:
         numbers = pc.index_in(labels, pa.array(languages)).to_numpy().astype(np.int64)
@@ -62,10 +61,12 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
 
     counts = count_cells(rows, ["text", "lang"], cells, (len(languages), 1 << bits))
     counts[:, 0] = 0
-    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
+    has_letters = counts.any(axis=1)
+    languages, counts = list(compress(languages, has_letters)), counts[has_letters]
+    totals = counts.sum(axis=1, keepdims=True)
     kinds = (counts > 0).sum(axis=1, keepdims=True)
     observed = counts / totals
-    mean = observed.mean(axis=0)
+    mean = observed.sum(axis=0) / max(len(languages), 1)
     # As in Witten-Bell smoothing, a language with little text leans more on the others.
     smoothing = np.maximum(kinds / (kinds + totals), _MIN_SMOOTHING)
     ratio = np.divide(observed, mean, out=np.ones_like(observed), where=mean > 0)
