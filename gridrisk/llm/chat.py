@@ -44,7 +44,7 @@ def format_chats(
     """
     turns = _cleaned(turns)
     placed = materialize(_with_depth(turns, turns_per_part), "turns")
-    kept = _maximal(materialize(_with_prefix_hash(placed), "prefixes"))
+    kept = _maximal(placed)
 
     identity = ["conv_id", "turn", "digest"]
     overflow = materialize(placed.where("part > 0").select(*identity, "part"), "overflow")
@@ -72,7 +72,7 @@ def _cleaned(turns: DataFrame) -> DataFrame:
         F.coalesce("turn", F.lit(_LAST_TURN)).alias("turn"),
         role.alias("role"),
         text.alias("text"),
-        F.unhex(F.sha2(content, 256)).alias("digest"),
+        F.unhex(F.substring(F.sha2(content, 256), 1, 32)).alias("digest"),
     )
 
 
@@ -85,28 +85,26 @@ def _with_depth(turns: DataFrame, turns_per_part: int) -> DataFrame:
     return counted.withColumn("part", F.expr(f"(depth - 1) div {turns_per_part}")).drop("block")
 
 
-def _with_prefix_hash(placed: DataFrame) -> DataFrame:
-    """Roll a hash over the turns: the exclusive or of each one's hash together with its depth."""
-    halves = {
-        "high": F.xxhash64("depth", F.substring("digest", 1, 16)),
-        "low": F.xxhash64("depth", F.substring("digest", 17, 16)),
-    }
-    rolled = _running(placed, "part", ["depth"], halves, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
-    return rolled.select("conv_id", "part", *_PREFIX)
-
-
-def _maximal(prefixes: DataFrame) -> DataFrame:
+def _maximal(placed: DataFrame) -> DataFrame:
     """Return (conv_id, last_part, n_copies) for the conversations that nothing continues."""
-    ends = prefixes.groupBy("conv_id").agg(
-        *(F.max_by(name, "depth").alias(name) for name in (*_PREFIX, "part"))
+    # The rolling hash is the exclusive or of each turn's hash together with its depth.
+    own = {
+        "high": F.xxhash64("depth", F.substring("digest", 1, 8)),
+        "low": F.xxhash64("depth", F.substring("digest", 9, 8)),
+    }
+    prefixes = _running(placed, "part", ["depth"], own, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
+    rolled_back = (F.col(name).bitwiseXOR(value).alias(name) for name, value in own.items())
+    continued = prefixes.where("depth > 1").select(F.expr("depth - 1 AS depth"), *rolled_back)
+    ends = placed.groupBy("conv_id").agg(
+        *(F.max(name).alias(name) for name in ("depth", "part")),
+        *(F.bit_xor(value).alias(name) for name, value in own.items()),
     )
-    continued = prefixes.join(ends, ["conv_id", "depth"], "left_anti").select(*_PREFIX).distinct()
     distinct = ends.groupBy(*_PREFIX).agg(
         F.min("conv_id").alias("conv_id"),
         F.max("part").alias("last_part"),
         F.count("*").alias("n_copies"),
     )
-    return distinct.join(continued, _PREFIX, "left_anti").drop(*_PREFIX)
+    return distinct.join(continued.distinct(), _PREFIX, "left_anti").drop(*_PREFIX)
 
 
 def _running(
