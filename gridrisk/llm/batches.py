@@ -105,6 +105,8 @@ def small_batches(
             end = max(start + 1, np.searchsorted(offsets, int(offsets[start]) + size, "right") - 1)
             yield batch.slice(start, end - start)
             start = end
+        # Workers outlive their tasks, and Arrow would hold on to the most that they ever needed.
+        pa.default_memory_pool().release_unused()
 
 
 def pieces(texts: pa.Array, size: int = BATCH_BYTES) -> Iterator[pa.Array]:

@@ -34,8 +34,8 @@ OUTPUT_TYPES = {
     "lossless": "boolean",
 }
 
-# Each distinct word of a batch is merged only once, so larger batches save work.
-ENCODING_BATCH_BYTES = 4 << 20
+# A task remembers the ids of this many bytes of words, so that it merges common ones only once.
+_REMEMBERED_BYTES = 3 << 20
 _WORDS_PER_CALL = 1024
 
 
@@ -62,7 +62,9 @@ class Vocabulary:
         ]
         tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
-        self._definition = tokenizer.to_str()
+        self._definition = tokenizer.to_str().encode()
+        self._remembered: dict[bytes, bytes] = {}
+        self._room = _REMEMBERED_BYTES
 
     @classmethod
     def from_ranks(cls, path: str | Path | None = None) -> "Vocabulary":
@@ -77,7 +79,7 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Return the ids of each text. No text is read as a special token."""
-        parts = [self._encode_words(piece) for piece in pieces(texts, ENCODING_BATCH_BYTES)]
+        parts = [self._encode_words(piece) for piece in pieces(texts)]
         ids = np.concatenate([ids for ids, _ in parts])
         return pa.ListArray.from_arrays(sum(cuts for _, cuts in parts), ids)
 
@@ -93,11 +95,6 @@ class Vocabulary:
         starts = ends - begun - self._continues[ids]
         return pa.ListArray.from_arrays(cuts, starts), pa.ListArray.from_arrays(cuts, ends)
 
-    def split_tokens(self, encoded: pa.ListArray) -> np.ndarray:
-        """Count the tokens of each list that begin inside a character."""
-        ids, cuts = _flat(encoded)
-        return np.diff(np.searchsorted(np.flatnonzero(self._continues[ids]), cuts))
-
     def decode(self, encoded: pa.ListArray) -> pa.LargeBinaryArray:
         """Return the bytes of each list of ids. A null or unknown id stands for U+FFFD."""
         ids, cuts = _flat(encoded)
@@ -109,20 +106,31 @@ class Vocabulary:
         data, offsets = utf8(texts)
         cuts = _word_borders(data, offsets)
         words = from_utf8(data, cuts).dictionary_encode()
-        distinct = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self._remembered.get, distinct), object, len(distinct))
+        is_new = ~packed.astype(bool)
+        packed[is_new] = self._merge(distinct[is_new])
+        ids, word_ends = utf8(pa.array(packed, pa.large_binary()).take(words.indices))
+        return ids.view(np.int32), word_ends[np.searchsorted(cuts, offsets)] // 4
+
+    def _merge(self, words: np.ndarray) -> np.ndarray:
+        """Have the library encode words, and return the ids of each as packed bytes."""
         found = []
-        for some in batched(distinct, _WORDS_PER_CALL):
+        for some in batched(map(bytes.decode, words), _WORDS_PER_CALL):
             found += self._tokenizer.encode_batch_fast([some], is_pretokenized=True)[0].ids
-        ids = np.array(found, np.int32)
-        word_ends = np.searchsorted(borders(self._lengths[ids]), utf8(words.dictionary)[1])
-        ids, word_cuts = _flat(pa.ListArray.from_arrays(word_ends, ids).take(words.indices))
-        return ids, word_cuts[np.searchsorted(cuts, offsets)]
+        ids, byte_ends = np.array(found, np.int32), borders(list(map(len, words)))
+        word_ends = np.searchsorted(borders(self._lengths[ids]), byte_ends)
+        packed = from_utf8(ids.view(np.uint8), 4 * word_ends).to_numpy(zero_copy_only=False)
+        if byte_ends[-1] <= self._room:
+            self._room -= byte_ends[-1]
+            self._remembered.update(zip(words, packed))
+        return packed
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return Tokenizer.from_str(self._definition)
+        return Tokenizer.from_buffer(self._definition)
 
     @cached_property
     def _bytes(self) -> pa.LargeBinaryArray:
@@ -161,7 +169,7 @@ def encode(
     """
     schema = ", ".join(f"{name} {OUTPUT_TYPES[name]}" for name in outputs)
     compute = partial(_encoded_columns, vocabulary, frozenset(outputs))
-    return annotate(documents, ["text"], compute, schema, carry, ENCODING_BATCH_BYTES)
+    return annotate(documents, ["text"], compute, schema, carry)
 
 
 def decode(
@@ -185,16 +193,22 @@ def _encoded_columns(vocabulary: Vocabulary, wanted: frozenset[str], texts: pa.A
     ids, cuts = _flat(encoded)
     packed = from_utf8(ids.astype("<i4", copy=False).view(np.uint8), 4 * cuts)
     columns = {"ids": encoded, "n_tokens": np.diff(cuts), "packed_ids": packed}
-    if wanted & {"starts", "ends"}:
-        columns["starts"], columns["ends"] = vocabulary.offsets(encoded)
-    if "n_split" in wanted:
-        columns["n_split"] = vocabulary.split_tokens(encoded)
+    if wanted & {"starts", "ends", "n_split"}:
+        starts, ends = vocabulary.offsets(encoded)
+        columns |= {"starts": starts, "ends": ends, "n_split": _overlaps(starts, ends)}
     if wanted & {"decoded", "lossless"}:
         columns["decoded"] = vocabulary.decode(encoded)
         columns["lossless"] = pc.equal(columns["decoded"], as_bytes(texts))
     return columns
 
 
+def _overlaps(starts: pa.ListArray, ends: pa.ListArray) -> np.ndarray:
+    """Count the tokens of each text that start before the one before them has ended."""
+    later, cuts = np.flatnonzero(_flat(starts)[0][1:] < _flat(ends)[0][:-1]) + 1, _flat(starts)[1]
+    inner = later[~np.isin(later, cuts)]
+    return np.diff(np.searchsorted(inner, cuts))
+
+
 def _word_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Find cuts that no token crosses: between texts, and where white space follows a word."""
     # Every white space beyond ASCII has one of these as its last byte but one.

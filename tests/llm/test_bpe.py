@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from gridrisk.llm import bpe, queries
+from gridrisk.llm.batches import BATCH_BYTES
 from gridrisk.session import literal_rows
 from tests.llm.support import by_id, documents, prose
 from tests.support import records
@@ -59,7 +60,7 @@ def test_offsets_are_those_of_encoding_the_whole_text(spark, folder, vocabulary)
 def test_odd_rows(spark, vocabulary, other_encoder):
     long = f"{prose(0, 500)} é\xa0 \n" * 2000
     texts = [(1, None), (2, ""), (3, "<|endoftext|>"), (3, "<|endoftext|>"), (None, "x"), (4, long)]
-    assert len(long) > bpe.ENCODING_BATCH_BYTES
+    assert len(long) > 4 * BATCH_BYTES
     rows = records(bpe.encode(documents(spark, texts), vocabulary, ["ids", "lossless"]))
     assert len(rows) == len(texts)
     for row in rows:
