@@ -16,21 +16,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.llm.batches import annotate, borders
-from gridrisk.llm.markup import CONTAINERS, LANDMARKS, Place, Token, plain_text, tokenize
+from gridrisk.llm.markup import (
+    CONTAINERS,
+    LANDMARKS,
+    Place,
+    Token,
+    plain_text,
+    tokenize,
+    without_hints,
+)
 from gridrisk.llm.sampling import bounded_sample
 
 # The factors from which learning starts. Any other feature starts at 1.
 STARTING_FACTORS = {
-    "word": 1.0,
     "word:link": 0.5,
     "word:furniture": 0.001,
-    "tag:inner": 0.15,
-    "tag:layout": 1.5,
-    "tag:landmark": 20.0,
-    "tag:furniture": 0.2,
+    "tag:landmark": 40.0,
+    "article:inner": 0.1,
+    "article:layout": 0.1,
+    "furniture:inner": 0.03,
+    "furniture:layout": 0.3,
+    "elsewhere:inner": 0.15,
+    "elsewhere:layout": 1.5,
 }
 
-_STEPS = 60
+_EXAMPLES = """examples array<struct<
+    tokens: array<struct<features: string, amount: int>>, first: int, last: int
+>>"""
+_STEPS = 40
 _PULL_TO_START = 1.0
 _MAX_REMEMBERED = 100_000
 
@@ -47,19 +60,20 @@ def self_labelled(pages: DataFrame) -> DataFrame:
 
 
 def learn_factors(
-    labelled: DataFrame, max_pages: int = 1000, max_page_length: int = 200_000
+    labelled: DataFrame, max_pages: int = 500, max_page_length: int = 200_000
 ) -> dict[str, float]:
     """Fit the factors to pages (html, article), where ``article`` is a part of ``html``.
 
     The fit uses at most ``max_pages`` pages, of up to ``max_page_length`` characters. It makes each
-    labelled stretch likely, where a stretch's odds are the exponential of its score. Pages whose
-    article is missing or has no words are passed over; with none left, the starting factors stay.
+    labelled stretch likely, where a stretch's odds are the exponential of its score. Every page is
+    also shown without its telling element and class names, so that the factors hold for pages that
+    have none. Pages whose article is missing or has no words are passed over; with none left, the
+    starting factors stay.
     """
     is_usable = (F.length("html") <= max_page_length) & F.isnotnull("article")
     sample = bounded_sample(labelled.select("html", "article"), is_usable, ["html"], max_pages)
-    schema = "tokens array<struct<features: string, amount: int>>, first int, last int"
-    examples = annotate(sample, ["html", "article"], _examples, schema, [])
-    pages = examples.where("last >= 0").toArrow()
+    examples = annotate(sample, ["html", "article"], _examples, _EXAMPLES, [])
+    pages = examples.select(F.inline("examples")).toArrow()
     return STARTING_FACTORS | (_fit(pages) if len(pages) else {})
 
 
@@ -102,15 +116,15 @@ class _Scores(dict):
 
 
 def _features(tag: str, place: Place) -> list[str]:
-    if tag:
-        name = tag.lstrip("/")
-        is_layout = name in CONTAINERS and not place.in_article
-        group = "landmark" if name in LANDMARKS else "layout" if is_layout else "inner"
-        kind, own = "tag", [f"tag:{group}", f"<{tag}>"]
-    else:
-        kind, own = "word", ["word", f"word<{place.block}>", *["word:link"] * place.in_link]
-    named = [f"{kind}.{name}" for name in place.names]
-    return [*own, *named, *[f"{kind}:furniture"] * place.is_furniture]
+    if not tag:
+        marks = ["word:link"] * place.in_link + ["word:furniture"] * place.is_furniture
+        block = "word:article" if place.in_article else f"word<{place.block}>"
+        return [block, *marks, *(f"word.{name}" for name in place.names)]
+    if tag.lstrip("/") in LANDMARKS and not place.is_furniture:
+        return ["tag:landmark"]
+    region = "furniture" if place.is_furniture else "article" if place.in_article else "elsewhere"
+    group = "layout" if tag.lstrip("/") in CONTAINERS else "inner"
+    return [f"{region}:{group}", f"{region}<{tag}>", *(f"tag.{name}" for name in place.names)]
 
 
 def _amount(token: Token) -> int:
@@ -137,9 +151,13 @@ def _examples(pages: pa.Array, articles: pa.Array) -> dict:
             for number, (offset, tag, _, place) in enumerate(tokens)
             if offset in content and not tag and not place.is_furniture
         ]
-        described = [(" ".join(_features(one.tag, one.place)), _amount(one)) for one in tokens]
-        rows.append((described, min(inside, default=0), max(inside, default=-1)))
-    return dict(zip(("tokens", "first", "last"), zip(*rows)))
+        versions = (tokens, map(without_hints, tokens)) if inside else ()
+        rows.append([(list(map(_described, one)), inside[0], inside[-1]) for one in versions])
+    return {"examples": rows}
+
+
+def _described(token: Token) -> tuple[str, int]:
+    return " ".join(_features(token.tag, token.place)), _amount(token)
 
 
 def _fit(pages: pa.Table) -> dict[str, float]:

@@ -17,6 +17,7 @@ CONTAINERS = frozenset(
 )
 LANDMARKS = frozenset("article body head html main".split())
 _BLOCKS = TEXT_BLOCKS | CONTAINERS | LANDMARKS
+_HINTING_TAGS = frozenset("article aside footer form header main menu nav section".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _FURNITURE_TAGS = frozenset(
@@ -30,8 +31,10 @@ _FURNITURE_NAMES = frozenset(
     "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
     "reply share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
-# A class with one of these first describes a layout or a topic, as in 'has-sidebar'.
-_QUALIFIERS = frozenset("category has no tag with without".split())
+# The words by which they commonly name the article.
+_CONTENT_NAMES = frozenset("article content entry main post story".split())
+# A class with one of these describes a layout, topic or state, as in 'has-sidebar' or 'menu-open'.
+_QUALIFIERS = frozenset("category closed has no open tag with without".split())
 
 _ATTRIBUTES = r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+"""
 _MARKUP = re.compile(
@@ -103,6 +106,17 @@ def tokenize(html: str) -> Iterator[Token]:
         yield Token(done, "", _decoded(html[done:]), stack[-1][1])
 
 
+def without_hints(token: Token) -> Token:
+    """The token as it would be on a page that is laid out with nameless 'div' elements alone."""
+
+    def plain(name: str) -> str:
+        return "div" if name in _HINTING_TAGS else name
+
+    slash, name = ("/", token.tag[1:]) if token.tag.startswith("/") else ("", token.tag)
+    place = Place(plain(token.place.block), in_link=token.place.in_link)
+    return token._replace(tag=slash + plain(name), place=place)
+
+
 def plain_text(tokens: list[Token]) -> str:
     """Join the blocks by blank lines, without furniture. Two line breaks in a row end a block."""
     blocks, after_break = [[]], False
@@ -130,7 +144,7 @@ def _inside(outer: Place, name: str, attributes: str) -> Place:
         name if name in _BLOCKS else outer.block,
         names if names and name in _BLOCKS else outer.names,
         outer.in_link or name == "a",
-        outer.in_article or is_main,
+        outer.in_article or is_main or (name == "div" and not _CONTENT_NAMES.isdisjoint(names)),
         # Some sites wrap the whole page in a form, or in a layout named after its sidebar.
         name == "form" or (outer.in_form and not is_main),
         is_margin or (outer.in_margin and name != "main"),
@@ -145,7 +159,7 @@ def _described(attributes: str) -> tuple[tuple[str, ...], bool]:
         if key in ("class", "id", "role"):
             for label in value.split():
                 words = [word.lower() for word in _NAME_WORD.findall(label)]
-                names += words if _QUALIFIERS.isdisjoint(words[:-1]) else []
+                names += words if _QUALIFIERS.isdisjoint(words) else []
         elif key == "hidden" or (key == "style" and "display:none" in "".join(value.split())):
             is_hidden = True
     return tuple(dict.fromkeys(names)), is_hidden

@@ -6,6 +6,7 @@ import re
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gridrisk.llm import queries
 from gridrisk.llm.extraction import (
@@ -33,6 +34,8 @@ CASES = {
     f"<section id=comments><article>{ASIDE}</article>": f"T\n\n{BODY}\n\nx\n\ny z\n\n{BODY}",
     f"<form><div class='has-sidebar'><main>{BODY}</main><aside>{ASIDE}</aside></div></form>": BODY,
     f"<p class=cookie-notice>{ASIDE}<p>{BODY}<span hidden>no</span>": BODY,
+    f"{MENU}<div class=post><div class=post-header><h1>T</h1></div><div>{BODY}</div><div>end</div>"
+    f"</div><div class=sidebar><p>{ASIDE}</div>": f"T\n\n{BODY}\n\nend",
     f"<nav>{MENU}</nav><footer>{ASIDE}</footer>": "",
     f"x&#{'9' * 5000};": "x�",
     '<a b="' * 20_000: "",
@@ -76,6 +79,20 @@ def test_labelled_pages_teach_a_layout_whose_names_mean_nothing(spark):
     assert values(extract_text(unseen, factors), "text") == [prose(99, 40)]
 
 
+def test_held_out_pages_without_any_telling_name_need_the_learned_factors(spark, medium_data):
+    sample = spark.read.parquet(f"{medium_data}/pages.parquet")
+    factors = learn_factors(self_labelled(sample.where("page_id % 2 = 0")))
+    held_out = sample.where("page_id % 2 = 1")
+    nameless = F.regexp_replace("html", "<(/?)(article|div|footer|nav)[^>]*>", "<$1div>")
+    expected = set(values(extract_text(held_out, factors)))
+
+    def share_right(chosen):
+        found = values(extract_text(held_out.withColumn("html", nameless), chosen))
+        return len(expected.intersection(found)) / len(expected)
+
+    assert share_right(STARTING_FACTORS) < 0.1 and share_right(factors) > 0.95
+
+
 def test_no_pages(spark):
     assert learn_factors(self_labelled(pages(spark, []))) == STARTING_FACTORS
     assert extract_text(pages(spark, []), STARTING_FACTORS).count() == 0
