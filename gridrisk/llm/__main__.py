@@ -4,11 +4,13 @@ import inspect
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from gridrisk.llm import queries
 from gridrisk.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Write a query's whole result as Parquet, or show its start."""
     parser = ArgumentParser(prog="gridrisk.llm", description="Prepare text for training.")
     commands = parser.add_subparsers(required=True, metavar="query")
@@ -19,7 +21,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             command.add_argument("--output", help="new folder for the result (default: show it)")
             command.set_defaults(query=query)
     args = parser.parse_args(argv)
-    result = args.query(build_session(), args.data)
+    result = args.query(spark or build_session(), args.data)
     if args.output:
         result.write.parquet(args.output)
     else:

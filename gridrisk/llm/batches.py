@@ -37,17 +37,24 @@ def annotate(
     """
     added = StructType.fromDDL(schema)
     carried = [name for name in carry if name.lower() not in added.names]
-    fields = to_arrow_schema(added)
+    fields, sent = to_arrow_schema(added), named(frame, *carried, *reads)
+    names = sent.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, reads[0], batch_bytes):
+        renamed = (batch.rename_columns(names) for batch in batches)
+        for batch in small_batches(renamed, reads[0], batch_bytes):
             found = compute(*(batch[name] for name in reads))
             columns = {name: batch[name] for name in carried}
             columns |= {field.name: _as_arrow(found[field.name], field.type) for field in fields}
             yield pa.record_batch(columns)
 
-    result = StructType([*frame.select(*carried).schema, *added])
-    return frame.select(*dict.fromkeys([*carried, *reads])).mapInArrow(run, result)
+    result = StructType([*(sent.schema[name] for name in carried), *added])
+    return sent.toDF(*(f"c{place}" for place in range(len(names)))).mapInArrow(run, result)
+
+
+def named(frame: DataFrame, *names: str) -> DataFrame:
+    """Select each of some columns once, whatever characters their names have."""
+    return frame.select(*("`" + name.replace("`", "``") + "`" for name in dict.fromkeys(names)))
 
 
 def count_cells(

@@ -7,7 +7,7 @@ automaton, which finds all of them in a single scan of a document. Documents are
 
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import chain
 
 import ahocorasick
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.llm.batches import annotate, as_bytes, borders
+from gridrisk.llm.batches import annotate, as_bytes, borders, named
 from gridrisk.session import materialize
 
 _SPAN = "struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>"
@@ -56,7 +56,8 @@ def find_contamination(
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
         return _Scanner(list(map(tuple, share.distinct().collect())), window_words)
 
-    rows, reads = documents.select(*dict.fromkeys([*carry, "text"])), ["text"]
+    carry = [name for name in carry if name.lower() not in ("_digest", "_earlier")]
+    rows, reads = named(documents, *carry, "text"), ["text"]
     if passes > 1:
         rows = rows.withColumn("_digest", F.unhex(F.sha2("text", 256)))
         earlier = [_hits(rows, scanner(number)) for number in range(1, passes)]
@@ -72,11 +73,8 @@ def _hits(rows: DataFrame, scanner: "_Scanner") -> DataFrame:
 
 
 def _by_text(passes: Sequence[DataFrame]) -> DataFrame:
-    hits, *others = passes
-    for other in others:
-        hits = hits.union(other)
     findings = F.collect_set(F.struct("item_ids", "spans"))
-    return hits.groupBy("_digest").agg(findings.alias("_earlier"))
+    return reduce(DataFrame.union, passes).groupBy("_digest").agg(findings.alias("_earlier"))
 
 
 class _Scanner:

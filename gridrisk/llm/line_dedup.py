@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridrisk.llm.batches import annotate, as_bytes, borders
+from gridrisk.llm.batches import annotate, as_bytes, borders, named
 from gridrisk.operators.joins import lookup_join
 from gridrisk.session import materialize
 
@@ -47,10 +47,9 @@ def remove_repeated_runs(
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("A run has at least one line and one word.")
-    rows = documents.select(
-        *dict.fromkeys([*carry, "text"]),
-        F.coalesce("doc_id", F.lit(_NO_ID)).alias("_order"),
-        F.xxhash64("text").alias("_text_hash"),
+    carry = [name for name in carry if name.lower() not in (*_DOCUMENT, "_runs")]
+    rows = named(documents, *carry, "doc_id", "text").withColumns(
+        {"_order": F.coalesce("doc_id", F.lit(_NO_ID)), "_text_hash": F.xxhash64("text")}
     )
     anchors = annotate(rows, ["text"], partial(_winnow, min_lines, min_words), _ANCHORS, _DOCUMENT)
     anchors = materialize(anchors.select(*_DOCUMENT, F.inline("anchors")), "anchors")

@@ -10,7 +10,7 @@ DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars big
 CLASHING = (
     "kept digest fingerprint component component_id length copies ids n_tokens n_words n_hit "
     "contaminated n_lines n_removed score lang_pred quality toxic quality_score row identity "
-    "text_hash part depth article _labels _order _runs _digest _salt _place"
+    "text_hash part depth article _labels _order _runs _digest _salt _place a.b c0"
 ).split()
 
 

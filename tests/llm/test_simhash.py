@@ -8,7 +8,7 @@ from gridrisk.llm import queries
 from gridrisk.llm.simhash import drop_near_duplicates, fingerprints, spanning_links
 from gridrisk.session import literal_rows
 from tests.llm.support import by_id, documents, prose
-from tests.support import components_by_hand, values
+from tests.support import components_by_hand, physical_plan, values
 
 
 def by_hand(text):
@@ -64,6 +64,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
     table = documents(spark, [*rows, (7, None), (8, ""), (9, " ")])
     kept = drop_near_duplicates(table)
     assert kept.columns == table.columns
+    assert "Partial" in physical_plan(kept)
     expected = {(5, text), (5, third), (None, other), (7, None)}
     assert sorted(values(kept, "doc_id", "text"), key=repr) == sorted(expected, key=repr)
 
