@@ -30,16 +30,17 @@ class HistoryTable:
         last_date = max(day for _, day in folders)
         return greatest_time(self._on_dates({last_date}), "scored_at")
 
-    def append_newer(self, scored: DataFrame, several_runs: bool = False) -> None:
+    def append_newer(self, scored: DataFrame, several_runs: bool = False) -> int:
         """Append the rows scored after the newest stored run; an empty history takes all.
 
         With ``several_runs``, rows are gathered by run so that not every task writes every date.
+        Returns the number of the batch.
         """
         if (last := self.last_scored_at()) is not None:
             scored = scored.where(F.col("scored_at") > last)
         if several_runs:
             scored = scored.hint("rebalance", "scored_at")
-        self._batches.write(scored, scored_date=utc_date("scored_at"))
+        return self._batches.write(scored, scored_date=utc_date("scored_at"))
 
     def append_missing(self, scored: DataFrame, runs: Collection[datetime]) -> None:
         """Append those rows of some runs, old or new, that are not stored under their key yet."""

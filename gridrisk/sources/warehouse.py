@@ -107,8 +107,7 @@ class Warehouse:
 
     def append_history(self, scored: DataFrame) -> None:
         """Add the rows of runs that the status history does not hold yet."""
-        self.history().append_newer(scored)
-        self._register(HISTORY_TABLE)
+        self._register_history(first_batch=self.history().append_newer(scored))
 
     def create_view(self, name: str) -> None:
         """Register a staging view, which follows its landing table from then on."""
@@ -210,7 +209,7 @@ class Warehouse:
                 f"USING parquet LOCATION {_quoted(location)}"
             )
 
-    def _register_history(self) -> None:
+    def _register_history(self, first_batch: int = 0) -> None:
         history, table = self.history(), self.full_name(HISTORY_TABLE)
         if not self._files.exists(history.root):
             return
@@ -221,6 +220,7 @@ class Warehouse:
         partitions = " ".join(
             f"PARTITION (batch = {batch}, scored_date = '{day}')"
             for batch, day in history.partitions()
+            if batch >= first_batch
         )
         if partitions:
             self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
