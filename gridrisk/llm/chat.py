@@ -104,6 +104,8 @@ def _maximal(placed: DataFrame) -> DataFrame:
         F.max("part").alias("last_part"),
         F.count("*").alias("n_copies"),
     )
+    # Unless they are stored, Spark may join before it collapses the copies of a conversation.
+    distinct = materialize(distinct, "conversations")
     return distinct.join(continued.distinct(), _PREFIX, "left_anti").drop(*_PREFIX)
 
 

@@ -54,6 +54,12 @@ def test_odd_rows_and_spans(spark):
     assert [text[span["start"] : span["end"]] for span in spans] == [f"{long};", "bye;"]
 
 
+def test_copies_collapse_before_the_anti_join(spark, small_data):
+    plan = physical_plan(queries.chat_transcripts(spark, small_data))
+    after_the_join, join, _ = plan.partition("LeftAnti")
+    assert join and "min(conv_id" not in after_the_join
+
+
 def test_no_turns(spark):
     assert format_chats(turns(spark, [])).count() == 0
 
