@@ -2,7 +2,9 @@
 
 import sys
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -33,7 +35,12 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A session in which this is 'false' gets neither ``TUNING`` nor finer splits.
+TUNING_SWITCH = "spark.gridrisk.tuning.enabled"
+
 _SPLITS_PER_CORE = 12
+_fine_split_users: Counter[SparkSession] = Counter()
+_fine_split_lock = threading.Lock()
 
 
 def build_session(
@@ -47,7 +54,9 @@ def build_session(
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Apply ``TUNING`` to a session, except where its owner has chosen a value."""
+    """Apply ``TUNING`` to a session, except where its owner has chosen a value or declined."""
+    if not _may_tune(spark):
+        return spark
     # A local file costs next to nothing to open, so even a small one may be split among cores.
     local = {"spark.sql.files.openCostInBytes": "512k"} if _is_local(spark) else {}
     for key, value in (TUNING | local).items():
@@ -61,17 +70,26 @@ def fine_splits(spark: SparkSession) -> Iterator[None]:
     """Cut scans into more splits, for jobs that read one stretch of a table that is in time order.
 
     With one split per core, that stretch would fall to one or two of them. Tables of more than a
-    few gigabytes per core are cut at Spark's usual split size in any case.
+    few gigabytes per core are cut at Spark's usual split size in any case. Jobs that run side by
+    side share the setting, and the last to finish takes it back.
     """
     key = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(key, None) is not None:
+    with _fine_split_lock:
+        is_ours = spark in _fine_split_users or (_may_tune(spark) and not spark.conf.get(key, None))
+        if is_ours:
+            spark.conf.set(key, spark.sparkContext.defaultParallelism * _SPLITS_PER_CORE)
+            _fine_split_users[spark] += 1
+    if not is_ours:
         yield
         return
-    spark.conf.set(key, spark.sparkContext.defaultParallelism * _SPLITS_PER_CORE)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        with _fine_split_lock:
+            _fine_split_users[spark] -= 1
+            if not _fine_split_users[spark]:
+                del _fine_split_users[spark]
+                spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -139,5 +157,9 @@ def runs_in_tasks[Function: Callable](function: Function) -> Function:
     return function
 
 
+def _may_tune(spark: SparkSession) -> bool:
+    return spark.conf.get(TUNING_SWITCH, "true").lower() != "false"
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
