@@ -74,16 +74,17 @@ def count_failures(models: Mapping[str, DataFrame], rules: Sequence[Rule] = RULE
     """Return model, column_name, test, failures and passed for each rule.
 
     A 'not_null' test fails once per row; the others once per distinct offending value. All tests of
-    a model share one scan, except that each 'unique' test groups by its own column.
+    a DataFrame share one scan, even if it stands for several models, except that each 'unique'
+    test groups by its own column.
     """
-    results, by_model = [], defaultdict(list)
+    results, by_frame = [], defaultdict(list)
     for rule in rules:
         if rule.test == "unique":
             values = models[rule.model].where(F.isnotnull(rule.column)).groupBy(rule.column).count()
             results.append(_evaluate(values, [rule]))
         else:
-            by_model[rule.model].append(rule)
-    results += [_evaluate(models[model], tests) for model, tests in by_model.items()]
+            by_frame[models[rule.model]].append(rule)
+    results += [_evaluate(rows, tests) for rows, tests in by_frame.items()]
     return reduce(DataFrame.union, results).withColumn("passed", F.expr("failures = 0"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridrisk.analytics import dashboard
 from gridrisk.plans import cleaning, landing, models
-from gridrisk.quality import drift
+from gridrisk.quality import drift, suite
 from gridrisk.queries import history, inputs, quality, reports, warehouse
 from gridrisk.session import store
 from gridrisk.sources.lake import both_sources
@@ -62,6 +62,13 @@ def test_a_page_of_history_is_chosen_before_weather_is_joined(spark, small_data,
     assert "station_runs.parquet" not in physical_plan(page) and page.count() == 50
 
 
+def test_models_with_the_same_rows_are_tested_on_one_join(spark, small_data):
+    apart = models.all_models(*inputs.landing_tables(spark, small_data), at(1))
+    shared = suite.count_failures(apart | {"fact_station_status": apart["fct_risk"]})
+    assert len(nodes(physical_plan(shared), "Join")) == 1
+    assert sorted(shared.collect()) == sorted(suite.count_failures(apart).collect())
+
+
 def test_ordinary_lines_are_profiled_without_python(spark, small_data):
     tallies = drift.field_tallies(both_sources(*inputs.raw_lines(spark, small_data)))
     for frame in (tallies, quality.bronze_schema_drift(spark, small_data)):
