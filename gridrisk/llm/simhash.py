@@ -46,15 +46,17 @@ def fingerprints(
 def near_duplicate_groups(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4, cell_size: int = 2048
 ) -> DataFrame:
-    """Return (doc_id, text_hash, fingerprint, component_id, kept) for documents (doc_id, text).
+    """Return (doc_id, text_hash, fingerprint, n_rows, component_id, kept) for (doc_id, text).
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and
     ``component_id`` is the smallest id that links lead to. That document is ``kept``. Rows equal in
-    id and text are one document. A null id comes last, and equal ids go by ``text_hash``.
+    id and text are one document of ``n_rows``. A null id comes last, and equal ids go by
+    ``text_hash``.
     """
     rows = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     rows = fingerprints(rows, shingle_words, carry=["doc_id", "text_hash"])
-    rows = materialize(rows.distinct(), "fingerprints")
+    rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
+    rows = materialize(rows, "fingerprints")
     rank = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash")
     # Equal fingerprints are one node, however many documents have them.
     classes = rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
@@ -79,16 +81,23 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """Keep exactly one whole row of each group of ``near_duplicate_groups``."""
-    identity = F.coalesce("doc_id", F.lit(_NO_ID)).alias("identity")
+    """Keep exactly one whole row of each group of ``near_duplicate_groups``.
+
+    Texts are shuffled once and stream past a hash table of the documents that go. They are sorted
+    only if the table repeats a row, id and all.
+    """
+    identity, key = F.coalesce("doc_id", F.lit(_NO_ID)).alias("identity"), ["identity", "text_hash"]
     groups = near_duplicate_groups(documents, shingle_words, max_distance)
-    kept = groups.where("kept").select(identity, "text_hash")
+    listed = groups.where("NOT kept OR n_rows > 1").select(identity, "text_hash", "kept", "n_rows")
+    listed = materialize(listed, "duplicates")
     rows = documents.select(
         identity, F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")
     )
-    # Repeated rows collapse before the one shuffle that this step and the join share.
-    once = first_per_key(rows, kept.columns, [F.lit(0)])
-    return once.join(kept, kept.columns, "left_semi").select("row.*")
+    if not listed.where("n_rows > 1").isEmpty():
+        # Repeated rows collapse before the one shuffle that this step and the join share.
+        rows = first_per_key(rows, key, [F.lit(0)])
+    dropped = listed.where("NOT kept").hint("shuffle_hash")
+    return rows.join(dropped, key, "left_anti").select("row.*")
 
 
 def spanning_links(distinct: DataFrame, max_distance: int = 4, cell_size: int = 2048) -> DataFrame:

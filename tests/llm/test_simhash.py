@@ -6,7 +6,7 @@ import xxhash
 
 from gridrisk.llm import queries
 from gridrisk.llm.simhash import drop_near_duplicates, fingerprints, spanning_links
-from gridrisk.session import literal_rows
+from gridrisk.session import literal_rows, store
 from tests.llm.support import by_id, documents, prose
 from tests.support import components_by_hand, physical_plan, values
 
@@ -71,3 +71,20 @@ def test_exactly_one_row_of_each_group_stays(spark):
 
 def test_no_documents(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
+
+
+@pytest.mark.parametrize("repeats", [1, 3, 5000])
+def test_one_row_stays_however_often_winners_and_losers_are_repeated(spark, repeats):
+    rows = [(1, prose(1, 40)), (2, prose(1, 40).upper()), (None, prose(2, 40)), (4, None)]
+    repeated = documents(spark, rows).selectExpr("*", f"explode(sequence(1, {repeats})) AS copy")
+    corpus = repeated.drop("copy").union(documents(spark, [(3, prose(3, 40)), (5, " ")]))
+    kept = drop_near_duplicates(corpus)
+    assert kept.columns == corpus.columns
+    assert set(by_id(kept)) == {1, 3, 4, None}
+
+
+def test_texts_are_not_sorted_where_no_row_is_repeated(spark, tmp_path, as_on_a_cluster):
+    corpus = documents(spark, [prose(key % 40, 30) for key in range(50)])
+    kept = drop_near_duplicates(store(corpus, str(tmp_path / "corpus")))
+    assert "Sort" not in physical_plan(kept)
+    assert values(kept, "doc_id") == list(range(40))
