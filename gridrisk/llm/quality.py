@@ -1,10 +1,11 @@
 """Judging documents by co-training a text and a metadata classifier (Blum and Mitchell, 1998).
 
 Each classifier weighs features by naive Bayes log-odds, so learning is counting and a pass over the
-corpus trains it on any number of documents. A logistic model, fitted on held-out labels, turns the
-weights that a document collects into a calibrated probability. In every exchange, each view labels
-all the documents that it is confident about, and those are counted for the other view. A last
-logistic model combines the two calibrated views.
+corpus trains it on any number of documents. A logistic model turns the weights that a document
+collects into a calibrated probability. It is cross-fitted: each fold of the labelled documents is
+weighed by the counts of the other folds, so every label serves both to count and to calibrate. In
+every exchange, each view labels all the documents that it is confident about, and those are counted
+for the other view. A last logistic model combines the two calibrated views.
 """
 
 import logging
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from gridrisk.llm.batches import annotate, count_cells
 from gridrisk.llm.quality_features import BUCKETS, FAMILY_BUCKETS, METADATA, features
 from gridrisk.llm.sampling import bounded_sample
+from gridrisk.operators.latest import first_per_key
 from gridrisk.session import materialize
 
 log = logging.getLogger(__name__)
@@ -34,7 +36,7 @@ _FIRST_METADATA_BUCKET = sum(FAMILY_BUCKETS[:METADATA])
 # Log-odds are kept in these steps, and pooled by how far they exceed each of these strengths.
 _LEVELS = np.arange(-8, 8.25, 0.25)
 _STRENGTHS = np.array([0.5, 1, 2, 3])
-_HELD_OUT_ONE_IN = 3
+_FOLDS = 3
 _RIDGE = 0.3
 _NEWTON_STEPS = 25
 
@@ -66,37 +68,39 @@ def train_quality(
 ) -> QualityModel:
     """Co-train on documents (doc_id, text, metadata) and labels (doc_id, a 0 or 1 per target).
 
-    At most ``max_labels`` labelled documents are used, a third of them only for calibration. All
-    other documents take part in each of the ``exchanges``: a view teaches where its calibrated
-    probability reaches ``confidence``, unless the other view is as sure of the opposite. Per class,
-    pseudo-labels together never weigh more than the real ones. A view keeps what it was taught only
-    if that lowers its held-out loss, and training ends when no view does.
+    At most ``max_labels`` labelled documents are used. All other documents take part in each of the
+    ``exchanges``: a view teaches where its calibrated probability reaches ``confidence``, unless
+    the other view is as sure of the opposite. Per class, pseudo-labels together never weigh more
+    than the real ones. A view keeps what it was taught only if that lowers its held-out loss, and
+    training ends when no view does.
 
-    A null label, and labels of one document that disagree, count as no label. A null in a metadata
-    column is a value like any other. Without labels, every score is 0.5.
+    A null label, and labels of one document that disagree, count as no label. Of rows that share a
+    labelled id, the one with the smallest hash is learned from. A null in a metadata column is a
+    value like any other. Without labels, every score is 0.5.
     """
     reads, shape = ["text", *metadata], (len(targets), 2, BUCKETS + len(VIEWS))
     rows = documents.select("doc_id", *reads)
     # The sample is bounded by max_labels, so texts are joined to it without being shuffled.
     sample = F.broadcast(_label_sample(rows, labels, targets, max_labels))
-    labelled = materialize(rows.join(sample, "doc_id").dropDuplicates(["doc_id"]), "labelled")
+    labelled = first_per_key(rows.join(sample, "doc_id"), ["doc_id"], [F.xxhash64(*reads)])
+    # Splitting by text keeps the copies of a document in one fold.
+    fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS))
+    labelled = materialize(labelled.withColumn("_fold", fold), "labelled")
     unlabelled = rows.join(sample, "doc_id", "left_anti")
-    # Splitting by text keeps the copies of a document on one side.
-    is_held_out = F.pmod(F.xxhash64("text"), F.lit(_HELD_OUT_ONE_IN)) == 0
-    held_out = labelled.where(is_held_out)
-    known = count_cells(labelled.where(~is_held_out), [*reads, "_labels"], _labelled_cells, shape)
-    model = _calibrated(held_out, targets, metadata, _levels(known))
+
+    known = _counts_without_each_fold(labelled, reads, shape)
+    levels = np.array([_levels(counts) for counts in known])
+    model = _calibrated(labelled, targets, metadata, levels)
     for _ in range(exchanges):
         guessed = count_cells(unlabelled, reads, partial(_taught_cells, model, confidence), shape)
-        weight = np.minimum(1, known[:, :, BUCKETS:] / np.maximum(guessed[:, :, BUCKETS:], 1))
-        levels = _levels(known + guessed * _by_cell(weight.astype(np.float32)))
-        has_gained = _calibrated(held_out, targets, metadata, levels).losses < model.losses
+        proposed = np.array([_levels(_with_guesses(counts, guessed)) for counts in known])
+        has_gained = _calibrated(labelled, targets, metadata, proposed).losses < model.losses
         taught = guessed[:, :, BUCKETS:].sum(axis=1)
         log.info("Pseudo-labels %s, of use %s.", taught.tolist(), has_gained.tolist())
         if not has_gained.any():
             break
-        levels = np.where(_by_cell(has_gained)[:, :BUCKETS], levels, model.levels)
-        model = _calibrated(held_out, targets, metadata, levels)
+        levels = np.where(_by_cell(has_gained)[:, :BUCKETS], proposed, levels)
+        model = _calibrated(labelled, targets, metadata, levels)
     return model
 
 
@@ -147,6 +151,28 @@ def _label_sample(
     return bounded_sample(present, F.array_max("_labels") >= 0, ["doc_id"], size)
 
 
+def _counts_without_each_fold(
+    labelled: DataFrame, reads: Sequence[str], shape: tuple[int, ...]
+) -> list[np.ndarray]:
+    """Return the counts that leave out one fold each, and last their mean.
+
+    The mean holds every label, on the scale of the counts that calibration sees.
+    """
+    folds = (labelled.where(F.col("_fold") == fold) for fold in range(_FOLDS))
+    counts = [
+        count_cells(fold, [*reads, "_labels"], _labelled_cells, shape).astype(np.float32)
+        for fold in folds
+    ]
+    total = sum(counts)
+    return [*(total - own for own in counts), total * (1 - 1 / _FOLDS)]
+
+
+def _with_guesses(known: np.ndarray, guessed: np.ndarray) -> np.ndarray:
+    """Add the counts of pseudo-labels, scaled down where they outnumber the real labels."""
+    weight = np.minimum(1, known[:, :, BUCKETS:] / np.maximum(guessed[:, :, BUCKETS:], 1))
+    return known + guessed.astype(np.float32) * _by_cell(weight)
+
+
 def _cells(rows: np.ndarray, buckets: np.ndarray, labels: np.ndarray) -> Iterator[np.ndarray]:
     """Name the cells to count for labels by target, document and view; -1 counts for nothing.
 
@@ -210,16 +236,21 @@ def _pooled(levels: np.ndarray, rows: np.ndarray, buckets: np.ndarray, count: in
     return np.sign(sums) * np.log1p(np.abs(sums))
 
 
-def _pooled_column(levels: np.ndarray, texts: pa.Array, *metadata: pa.Array) -> dict:
-    pooled = _pooled(levels, *features(texts, metadata), len(texts))
+def _pooled_by_fold(levels: np.ndarray, texts: pa.Array, *columns: pa.Array) -> dict:
+    """Pool each document by the levels of its own fold; those of all folds lie side by side."""
+    *metadata, folds = columns
+    rows, buckets = features(texts, metadata)
+    pooled = _pooled(levels, rows, folds.to_numpy()[rows] * BUCKETS + buckets, len(texts))
     return {"pooled": [own.tobytes() for own in pooled.swapaxes(0, 1)]}
 
 
 def _calibrated(
-    held_out: DataFrame, targets: Sequence[str], metadata: Sequence[str], levels: np.ndarray
+    labelled: DataFrame, targets: Sequence[str], metadata: Sequence[str], levels: np.ndarray
 ) -> QualityModel:
-    pool = partial(_pooled_column, levels)
-    rows = annotate(held_out, ["text", *metadata], pool, "pooled binary", ["doc_id", "_labels"])
+    """Fit the logistic models on the levels without each fold; the model scores by the last."""
+    *without_fold, overall = levels
+    pool, reads = partial(_pooled_by_fold, np.hstack(without_fold)), ["text", *metadata, "_fold"]
+    rows = annotate(labelled, reads, pool, "pooled binary", ["doc_id", "_labels"])
     rows = rows.toArrow().sort_by("doc_id")
     shape = (len(rows), len(targets), len(FAMILY_BUCKETS), 2 + 2 * len(_STRENGTHS))
     pooled = np.frombuffer(b"".join(rows["pooled"].to_pylist())).reshape(shape)
@@ -231,7 +262,7 @@ def _calibrated(
         combinations.append(_fit_logistic(logits, truth))
         losses.append(np.logaddexp(0, logits.T * (1 - 2 * truth)).sum(axis=1))
     fits = calibrations, combinations, np.array(losses)
-    return QualityModel(tuple(targets), tuple(metadata), levels, *fits)
+    return QualityModel(tuple(targets), tuple(metadata), overall, *fits)
 
 
 def _view_inputs(pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

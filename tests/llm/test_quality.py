@@ -55,6 +55,31 @@ def test_one_view_teaches_the_other_what_no_label_shows(spark):
     assert text_score(2) < 0.5 * text_score(0)
 
 
+def test_the_labels_of_every_fold_are_learned_from(spark):
+    rows = [(key, prose(key, 30), "en", "forum", None) for key in range(1800)]
+    table = literal_rows(spark, rows, DOCUMENTS)
+    # Three insults occur in one fold each, and the fourth in all of them.
+    insults = ["grumbot", "snarkle", "wozzock", "dunderpate"]
+    insult = F.get(F.lit(insults), (F.col("doc_id") % 12).cast("int"))
+    table = table.withColumn("text", F.concat_ws(" ", "text", insult))
+    table = table.withColumn("toxic", insult.isNotNull().cast("int"))
+    seen = table.where("doc_id % 12 > 2 OR doc_id % 12 = pmod(xxhash64(text), 3)")
+    model = train_quality(seen, seen, ["toxic"], exchanges=0)
+    unseen = score_quality(table.join(seen, "doc_id", "left_anti"), model)
+    caught = unseen.groupBy(insult).agg(F.avg("toxic_pred").alias("share"))
+    assert [share > 0.9 for share in values(caught, "share")] == [True] * 3
+
+
+def test_the_order_of_rows_that_share_an_id_does_not_change_the_model(spark):
+    rows = [(key // 2, prose(key, 30), "en", "forum", None) for key in range(120)]
+    labels = literal_rows(spark, [(key, key % 2, 0) for key in range(60)], LABELS)
+    one, other = (
+        train_quality(literal_rows(spark, ordered, DOCUMENTS), labels, exchanges=0)
+        for ordered in (rows, rows[::-1])
+    )
+    assert (one.levels == other.levels).all()
+
+
 def test_odd_rows_are_scored_on_their_whole_text(spark, corpus, model):
     table, labels = corpus
     clean = table.join(labels.where("quality = 1 AND toxic = 0"), "doc_id").where("n_chars > 3000")
