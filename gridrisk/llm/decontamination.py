@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridrisk.llm.batches import annotate, as_bytes, borders, named
+from gridrisk.operators.joins import lookup_join
 from gridrisk.session import materialize
 
 _SPAN = "struct<first_word: bigint, n_words: bigint, start: bigint, end: bigint>"
@@ -61,7 +62,7 @@ def find_contamination(
     if passes > 1:
         rows = rows.withColumn("_digest", F.unhex(F.sha2("text", 256)))
         earlier = [_hits(rows, scanner(number)) for number in range(1, passes)]
-        rows, reads = rows.join(_by_text(earlier), "_digest", "left"), ["text", "_earlier"]
+        rows, reads = _with_findings(rows, earlier), ["text", "_earlier"]
     is_contaminated = F.expr(f"n_hit > 0 AND 100 * n_hit >= {min_percent} * n_words")
     found = annotate(rows, reads, scanner(0), _FINDINGS, carry)
     return found.withColumn("contaminated", is_contaminated)
@@ -72,9 +73,13 @@ def _hits(rows: DataFrame, scanner: "_Scanner") -> DataFrame:
     return materialize(found.where("n_hit > 0"), "hits")
 
 
-def _by_text(passes: Sequence[DataFrame]) -> DataFrame:
+def _with_findings(rows: DataFrame, passes: Sequence[DataFrame]) -> DataFrame:
+    """Add ``_earlier``: what the passes found in each row's text. Masses of copies are salted."""
     findings = F.collect_set(F.struct("item_ids", "spans"))
-    return reduce(DataFrame.union, passes).groupBy("_digest").agg(findings.alias("_earlier"))
+    merged = reduce(DataFrame.union, passes).groupBy("_digest").agg(findings.alias("_earlier"))
+    packed = rows.select("_digest", F.struct("*").alias("row"))
+    joined = lookup_join(packed, materialize(merged, "hits"), ["_digest"], ["_digest"])
+    return joined.select("row.*", "_earlier")
 
 
 class _Scanner:

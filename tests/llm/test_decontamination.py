@@ -2,6 +2,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridrisk.llm.decontamination import find_contamination
 from gridrisk.session import literal_rows
@@ -74,6 +75,16 @@ def test_the_threshold_and_odd_rows(spark):
     ]
 
 
+def test_copies_of_one_text_are_spread_over_tasks_between_passes(spark, as_on_a_cluster):
+    copies = spark.range(0, 30_000, 1, 16).selectExpr("id AS _salt", "'a needle here' AS text")
+    items = benchmark(spark, [(1, "needle"), (2, "here"), (3, "absent")])
+    found = find_contamination(copies, items, carry=["_salt"], max_pattern_bytes=100)
+    tasks = found.groupBy(F.spark_partition_id(), "n_hit", "item_ids").count().collect()
+    assert all((task.n_hit, task.item_ids) == (2, ["1", "2"]) for task in tasks)
+    sizes = [task["count"] for task in tasks]
+    assert sum(sizes) == 30_000 and max(sizes) < 15_000
+
+
 def test_questions_and_answers_are_searched_apart(spark):
     question, answer = prose(1, 20), prose(2, 5)
     schema = "item_id int, question string, answer string"
