@@ -17,7 +17,7 @@ from gridrisk.functions.scoring import (
 from gridrisk.functions.zones import GRID_KEY, offsets_within, shifted_by, with_grid_steps
 from gridrisk.operators.joins import as_of_join, lookup_join
 from gridrisk.operators.ordering import numbered
-from gridrisk.schemas import CONNECTION_KEY
+from gridrisk.schemas import CONNECTION_KEY, CREWS
 from gridrisk.session import materialize
 
 # Why a station is visited, most urgent first.
@@ -34,6 +34,7 @@ def visit_plan(
     visits_per_crew: int = 6,
     lookout_steps: int = 2,
     notice_days: int = 1,
+    stations_per_crew: int = 36,
     energy_rate: float = ENERGY_RATE,
     rules: ScoringRules = STANDARD_RULES,
 ) -> DataFrame:
@@ -45,6 +46,9 @@ def visit_plan(
     with all storm work first; a long queue takes more days and loses no station. Storm work is due
     within ``notice_days``, and ``is_late`` where the crews cannot make that. Stations without a
     position form the region 'unlocated'.
+
+    A region has one crew for every ``stations_per_crew`` stations and ``crews_per_region`` at
+    least, so a busy region waits no longer than a quiet one. ``crew_plan`` takes a real roster.
     """
     outlook = materialize(_worst_weather_nearby(dim_weather, lookout_steps, rules), "outlook")
     connections = with_grid_steps(risk.where("station_id IS NOT NULL"))
@@ -56,13 +60,15 @@ def visit_plan(
         F.max(ahead).alias("outlook_score"),
         due_date.alias("due_date"),
     )
-    per_day = crews_per_region * visits_per_crew
+    stations = materialize(stations, "stations")
+    crews = F.greatest(F.ceil(F.count("*") / stations_per_crew), F.lit(crews_per_region))
+    staffing = materialize(stations.groupBy("region").agg(crews.alias("crews")), "crews")
     return _booked(
-        _queued(stations, rules),
+        lookup_join(_queued(stations, rules), staffing, ["region"], ["station_id"]),
         stations,
-        F.expr(f"DATE'{first_day}' + int((queue_no - 1) div {per_day})"),
-        F.expr(f"int((queue_no - 1) % {crews_per_region}) + 1 AS crew_no"),
-        F.expr(f"int((queue_no - 1) % {per_day} div {crews_per_region}) + 1 AS stop_no"),
+        F.expr(f"DATE'{first_day}' + int((queue_no - 1) div crews div {visits_per_crew})"),
+        F.expr("int((queue_no - 1) % crews) + 1 AS crew_no"),
+        F.expr(f"int((queue_no - 1) div crews % {visits_per_crew}) + 1 AS stop_no"),
     )
 
 
@@ -88,7 +94,7 @@ def crew_plan(
     stations = _stations(with_grid_steps(risk), energy_rate).join(ahead, "station_id")
 
     # A crew owns a stretch of its area's daily slots, so capacity is never spelled out in rows.
-    on_duty = crews.where("visits_per_day > 0").dropna().selectExpr(
+    on_duty = crews.where("visits_per_day > 0").dropna(subset=CREWS.names).selectExpr(
         "concat(area_lat, ',', area_lon) AS region",
         "crew_id",
         f"sum(visits_per_day) OVER ({_BY_AREA} ORDER BY crew_id) - visits_per_day AS first",

@@ -161,6 +161,18 @@ def test_stations_in_a_storms_path_are_visited_before_routine_work(spark):
     ]
 
 
+def test_a_busy_region_gets_more_crews_and_not_a_longer_wait(spark):
+    zone = {"lat_round": 40.0, "lon_round": 0.0}
+    readings = weather(spark, [{"condition": "Snow", "wind_speed": 30.0, **zone}])
+    rows = [{"station_id": number, **zone} for number in range(100)]
+    risk = models.risk_table(stations(spark, rows), readings, at(1))
+    plan = records(maintenance.visit_plan(risk, readings, date(2026, 2, 1), stations_per_crew=12))
+    assert len({(v["visit_date"], v["crew_no"], v["stop_no"]) for v in plan}) == 100
+    assert {visit["crew_no"] for visit in plan} == set(range(1, 10))
+    assert {visit["stop_no"] for visit in plan} == set(range(1, 7))
+    assert not any(visit["is_late"] for visit in plan)
+
+
 def test_crews_on_duty_visit_in_the_order_of_the_forecast(spark):
     def zone(number):
         return {"lat_round": 40 + number / 10, "lon_round": -0.5}
@@ -175,7 +187,7 @@ def test_crews_on_duty_visit_in_the_order_of_the_forecast(spark):
     crews = table(spark, schemas.CREWS, [dict(zip(schemas.CREWS.names, crew)) for crew in on_duty])
     outlook = forecasts.station_outlook(risk, issued, at(1))
     first, second = date(2026, 2, 1), date(2026, 2, 2)
-    plan = maintenance.crew_plan(risk, outlook, crews, first)
+    plan = maintenance.crew_plan(risk, outlook, crews.selectExpr("*", "NULL AS remark"), first)
     assert values(plan, "visit_date", "crew_id", "stop_no", "station_id", "task", "is_late") == [
         (first, 8, 1, 4, "storm_proofing", False),
         (first, 9, 1, 3, "storm_proofing", False),
