@@ -1,5 +1,6 @@
 """Ingestion, cleaning runs, merges and the other jobs on the lake."""
 
+import gzip
 import json
 import os
 from datetime import date
@@ -316,6 +317,19 @@ def test_exported_readings_keep_their_microseconds_and_broken_lines_fail_a_load(
         json_export.read_export(spark, WEATHER_SOURCE, str(tmp_path), day).count()
 
 
+def test_an_export_is_gzipped_and_holds_the_same_lines_as_a_plain_one(spark, tmp_path):
+    runs = stations(spark, [{"station_id": n, "run_at": at(1 + n % 2)} for n in range(400)], True)
+    json_export.export_runs(runs.coalesce(1), STATION_SOURCE, str(tmp_path / "packed"))
+    packed = [path.read_bytes() for path in tmp_path.glob("packed/ev/2026/02/*/part-*")]
+    assert sum(map(len, packed)) < 400 * 100
+
+    json_export.export_runs(runs, STATION_SOURCE, str(tmp_path / "plain"), compressed=False)
+    plain = b"".join(path.read_bytes() for path in tmp_path.glob("plain/ev/2026/02/*/*.json"))
+    unpacked = b"".join(map(gzip.decompress, packed)).splitlines()
+    assert len(unpacked) == 400 and sorted(unpacked) == sorted(plain.splitlines())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_compaction_does_not_change_what_cleaning_yields(spark, small_data, tmp_path):
     raw = [read_table(spark, small_data, f"{name}_lines") for name in ("station", "weather")]
     kept = compaction.compact_lines(both_sources(*raw), str(tmp_path / "compacted"))
