@@ -16,6 +16,7 @@ PLUGS, DAYS, TASK_ROWS = 240, 10, 100
 # How many stages of each query hash or sort rows whose number grows with the network.
 LARGE_STAGES = {
     "connection_versions": 1,
+    "run_changes": 1,
 }
 
 
