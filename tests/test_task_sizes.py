@@ -5,6 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from gridrisk.operators.joins import join_without_copies
 from gridrisk.operators.latest import drop_copies
 from gridrisk.operators.skew import ROWS_PER_TASK
 from gridrisk.queries.catalog import all_queries
@@ -17,6 +18,7 @@ PLUGS, DAYS, TASK_ROWS = 240, 10, 100
 LARGE_STAGES = {
     "connection_versions": 1,
     "run_changes": 1,
+    "repair_time_survival": 2,
 }
 
 
@@ -87,6 +89,15 @@ def test_the_number_of_tasks_follows_the_rows(spark, runs_dir, small_tasks, task
         assert_same_rows(result, duckdb_over(runs_dir).sql(crosscheck_sql(name)).to_arrow_table())
 
 
+def test_a_join_keeps_its_tasks_small_despite_a_hot_zone_and_copies(spark, small_tasks):
+    rows = spark.range(6_000).selectExpr("IF(id < 3000, id, NULL) AS plug")
+    rows = rows.selectExpr("plug", "CAST(coalesce(plug % 1000, 0) AS double) AS zone")
+    lookup = spark.range(1_000).selectExpr("CAST(id AS double) AS zone", "id AS label")
+    joined = join_without_copies(rows, lookup, ["zone"], ["plug"])
+    assert values(joined, "plug", "label") == [*((n, n % 1_000) for n in range(3_000)), (None, 0)]
+    assert max(rows_per_task(joined)) < 2 * TASK_ROWS
+
+
 def test_tasks_stay_small_beside_a_mass_of_copies(spark, small_tasks):
     numbers = spark.range(6_000).selectExpr("IF(id < 3000, id, 0) AS n")
     rows = numbers.selectExpr("nullif(n div 3, 0) AS plug", "n % 3 AS run")
