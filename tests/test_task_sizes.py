@@ -19,6 +19,7 @@ LARGE_STAGES = {
     "connection_versions": 1,
     "run_changes": 1,
     "repair_time_survival": 2,
+    "zone_grid_strain": 2,
 }
 
 
