@@ -20,6 +20,7 @@ LARGE_STAGES = {
     "run_changes": 1,
     "repair_time_survival": 2,
     "zone_grid_strain": 2,
+    "lost_revenue": 2,
 }
 
 
