@@ -21,6 +21,7 @@ LARGE_STAGES = {
     "repair_time_survival": 2,
     "zone_grid_strain": 2,
     "lost_revenue": 2,
+    "operator_reliability": 1,
 }
 
 
