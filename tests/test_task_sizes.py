@@ -22,6 +22,7 @@ LARGE_STAGES = {
     "zone_grid_strain": 2,
     "lost_revenue": 2,
     "operator_reliability": 1,
+    "outage_episodes": 2,
 }
 
 
