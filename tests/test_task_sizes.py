@@ -23,6 +23,7 @@ LARGE_STAGES = {
     "lost_revenue": 2,
     "operator_reliability": 1,
     "outage_episodes": 2,
+    "outage_forecast": 2,
 }
 
 
