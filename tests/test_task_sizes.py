@@ -24,6 +24,7 @@ LARGE_STAGES = {
     "operator_reliability": 1,
     "outage_episodes": 2,
     "outage_forecast": 2,
+    "risk_score_backtest": 2,
 }
 
 
