@@ -25,6 +25,7 @@ LARGE_STAGES = {
     "outage_episodes": 2,
     "outage_forecast": 2,
     "risk_score_backtest": 2,
+    "risk_weights_fit": 2,
 }
 
 
