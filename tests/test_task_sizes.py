@@ -26,6 +26,7 @@ LARGE_STAGES = {
     "outage_forecast": 2,
     "risk_score_backtest": 2,
     "risk_weights_fit": 2,
+    "status_flips": 2,
 }
 
 
