@@ -27,6 +27,7 @@ LARGE_STAGES = {
     "risk_score_backtest": 2,
     "risk_weights_fit": 2,
     "status_flips": 2,
+    "approx_exposure_quantiles": 1,
 }
 
 
