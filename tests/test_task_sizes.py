@@ -28,6 +28,7 @@ LARGE_STAGES = {
     "risk_weights_fit": 2,
     "status_flips": 2,
     "approx_exposure_quantiles": 1,
+    "weather_freshness": 1,
 }
 
 
