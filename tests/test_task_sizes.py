@@ -29,6 +29,7 @@ LARGE_STAGES = {
     "status_flips": 2,
     "approx_exposure_quantiles": 1,
     "weather_freshness": 1,
+    "band_transitions": 2,
 }
 
 
