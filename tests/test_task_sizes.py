@@ -30,6 +30,7 @@ LARGE_STAGES = {
     "approx_exposure_quantiles": 1,
     "weather_freshness": 1,
     "band_transitions": 2,
+    "downtime_weather_trend": 1,
 }
 
 
