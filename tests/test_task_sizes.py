@@ -31,6 +31,7 @@ LARGE_STAGES = {
     "weather_freshness": 1,
     "band_transitions": 2,
     "downtime_weather_trend": 1,
+    "fast_charger_exposure": 1,
 }
 
 
