@@ -32,6 +32,7 @@ LARGE_STAGES = {
     "band_transitions": 2,
     "downtime_weather_trend": 1,
     "fast_charger_exposure": 1,
+    "weather_downtime_correlation": 1,
 }
 
 
