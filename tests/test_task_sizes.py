@@ -33,6 +33,7 @@ LARGE_STAGES = {
     "downtime_weather_trend": 1,
     "fast_charger_exposure": 1,
     "weather_downtime_correlation": 1,
+    "fact_station_status": 1,
 }
 
 
