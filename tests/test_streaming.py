@@ -6,6 +6,7 @@ import time
 from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -125,6 +126,27 @@ def test_a_small_batch_opens_only_its_own_buckets_of_state(spark, tmp_path):
     assert values(rescored, "station_id", "is_operational") == [(7, False)]
 
 
+def test_a_backlog_is_appended_a_few_runs_at_a_time_and_stored_by_zone(spark, tmp_path):
+    job = StatusHistory(spark, str(tmp_path))
+    rows = [
+        {"station_id": n, "lat_round": float(n % 5), "lon_round": 1.0, "run_at": at(day)}
+        for day in range(1, 20)
+        for n in range(20)
+    ]
+    left = stations(spark, rows, True).select(*models.STATUS_COLUMNS)
+    right = weather(spark, rows, True).select(*models.CONDITION_COLUMNS)
+    for _ in range(2):
+        job.process(both_sources(left, right), 0)
+    expected = [(at(day), n) for day in range(1, 19) for n in range(20)]
+    assert values(job.result(), "scored_at", "station_id") == expected
+
+    appends = sorted(tmp_path.glob("history/batch=*"))
+    assert [len(list(batch.glob("scored_date=*"))) for batch in appends] == [16, 2]
+    for path in tmp_path.glob("history/*/*/*.parquet"):
+        zone_ids = pq.read_table(path)["weather_zone_id"].to_pylist()
+        assert zone_ids == sorted(zone_ids)
+
+
 def test_a_run_waits_for_its_weather_until_both_streams_have_passed_it(spark, tmp_path):
     job = StatusHistory(spark, str(tmp_path))
 
