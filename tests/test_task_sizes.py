@@ -34,6 +34,7 @@ LARGE_STAGES = {
     "fast_charger_exposure": 1,
     "weather_downtime_correlation": 1,
     "fact_station_status": 1,
+    "run_health": 1,
 }
 
 
