@@ -74,6 +74,11 @@ def small_tasks(configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: TASK_ROWS})
 
 
+@pytest.fixture
+def small_tasks_and_large_broadcasts(configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1g", ROWS_PER_TASK: TASK_ROWS // 4})
+
+
 @pytest.fixture
 def tasks_per_stage(spark):
     """A function that lists how many tasks each stage of the test has run."""
@@ -119,3 +124,12 @@ def test_tasks_stay_small_beside_a_mass_of_copies(spark, small_tasks):
     rows = numbers.selectExpr("nullif(n div 3, 0) AS plug", "n % 3 AS run")
     sizes = rows_per_task(drop_copies(rows, ["plug", "run"], ["plug"]))
     assert sum(sizes) == 3_000 and max(sizes) < 2 * TASK_ROWS
+
+
+@pytest.mark.parametrize("name", ["run_changes", "connection_versions"])
+def test_many_rows_in_few_bytes_get_many_tasks(
+    spark, runs_dir, small_tasks_and_large_broadcasts, tasks_per_stage, name
+):
+    result = all_queries()[name](spark, runs_dir).toArrow()
+    assert max(tasks_per_stage()) >= PLUGS * DAYS / (TASK_ROWS // 4)
+    assert_same_rows(result, duckdb_over(runs_dir).sql(crosscheck_sql(name)).to_arrow_table())
