@@ -126,7 +126,7 @@ def test_tasks_stay_small_beside_a_mass_of_copies(spark, small_tasks):
     assert sum(sizes) == 3_000 and max(sizes) < 2 * TASK_ROWS
 
 
-@pytest.mark.parametrize("name", ["run_changes", "connection_versions"])
+@pytest.mark.parametrize("name", ["run_changes", "connection_versions", "operator_reliability"])
 def test_many_rows_in_few_bytes_get_many_tasks(
     spark, runs_dir, small_tasks_and_large_broadcasts, tasks_per_stage, name
 ):
