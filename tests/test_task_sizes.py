@@ -1,5 +1,6 @@
 """Queries over all runs get more tasks, and not larger ones, as their tables grow."""
 
+import re
 import uuid
 
 import pytest
@@ -100,6 +101,16 @@ def rows_per_task(frame):
     return values(frame.groupBy(F.spark_partition_id()).count(), "count")
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def keys_of_unsized_shuffles(frame):
+    """The columns by which rows are shuffled into as many tasks as Spark sees fit."""
+    shuffles = re.findall(r"Exchange hashpartitioning(.*)ENSURE_REQUIREMENTS", plan_of(frame))
+    return set(re.findall(r"(\w+)#", " ".join(shuffles)))
+
+
 @pytest.mark.parametrize("name", LARGE_STAGES)
 def test_the_number_of_tasks_follows_the_rows(spark, runs_dir, small_tasks, tasks_per_stage, name):
     result = all_queries()[name](spark, runs_dir).toArrow()
@@ -133,3 +144,16 @@ def test_many_rows_in_few_bytes_get_many_tasks(
     result = all_queries()[name](spark, runs_dir).toArrow()
     assert max(tasks_per_stage()) >= PLUGS * DAYS / (TASK_ROWS // 4)
     assert_same_rows(result, duckdb_over(runs_dir).sql(crosscheck_sql(name)).to_arrow_table())
+
+
+def test_outages_need_no_shuffle_that_is_sized_by_bytes(spark, runs_dir, small_tasks):
+    assert not keys_of_unsized_shuffles(all_queries()["outage_episodes"](spark, runs_dir))
+
+
+def test_a_join_counts_repeated_lookup_rows_once(spark, small_tasks):
+    rows = spark.range(300).selectExpr("id AS plug", "CAST(id AS double) AS zone")
+    labels = spark.range(6_000).selectExpr("IF(id < 600, id % 300, 0) AS label")
+    lookup = labels.selectExpr("CAST(label % 299 AS double) AS zone", "label")
+    joined = join_without_copies(rows, lookup, ["zone"], ["plug"])
+    expected = [(0, 0), (0, 299), *((n, n) for n in range(1, 299)), (299, None)]
+    assert values(joined, "plug", "label") == expected
