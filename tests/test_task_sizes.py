@@ -157,3 +157,12 @@ def test_a_join_counts_repeated_lookup_rows_once(spark, small_tasks):
     joined = join_without_copies(rows, lookup, ["zone"], ["plug"])
     expected = [(0, 0), (0, 299), *((n, n) for n in range(1, 299)), (299, None)]
     assert values(joined, "plug", "label") == expected
+
+
+def test_weather_is_broadcast_only_while_one_task_may_hold_it(spark, runs_dir, configure):
+    def is_broadcast(task_rows):
+        configure({"spark.sql.autoBroadcastJoinThreshold": "1g", ROWS_PER_TASK: task_rows})
+        quantiles = all_queries()["approx_exposure_quantiles"](spark, runs_dir)
+        return "BroadcastHashJoin [run_at" in plan_of(quantiles)
+
+    assert is_broadcast(PLUGS * DAYS) and not is_broadcast(TASK_ROWS)
