@@ -166,3 +166,8 @@ def test_weather_is_broadcast_only_while_one_task_may_hold_it(spark, runs_dir, c
         return "BroadcastHashJoin [run_at" in plan_of(quantiles)
 
     assert is_broadcast(PLUGS * DAYS) and not is_broadcast(TASK_ROWS)
+
+
+def test_freshness_leaves_only_its_totals_per_run_to_unsized_shuffles(spark, runs_dir, small_tasks):
+    freshness = all_queries()["weather_freshness"](spark, runs_dir)
+    assert keys_of_unsized_shuffles(freshness) == {"run_at"}
