@@ -171,3 +171,11 @@ def test_weather_is_broadcast_only_while_one_task_may_hold_it(spark, runs_dir, c
 def test_freshness_leaves_only_its_totals_per_run_to_unsized_shuffles(spark, runs_dir, small_tasks):
     freshness = all_queries()["weather_freshness"](spark, runs_dir)
     assert keys_of_unsized_shuffles(freshness) == {"run_at"}
+
+
+def test_the_shares_of_hot_zones_do_not_pile_up_in_one_task(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: 20_000})
+    rows = spark.range(2_000_000).selectExpr("id AS plug", "CAST(id % 5 AS double) AS zone")
+    lookup = spark.range(5).selectExpr("CAST(id AS double) AS zone", "id AS label")
+    sizes = rows_per_task(join_without_copies(rows, lookup, ["zone"], ["plug"]))
+    assert sum(sizes) == 2_000_000 and max(sizes) < 2 * 20_000
