@@ -179,3 +179,11 @@ def test_the_shares_of_hot_zones_do_not_pile_up_in_one_task(spark, configure):
     lookup = spark.range(5).selectExpr("CAST(id AS double) AS zone", "id AS label")
     sizes = rows_per_task(join_without_copies(rows, lookup, ["zone"], ["plug"]))
     assert sum(sizes) == 2_000_000 and max(sizes) < 2 * 20_000
+
+
+def test_a_join_gets_more_tasks_as_its_lookup_grows(spark, small_tasks):
+    rows = spark.range(10).selectExpr("id AS plug", "CAST(id AS double) AS zone")
+    lookup = spark.range(6_000).selectExpr("CAST(id AS double) AS zone", "id AS label")
+    joined = join_without_copies(rows, lookup, ["zone"], ["plug"])
+    assert values(joined, "plug", "label") == [(n, n) for n in range(10)]
+    assert joined.rdd.getNumPartitions() >= 6_000 / TASK_ROWS
