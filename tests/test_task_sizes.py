@@ -187,3 +187,8 @@ def test_a_join_gets_more_tasks_as_its_lookup_grows(spark, small_tasks):
     joined = join_without_copies(rows, lookup, ["zone"], ["plug"])
     assert values(joined, "plug", "label") == [(n, n) for n in range(10)]
     assert joined.rdd.getNumPartitions() >= 6_000 / TASK_ROWS
+
+
+def test_correlations_need_no_shuffle_that_is_sized_by_bytes(spark, runs_dir, small_tasks):
+    correlations = all_queries()["weather_downtime_correlation"](spark, runs_dir)
+    assert not keys_of_unsized_shuffles(correlations)
