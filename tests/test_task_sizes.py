@@ -192,3 +192,10 @@ def test_a_join_gets_more_tasks_as_its_lookup_grows(spark, small_tasks):
 def test_correlations_need_no_shuffle_that_is_sized_by_bytes(spark, runs_dir, small_tasks):
     correlations = all_queries()["weather_downtime_correlation"](spark, runs_dir)
     assert not keys_of_unsized_shuffles(correlations)
+
+
+def test_a_large_run_is_sorted_and_written_by_several_tasks(spark, runs_dir, small_tasks):
+    history = all_queries()["fact_station_status"](spark, runs_dir)
+    files = history.select(F.input_file_name().alias("file"))
+    sizes = values(files.groupBy("file").count(), "count")
+    assert sum(sizes) == PLUGS * DAYS and max(sizes) < 2 * TASK_ROWS
