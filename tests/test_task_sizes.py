@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridrisk.operators.joins import join_without_copies
 from gridrisk.operators.latest import drop_copies
 from gridrisk.operators.skew import ROWS_PER_TASK
+from gridrisk.quality.audits import run_alerts
 from gridrisk.queries.catalog import all_queries
 from gridrisk.queries.crosscheck import crosscheck_sql, has_crosscheck
 from tests.support import assert_same_rows, at, duckdb_over, stations, values, weather
@@ -199,3 +200,11 @@ def test_a_large_run_is_sorted_and_written_by_several_tasks(spark, runs_dir, sma
     files = history.select(F.input_file_name().alias("file"))
     sizes = values(files.groupBy("file").count(), "count")
     assert sum(sizes) == PLUGS * DAYS and max(sizes) < 2 * TASK_ROWS
+
+
+def test_the_zones_of_a_run_are_counted_once_in_sized_tasks(spark, small_tasks):
+    places = [(1, 0.0), (1, -0.0), (1, 0.1), (1, 0.1), (1, None), (2, None)]
+    readings = [{"run_at": at(day), "lat_round": 1.0, "lon_round": lon} for day, lon in places]
+    health = run_alerts(stations(spark, [{"run_at": at(1)}], True), weather(spark, readings, True))
+    assert keys_of_unsized_shuffles(health) == {"run_at"}
+    assert values(health, "connections", "zones") == [(0, 0), (1, 2)]
