@@ -1,6 +1,7 @@
 """Queries over all runs get more tasks, and not larger ones, as their tables grow."""
 
 import re
+import shutil
 import uuid
 
 import pytest
@@ -12,6 +13,7 @@ from gridrisk.operators.skew import ROWS_PER_TASK
 from gridrisk.quality.audits import run_alerts
 from gridrisk.queries.catalog import all_queries
 from gridrisk.queries.crosscheck import crosscheck_sql, has_crosscheck
+from gridrisk.sources.tables import read_table
 from tests.support import assert_same_rows, at, duckdb_over, stations, values, weather
 
 PLUGS, DAYS, TASK_ROWS = 240, 10, 100
@@ -195,6 +197,26 @@ def test_correlations_need_no_shuffle_that_is_sized_by_bytes(spark, runs_dir, sm
     assert not keys_of_unsized_shuffles(correlations)
 
 
+def test_the_tasks_that_scan_the_runs_do_not_grow_with_the_table(spark, tmp_path, configure):
+    # As with a single core, only the size of a split cuts the table.
+    configure({"spark.sql.files.minPartitionNum": 1})
+    file_rows = 250_000
+    plugs = spark.range(file_rows, numPartitions=1).select(F.xxhash64("id").alias("connection_id"))
+    plugs.write.parquet(str(tmp_path / "plugs"))
+    [file] = (tmp_path / "plugs").glob("*.parquet")
+
+    def largest_task(files):
+        table = tmp_path / str(files) / "station_runs.parquet"
+        table.mkdir(parents=True)
+        for number in range(files):
+            shutil.copy(file, table / f"{number}.parquet")
+        sizes = rows_per_task(read_table(spark, str(table.parent), "station_runs"))
+        assert sum(sizes) == files * file_rows
+        return max(sizes)
+
+    assert largest_task(20) == largest_task(40) < 4_000_000
+
+
 def test_a_large_run_is_sorted_and_written_by_several_tasks(spark, runs_dir, small_tasks):
     history = all_queries()["fact_station_status"](spark, runs_dir)
     files = history.select(F.input_file_name().alias("file"))
