@@ -197,6 +197,22 @@ def test_correlations_need_no_shuffle_that_is_sized_by_bytes(spark, runs_dir, sm
     assert not keys_of_unsized_shuffles(correlations)
 
 
+def test_a_task_of_the_weather_join_holds_each_side_only_once(spark, runs_dir, small_tasks):
+    plan = plan_of(all_queries()["weather_downtime_correlation"](spark, runs_dir))
+    sorts_and_hash_tables = re.findall(r"(Sort|Aggregate)(?: |\(keys?=)\[\w", plan)
+    assert sorts_and_hash_tables == ["Sort", "Sort"]
+
+
+def test_a_join_finds_copies_despite_nulls_and_signed_zeros(spark, small_tasks):
+    plugs = [(1, 0.0), (1, -0.0), (2, None), (2, None), (None, 0.1), (None, 0.1)]
+    winds = [(0.0, -0.0), (-0.0, 0.0), (0.1, None), (0.1, None), (None, 5.0)]
+    rows = spark.createDataFrame(plugs, "plug bigint, zone double")
+    lookup = spark.createDataFrame(winds, "zone double, wind double")
+    joined = join_without_copies(rows, lookup, ["zone"], ["plug"])
+    shown = joined.withColumn("wind", F.col("wind").cast("string"))
+    assert values(shown, "plug", "wind") == [(1, "0.0"), (2, None), (None, None)]
+
+
 def test_the_tasks_that_scan_the_runs_do_not_grow_with_the_table(spark, tmp_path, configure):
     # As with a single core, only the size of a split cuts the table.
     configure({"spark.sql.files.minPartitionNum": 1})
