@@ -51,6 +51,12 @@ class Batches:
         self.files.write_once(writer, self.path(number))
         return number
 
+    def adopt(self, draft: str, number: int) -> None:
+        """Make a finished draft the given batch, unless that is complete; no draft, no rows."""
+        if not self.files.is_complete(self.path(number)):
+            self.files.publish(draft, self.path(number))
+            self.files.mark_complete(self.path(number))
+
     def partitions(self, name: str) -> Parts:
         """List (batch, value) for the ``name=<value>`` sub-folders of the complete batches."""
         complete = set(self.numbers())

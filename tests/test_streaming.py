@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from gridrisk import cli, schemas
 from gridrisk.plans import models, silver
+from gridrisk.sources.files import Files
 from gridrisk.sources.lake import STATION_SOURCE, Lake, both_sources
 from gridrisk.streaming.job import follow
 from gridrisk.streaming.raw import RawFolders
@@ -171,6 +172,56 @@ def test_a_run_waits_for_its_weather_until_both_streams_have_passed_it(spark, tm
         assert step(4, [4, 5], [], station_id=7)[3:] == [(at(4), None)] * 2
 
 
+def odd_runs(spark):
+    """Two runs of both sources with null keys, repeats and flagged rows, and their history."""
+    zone = {"lat_round": 1.0, "lon_round": 1.0}
+    plugs = [
+        *[{**zone, "station_id": 1}, zone, {"station_id": 2}] * 2,
+        {**zone, "station_id": 3, "data_quality_error": True},
+        {**zone, "station_id": 4, "is_current": None},
+    ]
+    left = stations(spark, [{**plug, "run_at": at(day)} for day in (1, 2) for plug in plugs], True)
+    readings = [{**place, "condition": "Rain", "run_at": at(1)} for place in (zone, zone, {})]
+    history = [(at(1), 1, "Rain"), (at(1), 2, None), (at(1), None, "Rain")]
+    history += [(at(2), station_id, None) for station_id in (1, 2, None)]
+    return left, weather(spark, readings, True), history
+
+
+def test_the_history_reads_each_arriving_row_once(spark, tmp_path):
+    *tables, history = odd_runs(spark)
+    streams = []
+    for name, table in zip(("stations", "weather"), tables):
+        table.write.parquet(str(tmp_path / name))
+        streams.append(follow(spark, str(tmp_path / name), table.schema))
+    job = StatusHistory(spark, str(tmp_path / "job"))
+    query = job.start(*streams)
+    query.awaitTermination()
+    job.finish()
+    assert values(job.result(), "scored_at", "station_id", "condition") == history
+    rows_read = sum(progress.numInputRows for progress in query.recentProgress)
+    assert rows_read == sum(table.count() for table in tables)
+
+
+@pytest.mark.parametrize("side", ["stations", "weather"])
+def test_a_stop_while_a_batch_is_filed_loses_nothing(spark, tmp_path, monkeypatch, side):
+    *tables, history = odd_runs(spark)
+    job, batch = StatusHistory(spark, str(tmp_path)), both_sources(*tables)
+    job.process(batch.limit(0), 0)
+    mark_complete = Files.mark_complete
+
+    def fail_on_one_side(files, folder):
+        if folder.endswith(f"/{side}/batch=1"):
+            raise OSError("made-up failure")
+        mark_complete(files, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Files, "mark_complete", fail_on_one_side)
+        job.process(batch, 1)
+    job.process(batch, 1)
+    job.finish()
+    assert values(job.result(), "scored_at", "station_id", "condition") == history
+
+
 def test_a_table_of_several_files_is_replayed_where_it_lies(spark, tmp_path):
     table, folder = str(tmp_path / "lines"), tmp_path / "job"
     lines(spark, [station_record(n % 9) for n in range(60)]).repartition(6).write.parquet(table)
