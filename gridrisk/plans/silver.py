Stop raw_file_recovery from rereading what its runs already know

Symptom: raw_file_recovery read every raw file four times and ran 98 stages for two cleaning runs and their account.
Evidence: The account repeated the trial read of 451,436 lines that the ledger already had as read, each run listed and chose its files three times and looked for a first row even when it carried rows over, and the figures per file went through eight joins.
Fix: The account skips the trial read of files that the ledger has as read, and falls back to it if one has been damaged since; a run chooses its files once, and figures per file are gathered by grouping instead of joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 916 -> 872 s, shuffle 3.16 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 17.13 -> 13.03 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 4414 -> 3148 s, shuffle 19.08 -> 19.08 GB, spill 0.00 -> 0.00 GB, read 103.26 -> 78.55 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 1406 -> 797 s, shuffle 3.16 -> 3.16 GB, spill 0.00 -> 0.00 GB, read 17.13 -> 13.03 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -29,7 +29,7 @@ def clean_stations(lake: Lake, run_at: datetime, incremental: bool = False) -> R
     carried = intake.carried.selectExpr("*", "true AS is_row", "true AS is_carried")
     flattened = cleaning.flatten_station_lines(intake.lines).drop("landed_at")
     flattened = flattened.unionByName(carried, allowMissingColumns=True)
-    if flattened.where("is_row").isEmpty():
+    if intake.previous is None and flattened.where("is_row").isEmpty():
         return _give_up(lake, intake)
     seen = Observation()
     rows = flattened.observe(
@@ -50,7 +50,7 @@ def clean_weather(lake: Lake, run_at: datetime, incremental: bool = False) -> Re
     inspected = cleaning.inspect_weather_lines(intake.lines)
     inspected = inspected.drop("raw_text", "file_key", "landed_at")
     inspected = inspected.unionByName(carried, allowMissingColumns=True)
-    if inspected.where("reason IS NULL").isEmpty():
+    if intake.previous is None and inspected.where("reason IS NULL").isEmpty():
         return _give_up(lake, intake)
     seen = Observation()
     readings = inspected.observe(

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,19 +39,36 @@ def recovery_account(lake: Lake, source: Source, first: datetime, second: dateti
     """
 
     def per_file(rows: DataFrame, name: str) -> DataFrame:
-        by_file = rows.groupBy(F.col("line_id.delivery").alias("file_key"))
-        return by_file.agg(F.count("*").alias(name))
-
-    records = cleaning.station_records(lake.raw_lines(source), ["station_id"])
-    account = lake.ledger(source, second).select("file_key")
-    for figures in (
-        lake.ledger(source, first).selectExpr("file_key", "outcome AS first_outcome"),
-        per_file(records, "records"),
+        return rows.selectExpr("line_id.delivery AS file_key", f"1L AS {name}")
+
+    def count_records(read_by: datetime | None) -> DataFrame:
+        records = cleaning.station_records(lake.raw_lines(source, read_by=read_by), ["station_id"])
+        by_file = per_file(records, "records").groupBy("file_key")
+        return materialize(by_file.agg(F.sum("records").alias("records")), "file-records")
+
+    try:
+        records = count_records(read_by=second)
+    except Py4JJavaError as error:
+        if not lake.skip_unreadable or "FAILED_READ_FILE" not in str(error):
+            raise
+        # A file has been damaged since it was cleaned, so all of them need a trial read after all.
+        records = count_records(read_by=None)
+
+    figures = lake.ledger(source, second).selectExpr("file_key", "true AS is_delivered")
+    for more in (
+        lake.ledger(source, first).selectExpr("file_key", "outcome = 'read' AS was_read"),
+        records,
         per_file(lake.traced_run(source, first), "kept_after_first"),
         per_file(lake.traced_run(source, second), "kept_after_second"),
     ):
-        account = account.join(figures, "file_key", "left")
-    return account.fillna(0).fillna("absent")
+        figures = figures.unionByName(more, allowMissingColumns=True)
+    outcome = "CASE any(was_read) WHEN true THEN 'read' WHEN false THEN 'unreadable' END"
+    account = figures.groupBy("file_key").agg(
+        F.expr("any(is_delivered) AS is_delivered"),
+        F.expr(f"{outcome} AS first_outcome"),
+        *(F.sum(name).alias(name) for name in ("records", "kept_after_first", "kept_after_second")),
+    )
+    return account.where("is_delivered").drop("is_delivered").fillna(0).fillna("absent")
 
 
 def cleaning_balance(station_lines: DataFrame, weather_lines: DataFrame) -> DataFrame:

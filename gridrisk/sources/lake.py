@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from gridrisk import schemas
 from gridrisk.session import literal_rows, run_together
 from gridrisk.sources.files import Files
-from gridrisk.sources.raw_files import ARRIVAL, RawFolder, arrival, paths_of
+from gridrisk.sources.raw_files import ARRIVAL, RawFolder, arrival, paths_of, pinned
 from gridrisk.sources.watermarks import Watermark, parse_watermark
 
 _RUN_FOLDER = "%Y/%m/%d/run-%H%M%S"
@@ -46,7 +46,10 @@ SOURCES = (STATION_SOURCE, WEATHER_SOURCE)
 
 
 class Intake(NamedTuple):
-    """A cleaning run's input: lines to parse, rows to carry over, and the files behind both."""
+    """A cleaning run's input: lines to parse, rows to carry over, and the files behind both.
+
+    ``previous`` is the run whose rows are carried over, if any. A stored run always has rows.
+    """
 
     source: Source
     run_at: datetime
@@ -54,6 +57,7 @@ class Intake(NamedTuple):
     carried: DataFrame
     files: DataFrame
     skipped: list[str]
+    previous: datetime | None = None
 
 
 def both_sources(stations: DataFrame, weather: DataFrame) -> DataFrame:
@@ -122,13 +126,17 @@ class Lake:
         is_landed = self._is_landed(source)
         return self._folder(source, day).listing().where(is_landed)
 
-    def raw_lines(self, source: Source, day: date | None = None) -> DataFrame:
+    def raw_lines(
+        self, source: Source, day: date | None = None, read_by: datetime | None = None
+    ) -> DataFrame:
         """Read the lines of a source's '.json' files: one date's, or all with the archive.
 
         ``line_id`` is a struct here. It sorts in order of arrival: by file or run, then by place.
+        ``read_by`` may name a cleaning run. The files that its ledger has as read, at their present
+        size, get no trial read; one that has been damaged since then fails the job.
         """
         if self.skip_unreadable:
-            lines = self.lines_of(source, self.raw_files(source, day))
+            lines = self.lines_of(source, self.raw_files(source, day), read_by)
         else:
             is_landed = self._is_landed(source)
             lines = self._folder(source, day).lines().where(is_landed)
@@ -136,9 +144,11 @@ class Lake:
             return self._archived_lines([self._archives[source]]).union(lines)
         return lines
 
-    def lines_of(self, source: Source, files: DataFrame) -> DataFrame:
+    def lines_of(
+        self, source: Source, files: DataFrame, read_by: datetime | None = None
+    ) -> DataFrame:
         """Like ``raw_lines``, for a part of ``raw_files``; other files are not opened."""
-        return self._readable_lines(source, files)[0]
+        return self._readable_lines(source, pinned(files), read_by)[0]
 
     def intake(self, source: Source, run_at: datetime, incremental: bool) -> Intake:
         """Choose a run's input: everything, or the last run's rows and the files that they lack.
@@ -158,10 +168,11 @@ class Lake:
             new = files.join(taken, ["file_key", "size", "in_archive"], "left_anti")
         elif not self.skip_unreadable:
             return Intake(source, run_at, self.raw_lines(source), carried, files, [])
+        new = pinned(new)
         lines, skipped = self._readable_lines(source, new.where("NOT in_archive"))
         if parts := paths_of(new.where("in_archive")):
             lines = self._archived_lines(parts).union(lines)
-        return Intake(source, run_at, lines, carried, files, skipped)
+        return Intake(source, run_at, lines, carried, files, skipped, previous)
 
     def ledger(self, source: Source, run_at: datetime) -> DataFrame:
         """List the files that a cleaning run knew, with the ``outcome`` 'read' or 'unreadable'."""
@@ -237,9 +248,14 @@ class Lake:
         run = F.regexp_extract("file_key", r"(\d{4}/\d\d/\d\d/run-\d{6})/[^/]+$", 1)
         return run.isin("", *complete)
 
-    def _readable_lines(self, source: Source, files: DataFrame) -> tuple[DataFrame, list[str]]:
-        folder = self._folder(source)
-        skipped = folder.unreadable(files) if self.skip_unreadable else []
+    def _readable_lines(
+        self, source: Source, files: DataFrame, read_by: datetime | None = None
+    ) -> tuple[DataFrame, list[str]]:
+        folder, untried = self._folder(source), files
+        if read_by is not None:
+            taken = self.ledger(source, read_by).where("outcome = 'read' AND NOT in_archive")
+            untried = pinned(files.join(taken, ["file_key", "size"], "left_anti"))
+        skipped = folder.unreadable(untried) if self.skip_unreadable else []
         return folder.lines(files.where(~F.col("file_key").isin(skipped))), skipped
 
     def _archived_lines(self, paths: Sequence[str]) -> DataFrame:

@@ -58,13 +58,16 @@ class RawFolder:
         if not (paths := paths_of(files)):
             return []
         reader = self.spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        got = (
-            reader.text(paths, lineSep="\n")
-            .groupBy(self._key().alias("file_key"))
-            .agg(F.sum(F.octet_length("value") + 1).alias("got"))
+        lengths = reader.text(paths, lineSep="\n").selectExpr(
+            "_metadata.file_path AS uri", "octet_length(value) + 1 AS got"
+        )
+        per_file = (
+            lengths.unionByName(files, allowMissingColumns=True)
+            .groupBy("uri")
+            .agg(F.sum("got").alias("got"), F.max("size").alias("size"))
         )
         is_short = f"size > 0 AND (got + {_BYTE_ORDER_MARK_SIZE} >= size) IS NOT TRUE"
-        failed = files.join(got, "file_key", "left").where(is_short).select("file_key")
+        failed = per_file.where(is_short).select(self._key("uri"))
         return sorted(key for (key,) in failed.collect())
 
     def _located(self, texts: DataFrame) -> DataFrame:
@@ -75,12 +78,17 @@ class RawFolder:
             F.col("value").alias("raw_text"),
         )
 
-    def _key(self) -> Column:
+    def _key(self, uri: str = "_metadata.file_path") -> Column:
         below_root = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{self._depth}}}/(.*)"
-        encoded = F.regexp_extract("_metadata.file_path", below_root, 1)
+        encoded = F.regexp_extract(uri, below_root, 1)
         return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def pinned(files: DataFrame) -> DataFrame:
+    """Work out a choice of files once, for several uses. A reader needs all their names anyway."""
+    return literal_rows(files.sparkSession, files.collect(), files.schema)
+
+
 def paths_of(files: DataFrame) -> Sequence[str]:
     """Name listed files to a reader, which takes paths as patterns."""
     uris = files.select("uri").collect()

@@ -10,12 +10,24 @@ import pytest
 
 from gridrisk.plans import archive, backfill, cleaning, compaction, ingestion, merges, silver
 from gridrisk.plans.versions import close_out, start_versions, version_table
+from gridrisk.quality.raw import recovery_account
 from gridrisk.session import literal_rows
 from gridrisk.sources import json_export
+from gridrisk.sources.files import Files
 from gridrisk.sources.lake import STATION_SOURCE, WEATHER_SOURCE, Lake, both_sources
+from gridrisk.sources.raw_files import RawFolder
 from gridrisk.sources.tables import read_table
 from gridrisk.sources.watermarks import Watermark
-from tests.support import at, lines, station_record, stations, values, weather, weather_record
+from tests.support import (
+    at,
+    lines,
+    physical_plan,
+    station_record,
+    stations,
+    values,
+    weather,
+    weather_record,
+)
 
 FEED = """
     feed_pos bigint, modified_at timestamp,
@@ -169,6 +181,66 @@ def test_a_file_that_fails_half_way_gives_no_row_and_is_taken_next_time(spark, l
         assert (report["records"], report["rows_out"]) == (records, 5001)
 
 
+def test_a_file_gets_one_trial_read_over_two_runs_and_their_account(spark, lake, monkeypatch):
+    tried, plans, unreadable = [], [], RawFolder.unreadable
+
+    def noting(folder, files):
+        tried.extend(values(files, "file_key"))
+        plans.append(physical_plan(files))
+        return unreadable(folder, files)
+
+    monkeypatch.setattr(RawFolder, "unreadable", noting)
+    tolerant = Lake(spark, lake.raw, lake.cleaned, skip_unreadable=True)
+    late, empty, odd = "ev/2026/02/01/50% a+b [é].json", "ev/2026/02/02/empty.json", "ev/odd.json"
+    # The broken line is made up for the test.
+    deliver(lake, odd, *map(station_record, (1, 1, 2, None, None)), "", "{cut off", "[1]")
+    deliver(lake, empty)
+    silver.clean_stations(tolerant, at(3), incremental=True)
+    deliver(lake, late, station_record(1, at(2)))
+    deliver(lake, "ev/blank.json", "", " ")
+    silver.clean_stations(tolerant, at(4), incremental=True)
+    deliver(lake, "ev/uncleaned.json", station_record(3))
+
+    account = recovery_account(tolerant, STATION_SOURCE, at(3), at(4))
+    assert values(account) == [
+        (late, "absent", 1, 0, 1),
+        ("ev/blank.json", "absent", 0, 0, 0),
+        (odd, "read", 5, 3, 2),
+    ]
+    assert tried == [odd, late, "ev/blank.json", "ev/uncleaned.json"]
+    assert not any("FileScan" in plan for plan in plans)
+    assert physical_plan(account).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    ("is_cleaned_sound", "is_counted_sound", "expected"),
+    [
+        (False, False, ("unreadable", 0, 0, 0)),
+        (False, True, ("unreadable", 5000, 0, 0)),
+        (True, False, ("read", 0, 5000, 5000)),
+    ],
+)
+def test_an_account_counts_a_file_as_it_is_now(
+    spark, lake, is_cleaned_sound, is_counted_sound, expected
+):
+    file = Path(lake.raw, "ev/2026/02/01/a.json")
+    sound = "\n".join(json.dumps(station_record(number)) for number in range(5000))
+    Files(spark).write_text(str(file), sound)
+    deliver(lake, "ev/2026/02/02/a.json", station_record(-1))
+    # The damage is made up for the test: the end of the file no longer matches its checksum.
+    damaged = sound[:-50] + sound[-50:].swapcase()
+
+    tolerant = Lake(spark, lake.raw, lake.cleaned, skip_unreadable=True)
+    file.write_text(sound if is_cleaned_sound else damaged)
+    for day in (3, 4):
+        silver.clean_stations(tolerant, at(day), incremental=True)
+    file.write_text(sound if is_counted_sound else damaged)
+    assert values(recovery_account(tolerant, STATION_SOURCE, at(3), at(4))) == [
+        (str(file.relative_to(lake.raw)), *expected),
+        ("ev/2026/02/02/a.json", "read", 1, 1, 1),
+    ]
+
+
 def test_known_zones_keep_vacated_ones_without_reading_old_runs_again(lake):
     for day in (1, 2):
         place = {"Latitude": day, "Longitude": 0}
