@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridrisk.operators.joins import join_without_copies
 from gridrisk.operators.latest import drop_copies
-from gridrisk.operators.skew import ROWS_PER_TASK
+from gridrisk.operators.skew import ROWS_PER_TASK, Census, hot_keys, task_count
 from gridrisk.quality.audits import run_alerts
 from gridrisk.queries.catalog import all_queries
 from gridrisk.queries.crosscheck import crosscheck_sql, has_crosscheck
@@ -213,6 +213,36 @@ def test_a_join_finds_copies_despite_nulls_and_signed_zeros(spark, small_tasks):
     assert values(shown, "plug", "wind") == [(1, "0.0"), (2, None), (None, None)]
 
 
+def test_a_join_is_sized_and_salted_from_one_scan_of_each_side(spark, small_tasks):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(rows, schema):
+        def note(row):
+            rows_read.add(1)
+            return row
+
+        return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(note), schema)
+
+    rows = counted([(n, float(n % 3)) for n in range(6_000)], "plug bigint, zone double")
+    lookup = counted([(float(n), n) for n in range(300)], "zone double, label bigint")
+    joined = join_without_copies(rows, lookup, ["zone"], ["plug"])
+    assert rows_read.value == 6_300
+    assert values(joined, "plug", "label") == [(n, n % 3) for n in range(6_000)]
+
+
+@pytest.mark.parametrize("size", [0, 7, 1_000_000])
+def test_a_census_counts_all_rows_and_sizes_hot_keys_null_ones_too(spark, configure, size):
+    configure({ROWS_PER_TASK: 25_000})
+    zone = "CASE WHEN id % 5 = 0 THEN 0D WHEN id % 10 = 1 THEN NULL ELSE id END AS zone"
+    rows = spark.range(size).selectExpr("IF(id % 10 = 0, NULL, id) AS plug", zone)
+    census = Census(rows, ["zone"], ["zone", "plug"])
+    assert (census.count(), task_count(census)) == (size, task_count(rows))
+    # Fifty tasks have 200 shares, of which a tenth of the rows fills 20.
+    for keys, shares in ((["zone"], [20, 40]), (["zone", "plug"], [20])):
+        found = sorted(hot_keys(census, keys, 50).values())
+        assert found == pytest.approx(shares if size > 7 else [], abs=3)
+
+
 def test_the_tasks_that_scan_the_runs_do_not_grow_with_the_table(spark, tmp_path, configure):
     # As with a single core, only the size of a split cuts the table.
     configure({"spark.sql.files.minPartitionNum": 1})
